@@ -30,7 +30,8 @@ from tidegauge.operators.align import attach, by_date
 from tidegauge.operators.scale import from_origin
 from tidegauge.settings import BATCH_SIZE, COMPONENTS
 
-MODEL_FIELDS = "mean ARRAY<DOUBLE>, inverse_scale ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>, shares ARRAY<DOUBLE>"
+_FIT_FIELDS = "mean ARRAY<DOUBLE>, inverse_scale ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>, shares ARRAY<DOUBLE>"
+MODEL_FIELDS = f"origin ARRAY<DOUBLE>, {_FIT_FIELDS}"
 STATE_FIELDS = (
     "n_seen DOUBLE, running_mean ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>, "
     "retained ARRAY<DOUBLE>, total_scatter DOUBLE"
@@ -84,11 +85,10 @@ def fit_from_moments(batches: DataFrame, p: int, keys: Sequence[str] = (), k: in
     if not 1 <= k <= p:
         raise ValueError(f"cannot keep {k} components of {p} features")
 
-    @F.arrow_udf(f"STRUCT<{MODEL_FIELDS}>")
-    def fit(origin: pa.Array, moments: pa.Array) -> pa.Array:
+    @F.arrow_udf(f"STRUCT<{_FIT_FIELDS}>")
+    def fit(moments: pa.Array) -> pa.Array:
         n_batches = list_lengths(moments)
-        models = fit_models(flat_values(moments).reshape(n_batches.sum(), -1), n_batches, p, k)
-        return to_struct(models._replace(mean=models.mean + flat_values(origin).reshape(-1, p)))
+        return to_struct(fit_models(flat_values(moments).reshape(n_batches.sum(), -1), n_batches, p, k))
 
     # A panel's sums of squares are among its moments and are 0 only if nothing moves. If they
     # overflow, the panel cannot be standardised and must not stop the others.
@@ -101,8 +101,8 @@ def fit_from_moments(batches: DataFrame, p: int, keys: Sequence[str] = (), k: in
     )
     return (
         panels.filter(f"n_rows >= {max(k, 2)} AND largest < 1e300")
-        .select(*keys, "n_rows", F.expr("largest > 0 AS varies"), fit("origin", "moments").alias("model"))
-        .select(*keys, "n_rows", "varies", "model.*")
+        .select(*keys, "n_rows", F.expr("largest > 0 AS varies"), "origin", fit("moments").alias("model"))
+        .select(*keys, "n_rows", "varies", "origin", "model.*")
     )
 
 
@@ -115,8 +115,9 @@ def fit_incremental_pca(
 ) -> DataFrame:
     """Standardise each complete panel and fit its components. Panels under two rows get no model.
 
-    A model is one row: ``n_rows``; whether any feature ``varies``; the scaler as ``mean`` and
-    ``inverse_scale``; the unit ``components``; and their ``shares`` of the total variance.
+    A model is one row: ``n_rows``; whether any feature ``varies``; the scaler as ``mean``, which
+    is measured from ``origin``, and ``inverse_scale``; the unit ``components``; and their ``shares``
+    of the total variance.
     """
     batches = batch_moments(assign_batches(panel, keys, batch_size, k), columns, keys)
     return fit_from_moments(batches, len(columns), keys, k)
@@ -129,7 +130,7 @@ def fit_pooled_pca(standard: DataFrame, columns: Sequence[str], k: int = COMPONE
     """
     p = len(columns)
 
-    @F.arrow_udf(f"STRUCT<{MODEL_FIELDS}>")
+    @F.arrow_udf(f"STRUCT<{_FIT_FIELDS}>")
     def fit(moments: pa.Array) -> pa.Array:
         _, mean, scatter = unpack_moments(flat_values(moments).reshape(len(moments), -1), p)
         retained, components = leading_components(scatter, k)
@@ -137,7 +138,7 @@ def fit_pooled_pca(standard: DataFrame, columns: Sequence[str], k: int = COMPONE
         return to_struct(IndexModels(mean, np.ones_like(mean), components, shares))
 
     pooled = standard.agg(moments_of(columns).alias("moments")).filter("moments[0] > 1")
-    return pooled.select(fit("moments").alias("model")).select("model.*")
+    return pooled.select(fit("moments").alias("model")).select(F.lit([0.0] * p).alias("origin"), "model.*")
 
 
 def advance_states(
@@ -191,7 +192,7 @@ def explained_variance(models: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 def standardised(columns: Sequence[str]) -> list[str]:
     """SQL for each column's z-score, on rows that carry their model."""
-    return [f"({quoted(name)} - mean[{place}]) * inverse_scale[{place}]" for place, name in enumerate(columns)]
+    return [f"({quoted(name)} - origin[{place}] - mean[{place}]) * inverse_scale[{place}]" for place, name in enumerate(columns)]
 
 
 def project_components(

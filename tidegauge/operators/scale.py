@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import percent_of_range
+from tidegauge.functions.text import quoted
 from tidegauge.operators.align import by_date, up_to_date
 
 
@@ -72,14 +73,39 @@ def zscore(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
 
 
 def rolling_zscore(panel: DataFrame, columns: Sequence[str], rows: int, keys: Sequence[str] = ()) -> DataFrame:
-    """Standardise over each row and the ``rows - 1`` before it. Rows without a full window drop."""
-    trailing = by_date(keys).rowsBetween(1 - rows, 0)
-    shifted = from_origin(panel, columns, keys).drop("origin")
+    """Standardise over each row and the ``rows - 1`` before it. Rows without a full window drop.
+
+    Spark adds a sliding frame up anew for every row. Here every ``rows``-th row is a pivot, so each
+    window holds exactly one, and its sums are a running sum from the pivot forwards plus one from
+    the pivot backwards. Nothing is ever subtracted, so a spike leaves no trace once it has passed.
+    """
+    names = [quoted(name) for name in columns]
+    gaps = [f"({name} - _pivot[{place}])" for place, name in enumerate(names)]
+
+    def with_sums(df: DataFrame, target: str, stretch: str, order: Column) -> DataFrame:
+        outwards = Window.partitionBy(*keys, "_stretch").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        sums = [F.sum(F.expr(term)).over(outwards) for gap in gaps for term in (gap, f"{gap} * {gap}")]
+        return (
+            df.withColumn("_stretch", F.expr(stretch))
+            .withColumn("_pivot", F.array(*[F.first(name).over(outwards) for name in names]))
+            .withColumn(target, F.array(*sums))
+        )
+
+    def average(place: int) -> str:
+        return f"(_before[{place}] + _after[{place}]) / {rows}"
+
+    numbered = panel.withColumn("_row", F.row_number().over(by_date(keys)) - 1)
+    backwards = with_sums(numbered, "_before", f"(_row + {rows - 1}) DIV {rows}", F.desc("_row"))
+    at_window_end = backwards.withColumn("_before", F.lag("_before", rows - 1).over(by_date(keys)))
+    summed = with_sums(at_window_end, "_after", f"_row DIV {rows}", F.asc("_row")).filter(f"_row >= {rows - 1}")
     scores = {
-        name: _standard_score(shifted[name] - F.avg(name).over(trailing), F.stddev_pop(name).over(trailing))
-        for name in columns
+        name: _standard_score(
+            F.expr(f"{gap} - {average(2 * place)}"),
+            F.expr(f"sqrt({average(2 * place + 1)} - pow({average(2 * place)}, 2))"),
+        )
+        for place, (name, gap) in enumerate(zip(columns, gaps))
     }
-    return shifted.withColumns({**scores, "_row": F.row_number().over(by_date(keys))}).filter(f"_row >= {rows}").drop("_row")
+    return summed.withColumns(scores).select(panel.columns)
 
 
 def value_extent(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+import urllib.request
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.operators.align import daily_calendar
 from tidegauge.operators.payloads import RESPONSE_KEY
 from tidegauge.operators.planning import even_slices
-from tidegauge.settings import AS_OF, MARKET
+from tidegauge.settings import MARKET
 from tidegauge.sinks.folders import output_folder
-from tidegauge.sinks.versioned import VersionedTable
+from tidegauge.sinks.versioned import VersionedTable, publish_table
 from tidegauge.sources.providers import (
     ANSWER_SCHEMA,
     Provider,
+    fill_template,
     http_provider,
     recorded_provider,
     series_requests,
     with_api_key,
 )
-from tidegauge.sources.tables import read_table
+from tidegauge.sources.tables import SCHEMAS, read_table
 
 # A recording is never reached over a network, so its address and its key are placeholders.
 RECORDED_ENDPOINT = "https://provider.invalid/observations"
@@ -66,3 +70,53 @@ def series_fetch(
         "bigint(octet_length(body)) AS body_bytes",
         "error_text",
     )
+
+
+def live_provider_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    series_url: str,
+    news_url: str,
+    api_key: str | None,
+    started_at: datetime,
+    news_days: int = 1,
+    connections: int = 4,
+    requests_per_commit: int = 10_000,
+    opener: Callable = urllib.request.urlopen,
+) -> DataFrame:
+    """Download every market's series and its last ``news_days`` news files, and return the request log.
+
+    The addresses may hold ``{market_id}``, and that of the news ``{file_date}``. At most
+    ``connections`` requests are open at a time. ``started_at``, in UTC, names the download, so the
+    same value resumes it. ``out_dir`` is then a valid input of the snapshot, index and news jobs.
+    """
+    over_http = http_provider(connections, opener=opener)
+    series_provider = with_api_key(over_http, api_key)
+    markets = read_table(spark, data_dir, "markets").select(*MARKET)
+    catalog = publish_table(read_table(spark, data_dir, "series_catalog"), f"{out_dir}/landed/series_catalog")
+    start = F.expr(f"TIMESTAMP_NTZ '{started_at.replace(tzinfo=None)}'")
+
+    runs = (
+        markets.withColumn("job", F.explode(F.lit(["snapshot", "index"])))
+        .withColumn("started_at", start)
+        .withColumn("run_id", F.xxhash64(*MARKET, "job", start))
+    )
+    VersionedTable(spark, f"{out_dir}/landed/fetch_runs", SCHEMAS["fetch_runs"]).append(runs, f"{started_at:%Y%m%dT%H%M%S%f}")
+    requests = series_requests(runs, catalog, series_url)
+    responses = land_answers(requests, RESPONSE_KEY, series_provider, f"{out_dir}/landed/responses", requests_per_commit)
+
+    wanted_files = (
+        daily_calendar(markets, started_at.date(), news_days)
+        .withColumnRenamed("obs_date", "file_date")
+        .withColumn("file_id", F.xxhash64(*MARKET, "file_date", start))
+        .withColumn("url", fill_template(news_url, "market_id", "file_date"))
+    )
+    files = land_answers(wanted_files, ["file_id"], over_http, f"{out_dir}/landed/news_answers", requests_per_commit)
+    deliveries = VersionedTable(spark, f"{out_dir}/landed/news_files", SCHEMAS["news_files"])
+    delivered = files.filter("http_status = 200").join(deliveries.read(), "file_id", "left_anti")
+    deliveries.append(delivered.withColumnsRenamed({"fetched_at": "received_at", "body": "csv_text"}))
+
+    outcome = [*MARKET, "url", "http_status", "bigint(octet_length(body)) AS body_bytes", "error_text"]
+    series_log = responses.join(runs, "run_id", "left_semi").selectExpr("'series' AS feed", *outcome)
+    return series_log.unionByName(files.join(wanted_files, "file_id", "left_semi").selectExpr("'news' AS feed", *outcome))

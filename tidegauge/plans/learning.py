@@ -5,14 +5,16 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidegauge.functions.arrays import to_lists
 from tidegauge.operators.align import complete_cases, pivot_max
+from tidegauge.operators.clustering import kmeans, squared_distances
 from tidegauge.operators.factors import dynamic_factor
 from tidegauge.operators.regression import fit_ridge, predict_ridge
 from tidegauge.operators.scale import minmax_score, zscore
@@ -40,22 +42,12 @@ def regime_clusters(
     Regimes are numbered by ascending term spread, and their centres are written to ``centres``.
     """
     rows = materialize(standard_panel(spark, data_dir, as_of))
-    if rows.isEmpty():
-        labelled = rows.withColumn("cluster", F.lit(0))
-    else:
-        vectors = _with_vector(rows)
-        labelled = KMeans(k=regimes, seed=0, maxIter=50, tol=0.01, predictionCol="cluster").fit(vectors).transform(vectors)
-
-    centre = F.array(*[F.avg(name) for name in FEATURE_COLUMNS]).alias("centre")
-    clusters = labelled.groupBy("cluster").agg(centre, F.count("*").alias("n_rows"))
-    in_order = F.sort_array(F.collect_list(F.struct("centre", "cluster", "n_rows"))).alias("clusters")
-    numbered = clusters.agg(in_order).select(F.posexplode("clusters")).selectExpr("pos + 1 AS regime", "col.*")
-    centres = publish_table(numbered, f"{output_folder(spark, out_dir)}/centres")
-
-    squares = " + ".join(f"pow({name} - centre[{place}], 2)" for place, name in enumerate(FEATURE_COLUMNS))
-    # There is one centre per regime, so the broadcast cannot grow with the data.
-    placed = labelled.join(F.broadcast(centres), "cluster")
-    return placed.selectExpr(*MARKET, "obs_date", "regime", f"sqrt({squares}) AS distance")
+    regime, centres = kmeans(rows, FEATURE_COLUMNS, regimes)
+    table = pa.table({"regime": pa.array(range(1, len(centres) + 1), pa.int32()), "centre": to_lists(centres)})
+    publish_table(spark.createDataFrame(table).coalesce(1), f"{output_folder(spark, out_dir)}/centres")
+
+    distance = F.sqrt(F.element_at(squared_distances(FEATURE_COLUMNS, centres), F.col("regime")))
+    return rows.withColumn("regime", regime).select(*MARKET, "obs_date", "regime", distance.alias("distance"))
 
 
 def stress_classifier(

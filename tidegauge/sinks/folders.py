@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,11 +63,26 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else scratch_folder(spark)
 
 
+def _stored_in(folder: str, df: DataFrame) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, which cuts its lineage and outlives executors.
 
     Unlike a checkpoint, the copy is columnar and has a known size for the planner to go by.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored_in(scratch_folder(df.sparkSession), df)
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy goes when the block ends, so that a loop leaves nothing behind."""
+    scratch = scratch_folder(df.sparkSession)
+    try:
+        yield _stored_in(scratch, df)
+    finally:
+        files, folder = _file_system(df.sparkSession, scratch)
+        files.delete(folder, True)
+        files.cancelDeleteOnExit(folder)

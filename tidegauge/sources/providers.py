@@ -15,7 +15,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.text import redact_api_key
@@ -29,6 +29,14 @@ TIMEOUT_SECONDS = 60
 Provider = Callable[[DataFrame], DataFrame]
 
 
+def fill_template(template: str, *columns: str) -> Column:
+    """An address in which ``{name}`` stands for the value of the column of that name."""
+    address = F.lit(template)
+    for name in columns:
+        address = F.replace(address, F.lit(f"{{{name}}}"), F.col(name).cast("string"))
+    return address
+
+
 def requested_series(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per run and series on its job's list, with ``position``, ``alias_name`` and ``frequency``."""
     lists = catalog.selectExpr(
@@ -56,8 +64,8 @@ def series_requests(runs: DataFrame, catalog: DataFrame, endpoint: str) -> DataF
         "frequency": F.url_encode("frequency"),
     }
     query = F.concat_ws("&", *[F.concat(F.lit(f"{name}="), value) for name, value in parameters.items()])
-    address = F.replace(F.lit(endpoint), F.lit("{market_id}"), requests["market_id"].cast("string"))
-    return requests.withColumn("url", F.concat(address, F.lit("&" if "?" in endpoint else "?"), query))
+    address = fill_template(endpoint + ("&" if "?" in endpoint else "?"), "market_id")
+    return requests.withColumn("url", F.concat(address, query))
 
 
 def with_api_key(provider: Provider, api_key: str | None) -> Provider:

@@ -1,9 +1,16 @@
-"""The input tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+"""The input tables.
+
+Each is ``<data_dir>/<name>.parquet``, a file or a folder of files, or else the table that the
+download job has landed in ``<data_dir>/landed/<name>``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.sinks.folders import subfolders
+from tidegauge.sinks.versioned import VersionedTable
+
 MAX_CATALOG_SERIES = 100_000
 
 SCHEMAS = {
@@ -31,6 +38,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
+    if subfolders(spark, f"{data_dir}/landed/{name}"):
+        return VersionedTable(spark, f"{data_dir}/landed/{name}", SCHEMAS[name]).read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

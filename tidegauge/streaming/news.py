@@ -10,9 +10,9 @@ from tidegauge.operators.align import feature_maxima
 from tidegauge.operators.series import only_series, usable
 from tidegauge.operators.tone import daily_economic_tone, mean_tone, merged_tone_totals, tone_totals, weighted_records
 from tidegauge.settings import FEATURES, MARKET
-from tidegauge.sinks.folders import output_folder
+from tidegauge.sinks.folders import materialized, output_folder
 from tidegauge.sinks.versioned import VersionedTable
-from tidegauge.streaming.runner import catch_up, held, read_inbox, replay
+from tidegauge.streaming.runner import catch_up, read_inbox, replay
 
 
 def maintain_daily_tone(spark: SparkSession, inbox: str, out_dir: str) -> VersionedTable:
@@ -62,9 +62,9 @@ def maintain_sliding_tone(
     window = F.window("published_at", f"{window_hours} hours", f"{slide_hours} hours")
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        with held(batch):
-            too_late.append(batch.filter(is_late), tag)
-            added = batch.filter(~is_late).groupBy(*MARKET, window["start"].alias("window_start")).agg(*tone_totals())
+        with materialized(batch) as new:
+            too_late.append(new.filter(is_late), tag)
+            added = new.filter(~is_late).groupBy(*MARKET, window["start"].alias("window_start")).agg(*tone_totals())
             # The bound reaches the scan, which then skips the files of windows that are long closed.
             still_open = table.read().filter(F.col("window_start") >= added.select(F.min("window_start")).scalar())
             stored = still_open.join(added, keys, "left_semi")

@@ -14,10 +14,10 @@ from tidegauge.operators.index import composite_index
 from tidegauge.operators.running import time_slice
 from tidegauge.operators.series import daily_max, lookback_years, only_series, usable
 from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
-from tidegauge.sinks.folders import output_folder
+from tidegauge.sinks.folders import materialized, output_folder
 from tidegauge.sinks.versioned import DELETED, VersionedTable
 from tidegauge.sources.tables import SCHEMAS
-from tidegauge.streaming.runner import catch_up, held, read_inbox, replay
+from tidegauge.streaming.runner import catch_up, read_inbox, replay
 
 MARKET_SERIES = [*MARKET, "series"]
 OBSERVATION_KEY = [*MARKET_SERIES, "obs_date"]
@@ -89,8 +89,8 @@ def maintain_latest_features(spark: SparkSession, inbox: str, out_dir: str) -> V
     table = VersionedTable(spark, f"{out_dir}/latest_features", current.schema, MARKET)
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        with held(batch):
-            table.upsert(batch.subtract(table.read()), tag)
+        with materialized(batch) as touched:
+            table.upsert(touched.subtract(table.read()), tag)
 
     catch_up(current, out_dir, write_batch, "update")
     return table

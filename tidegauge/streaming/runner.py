@@ -64,16 +64,6 @@ def catch_up(stream: DataFrame, out_dir: str, write_batch: Callable[[DataFrame,
     query.awaitTermination()
 
 
-@contextmanager
-def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once, so that its state is updated once however often it is read."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def _undelivered_slices(spark: SparkSession, data_dir: str, staging: str, table: str, batches: int) -> list[str]:
     """Cut a table into slices by arrival time, once, and list those that are still waiting."""
     staged = [name for name, is_complete in subfolders(spark, staging).items() if is_complete]
