@@ -20,7 +20,7 @@ def matching_themes(themes: Column, prefix: str) -> Column:
 
 def redact_api_key(text: Column | str) -> Column:
     """Replace the value of every ``api_key=`` parameter with ``***``."""
-    return F.regexp_replace(text, r"(?U)api_key=[^&\s]*", "api_key=***")
+    return F.regexp_replace(text, r"api_key=[^&\s]*", "api_key=***")
 
 
 def quoted(name: str) -> str:

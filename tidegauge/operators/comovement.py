@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.arrays import dense_by_age
 from tidegauge.operators.factors import YEAR_DAYS
 from tidegauge.operators.graph import connected_components
+from tidegauge.operators.planning import salt_of, with_group_aggregate
 from tidegauge.sinks.folders import materialize
 
 TILE_MEMBERS = 1000
@@ -77,8 +78,11 @@ def correlation_clusters(
         ids, degree = tiles[key].to_numpy().astype("int64"), links.sum(axis=1)
         return pa.table({"node": ids, "reaches": ids[_first_reachable(links)], "n_links": degree}).filter(degree > 0)
 
-    tile_counts = members.groupBy(group).agg(F.ceil(F.count("*") / tile_members).alias("n_tiles"))
-    tiled = members.select(key, group).join(tile_counts, group).withColumn("tile", F.pmod(F.xxhash64(key), "n_tiles"))
+    tiled = (
+        with_group_aggregate(members.select(key, group), [group], salt_of(key), F.sum, n_members=F.lit(1))
+        .withColumn("n_tiles", F.ceil(F.col("n_members") / tile_members))
+        .withColumn("tile", salt_of(key, F.col("n_tiles")))
+    )
     found = materialize(
         histories.filter(F.size("ages") >= min_shared)
         .join(tiled, key)
@@ -89,9 +93,9 @@ def correlation_clusters(
     )
 
     components = connected_components(found, "node", "reaches")
-    sizes = components.groupBy("component").agg(F.count("*").alias("size"))
+    sized = with_group_aggregate(components, ["component"], salt_of("node"), F.sum, size=F.lit(1))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = components.join(degrees, "node").join(sizes, "component").withColumnRenamed("node", key)
+    linked = sized.join(degrees, "node").withColumnRenamed("node", key)
     return members.join(linked, key, "left").select(
         key,
         F.coalesce("component", key).alias("cluster_id"),

@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.operators.planning import salt_of, with_group_aggregate
 from tidegauge.sinks.folders import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node it knows."""
-    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    known = with_group_aggregate(both_ways, ["node"], salt_of("neighbour"), F.min, low=F.least("node", "neighbour"))
+    return known.filter("neighbour > node").selectExpr("neighbour AS high", "low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    return edges.join(smallest, "high").selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    known = with_group_aggregate(edges, ["high"], salt_of("low"), F.min, smallest=F.col("low"))
+    return known.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

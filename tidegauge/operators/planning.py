@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
+SALTS = 1024
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -30,3 +33,34 @@ def even_slices(df: DataFrame, position: Column, count: int) -> tuple[Column, in
     quantiles = F.percentile_approx(position, [step / count for step in range(count)], 1000)
     starts = sorted(set(df.agg(quantiles).first()[0] or []))
     return sum(((position >= start).cast("int") for start in starts[1:]), F.lit(0)), len(starts)
+
+
+def parallelism(df: DataFrame) -> int:
+    """How many tasks the session is set up to spread a large stage over."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Use every core for rows that are small but costly, which adaptive execution would pack into few tasks."""
+    # Spark would drop a repartition by the keys themselves if the rows are already grouped by them.
+    return df.repartition(parallelism(df), F.xxhash64(F.lit(0), *keys))
+
+
+def with_group_aggregate(
+    rows: DataFrame, keys: Sequence[str], salt: Column, combine: Callable[[Column | str], Column], **measures: Column
+) -> DataFrame:
+    """Add each of ``measures``, combined over the row's group, without bringing a group together.
+
+    Groups are split by ``salt``, which must take few values per group. Only the parts' results
+    meet, and each part is joined back on its own. Rows with a null key drop.
+    """
+    salted = rows.withColumn("_salt", salt)
+    parts = salted.groupBy(*keys, "_salt").agg(*[combine(measure).alias(name) for name, measure in measures.items()])
+    totals = parts.withColumns({name: combine(name).over(Window.partitionBy(*keys)) for name in measures})
+    return salted.join(totals, [*keys, "_salt"]).drop("_salt")
+
+
+def salt_of(column: str, parts: Column | int = SALTS) -> Column:
+    """A number below ``parts`` that depends on the column alone, so that a retried task repeats it."""
+    return F.pmod(F.xxhash64(column), F.lit(parts))

@@ -16,6 +16,7 @@ from tidegauge.functions.components import fit_models, inverse_deviation, leadin
 from tidegauge.functions.numbers import percent_of_range
 from tidegauge.operators.align import attach, order_by_date
 from tidegauge.operators.pca import assign_batches, batch_moments, fit_from_moments
+from tidegauge.operators.planning import spread_out
 from tidegauge.operators.scale import from_origin
 from tidegauge.settings import BATCH_SIZE, COMPONENTS
 
@@ -77,6 +78,7 @@ def rolling_index(
         .groupBy(*keys, "stretch")
         .agg(_rows_by_date(columns))
         .filter(F.size("rows") >= rows)
+        .transform(spread_out, [*keys, "stretch"])
         .select(*keys, F.slice("rows.obs_date", rows, size).alias("obs_date"), score("rows.features").alias("result"))
     )
     names = [*(f"pc{i + 1}" for i in range(k)), "score"]
@@ -93,12 +95,13 @@ def _scores_of_refits(values: np.ndarray, draws: np.ndarray, k: int, batch_size:
     shifted = values - values[0]
     row, column = np.triu_indices(p)
     terms = np.column_stack([np.ones(n), shifted, shifted[:, row] * shifted[:, column]])
-    batch_starts = np.arange(0, max(n - k, 0) + 1, batch_size)
-    moments = np.add.reduceat(terms[draws], batch_starts, axis=1)
+    n_batches = max(n - k, 0) // batch_size + 1
+    batches = np.split(draws, batch_size * np.arange(1, n_batches), axis=1)
+    moments = np.stack([terms.take(batch.T, axis=0).sum(axis=0) for batch in batches], axis=1)
     # A feature may be constant in a resample, though not at 0, and must not live on as noise.
-    moves = np.ptp(shifted[draws], axis=1) > 0
+    moves = np.column_stack([np.ptp(feature.take(draws), axis=1) > 0 for feature in shifted.T])
     moments[:, :, 1:] *= np.column_stack([moves, moves[:, row] & moves[:, column]])[:, None, :]
-    models = fit_models(moments.reshape(-1, terms.shape[1]), np.full(len(draws), len(batch_starts)), p, k)
+    models = fit_models(moments.reshape(-1, terms.shape[1]), np.full(len(draws), n_batches), p, k)
     weights = (models.shares[:, :, None] * models.components).sum(axis=1) * models.inverse_scale
     return _rescaled(weights @ shifted.T)
 
@@ -140,6 +143,7 @@ def bootstrap_bands(
         panel.groupBy(*keys)
         .agg(_rows_by_date(columns), widest.alias("widest"))
         .filter("widest > 0 AND widest < 1e150")
+        .transform(spread_out, keys)
         .select(*keys, "rows.obs_date", bands("rows.features", F.xxhash64(F.lit(seed), *keys)).alias("result"))
     )
     names = ["score", "lower", "median", "upper"]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tidegauge.functions.components import inverse_deviation, outer, unpack_mome
 from tidegauge.functions.text import quoted
 from tidegauge.operators.align import attach
 from tidegauge.operators.pca import assign_batches, batch_moments
+from tidegauge.operators.planning import parallelism
 from tidegauge.sinks.folders import materialize
 
 # A predictor that deviates less than this is treated as constant.
@@ -53,58 +55,64 @@ def predict_ridge(examples: DataFrame, models: DataFrame, predictors: Sequence[s
     return attach(examples, models, keys).select(*examples.columns, predicted.alias("predicted"))
 
 
+def _conjugate_gradients(state: DataFrame, multiply: Callable[[DataFrame], DataFrame], max_residual: float) -> DataFrame:
+    """Solve a linear system whose vectors are columns of ``state``, and whose solution sums to 0.
+
+    ``state`` starts with the matrix's ``diagonal`` and the right-hand side as ``residual``.
+    ``multiply`` adds the matrix times ``direction`` as ``image``. The solution is ``effect``.
+    """
+    effect, residual, direction, image = map(F.col, ["effect", "residual", "direction", "image"])
+    scaled = residual / F.col("diagonal")
+    state, energy = state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), math.inf
+    for _ in range(MAX_ITERATIONS):
+        previous_energy = energy
+        worst, energy, drift = state.agg(F.max(F.abs(residual)), F.sum(residual * scaled), F.avg(scaled)).first()
+        if worst is None or worst <= max_residual:
+            return state
+        heading = state.withColumn("direction", scaled - drift + energy / previous_energy * direction)
+        curvature = Observation()
+        state = materialize(multiply(heading).observe(curvature, F.sum(direction * image).alias("value")))
+        step = energy / curvature.get["value"]
+        state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
+    raise RuntimeError(f"no convergence in {MAX_ITERATIONS} iterations")
+
+
 def shrunken_effects(
     records: DataFrame, value: str, source: str, cell: Sequence[str], penalty: float, tolerance: float
 ) -> DataFrame:
     """Split values into a free level per cell and a ridge-penalised ``effect`` per source.
 
     With the levels eliminated, the effects solve one sparse linear system: a graph Laplacian plus
-    ``penalty`` on the diagonal. Preconditioned conjugate gradients solve it with every vector kept
-    as a table, so there may be any number of sources. Such a matrix turns a residual ``r`` into an
-    error of at most ``max|r| / penalty``, which proves every effect to be within ``tolerance``.
-    Also returns each source's ``n_records``.
+    ``penalty`` on the diagonal. Its vectors are tables, so there may be any number of sources. Such
+    a matrix turns a residual ``r`` into an error of at most ``max|r| / penalty``, which proves every
+    effect to be within ``tolerance``. Also returns each source's ``n_records``.
     """
     cell = list(cell)
-    links = materialize(records.groupBy(source, *cell).agg(F.count("*").alias("n"), F.sum(value).alias("total")))
-    cells = links.groupBy(*cell).agg(F.sum("n").alias("cell_n"), F.expr("sum(total) / sum(n) AS level"))
-    state = materialize(
-        links.join(cells, cell)
-        .groupBy(source)
-        .agg(
-            F.sum("n").alias("n_records"),
-            F.expr(f"{penalty}D + sum(n - n * (n / cell_n)) AS diagonal"),
-            F.expr("sum(total - n * level) AS residual"),
-        )
-        .selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
-    )
-    if state.filter(F.abs("residual") > tolerance * penalty).isEmpty():
-        return state.select(source, "n_records", "effect")
-
-    for _ in range(MAX_ITERATIONS):
-        levels = (
-            links.join(state.select(source, "direction"), source)
-            .groupBy(*cell)
-            .agg(F.expr("sum(n * direction) / sum(n) AS level"))
-        )
-        absorbed = links.join(levels, cell).groupBy(source).agg(F.expr("sum(n * level) AS absorbed"))
-        sums = Observation()
-        state = materialize(
-            state.join(absorbed, source)
-            .withColumn("image", F.expr(f"(n_records + {penalty}D) * direction - absorbed"))
-            .drop("absorbed")
-            .observe(
-                sums,
-                F.expr("sum(residual * residual / diagonal) AS energy"),
-                F.expr("sum(direction * image) AS curvature"),
+    pairs = records.groupBy(source, *cell).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
+    # Kept by cell, the links stay where they are for as long as the sources fit a broadcast.
+    links = pairs.repartition(parallelism(pairs), *cell).sortWithinPartitions(cell).persist()
+
+    def beside_cells(weighted: DataFrame, total: str) -> DataFrame:
+        cells = weighted.groupBy(*cell).agg(F.sum("n").alias("cell_n"), F.expr(f"sum({total}) / sum(n) AS level"))
+        return links.join(cells.hint("merge"), cell)
+
+    def multiply(state: DataFrame) -> DataFrame:
+        levelled = beside_cells(links.join(state.select(source, "direction"), source), "n * direction")
+        absorbed = levelled.groupBy(source).agg(F.expr("sum(n * level) AS absorbed"))
+        image = F.expr(f"(n_records + {penalty}D) * direction - absorbed")
+        return state.join(absorbed, source).withColumn("image", image).drop("absorbed")
+
+    try:
+        system = (
+            beside_cells(links, "total")
+            .groupBy(source)
+            .agg(
+                F.sum("n").alias("n_records"),
+                F.expr(f"{penalty}D + sum(n - n * (n / cell_n)) AS diagonal"),
+                F.expr("sum(total - n * level) AS residual"),
             )
         )
-        energy = sums.get["energy"]
-        step = energy / sums.get["curvature"]
-        state = state.withColumns(
-            {"effect": state["effect"] + step * state["direction"], "residual": state["residual"] - step * state["image"]}
-        )
-        worst, remaining = state.agg(F.max(F.abs("residual")), F.expr("sum(residual * residual / diagonal)")).first()
-        if worst <= tolerance * penalty:
-            return state.select(source, "n_records", "effect")
-        state = state.withColumn("direction", F.expr("residual / diagonal") + remaining / energy * state["direction"])
-    raise RuntimeError(f"the effects did not converge in {MAX_ITERATIONS} iterations")
+        solved = _conjugate_gradients(materialize(system), multiply, tolerance * penalty)
+        return solved.select(source, "n_records", "effect")
+    finally:
+        links.unpersist()

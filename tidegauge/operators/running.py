@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_seconds
+from tidegauge.operators.planning import parallelism
 
+SECONDS_PER_MONTH = 30 * 86_400
 
-def time_slice(moment: str, seconds: int = 3600) -> Column:
-    """Numbers consecutive stretches of time."""
-    return F.floor(epoch_seconds(F.col(moment)) / seconds)
+
+def time_slice(rows: DataFrame, moment: str) -> Column:
+    """Numbers stretches of time so short that one key's rows of a single month keep all tasks busy."""
+    return F.floor(epoch_seconds(F.col(moment)) / (SECONDS_PER_MONTH / parallelism(rows)))
 
 
 def running_aggregate(
@@ -65,7 +68,7 @@ def best_known_at(
         facts.select(*keys, column, F.col(known_from).alias("_at"), F.lit(False).alias("_is_event")),
         allowMissingColumns=True,
     )
-    known = running_aggregate(timeline, column, F.max, keys, ["_at", "_is_event"], time_slice("_at"))
+    known = running_aggregate(timeline, column, F.max, keys, ["_at", "_is_event"], time_slice(timeline, "_at"))
     return known.filter("_is_event").drop("_at", "_is_event")
 
 

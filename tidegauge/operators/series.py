@@ -73,25 +73,16 @@ def resample(obs: DataFrame, keys: Sequence[str] = (), frequencies: Sequence[str
     """
     daily = (
         usable(obs)
-        .groupBy(*keys, "series", "week_end", "obs_date")
+        .groupBy(*keys, "series", "week_end", F.col("obs_date").alias("period_end"))
         .agg(F.avg("obs_value").alias("mean_value"), F.count("*").alias("n_values"))
-        .withColumn("week", week_ending(F.col("obs_date"), F.col("week_end")))
     )
-
-    def period(frequency: str, end: str, mean: Column, count: Column) -> Column:
-        return F.struct(
-            F.lit(frequency).alias("frequency"),
-            F.col(end).alias("period_end"),
-            mean.alias("mean_value"),
-            count.alias("n_values"),
-        )
-
-    periods = {
-        "d": F.collect_list(period("d", "obs_date", F.col("mean_value"), F.col("n_values"))),
-        "w": F.array(period("w", "week", F.avg("mean_value"), F.count("*"))),
-    }
-    wanted = F.concat(*[periods[frequency] for frequency in frequencies]).alias("periods")
-    return daily.groupBy(*keys, "series", "week").agg(wanted).select(*keys, "series", F.inline("periods"))
+    # Counting ``n_values`` keeps both branches on the same columns, so that they share one shuffle.
+    weekly = daily.groupBy(*keys, "series", week_ending(daily["period_end"], daily["week_end"]).alias("period_end")).agg(
+        F.avg("mean_value").alias("mean_value"), F.count_if(daily["n_values"] > 0).alias("n_values")
+    )
+    periods = {"d": daily.drop("week_end"), "w": weekly}
+    labelled = [periods[frequency].withColumn("frequency", F.lit(frequency)) for frequency in frequencies]
+    return union_series(*labelled).select(*keys, "series", "frequency", "period_end", "mean_value", "n_values")
 
 
 def nest_series(daily: DataFrame, keys: Sequence[str] = (), order_by: str = "obs_date") -> DataFrame:

@@ -19,7 +19,9 @@ def filter_themes(news: DataFrame, prefix: str = ECONOMIC_PREFIX) -> DataFrame:
 
 def distinct_records(news: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per record, cut down to ``columns`` before the shuffle. Copies are all alike."""
-    return news.select("record_id", *columns).distinct()
+    records = news.select("record_id", *columns)
+    # A stream should remember the ids alone. A batch is better off hashing whole rows than sorting them.
+    return records.dropDuplicates(["record_id"]) if news.isStreaming else records.distinct()
 
 
 def carries_weight(volume: str = "volume") -> Column:

@@ -12,6 +12,7 @@ from tidegauge.operators.align import by_date, pivot_max
 from tidegauge.operators.comovement import correlation_clusters
 from tidegauge.operators.factors import YEAR_DAYS, shared_factor, standardised_histories
 from tidegauge.operators.neighbours import nearest_in_other_panels
+from tidegauge.operators.planning import salt_of, with_group_aggregate
 from tidegauge.operators.running import rank_descending
 from tidegauge.operators.series import lookback_years, only_series
 from tidegauge.plans.features import standard_panel
@@ -24,28 +25,35 @@ from tidegauge.sources.tables import read_table
 # Scores closer than this share a rank.
 SCORE_TIE = 1e-6
 
-# A bloc's scores are ranked in one band of the 0-100 scale per this many markets.
-MARKETS_PER_BAND = 10_000
-
 
 def _spread_histories(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     quotes = lookback_years(only_series(read_table(spark, data_dir, "observations"), "SPREAD"), as_of)
     return standardised_histories(pivot_max(quotes, {"SPREAD": "spread"}, MARKET), ["spread"], MARKET, as_of)
 
 
-def bloc_score_ranking(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each market's daily rank within its bloc, beside the bloc's size-weighted score."""
+def bloc_score_ranking(spark: SparkSession, data_dir: str, as_of: date = AS_OF, markets_per_task: int = 10_000) -> DataFrame:
+    """Each market's daily rank within its bloc, beside the bloc's size-weighted score.
+
+    A bloc of more than ``markets_per_task`` markets is ranked in several bands of the 0-100 scale.
+    """
     members = read_table(spark, data_dir, "markets").select(*MARKET, "bloc_id", "weight")
-    bands = members.groupBy("bloc_id").agg(F.ceil(F.count("*") / MARKETS_PER_BAND).alias("n_bands"))
-    scores = market_scores(spark, data_dir, as_of).select(*MARKET, "obs_date", "score")
-    rows = materialize(scores.join(members.join(bands, "bloc_id"), list(MARKET)))
+    sized = with_group_aggregate(members, ["bloc_id"], salt_of("market_id"), F.sum, n_markets=F.lit(1))
+    rows = materialize(market_scores(spark, data_dir, as_of).select(*MARKET, "obs_date", "score").join(sized, "market_id"))
 
     bloc_day = ["bloc_id", "obs_date"]
+    n_parts = F.ceil(F.col("n_markets") / markets_per_task)
     weight = F.when(is_finite("weight") & (F.col("weight") > 0), F.col("weight"))
-    means = rows.groupBy(*bloc_day).agg((F.sum(weight * F.col("score")) / F.sum(weight)).alias("bloc_score"))
-    ranked = rank_descending(rows.drop("weight"), "score", bloc_day, SCORE_TIE, 101 / F.col("n_bands"))
-    return ranked.join(means, bloc_day).selectExpr(
-        "bloc_id", *MARKET, "obs_date", "score", "int(rank) AS bloc_rank", "bloc_score"
+    # The day's mean is copied once per part of its bloc, which spreads the join of a large one.
+    means = (
+        rows.groupBy(*bloc_day, "n_markets")
+        .agg((F.sum(weight * F.col("score")) / F.sum(weight)).alias("bloc_score"))
+        .select(*bloc_day, "bloc_score", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"))
+    )
+    return (
+        rank_descending(rows.drop("weight"), "score", bloc_day, SCORE_TIE, slice_width=101 / n_parts)
+        .withColumn("part", salt_of("market_id", n_parts))
+        .join(means, [*bloc_day, "part"])
+        .selectExpr("bloc_id", *MARKET, "obs_date", "score", "int(rank) AS bloc_rank", "bloc_score")
     )
 
 

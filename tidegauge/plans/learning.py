@@ -46,7 +46,7 @@ def regime_clusters(
     table = pa.table({"regime": pa.array(range(1, len(centres) + 1), pa.int32()), "centre": to_lists(centres)})
     publish_table(spark.createDataFrame(table).coalesce(1), f"{output_folder(spark, out_dir)}/centres")
 
-    distance = F.sqrt(F.element_at(squared_distances(FEATURE_COLUMNS, centres), F.col("regime")))
+    distance = F.sqrt(F.get(squared_distances(FEATURE_COLUMNS, centres), F.col("regime") - 1))
     return rows.withColumn("regime", regime).select(*MARKET, "obs_date", "regime", distance.alias("distance"))
 
 

@@ -50,9 +50,14 @@ def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per market and observed date: each feature's maximum, and how many series were seen."""
-    daily = daily_max(read_table(spark, data_dir, "observations"), MARKET)
-    n_series = F.count("*").cast("int").alias("n_series")
-    return daily.groupBy(*MARKET, "obs_date").agg(n_series, *align.feature_maxima(FEATURES))
+    other_series = F.when(~F.col("series").isin(*FEATURES), F.col("series"))
+    obs = read_table(spark, data_dir, "observations").withColumn("other_series", other_series)
+    n_series = sum(map(F.count, FEATURE_COLUMNS), F.count("other_series")).cast("int").alias("n_series")
+    return (
+        align.pivot_max(obs, FEATURES, [*MARKET, "other_series"])
+        .groupBy(*MARKET, "obs_date")
+        .agg(n_series, *[F.max(name).alias(name) for name in FEATURE_COLUMNS])
+    )
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

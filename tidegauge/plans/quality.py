@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import seconds_between, weekdays_between, weekly_dates_between
 from tidegauge.operators.align import by_date, date_spine, forward_fill, pivot_max
 from tidegauge.operators.outliers import robust_zscore
+from tidegauge.operators.planning import with_computed
 from tidegauge.operators.series import apply_catalog, lookback_years, usable
 from tidegauge.plans.panels import market_holidays
 from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
@@ -52,14 +53,14 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     after, before, weekly = F.col("previous_date"), F.col("next_date"), F.col("frequency") == "w"
     due = F.when(weekly, weekly_dates_between(after, before, F.col("week_end"))).otherwise(weekdays_between(after, before))
     excused = F.when(weekly, 0).otherwise(F.array_size(F.filter("holidays", lambda day: (day > after) & (day < before))))
-    return (
-        apply_catalog(steps, schedule)
+    gaps = (
+        apply_catalog(steps.filter(F.datediff(before, after) > 1), schedule)
         .withColumn("n_due", due)
         .filter("n_due > 0")
         .join(market_holidays(spark, data_dir), list(MARKET), "left")
-        .select(*MARKET_SERIES, after, before, (F.col("n_due") - F.coalesce(excused, F.lit(0))).alias("n_missing"))
-        .filter("n_missing > 0")
     )
+    counted = with_computed(gaps, "n_missing", F.col("n_due") - F.coalesce(excused, F.lit(0)))
+    return counted.filter("n_missing > 0").select(*MARKET_SERIES, after, before, "n_missing")
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:

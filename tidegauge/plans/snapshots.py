@@ -110,7 +110,7 @@ def snapshot_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .fillna({"n_failed": 0})
         .withColumn("visible", F.when(F.col("n_failed") == 0, F.struct(*RUN_ORDER)))
     )
-    log = running_aggregate(decisions, "visible", F.max, MARKET, RUN_ORDER, time_slice("started_at")).selectExpr(
+    log = running_aggregate(decisions, "visible", F.max, MARKET, RUN_ORDER, time_slice(decisions, "started_at")).selectExpr(
         "run_id", *MARKET, "n_failed", "first_failed", "n_failed = 0 AS published", "visible.run_id AS visible_run_id"
     )
     return publish_table(log, f"{output_folder(spark, out_dir)}/run_log")
@@ -126,7 +126,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max,
         [*MARKET, "series"],
         RUN_ORDER,
-        time_slice("started_at"),
+        time_slice(downloads, "started_at"),
         include_current=False,
     )
     sides = successions.filter("old IS NOT NULL").selectExpr(

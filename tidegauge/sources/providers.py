@@ -83,15 +83,7 @@ def with_api_key(provider: Provider, api_key: str | None) -> Provider:
 
     def ask(requests: DataFrame) -> DataFrame:
         answers = provider(requests.withColumn("url", signed("url")))
-        return answers.withColumns(
-            {
-                "url": redact_api_key("url"),
-                "error_text": redact_api_key("error_text"),
-                # An error page may quote the address. Here the key ends where its encoding does,
-                # so that the quotes and tags around it survive.
-                "body": F.regexp_replace("body", r"api_key=[\w.~%+-]+", "api_key=***"),
-            }
-        )
+        return answers.withColumns({name: redact_api_key(name) for name in ("url", "error_text")})
 
     return ask
 
@@ -102,6 +94,13 @@ def recorded_provider(responses: DataFrame) -> Provider:
     return lambda requests: requests.join(recorded, RESPONSE_KEY, "left")
 
 
+def _without_key(message: str, url: str) -> str:
+    """A provider's refusal may quote the key that the request carried."""
+    for key in urllib.parse.parse_qs(url.partition("?")[2]).get("api_key", []):
+        message = message.replace(urllib.parse.quote_plus(key), "***").replace(key, "***")
+    return message
+
+
 def _download(url: str, opener: Callable, timeout: float) -> dict:
     try:
         try:
@@ -109,9 +108,10 @@ def _download(url: str, opener: Callable, timeout: float) -> dict:
         except urllib.error.HTTPError as refusal:
             reply = refusal
         with reply:
-            return {"http_status": reply.status, "body": reply.read().decode("utf-8", errors="replace")}
+            body = reply.read().decode("utf-8", errors="replace")
+            return {"http_status": reply.status, "body": _without_key(body, url) if reply.status >= 300 else body}
     except (OSError, ValueError, http.client.HTTPException) as failure:
-        return {"error_text": f"{type(failure).__name__}: {failure}"}
+        return {"error_text": _without_key(f"{type(failure).__name__}: {failure}", url)}
 
 
 def http_provider(

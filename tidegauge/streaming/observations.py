@@ -7,11 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.dates import hours
+from tidegauge.functions.dates import epoch_seconds, hours
 from tidegauge.functions.numbers import is_finite
 from tidegauge.operators.align import align_panel
 from tidegauge.operators.index import composite_index
-from tidegauge.operators.running import time_slice
 from tidegauge.operators.series import daily_max, lookback_years, only_series, usable
 from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
 from tidegauge.sinks.folders import materialized, output_folder
@@ -138,7 +137,8 @@ def maintain_silences(
 
     def write_batch(batch: DataFrame, tag: str) -> None:
         # No silence fits inside a stretch as long as the patience, so its two ends stand for it.
-        spans = batch.groupBy(*MARKET_SERIES, time_slice("received_at", patience_hours * 3600)).agg(
+        stretch = F.floor(epoch_seconds(batch["received_at"]) / (patience_hours * 3600))
+        spans = batch.groupBy(*MARKET_SERIES, stretch).agg(
             F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
         )
         known = spells.read().join(spans, MARKET_SERIES, "left_semi")
