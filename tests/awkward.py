@@ -86,12 +86,27 @@ def _observations(dice: random.Random) -> list[tuple]:
         found += [(5, code, day(number), 0.1, moment(number)) for number in range(-40, 40)]
         found.append((6, code, day(place), 1.0 + place, IN_CLOCK_GAP))
         found += [(7, code, day(number), (-1.0) ** place * number, moment(number)) for number in (1, 2)]
-        found += [(8, code, day(number), float(place * (number > 40) * (number % (place + 2))), moment(number)) for number in range(61)]
+        found += [
+            (8, code, day(number), float(place * (number > 40) * (number % (place + 2))), moment(number))
+            for number in range(61)
+        ]
     return found + [(9, "SPREAD", day(3), 1.0, moment(3)), (9, "REPO", date(2014, 6, 29), 1.0, moment(0))]
 
 
 def _news(dice: random.Random) -> list[tuple]:
-    themes = ["ECON_A", "ECON_B", "ECON_", "ECON_é", "ECON_\U0001f4c8", "ECON_Ａ", "ECON_Z", "ECONOMY", " ECON_A", "econ_a", ""]
+    themes = [
+        "ECON_A",
+        "ECON_B",
+        "ECON_",
+        "ECON_é",
+        "ECON_\U0001f4c8",
+        "ECON_Ａ",
+        "ECON_Z",
+        "ECONOMY",
+        " ECON_A",
+        "econ_a",
+        "",
+    ]
     found = []
     for record in range(2500):
         published = moment(dice.randrange(-20, 190), hours=dice.choice([0, 6, 18, dice.uniform(0, 24)]))
@@ -114,7 +129,9 @@ def _downloads(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
     runs, responses, odd_bodies = [], [], list(ODD_BODIES)
     for run in dice.sample(range(1000), 40):
         start = dice.choice([IN_CLOCK_GAP, moment(170), moment(170, microseconds=1), moment(175, hours=5)])
-        runs.append((run, dice.choice([1, 2, 3, 4, 5, 99]), dice.choice(["snapshot"] * 6 + ["index"] * 3 + ["audit"]), start))
+        runs.append(
+            (run, dice.choice([1, 2, 3, 4, 5, 99]), dice.choice(["snapshot"] * 6 + ["index"] * 3 + ["audit"]), start)
+        )
     for run, _, _, start in [*runs[1:], (-1, 1, "unknown run", moment(170))]:
         for code in ["SPREAD", "REPO", "ASSETS", "CLAIMS", "TREASURY", "repo"]:
             dates = [day(dice.randrange(-220, 185)) for _ in range(40)]
@@ -135,7 +152,15 @@ def _news_files(dice: random.Random) -> list[tuple]:
         lines = dice.choices(ODD_LINES, k=6) + [f"{day(dice.randrange(170, 180))},ECON_A,{dice.randrange(9)},2"]
         text = dice.choice(["\n", "\r\n"]).join(["date,themes,tone,volume", *lines, *dice.choice([[], [""]])])
         arrival = dice.choice([IN_CLOCK_GAP, moment(180), moment(180, microseconds=1)])
-        found.append((file_id, dice.choice([1, 2, 99]), day(dice.randrange(175, 180)), arrival, dice.choice([text] * 6 + ["", None])))
+        found.append(
+            (
+                file_id,
+                dice.choice([1, 2, 99]),
+                day(dice.randrange(175, 180)),
+                arrival,
+                dice.choice([text] * 6 + ["", None]),
+            )
+        )
     return found
 
 
@@ -159,17 +184,26 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (2, "Two", 1, "b", math.nan),
             (3, "Trois", 1, None, 5.0),
             (4, "One", None, "unknown", 1.0),
-            *[(market, "Small", 2, "a", weight) for market, weight in zip(range(5, 11), [1.0, 1.0, 0.0, None, -1.0, 1.0])],
+            *[
+                (market, "Small", 2, "a", weight)
+                for market, weight in zip(range(5, 11), [1.0, 1.0, 0.0, None, -1.0, 1.0])
+            ],
         ],
         "fetch_runs": runs,
         "responses": responses,
         "observations": _observations(dice),
         "news": _news(dice),
         "news_files": _news_files(dice),
-        "stress_labels": [(dice.choice([1, 2, 3, 77]), day(dice.randrange(-170, 180)), dice.choice([0, 0, 1, 2, None])) for _ in range(400)],
+        "stress_labels": [
+            (dice.choice([1, 2, 3, 77]), day(dice.randrange(-170, 180)), dice.choice([0, 0, 1, 2, None]))
+            for _ in range(400)
+        ],
         "lineitem": [(sale_time(), amount(), amount(), amount()) for _ in range(900)],
         "orders": [(sale_time(), amount()) for _ in range(400)],
-        "events": [(dice.choice([1, 2, 3, None]), moment(dice.uniform(-5, 33)), dice.choice(kinds), amount()) for _ in range(500)],
+        "events": [
+            (dice.choice([1, 2, 3, None]), moment(dice.uniform(-5, 33)), dice.choice(kinds), amount())
+            for _ in range(500)
+        ],
     }
 
 

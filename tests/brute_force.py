@@ -41,10 +41,17 @@ def index_of(x: np.ndarray, batch_size: int | None = 30, k: int = 2) -> np.ndarr
 def panels_of(data_dir: str, panel_sql: str = PANEL) -> dict[int, tuple[list, np.ndarray]]:
     """Each market's dates and feature matrix."""
     table = duck(data_dir, f"SELECT * FROM {panel_sql} ORDER BY obs_date").to_pandas()
-    return {market: (list(part.obs_date), part[list(FEATURE_COLUMNS)].to_numpy()) for market, part in table.groupby("market_id")}
+    return {
+        market: (list(part.obs_date), part[list(FEATURE_COLUMNS)].to_numpy())
+        for market, part in table.groupby("market_id")
+    }
 
 
 def standard_rows(data_dir: str) -> pd.DataFrame:
     """The standardised rows of all markets that vary, indexed by market and date."""
-    varying = {market: pd.DataFrame(standardise(x), dates) for market, (dates, x) in panels_of(data_dir).items() if np.ptp(x, axis=0).any()}
+    varying = {
+        market: pd.DataFrame(standardise(x), dates)
+        for market, (dates, x) in panels_of(data_dir).items()
+        if np.ptp(x, axis=0).any()
+    }
     return pd.concat(varying, names=["market_id", "obs_date"])

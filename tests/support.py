@@ -83,7 +83,9 @@ def rows(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
             return (1 if value is None else 2, 0)
         return (0, str(value) if isinstance(value, (list, dict)) else value)
 
-    return sorted(found, key=lambda row: [rank(row[place]) for place in sorted(range(len(row)), key=inexact.__contains__)])
+    return sorted(
+        found, key=lambda row: [rank(row[place]) for place in sorted(range(len(row)), key=inexact.__contains__)]
+    )
 
 
 def _same(actual, expected, tolerance: float) -> bool:

@@ -34,7 +34,9 @@ def test_any_report_runs_by_name(spark, awkward_dir, out):
 
 def test_a_stream_follows_its_inbox(spark, tmp_path, out):
     write_tables(tmp_path / "observations", observations=[(1, "REPO", day(0), 2.0, moment(0))])
-    assert main(["follow", "maintain_revisions", "--inbox", str(tmp_path), "--input", str(tmp_path), "--output", out]) == SUCCESS
+    assert main(
+        ["follow", "maintain_revisions", "--inbox", str(tmp_path), "--input", str(tmp_path), "--output", out]
+    ) == SUCCESS
     assert stored(spark, f"{out}/revisions", "obs_value DOUBLE") == [(2.0,)]
 
 

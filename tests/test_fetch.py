@@ -59,12 +59,17 @@ def test_a_restart_lands_each_answer_once(spark, awkward_dir, out, stop_at_write
 
 
 def test_a_live_download_feeds_the_other_jobs(spark, tmp_path, out):
-    data_dir = write_tables(tmp_path, series_catalog=CATALOG, markets=[(market, "M", None, None, None) for market in (1, 2, 3)])
+    data_dir = write_tables(
+        tmp_path, series_catalog=CATALOG, markets=[(market, "M", None, None, None) for market in (1, 2, 3)]
+    )
     journal = tmp_path / "journal"
 
     def download():
-        series_url, news_url = "https://series.invalid/{market_id}/data", "https://news.invalid/{market_id}/{file_date}.csv"
-        return live_provider_fetch(spark, data_dir, out, series_url, news_url, KEY, moment(1), 2, opener=pretend_network(journal))
+        series_url = "https://series.invalid/{market_id}/data"
+        news_url = "https://news.invalid/{market_id}/{file_date}.csv"
+        return live_provider_fetch(
+            spark, data_dir, out, series_url, news_url, KEY, moment(1), 2, opener=pretend_network(journal)
+        )
 
     assert rows(download().groupBy("market_id", "http_status").count()) == [(1, 200, 9), (2, 429, 9), (3, None, 9)]
     assert download().count() == 27

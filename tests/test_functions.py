@@ -13,7 +13,9 @@ from tidegauge.functions import dates, numbers, text
 
 
 def evaluate(spark, kind: str, values: list, expression) -> list:
-    return frame(spark, f"x {kind}", [(value,) for value in values]).select(expression(F.col("x"))).toArrow()[0].to_pylist()
+    return frame(
+        spark, f"x {kind}", [(value,) for value in values]
+    ).select(expression(F.col("x"))).toArrow()[0].to_pylist()
 
 
 def test_only_finite_ascii_literals_are_numbers(spark):
@@ -38,25 +40,40 @@ def test_fixed_decimals_round_the_exact_value_half_even(spark):
 
 
 def test_dates_must_be_real_and_exactly_written(spark):
-    values = ["2024-02-29", "2023-02-29", "2024-1-5", "2024-01-05 ", "2024-01-05T00", "2024-01-05\n", "0000-01-01", "2024"]
+    values = [
+        "2024-02-29",
+        "2023-02-29",
+        "2024-1-5",
+        "2024-01-05 ",
+        "2024-01-05T00",
+        "2024-01-05\n",
+        "0000-01-01",
+        "2024",
+    ]
     assert evaluate(spark, "STRING", values, dates.parse_date) == [date(2024, 2, 29), *[None] * 7]
 
 
 def test_time_formats_ignore_the_session_zone(spark):
-    assert evaluate(spark, "TIMESTAMP_NTZ", [IN_CLOCK_GAP], lambda x: dates.format_time(x, "timestamp")) == ["2024-03-10 02:30:00 UTC"]
+    assert evaluate(spark, "TIMESTAMP_NTZ", [IN_CLOCK_GAP], lambda x: dates.format_time(x, "timestamp")) == [
+        "2024-03-10 02:30:00 UTC"
+    ]
     assert evaluate(spark, "TIMESTAMP_NTZ", [IN_CLOCK_GAP], dates.format_time) == ["2024-03-10"]
     with pytest.raises(ValueError, match="unknown time style"):
         dates.format_time(F.col("x"), "week")
 
 
 def test_epoch_millis_does_not_overflow(spark):
-    assert evaluate(spark, "DATE", [date(2024, 1, 1), date(1969, 12, 31)], dates.epoch_millis) == [1704067200000, -86400000]
+    assert evaluate(
+        spark, "DATE", [date(2024, 1, 1), date(1969, 12, 31)], dates.epoch_millis
+    ) == [1704067200000, -86400000]
 
 
 def test_elapsed_seconds_round_down(spark):
     midnight = datetime(2024, 3, 10)
     ends = [IN_CLOCK_GAP, midnight - timedelta(seconds=0.5), midnight - timedelta(seconds=2), midnight]
-    assert evaluate(spark, "TIMESTAMP_NTZ", ends, lambda x: dates.seconds_between(F.lit(midnight.date()), x)) == [9000, -1, -2, 0]
+    assert evaluate(
+        spark, "TIMESTAMP_NTZ", ends, lambda x: dates.seconds_between(F.lit(midnight.date()), x)
+    ) == [9000, -1, -2, 0]
 
 
 def test_due_dates_are_counted_like_a_walk_through_the_calendar(spark):
@@ -70,10 +87,19 @@ def test_due_dates_are_counted_like_a_walk_through_the_calendar(spark):
 
 def test_theme_prefix_is_literal(spark):
     lists = ["TAX;ECON_A", "ECON_", "SOCIOECON_X;ECONOMY;ECONX_A", " ECON_A;econ_a", "", None]
-    assert evaluate(spark, "STRING", lists, lambda x: text.has_theme(x, "ECON_")) == [True, True, False, False, False, None]
+    assert evaluate(spark, "STRING", lists, lambda x: text.has_theme(x, "ECON_")) == [
+        True,
+        True,
+        False,
+        False,
+        False,
+        None,
+    ]
 
 
 def test_every_key_is_redacted(spark):
     # These keys are made up for the test.
     messages = ["?api_key=abc&x=1 then api_key=d/e\tend api_key="]
-    assert evaluate(spark, "STRING", messages, text.redact_api_key) == ["?api_key=***&x=1 then api_key=***\tend api_key=***"]
+    assert evaluate(spark, "STRING", messages, text.redact_api_key) == [
+        "?api_key=***&x=1 then api_key=***\tend api_key=***"
+    ]

@@ -23,7 +23,9 @@ def panel_frame(spark, panels: list[np.ndarray]):
 
 
 def labelled(results: list[np.ndarray], first_day: int = 0) -> list[tuple]:
-    return [(key, day(number), *row) for key, result in enumerate(results) for number, row in enumerate(result, first_day)]
+    return [
+        (key, day(number), *row) for key, result in enumerate(results) for number, row in enumerate(result, first_day)
+    ]
 
 
 def walks(*lengths: int, p: int = 5) -> list[np.ndarray]:
@@ -110,6 +112,7 @@ def test_rolling_pca_index_refits_every_window(spark, awkward_dir):
         (market, dates[end - 1], *index_of(x[end - 252 : end], None)[-1, [0, 1, 3]])
         for market, (dates, x) in panels_of(awkward_dir, complete(USABLE)).items()
         for end in range(252, len(x) + 1)
+        if np.ptp(x[end - 252 : end], axis=0).any()
     ]
     assert expected
     assert_rows(scores.rolling_pca_index(spark, awkward_dir), expected, tolerance=1e-6)
@@ -146,5 +149,9 @@ def test_confidence_bands_surround_the_published_scores(spark, awkward_dir):
     published = scores.market_scores(spark, awkward_dir).select("market_id", "obs_date", "score")
     assert_rows(bands.select(["market_id", "obs_date", "score"]), published, tolerance=1e-6)
     table = bands.to_pandas()
-    assert ((0 <= table["lower"]) & (table["lower"] <= table["median"]) & (table["median"] <= table["upper"]) & (table["upper"] <= 100)).all()
+    assert (
+        (0 <= table["lower"]) & (table["lower"] <= table["median"]) & (
+            table["median"] <= table["upper"]
+        ) & (table["upper"] <= 100)
+    ).all()
     assert table["score"].between(table["lower"], table["upper"]).mean() > 0.8

@@ -16,20 +16,27 @@ from tidegauge.operators.graph import connected_components
 from tidegauge.operators.neighbours import nearest_in_other_panels
 from tidegauge.operators.outliers import robust_zscore
 from tidegauge.operators.running import best_known_at, rank_descending
-from tidegauge.plans.cross_market import approx_analog_days
-from tidegauge.plans.cross_market_sql import COMOVEMENT_CLUSTERS
+from tidegauge.plans.cross_market import approx_analog_days, bloc_score_ranking
+from tidegauge.plans.cross_market_sql import BLOC_SCORE_RANKING, COMOVEMENT_CLUSTERS
 from tidegauge.settings import AS_OF
 from tidegauge.sources.tables import read_table
 
 
 def test_as_of_join_carries_facts_across_empty_slices(spark):
     dice = random.Random(1)
-    facts = [(dice.randrange(2), moment(0, minutes=20 * dice.randrange(5, 90)), dice.randrange(1000)) for _ in range(30)]
+    facts = [
+        (dice.randrange(2), moment(0, minutes=20 * dice.randrange(5, 90)), dice.randrange(1000)) for _ in range(30)
+    ]
     events = [(key, moment(0, minutes=20 * step)) for key in range(3) for step in range(0, 100, 3)]
     joined = best_known_at(
-        frame(spark, "k INT, asked TIMESTAMP_NTZ", events), "asked", frame(spark, "k INT, told TIMESTAMP_NTZ, v INT", facts), "told", "v", ["k"]
+        frame(spark, "k INT, asked TIMESTAMP_NTZ", events), "asked", frame(
+            spark, "k INT, told TIMESTAMP_NTZ, v INT", facts
+        ), "told", "v", ["k"]
+    )
+    assert_rows(
+        joined,
+        [(key, at, max((v for k, told, v in facts if k == key and told <= at), default=None)) for key, at in events],
     )
-    assert_rows(joined, [(key, at, max((v for k, told, v in facts if k == key and told <= at), default=None)) for key, at in events])
 
 
 @pytest.mark.parametrize("width", [0.25, 1.0, 1000.0])
@@ -40,10 +47,24 @@ def test_ranks_tolerate_near_ties_across_bands(spark, width):
     assert_rows(ranked, [(key, v, 1 + sum(k == key and other > v + 1e-6 for k, other in values)) for key, v in values])
 
 
+def test_bloc_ranks_do_not_depend_on_the_bands(spark, awkward_dir):
+    ranking = bloc_score_ranking(spark, awkward_dir, markets_per_task=1)
+    assert_rows(ranking, duck(awkward_dir, BLOC_SCORE_RANKING), tolerance=1e-6)
+
+
 def test_medians_of_hot_groups_are_exact(spark):
     dice = np.random.default_rng(3)
-    groups = [dice.standard_cauchy(4000), dice.normal(size=3001).round(1), np.repeat([1.0, 5.0], 400), np.ones(50), dice.normal(size=12), np.arange(4.0)]
-    records = frame(spark, "k INT, v DOUBLE", [(key, v) for key, group in enumerate(groups) for v in group]).repartition(6)
+    groups = [
+        dice.standard_cauchy(4000),
+        dice.normal(size=3001).round(1),
+        np.repeat([1.0, 5.0], 400),
+        np.ones(50),
+        dice.normal(size=12),
+        np.arange(4.0),
+    ]
+    records = frame(
+        spark, "k INT, v DOUBLE", [(key, v) for key, group in enumerate(groups) for v in group]
+    ).repartition(6)
     expected = []
     for key, group in enumerate(groups):
         median = np.median(group)
@@ -62,7 +83,10 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 def test_clusters_do_not_depend_on_the_tiling(spark, tmp_path):
     dice = np.random.default_rng(5)
     phases = dice.permutation([*np.arange(12) * 0.25, *(4 + np.arange(4) * 0.2)])
-    series = {market: {d: np.sin(d / 5 + phase) for d in range(120) if dice.random() < 0.85} for market, phase in enumerate(phases)}
+    series = {
+        market: {d: np.sin(d / 5 + phase) for d in range(120) if dice.random() < 0.85}
+        for market, phase in enumerate(phases)
+    }
     series[20] = {d: np.sin(d / 5) for d in range(59)}
     series[21] = {-1: 5.0} | dict.fromkeys(range(120), 0.1)
     series[22] = {-2: 7.0} | dict.fromkeys(range(120), 0.3)
@@ -70,10 +94,14 @@ def test_clusters_do_not_depend_on_the_tiling(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         markets=[(market, "M", 1 if market else None, None, None) for market in [*series, 30]],
-        observations=[(market, "SPREAD", day(d), v, moment(d)) for market, values in series.items() for d, v in values.items()],
+        observations=[
+            (market, "SPREAD", day(d), v, moment(d)) for market, values in series.items() for d, v in values.items()
+        ],
     )
     histories = standardised_histories(read_table(spark, data_dir, "observations"), ["obs_value"], ["market_id"], AS_OF)
-    clusters = correlation_clusters(histories, read_table(spark, data_dir, "markets"), "market_id", "bloc_id", 0.8, 60, tile_members=4)
+    clusters = correlation_clusters(
+        histories, read_table(spark, data_dir, "markets"), "market_id", "bloc_id", 0.8, 60, tile_members=4
+    )
     expected = rows(duck(data_dir, COMOVEMENT_CLUSTERS))
     assert max(size - links for _, _, size, links in expected) > 5
     assert_rows(clusters, expected)
@@ -87,7 +115,9 @@ def test_neighbours_are_exact_with_many_cells_and_crowded_ones(spark):
     points[12, -1] = 0.5
     records = [(key, day(d), *points[key, d]) for key in range(30) for d in range(40)]
     days = frame(spark, "k INT, obs_date DATE, x DOUBLE, y DOUBLE, z DOUBLE", records)
-    found = nearest_in_other_panels(days.filter(days.obs_date == day(39)), days, "k", ["x", "y", "z"], 10, cell_rows=16, task_rows=64)
+    found = nearest_in_other_panels(
+        days.filter(days.obs_date == day(39)), days, "k", ["x", "y", "z"], 10, cell_rows=16, task_rows=64
+    )
     expected = []
     for key in range(30):
         others = sorted((np.linalg.norm(point - points[key, -1]), k, d) for k, d, *point in records if k != key)

@@ -13,7 +13,7 @@ from tests.brute_force import standard_rows
 from tests.support import assert_rows, day, duck, frame, moment, rows, stored, write_tables
 from tidegauge.operators.clustering import kmeans
 from tidegauge.plans import learning
-from tidegauge.plans.coverage import outlet_bias
+from tidegauge.plans.coverage import bias_adjusted_tone, outlet_bias
 from tidegauge.plans.cross_market import common_factor
 from tidegauge.plans.panels_sql import DAILY, YEAR
 from tidegauge.plans.tone_sql import PLACED
@@ -27,7 +27,9 @@ def test_common_factor_is_the_leading_singular_vector(spark, awkward_dir, out):
     factor = np.linalg.svd(matrix)[2][0]
     factor *= np.sign(factor[np.abs(factor).argmax()])
     loadings = matrix @ factor
-    assert_rows(common_factor(spark, awkward_dir, out), zip(wide.columns, wide.count(), loadings, loadings**2 / wide.count()))
+    assert_rows(
+        common_factor(spark, awkward_dir, out), zip(wide.columns, wide.count(), loadings, loadings**2 / wide.count())
+    )
     assert_rows(stored(spark, f"{out}/factor", "obs_date DATE, factor DOUBLE"), zip(wide.index, factor))
 
 
@@ -41,6 +43,19 @@ def test_outlet_bias_is_near_the_dense_solution(spark, request, tables):
     assert_rows(outlet_bias(spark, data_dir), zip(design.columns, design.sum().astype(int), bias), tolerance=0.005)
 
 
+def test_adjusted_tone_hardly_moves_with_the_outlet_mix(spark, tmp_path):
+    reports = [(number, "glad", 2.0, 1 + 8 * (number % 2)) for number in range(200)]
+    reports += [(number, "glum", -2.0, 9 - 8 * (number % 2)) for number in range(200)]
+    news = [
+        (record, 1, moment(number), moment(number), outlet, "ECON_A", tone, volume)
+        for record, (number, outlet, tone, volume) in enumerate([*reports, (300, None, 4.0, 1)])
+    ]
+    # The penalty of 10 leaves 10 / (200 + 10) of each outlet's slant uncorrected.
+    expected = [(1, day(number), tone, tone / 21) for number, tone in enumerate([-1.6, 1.6] * 100)]
+    adjusted = bias_adjusted_tone(spark, write_tables(tmp_path, news=news))
+    assert_rows(adjusted, [*expected, (1, day(300), 4.0, 4.0)], tolerance=0.005)
+
+
 def _best_kmeans_cost(points: np.ndarray, starts: int) -> float:
     costs = []
     for seed in range(starts):
@@ -68,9 +83,13 @@ def test_regimes_are_a_good_clustering(spark, sample_dir, out):
     assert np.array([centre for _, centre in saved]) == pytest.approx(centres.to_numpy())
 
 
-@pytest.mark.parametrize(("values", "regimes"), [([5, 5, 1], [2, 2, 1]), ([1, 1.001, 1.002, *[900] * 50], [1, 2, 3, *[4] * 50])])
+@pytest.mark.parametrize(
+    ("values", "regimes"), [([5, 5, 1], [2, 2, 1]), ([1, 1.001, 1.002, *[900] * 50], [1, 2, 3, *[4] * 50])]
+)
 def test_there_are_fewer_regimes_only_with_fewer_distinct_rows(spark, tmp_path, values, regimes):
-    obs = [(1, code, day(number), float(value), moment(0)) for code in FEATURE_CODES for number, value in enumerate(values)]
+    obs = [
+        (1, code, day(number), float(value), moment(0)) for code in FEATURE_CODES for number, value in enumerate(values)
+    ]
     labels = learning.regime_clusters(spark, write_tables(tmp_path, observations=obs))
     assert [regime for _, _, regime, _ in rows(labels)] == regimes
 
@@ -95,10 +114,15 @@ def test_stress_is_predicted_on_held_out_labels(spark, sample_dir, out):
 
 def test_later_labels_never_influence_the_stress_model(spark, tmp_path):
     world = awkward_tables()
-    flipped = [(market, when, 1 if when >= learning.HOLDOUT_FROM else verdict) for market, when, verdict in world["stress_labels"]]
+    flipped = [
+        (market, when, 1 if when >= learning.HOLDOUT_FROM else verdict)
+        for market, when, verdict in world["stress_labels"]
+    ]
     one_class = [(market, when, int(when >= learning.HOLDOUT_FROM)) for market, when, _ in flipped]
     original, changed, untrained = (
-        learning.stress_classifier(spark, write_tables(tmp_path / str(number), observations=world["observations"], stress_labels=labels))
+        learning.stress_classifier(
+            spark, write_tables(tmp_path / str(number), observations=world["observations"], stress_labels=labels)
+        )
         for number, labels in enumerate([world["stress_labels"], flipped, one_class])
     )
     assert_rows(changed, original)
@@ -108,14 +132,21 @@ def test_later_labels_never_influence_the_stress_model(spark, tmp_path):
 def test_claims_nowcast_solves_each_markets_ridge_problem(spark, awkward_dir):
     expected = []
     for market, part in duck(awkward_dir, f"SELECT * FROM {DAILY}").to_pandas().groupby("market_id"):
-        wide = part.pivot(index="obs_date", columns="series", values="obs_value").reindex(columns=FEATURE_CODES).sort_index()
+        wide = part.pivot(
+            index="obs_date", columns="series", values="obs_value"
+        ).reindex(columns=FEATURE_CODES).sort_index()
         claims = wide["CLAIMS"].dropna()
-        x = pd.DataFrame([wide.loc[end - timedelta(days=6) : end, ["SPREAD", "REPO", "TONE"]].mean() for end in claims.index], claims.index).dropna()
+        x = pd.DataFrame(
+            [wide.loc[end - timedelta(days=6) : end, ["SPREAD", "REPO", "TONE"]].mean() for end in claims.index],
+            claims.index,
+        ).dropna()
         training = x[x.index < learning.HOLDOUT_FROM]
         if len(training) >= 20:
             z = (x - training.mean()) / training.std(ddof=0).where(lambda deviation: deviation >= 1e-9, np.inf)
             known, y = z.loc[training.index], claims[training.index]
-            predicted = y.mean() + z.drop(training.index) @ np.linalg.solve(known.T @ known + np.eye(3), known.T @ (y - y.mean()))
+            predicted = y.mean() + z.drop(training.index) @ np.linalg.solve(
+                known.T @ known + np.eye(3), known.T @ (y - y.mean())
+            )
             expected += [(market, when, claims[when], value) for when, value in predicted.items()]
     assert expected
     assert_rows(learning.claims_nowcast(spark, awkward_dir), expected)
@@ -131,8 +162,12 @@ def test_the_dynamic_factor_recovers_a_planted_one(spark, tmp_path):
         for number, level in zip(days[::step], truth[::step])
         if dice.random() < 0.7 and not 40 <= number < 55
     ]
-    constant, lone_pair = [(2, "REPO", day(number), 0.1, moment(0)) for number in range(9)], [(3, "TONE", day(n), float(n), moment(0)) for n in (1, 2)]
-    result = learning.dynamic_factor_index(spark, write_tables(tmp_path, observations=obs + constant + lone_pair)).toPandas()
+    constant, lone_pair = [(2, "REPO", day(number), 0.1, moment(0)) for number in range(9)], [
+        (3, "TONE", day(n), float(n), moment(0)) for n in (1, 2)
+    ]
+    result = learning.dynamic_factor_index(
+        spark, write_tables(tmp_path, observations=obs + constant + lone_pair)
+    ).toPandas()
     assert set(result["market_id"]) == {1, 3}
     assert np.isfinite(result[["factor", "std_error", "score"]]).all(axis=None)
     found = result[result["market_id"] == 1].set_index("obs_date").sort_index()

@@ -24,7 +24,10 @@ def test_only_finite_tones_with_a_volume_carry_weight(spark):
         (day(0), "ECON_A", math.nan, 8),
         (day(1), "ECON_A", 4.0, 0),
     ]
-    assert rows(weighted_tone(filter_themes(frame(spark, RECORDS, records)))) == [(day(0), 4, 4, -0.25), (day(1), 1, 0, None)]
+    assert rows(weighted_tone(filter_themes(frame(spark, RECORDS, records)))) == [
+        (day(0), 4, 4, -0.25),
+        (day(1), 1, 0, None),
+    ]
 
 
 def test_equal_tones_average_to_exactly_that_tone(spark):
@@ -45,7 +48,9 @@ def test_raw_files_are_read_from_their_folders(spark, tmp_path):
     folder.mkdir(parents=True)
     themes = 'a, "b"' * 20_000
     (folder / "news.csv").write_text(HEADER + '2024-01-01,"' + themes.replace('"', '""') + '",1.5,\n\noops')
-    lines = read_tone_csv(spark, str(tmp_path)).select("market_id", "file_date", "line_no", "status", "themes", "tone", "volume")
+    lines = read_tone_csv(spark, str(tmp_path)).select(
+        "market_id", "file_date", "line_no", "status", "themes", "tone", "volume"
+    )
     assert rows(lines) == [(7, day(0), 2, "ok", themes, 1.5, None), (7, day(0), 4, "bad_shape", None, None, None)]
 
 

@@ -51,8 +51,12 @@ def test_the_first_failed_check_names_the_status(spark):
 
 
 def test_the_lenient_cleaner_drops_records_but_not_responses(spark):
-    kept = payloads.clean_coerce(payloads.coerce_responses(case_responses(spark))).select("run_id", "record_no", "obs_value")
-    assert [(run, value) for run, _, value in rows(kept)] == [(run, value) for run, case in enumerate(CASES) for value in case[3]]
+    kept = payloads.clean_coerce(payloads.coerce_responses(case_responses(spark))).select(
+        "run_id", "record_no", "obs_value"
+    )
+    assert [(run, value) for run, _, value in rows(kept)] == [
+        (run, value) for run, case in enumerate(CASES) for value in case[3]
+    ]
 
 
 def test_the_strict_cleaner_renumbers_points_and_leaves_dates_unchecked(spark):
@@ -67,5 +71,7 @@ def test_failed_and_rejected_responses_are_kept_for_diagnosis(spark, tmp_path, o
     data_dir = write_tables(tmp_path, responses=answers * 2)
     responses.validate_responses(spark, data_dir, out)
     responses.clean_coerce(spark, data_dir, out)
-    assert stored(spark, f"{out}/failed_responses", "status STRING, http_status INT, body STRING") == [("http_error", 500, "oops")]
+    assert stored(spark, f"{out}/failed_responses", "status STRING, http_status INT, body STRING") == [
+        ("http_error", 500, "oops")
+    ]
     assert stored(spark, f"{out}/rejected_responses", "series STRING, invalid_date STRING") == [("b", "soon")]

@@ -17,7 +17,10 @@ INDEX_SERIES = ["SPREAD", "REPO", "ASSETS", "CLAIMS"]
 
 
 def answers(run: int, codes: list[str], days: int = 1) -> list[tuple]:
-    texts = [body(*[(day(number), str(run + number ** (place + 1))) for number in range(days)]) for place in range(len(codes))]
+    texts = [
+        body(*[(day(number), str(run + number ** (place + 1))) for number in range(days)])
+        for place in range(len(codes))
+    ]
     return [(run, code, moment(run), 200, text, None) for code, text in zip(codes, texts)]
 
 
@@ -30,7 +33,9 @@ def test_snapshots_are_published_completely_or_not_at_all(spark, tmp_path, out,
     responses = answers(1, SNAPSHOT_SERIES) + answers(2, SNAPSHOT_SERIES)
 
     def publish():
-        data_dir = write_tables(tmp_path / f"in{len(runs)}", series_catalog=CATALOG, fetch_runs=runs, responses=responses)
+        data_dir = write_tables(
+            tmp_path / f"in{len(runs)}", series_catalog=CATALOG, fetch_runs=runs, responses=responses
+        )
         return publish_snapshots(spark, data_dir, out, "a provider")
 
     store = snapshot_store(spark, out)
@@ -41,7 +46,11 @@ def test_snapshots_are_published_completely_or_not_at_all(spark, tmp_path, out,
     snapshot = json.loads(file.read_text())
     assert snapshot.keys() == {"meta", "data"}
     assert snapshot["meta"] == {"updated": "2024-01-02 00:00:01 UTC", "source": "a provider"}
-    assert list(snapshot["data"].items()) == [("bank_assets", point), ("reverse_repo", point), ('treasury "account"', point)]
+    assert list(snapshot["data"].items()) == [
+        ("bank_assets", point),
+        ("reverse_repo", point),
+        ('treasury "account"', point),
+    ]
 
     runs += [(3, 7, "snapshot", moment(2)), (4, 8, "snapshot", moment(2))]
     responses += [*answers(3, ["ASSETS"]), (3, "REPO", moment(2), 429, None, None), *answers(4, SNAPSHOT_SERIES)]
@@ -73,7 +82,9 @@ def test_a_new_export_replaces_the_old_one_unless_its_market_fails(spark, tmp_pa
     news = [(market, market, moment(0), moment(0), None, "ECON_A", 1.5, 2) for market in (7, 8, 9)]
 
     def publish():
-        return publish_index(spark, write_tables(tmp_path / f"in{len(runs)}", fetch_runs=runs, responses=responses, news=news), out)
+        return publish_index(
+            spark, write_tables(tmp_path / f"in{len(runs)}", fetch_runs=runs, responses=responses, news=news), out
+        )
 
     store = export_store(spark, out)
     assert publish().exit_code() == SUCCESS
@@ -83,7 +94,12 @@ def test_a_new_export_replaces_the_old_one_unless_its_market_fails(spark, tmp_pa
     assert [record["date"] for record in records] == [1704067200000, 1704153600000, 1704240000000]
     assert len(re.findall(r":-?\d+\.\d{10}[,}]", first[7])) == 9
 
-    runs += [(3, 7, "index", moment(10)), (4, 8, "index", moment(10)), (5, 9, "index", moment(10)), (6, 10, "index", moment(10))]
+    runs += [
+        (3, 7, "index", moment(10)),
+        (4, 8, "index", moment(10)),
+        (5, 9, "index", moment(10)),
+        (6, 10, "index", moment(10)),
+    ]
     responses += [*answers(3, ["SPREAD", "REPO"], days=4), (3, "ASSETS", moment(3), 200, body(("soon", "1")), None)]
     responses += answers(4, INDEX_SERIES, days=4) + answers(5, INDEX_SERIES) + answers(6, INDEX_SERIES, days=4)
     with stop_at_write("listing"):
@@ -100,4 +116,7 @@ def test_a_new_export_replaces_the_old_one_unless_its_market_fails(spark, tmp_pa
     second = documents(store)
     assert second[7] == first[7]
     assert len(json.loads(second[8])) == 4
-    assert rows(store.listing.read().select("market_id", "last_date", "score")) == [(7, day(2), 100.0), (8, day(3), 100.0)]
+    assert rows(store.listing.read().select("market_id", "last_date", "score")) == [
+        (7, day(2), 100.0),
+        (8, day(3), 100.0),
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import frame, rows
+from tidegauge.sinks.documents import DocumentStore
 from tidegauge.sinks.folders import materialized, scratch_folder
 from tidegauge.sinks.versioned import DELETED, VersionedTable
 
@@ -54,6 +56,17 @@ def test_all_rows_of_a_key_are_replaced_together(spark, out):
     assert rows(table.read()) == [(1, 3, "b"), (2, 1, "a"), (2, 2, "a")]
 
 
+def test_a_large_edition_is_packed_and_reads_back_the_same(spark, out):
+    schema = "market_id BIGINT, size INT, document STRING"
+    store = DocumentStore(spark, out, "size INT", max_files=2)
+    store.publish(frame(spark, schema, [(market, 1, '[{"é":1.5000,"document":{}}]') for market in (-1, 2, 3)]))
+    store.publish(frame(spark, schema, [(2, 0, "[]")]))
+    current = rows(store.read().select("market_id", "is_packed", "document"))
+    assert current == [(-1, True, '[{"é":1.5000,"document":{}}]'), (2, False, "[]"), (3, True, current[0][2])]
+    lines = [line for file in Path(out).glob("packed/*/part-*") for line in file.read_text().splitlines()]
+    assert sorted(json.loads(line)["market_id"] for line in lines) == [-1, 2, 3]
+
+
 def test_a_temporary_copy_goes_when_its_block_ends(spark):
     with materialized(spark.range(3)) as copy:
         assert copy.count() == 3

@@ -27,7 +27,12 @@ def assert_quantile(ordered: list, estimate, level: float, error: float) -> None
 
 
 def test_tone_quantiles(spark, data_dir):
-    exact = rows(duck(data_dir, f"SELECT market_id, month_start, list(tone ORDER BY tone) FROM {PLACED} WHERE isfinite(tone) GROUP BY ALL"))
+    exact = rows(
+        duck(
+            data_dir,
+            f"SELECT market_id, month_start, list(tone ORDER BY tone) FROM {PLACED} WHERE isfinite(tone) GROUP BY ALL",
+        )
+    )
     for (*group, tones), found in zip(exact, rows(coverage.approx_tone_quantiles(spark, data_dir)), strict=True):
         assert found[:3] == (*group, len(tones))
         for level, estimate in zip([0.05, 0.5, 0.95], found[3:], strict=True):
@@ -45,8 +50,12 @@ def test_arrival_lags(spark, data_dir):
 
 def test_theme_reach_for_any_span_of_months(spark, data_dir, out):
     def assert_near(estimates, period: str, condition: str = "true"):
-        mentions = f"(SELECT *, unnest({ECONOMIC_THEMES}) AS theme FROM news WHERE outlet IS NOT NULL AND published_at IS NOT NULL)"
-        exact = duck(data_dir, f"SELECT theme, {period} count(DISTINCT outlet) FROM {mentions} WHERE {condition} GROUP BY ALL")
+        mentions = f"""(
+            SELECT *, unnest({ECONOMIC_THEMES}) AS theme FROM news
+            WHERE outlet IS NOT NULL AND published_at IS NOT NULL)"""
+        exact = duck(
+            data_dir, f"SELECT theme, {period} count(DISTINCT outlet) FROM {mentions} WHERE {condition} GROUP BY ALL"
+        )
         for found, true in zip(rows(estimates), rows(exact), strict=True):
             assert found[:-1] == true[:-1]
             assert found[-1] >= 1

@@ -18,7 +18,12 @@ from tidegauge.streaming import news, news_sql, observations, observations_sql,
 STREAMS = [
     (observations.maintain_revisions, ["observations"], "revisions", observations_sql.STREAM_OBSERVATION_UPSERT),
     (observations.maintain_scores, ["observations"], "scores", observations_sql.STREAM_INDEX_REFRESH),
-    (observations.maintain_latest_features, ["observations"], "latest_features", observations_sql.STREAM_LATEST_FEATURES),
+    (
+        observations.maintain_latest_features,
+        ["observations"],
+        "latest_features",
+        observations_sql.STREAM_LATEST_FEATURES,
+    ),
     (observations.maintain_silences, ["observations"], "spells", observations_sql.STREAM_FEED_SILENCES),
     (news.maintain_daily_tone, ["news"], "daily_tone", news_sql.STREAM_DAILY_TONE),
     (news.maintain_sliding_tone, ["news"], "sliding_tone", news_sql.STREAM_SLIDING_TONE),
@@ -33,8 +38,12 @@ def deliver(inbox: Path, table: str, records: list[tuple]) -> str:
     return str(inbox)
 
 
-@pytest.mark.parametrize(("job", "tables", "stopped_table", "sql"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
-def test_shuffled_repeated_and_interrupted(spark, awkward_dir, tmp_path, out, stop_at_write, job, tables, stopped_table, sql):
+@pytest.mark.parametrize(
+    ("job", "tables", "stopped_table", "sql"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS]
+)
+def test_shuffled_repeated_and_interrupted(
+    spark, awkward_dir, tmp_path, out, stop_at_write, job, tables, stopped_table, sql
+):
     extra = {snapshots.maintain_snapshots: {"data_dir": awkward_dir}, observations.maintain_silences: {"closing": True}}
     world = {name: random.Random(1).sample(records, len(records)) for name, records in awkward_tables().items()}
 
@@ -84,9 +93,22 @@ def test_a_silence_is_raised_while_it_lasts_and_closed_when_it_ends(spark, tmp_p
     assert arrive(("REPO", 12)) == [(1, "REPO", moment(0), moment(12))]
 
 
+def test_an_ordered_feed_drops_copies_that_it_has_forgotten(spark, tmp_path, out):
+    def record(number: int, arrival: int) -> tuple:
+        return (number, 1, moment(0), moment(arrival), None, "ECON_A", 1.0, 1)
+
+    for delivery in [[record(1, 0)], [record(2, 30)], [record(3, 60)], [record(1, 0), record(3, 60), record(4, 59)]]:
+        table = news.maintain_daily_tone(spark, deliver(tmp_path, "news", delivery), out, disorder_hours=24)
+    assert rows(table.read()) == [(1, day(0), 4, 4, 1.0)]
+
+
 def test_news_is_too_late_only_after_48_hours(spark, tmp_path, out):
     delays = [48, 48.01, 48.01]
-    inbox = deliver(tmp_path, "news", [(int(delay > 48), 1, moment(0), moment(0, hours=delay), None, "ECON_A", 1.0, 1) for delay in delays])
+    inbox = deliver(
+        tmp_path,
+        "news",
+        [(int(delay > 48), 1, moment(0), moment(0, hours=delay), None, "ECON_A", 1.0, 1) for delay in delays],
+    )
     windows = rows(news.maintain_sliding_tone(spark, inbox, out).read().select("window_start", "n_records"))
     assert windows == [(moment(0, hours=start), 1) for start in (-18, -12, -6, 0)]
     assert stored(spark, f"{out}/too_late", "record_id BIGINT") == [(1,)]

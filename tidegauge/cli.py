@@ -21,7 +21,7 @@ from tidegauge import plans, streaming
 from tidegauge.operators.index import format_reading
 from tidegauge.plans.fetch import live_provider_fetch
 from tidegauge.plans.index_export import publish_index
-from tidegauge.plans.news_ingest import ingest_deliveries
+from tidegauge.plans.news_ingest import ingest_deliveries, tone_table
 from tidegauge.plans.scores import composite_index
 from tidegauge.plans.snapshots import DEFAULT_SOURCE, publish_snapshots
 from tidegauge.session import build_session
@@ -33,17 +33,25 @@ from tidegauge.sources.tables import read_table
 
 API_KEY_VARIABLE = "TIDEGAUGE_API_KEY"
 
+_RUNNABLE_SIGNATURES = [
+    ["spark", "data_dir"],
+    ["spark", "inbox", "out_dir"],
+    ["spark", "inbox", "out_dir", "data_dir"],
+]
+
 log = logging.getLogger("tidegauge")
 
 
-def named_jobs(second_parameter: str) -> dict[str, Callable]:
-    """The public functions of ``plans`` and ``streaming`` that start with a session and this parameter."""
+def named_jobs(returning: str) -> dict[str, Callable]:
+    """The functions of ``plans`` and ``streaming`` that need only a session and folders, by their return type."""
     jobs = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, job in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                is_own = job.__module__ == listed.name and not name.startswith("_")
-                if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", second_parameter]:
+                signature = inspect.signature(job)
+                required = [key for key, value in signature.parameters.items() if value.default is value.empty]
+                is_public = job.__module__ == listed.name and not name.startswith("_")
+                if is_public and signature.return_annotation == returning and required in _RUNNABLE_SIGNATURES:
                     jobs[name] = job
     return jobs
 
@@ -65,7 +73,8 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
         args.news_days,
         args.connections,
     )
-    return Outcome(requests.filter("http_status = 200"), requests.filter("http_status IS DISTINCT FROM 200")).exit_code()
+    succeeded = requests["http_status"].eqNullSafe(200)
+    return Outcome(requests.filter(succeeded), requests.filter(~succeeded)).exit_code()
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -73,7 +82,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> int:
-    outcome = publish_index(spark, args.input, args.output)
+    outcome = publish_index(spark, args.input, args.output, tone_table(spark, args.tone).read() if args.tone else None)
     format_reading(outcome.published.withColumnRenamed("last_date", "obs_date"), MARKET).orderBy(*MARKET).show()
     return outcome.exit_code()
 
@@ -90,12 +99,13 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
-    _call(named_jobs("inbox")[args.name], spark, args.inbox, out_dir=args.output, data_dir=args.input, as_of=args.as_of)
+    job = named_jobs("VersionedTable")[args.name]
+    _call(job, spark, args.inbox, out_dir=args.output, data_dir=args.input, as_of=args.as_of)
     return SUCCESS
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    result = _call(named_jobs("data_dir")[args.name], spark, args.input, out_dir=args.output, as_of=args.as_of)
+    result = _call(named_jobs("DataFrame")[args.name], spark, args.input, out_dir=args.output, as_of=args.as_of)
     publish_table(result, f"{args.output}/{args.name}").show(truncate=40)
     return SUCCESS
 
@@ -121,7 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = command("snapshot", _snapshot, "publish each market's snapshot, completely or not at all")
     snapshot.add_argument("--source", default=DEFAULT_SOURCE, help="the label in each snapshot's meta data")
 
-    command("index", _index, "export each market's score history from responses and news")
+    index = command("index", _index, "export each market's score history from responses and news")
+    index.add_argument("--tone", help="output folder of the news job, to use in place of the input's news feed")
 
     news = command("news", _news, "update the daily tone table from delivered CSV files")
     news.add_argument("--raw", action="store_true", help="the input holds market_id=*/file_date=*/*.csv")
@@ -132,12 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--keys", nargs="*", default=list(MARKET), help="columns that identify a panel")
 
     follow = command("follow", _follow, "bring a streamed table up to date with its inbox")
-    follow.add_argument("name", choices=[name for name in named_jobs("inbox") if name.startswith("maintain_")])
+    follow.add_argument("name", choices=sorted(named_jobs("VersionedTable")))
     follow.add_argument("--inbox", required=True, help="has a folder of Parquet files per streamed table")
     follow.add_argument("--as-of", type=date.fromisoformat)
 
     run = command("run", _run, "run any job or report by name and store its result")
-    run.add_argument("name", choices=sorted(named_jobs("data_dir").keys() - {"live_provider_fetch", "replay"}), metavar="name")
+    run.add_argument("name", choices=sorted(named_jobs("DataFrame")), metavar="name", help="one of: %(choices)s")
     run.add_argument("--as-of", type=date.fromisoformat)
     return parser
 

@@ -52,7 +52,9 @@ def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
     return min(results, key=lambda result: result[0])[1]
 
 
-def kmeans(rows: DataFrame, columns: Sequence[str], k: int, sample_rows: int = SAMPLE_ROWS) -> tuple[Column, np.ndarray]:
+def kmeans(
+    rows: DataFrame, columns: Sequence[str], k: int, sample_rows: int = SAMPLE_ROWS
+) -> tuple[Column, np.ndarray]:
     """Divide the rows into ``k`` clusters, or as many as there are distinct rows.
 
     Returns each row's cluster, numbered from 1 in the order of the clusters' means, and those

@@ -116,7 +116,9 @@ def dynamic_factor(
 
     @F.arrow_udf("ARRAY<ARRAY<DOUBLE>>")
     def estimate(ages: pa.Array, z: pa.Array) -> pa.Array:
-        parts = [_estimate_factors(dense_by_age(ages[part], z[part], YEAR_DAYS), iterations) for part in chunks(len(z), 1024)]
+        parts = [
+            _estimate_factors(dense_by_age(ages[part], z[part], YEAR_DAYS), iterations) for part in chunks(len(z), 1024)
+        ]
         return to_lists(np.concatenate(parts))
 
     days = (

@@ -91,7 +91,8 @@ def _search(queries: pa.Table, rows: pa.Table, p: int, count: int) -> pa.Table:
         row_no.append(row)
         distance.append(np.sqrt(squares[query, row]))
     found = rows.select(["panel", "obs_date"]).take(np.concatenate(row_no))
-    return found.append_column("asker", [askers[np.concatenate(query_no)]]).append_column("distance", [np.concatenate(distance)])
+    found = found.append_column("asker", [askers[np.concatenate(query_no)]])
+    return found.append_column("distance", [np.concatenate(distance)])
 
 
 def nearest_in_other_panels(

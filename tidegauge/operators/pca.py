@@ -192,7 +192,10 @@ def explained_variance(models: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 def standardised(columns: Sequence[str]) -> list[str]:
     """SQL for each column's z-score, on rows that carry their model."""
-    return [f"({quoted(name)} - origin[{place}] - mean[{place}]) * inverse_scale[{place}]" for place, name in enumerate(columns)]
+    return [
+        f"({quoted(name)} - origin[{place}] - mean[{place}]) * inverse_scale[{place}]"
+        for place, name in enumerate(columns)
+    ]
 
 
 def project_components(

@@ -180,7 +180,9 @@ def leave_one_out(panel: DataFrame, columns: Sequence[str], keys: Sequence[str]
     sums = [" + ".join(f"x[{place}] * get(weights, {variant})[{place}]" for place in range(p)) for variant in variants]
     raw = rows.select(*keys, "obs_date", *[F.expr(f"{total} AS raw{variant}") for variant, total in enumerate(sums)])
     whole = Window.partitionBy(*keys)
-    scores = [percent_of_range(raw[name], F.min(name).over(whole), F.max(name).over(whole)) for name in raw.columns[-p - 1 :]]
+    scores = [
+        percent_of_range(raw[name], F.min(name).over(whole), F.max(name).over(whole)) for name in raw.columns[-p - 1 :]
+    ]
     scored = raw.select(*keys, "obs_date", F.array(*scores).alias("score")).filter(f"score[{p}] IS NOT NULL")
     comparisons = [
         F.struct(

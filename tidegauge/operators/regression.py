@@ -45,17 +45,21 @@ def fit_ridge(
         return pa.StructArray.from_arrays([to_lists(centre), to_lists(slopes)], ["centre", "slopes"])
 
     summaries = batch_moments(assign_batches(examples, keys, batch_size=None), [*predictors, target], keys)
-    return summaries.select(*keys, "n_rows", solve("origin", "moments").alias("model")).select(*keys, "n_rows", "model.*")
+    return summaries.withColumn("model", solve("origin", "moments")).select(*keys, "n_rows", "model.*")
 
 
-def predict_ridge(examples: DataFrame, models: DataFrame, predictors: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def predict_ridge(
+    examples: DataFrame, models: DataFrame, predictors: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Add ``predicted`` to the examples of the panels that have a model."""
     effects = [f"({quoted(name)} - centre[{place}]) * slopes[{place}]" for place, name in enumerate(predictors)]
     predicted = F.expr(" + ".join([*effects, f"centre[{len(predictors)}]"]))
     return attach(examples, models, keys).select(*examples.columns, predicted.alias("predicted"))
 
 
-def _conjugate_gradients(state: DataFrame, multiply: Callable[[DataFrame], DataFrame], max_residual: float) -> DataFrame:
+def _conjugate_gradients(
+    state: DataFrame, multiply: Callable[[DataFrame], DataFrame], max_residual: float
+) -> DataFrame:
     """Solve a linear system whose vectors are columns of ``state``, and whose solution sums to 0.
 
     ``state`` starts with the matrix's ``diagonal`` and the right-hand side as ``residual``.

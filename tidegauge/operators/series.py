@@ -76,8 +76,9 @@ def resample(obs: DataFrame, keys: Sequence[str] = (), frequencies: Sequence[str
         .groupBy(*keys, "series", "week_end", F.col("obs_date").alias("period_end"))
         .agg(F.avg("obs_value").alias("mean_value"), F.count("*").alias("n_values"))
     )
+    week = week_ending(daily["period_end"], daily["week_end"]).alias("period_end")
     # Counting ``n_values`` keeps both branches on the same columns, so that they share one shuffle.
-    weekly = daily.groupBy(*keys, "series", week_ending(daily["period_end"], daily["week_end"]).alias("period_end")).agg(
+    weekly = daily.groupBy(*keys, "series", week).agg(
         F.avg("mean_value").alias("mean_value"), F.count_if(daily["n_values"] > 0).alias("n_values")
     )
     periods = {"d": daily.drop("week_end"), "w": weekly}

@@ -11,6 +11,9 @@ from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.text import has_theme
 from tidegauge.settings import ECONOMIC_PREFIX
 
+# A stream with a watermark on a column of this name forgets the records behind it.
+WATERMARKED = "first_carried"
+
 
 def filter_themes(news: DataFrame, prefix: str = ECONOMIC_PREFIX) -> DataFrame:
     """The records with a theme that starts with ``prefix``."""
@@ -19,9 +22,10 @@ def filter_themes(news: DataFrame, prefix: str = ECONOMIC_PREFIX) -> DataFrame:
 
 def distinct_records(news: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per record, cut down to ``columns`` before the shuffle. Copies are all alike."""
-    records = news.select("record_id", *columns)
+    identity = ["record_id", WATERMARKED] if WATERMARKED in news.columns else ["record_id"]
+    records = news.select(*identity, *columns)
     # A stream should remember the ids alone. A batch is better off hashing whole rows than sorting them.
-    return records.dropDuplicates(["record_id"]) if news.isStreaming else records.distinct()
+    return records.dropDuplicates(identity) if news.isStreaming else records.distinct()
 
 
 def carries_weight(volume: str = "volume") -> Column:

@@ -11,7 +11,7 @@ from tidegauge.functions.dates import format_time, month_start
 from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.text import matching_themes
 from tidegauge.operators.regression import shrunken_effects
-from tidegauge.operators.tone import distinct_records, economic_news, filter_themes, weighted_records
+from tidegauge.operators.tone import distinct_records, economic_news, filter_themes, mean_tone, weighted_records
 from tidegauge.settings import ECONOMIC_PREFIX, MARKET
 from tidegauge.sinks.folders import output_folder
 from tidegauge.sinks.versioned import publish_table
@@ -37,6 +37,21 @@ def outlet_bias(spark: SparkSession, data_dir: str, penalty: float = 10.0, toler
     return effects.withColumnRenamed("effect", "bias")
 
 
+def bias_adjusted_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily economic ``tone`` beside ``adjusted_tone``, which a changing mix of outlets does not move.
+
+    Each record's tone is corrected by its outlet's bias; records without an outlet stay as they are.
+    """
+    news_date = F.to_date("published_at").alias("news_date")
+    records = weighted_records(read_table(spark, data_dir, "news"), *MARKET, news_date, "outlet")
+    slant = F.sum(F.coalesce("bias", F.lit(0.0)) * F.col("volume")) / F.sum(F.col("volume").cast("double"))
+    return (
+        records.join(outlet_bias(spark, data_dir), "outlet", "left")
+        .groupBy(*MARKET, "news_date")
+        .agg(mean_tone().alias("tone"), (mean_tone() - slant).alias("adjusted_tone"))
+    )
+
+
 def approx_tone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of economic tone per market and month, to about one rank in a thousand."""
     month = month_start("published_at").alias("month_start")

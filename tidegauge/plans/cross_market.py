@@ -31,14 +31,18 @@ def _spread_histories(spark: SparkSession, data_dir: str, as_of: date) -> DataFr
     return standardised_histories(pivot_max(quotes, {"SPREAD": "spread"}, MARKET), ["spread"], MARKET, as_of)
 
 
-def bloc_score_ranking(spark: SparkSession, data_dir: str, as_of: date = AS_OF, markets_per_task: int = 10_000) -> DataFrame:
+def bloc_score_ranking(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, markets_per_task: int = 10_000
+) -> DataFrame:
     """Each market's daily rank within its bloc, beside the bloc's size-weighted score.
 
     A bloc of more than ``markets_per_task`` markets is ranked in several bands of the 0-100 scale.
     """
     members = read_table(spark, data_dir, "markets").select(*MARKET, "bloc_id", "weight")
     sized = with_group_aggregate(members, ["bloc_id"], salt_of("market_id"), F.sum, n_markets=F.lit(1))
-    rows = materialize(market_scores(spark, data_dir, as_of).select(*MARKET, "obs_date", "score").join(sized, "market_id"))
+    rows = materialize(
+        market_scores(spark, data_dir, as_of).select(*MARKET, "obs_date", "score").join(sized, "market_id")
+    )
 
     bloc_day = ["bloc_id", "obs_date"]
     n_parts = F.ceil(F.col("n_markets") / markets_per_task)

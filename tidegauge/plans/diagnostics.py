@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidegauge.functions.numbers import pearson
 from tidegauge.operators.align import attach, up_to_date
+from tidegauge.operators.index import composite_index
 from tidegauge.operators.pca import explained_variance, fit_incremental_pca, project_components, standardised
 from tidegauge.operators.refits import bootstrap_bands, leave_one_out
 from tidegauge.plans.features import series_code
 from tidegauge.plans.panels import market_panel
-from tidegauge.settings import AS_OF, COMPONENTS, FEATURE_COLUMNS, FEATURES, MARKET
+from tidegauge.settings import AS_OF, BATCH_SIZE, COMPONENTS, FEATURE_COLUMNS, FEATURES, MARKET
 
 # A component with a smaller share of the variance is not worth reporting.
 MIN_SHARE = 1e-9
@@ -47,6 +49,29 @@ def feature_sensitivity(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return refits.withColumn("left_out", series_code("left_out"))
 
 
+def index_method_gap(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How far each market's scores lie from those of exact components, in points.
+
+    The batch-wise fit forgets variance and may settle on other directions. A ``correlation`` near
+    1 means that this is harmless; a negative one, that the index points the other way.
+    """
+    panel = market_panel(spark, data_dir, as_of)
+    batched, exact = (
+        composite_index(panel, FEATURE_COLUMNS, MARKET, batch_size=batch_size)
+        .filter("varies")
+        .select(*MARKET, "obs_date", F.col("score").alias(name))
+        for name, batch_size in [("batched", BATCH_SIZE), ("exact", None)]
+    )
+    gap = F.abs(F.col("batched") - F.col("exact"))
+    return (
+        batched.join(exact, [*MARKET, "obs_date"])
+        .groupBy(*MARKET)
+        .agg(
+            F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap"), pearson("batched", "exact").alias("correlation")
+        )
+    )
+
+
 def divergence_episodes(spark: SparkSession, data_dir: str, as_of: date = AS_OF, deviations: float = 2.0) -> DataFrame:
     """The unbroken runs of rows in which the second component is unusually far from zero."""
     panel = market_panel(spark, data_dir, as_of)

@@ -1,12 +1,13 @@
 """The exact results of ``diagnostics`` in DuckDB's SQL."""
 
 from tidegauge.plans.panels_sql import PANEL, each
-from tidegauge.plans.scores_sql import MARKET_INDEX, index_tables
+from tidegauge.plans.scores_sql import COMPOSITE_INDEX, EXACT_PCA_INDEX, MARKET_INDEX, index_tables
 
 _FEATURES = "(VALUES " + each("({place}, '{code}')") + ") features(place, feature)"
 
 INCREMENTAL_PCA_MODEL = f"""{MARKET_INDEX}
-SELECT model_id AS market_id, component, feature, [v1, v2][component][place] AS loading, [w1, w2][component] AS variance_share
+SELECT model_id AS market_id, component, feature, [v1, v2][component][place] AS loading,
+       [w1, w2][component] AS variance_share
 FROM models, (VALUES (1), (2)) components(component), {_FEATURES} WHERE variance_share >= 1e-9"""
 
 SCORE_CONTRIBUTIONS = f"""{MARKET_INDEX}
@@ -26,6 +27,12 @@ SELECT refit.market_id.id AS market_id, refit.market_id.left_out AS left_out,
 FROM scored refit JOIN scored whole ON whole.market_id.id = refit.market_id.id AND whole.obs_date = refit.obs_date
 WHERE whole.varies AND whole.market_id.left_out = '' AND refit.market_id.left_out <> '' GROUP BY 1, 2"""
 
+INDEX_METHOD_GAP = f"""
+SELECT market_id, avg(abs(a.score - b.score)) AS mean_gap, max(abs(a.score - b.score)) AS max_gap,
+       corr(a.score, b.score) AS correlation
+FROM ({COMPOSITE_INDEX}) a JOIN ({EXACT_PCA_INDEX}) b USING (market_id, obs_date)
+WHERE a.score IS NOT NULL GROUP BY market_id"""
+
 DIVERGENCE_EPISODES = f"""{MARKET_INDEX},
 warnings AS (
     SELECT market_id, obs_date, pc2, row_number() OVER (PARTITION BY market_id ORDER BY obs_date) AS row_no,

@@ -25,7 +25,8 @@ WINDOW w AS (PARTITION BY market_id ORDER BY obs_date ROWS 251 PRECEDING)
 QUALIFY count(*) OVER w = 252"""
 
 MINMAX_SERIES_SCORE = f"""
-SELECT *, min(obs_value) OVER w AS low, max(obs_value) OVER w AS high, (obs_value - low) / nullif(high - low, 0) * 100 AS score
+SELECT *, min(obs_value) OVER w AS low, max(obs_value) OVER w AS high,
+       (obs_value - low) / nullif(high - low, 0) * 100 AS score
 FROM {DAILY} WHERE {YEAR} WINDOW w AS (PARTITION BY market_id, series)"""
 
 FEATURE_CORRELATIONS = f"""

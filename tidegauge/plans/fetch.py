@@ -32,7 +32,9 @@ RECORDED_ENDPOINT = "https://provider.invalid/observations"
 RECORDED_KEY = "placeholder-key"
 
 
-def land_answers(requests: DataFrame, key: list[str], provider: Provider, path: str, requests_per_commit: int) -> DataFrame:
+def land_answers(
+    requests: DataFrame, key: list[str], provider: Provider, path: str, requests_per_commit: int
+) -> DataFrame:
     """Ask ``provider`` for what the table at ``path`` does not hold yet, and return that table.
 
     Answers are stored before anything reads them, since a lazy plan would ask again for every
@@ -58,7 +60,9 @@ def series_fetch(
     provider = with_api_key(recorded_provider(read_table(spark, data_dir, "responses")), api_key)
     runs, catalog = read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "series_catalog")
     path = f"{output_folder(spark, out_dir)}/responses"
-    landed = land_answers(series_requests(runs, catalog, RECORDED_ENDPOINT), RESPONSE_KEY, provider, path, requests_per_commit)
+    landed = land_answers(
+        series_requests(runs, catalog, RECORDED_ENDPOINT), RESPONSE_KEY, provider, path, requests_per_commit
+    )
     return landed.selectExpr(
         "run_id",
         *MARKET,
@@ -102,9 +106,12 @@ def live_provider_fetch(
         .withColumn("started_at", start)
         .withColumn("run_id", F.xxhash64(*MARKET, "job", start))
     )
-    VersionedTable(spark, f"{out_dir}/landed/fetch_runs", SCHEMAS["fetch_runs"]).append(runs, f"{started_at:%Y%m%dT%H%M%S%f}")
+    all_runs = VersionedTable(spark, f"{out_dir}/landed/fetch_runs", SCHEMAS["fetch_runs"])
+    all_runs.append(runs, f"{started_at:%Y%m%dT%H%M%S%f}")
     requests = series_requests(runs, catalog, series_url)
-    responses = land_answers(requests, RESPONSE_KEY, series_provider, f"{out_dir}/landed/responses", requests_per_commit)
+    responses = land_answers(
+        requests, RESPONSE_KEY, series_provider, f"{out_dir}/landed/responses", requests_per_commit
+    )
 
     wanted_files = (
         daily_calendar(markets, started_at.date(), news_days)
@@ -119,4 +126,5 @@ def live_provider_fetch(
 
     outcome = [*MARKET, "url", "http_status", "bigint(octet_length(body)) AS body_bytes", "error_text"]
     series_log = responses.join(runs, "run_id", "left_semi").selectExpr("'series' AS feed", *outcome)
-    return series_log.unionByName(files.join(wanted_files, "file_id", "left_semi").selectExpr("'news' AS feed", *outcome))
+    news_log = files.join(wanted_files, "file_id", "left_semi").selectExpr("'news' AS feed", *outcome)
+    return series_log.unionByName(news_log)

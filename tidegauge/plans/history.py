@@ -49,7 +49,9 @@ def month_ends(through: date, count: int) -> list[date]:
     return ends
 
 
-def score_table_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def score_table_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Replace last month's ``scores`` table with the one for ``as_of``, and list how each date changed.
 
     A rerun restates all history, so the table is swapped as a whole and readers never get a mix.
@@ -144,7 +146,8 @@ def fit_frozen_models(panel: DataFrame, train_from: date, train_through: date) -
     training = panel.filter(F.col("obs_date").between(train_from, train_through))
     models = materialize(fit_incremental_pca(training, FEATURE_COLUMNS, MARKET).filter("varies"))
     fitted = weighted_composite(project_components(training, models, FEATURE_COLUMNS, MARKET))
-    return attach(models, value_extent(fitted, "raw_index", MARKET), MARKET).withColumn("trained_through", F.lit(train_through))
+    ranges = value_extent(fitted, "raw_index", MARKET)
+    return attach(models, ranges, MARKET).withColumn("trained_through", F.lit(train_through))
 
 
 def score_with_frozen_models(panel: DataFrame, models: DataFrame) -> DataFrame:

@@ -25,12 +25,15 @@ SELECT scored.market_id.id AS market_id, scored.market_id.as_of AS as_of, count(
 FROM scored WHERE varies GROUP BY 1, 2"""
 
 PCA_BATCH_TRACE = f"""{MARKET_INDEX}
-SELECT market_id, batch_no::INT AS batch_no, min(obs_date) AS first_date, max(obs_date) AS last_date, count(*)::INT AS n_rows,
+SELECT market_id, batch_no::INT AS batch_no, min(obs_date) AS first_date, max(obs_date) AS last_date,
+       count(*)::INT AS n_rows,
        max(l1 / total) FILTER (total > 1e-20) AS share1, max(l2 / total) FILTER (total > 1e-20) AS share2
 FROM standard JOIN fold USING (model_id, batch_no) GROUP BY 1, 2"""
 
 _TRAINING = f"(SELECT * FROM {complete(USABLE)} WHERE year(obs_date) = 2023)"
-_SCALERS = each("avg({name}) AS mean{place}, CASE WHEN min({name}) < max({name}) THEN stddev_pop({name}) END AS sd{place}")
+_SCALERS = each(
+    "avg({name}) AS mean{place}, CASE WHEN min({name}) < max({name}) THEN stddev_pop({name}) END AS sd{place}"
+)
 _FROZEN_TERMS = each("coalesce(({name} - mean{place}) / sd{place}, 0) * (w1 * v1[{place}] + w2 * v2[{place}])", " + ")
 
 FROZEN_MODEL_SCORING = f"""

@@ -65,18 +65,23 @@ def _omitted_markets(runs: DataFrame, downloads: DataFrame, obs: DataFrame, expo
     )
 
 
-def publish_index(spark: SparkSession, data_dir: str, out_dir: str) -> Outcome:
+def publish_index(spark: SparkSession, data_dir: str, out_dir: str, daily_tone: DataFrame | None = None) -> Outcome:
     """Run the index job on each market's newest index run, as of that run's date.
 
-    A market that cannot be scored is listed in ``omitted_markets`` with the reason and keeps its
-    previous export; the others go on.
+    The tone is computed from the news feed, unless a ``daily_tone`` table is given. A market that
+    cannot be scored is listed in ``omitted_markets`` with the reason and keeps its previous export;
+    the others go on.
     """
+    if daily_tone is None:
+        daily_tone = daily_economic_tone(read_table(spark, data_dir, "news"))
     runs = _newest_index_runs(read_table(spark, data_dir, "fetch_runs"))
     run_date = F.col("run_date")
     downloads = materialize(_downloads(runs, landed_responses(spark, data_dir)))
-    daily_tone = daily_economic_tone(read_table(spark, data_dir, "news")).join(runs, list(MARKET))
-    tone = lookback_days(tag_series(daily_tone, TONE, "news_date", "tone", [*MARKET, "run_date"]), run_date, INDEX_DAYS - 1)
-    obs = union_series(lookback_years(clean_coerce(downloads), run_date).drop("record_no"), materialize(tone))
+    tone = tag_series(daily_tone.join(runs, list(MARKET)), TONE, "news_date", "tone", [*MARKET, "run_date"])
+    obs = union_series(
+        lookback_years(clean_coerce(downloads), run_date).drop("record_no"),
+        materialize(lookback_days(tone, run_date, INDEX_DAYS - 1)),
+    )
 
     scored = composite_index(align_panel(obs, FEATURES, MARKET), FEATURE_COLUMNS, MARKET)
     exported = write_records(scored, export_store(spark, out_dir))

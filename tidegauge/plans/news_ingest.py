@@ -23,7 +23,9 @@ MARKET_DAY = [*MARKET, "news_date"]
 def read_news_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every delivery in the CSV folder ``landing``, scan it and give each line a verdict."""
     landing = land_deliveries(read_table(spark, data_dir, "news_files"), f"{output_folder(spark, out_dir)}/landing")
-    return parse_news_lines(landing.read()).select("file_id", "line_no", "status", "news_date", "themes", "tone", "volume")
+    return parse_news_lines(landing.read()).select(
+        "file_id", "line_no", "status", "news_date", "themes", "tone", "volume"
+    )
 
 
 def _restated_days(contributions: DataFrame, new: DataFrame) -> DataFrame:
@@ -44,6 +46,11 @@ def _restated_days(contributions: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def tone_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The daily tone that the news job keeps under ``out_dir``."""
+    return VersionedTable(spark, f"{out_dir}/daily_tone", TONE_SCHEMA, MARKET_DAY)
+
+
 def ingest_deliveries(deliveries: DataFrame, out_dir: str) -> VersionedTable:
     """Bring the table ``daily_tone`` up to date with the deliveries that it has not seen.
 
@@ -55,7 +62,7 @@ def ingest_deliveries(deliveries: DataFrame, out_dir: str) -> VersionedTable:
     landing = land_deliveries(deliveries, f"{out_dir}/landing")
     quarantine = VersionedTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
     contributions = VersionedTable(spark, f"{out_dir}/contributions", CONTRIBUTIONS_SCHEMA)
-    tone = VersionedTable(spark, f"{out_dir}/daily_tone", TONE_SCHEMA, MARKET_DAY)
+    tone = tone_table(spark, out_dir)
 
     finished = set(tone.tags())
     for load in [load for load in landing.tags() if load not in finished]:

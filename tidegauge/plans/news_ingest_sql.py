@@ -6,7 +6,8 @@ from tidegauge.plans.tone_sql import ECONOMIC_THEMES, TOTALS
 _FIELD = '("([^"]|"")*"|[^",]*),'
 
 _LINES = f"""
-texts AS (SELECT file_id, string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines FROM news_files),
+texts AS (
+    SELECT file_id, string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines FROM news_files),
 split AS (
     SELECT file_id, line_no, regexp_full_match(line || ',', '({_FIELD}){{4}}') AS has_shape,
            [nullif(CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END, '')

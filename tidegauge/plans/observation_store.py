@@ -17,13 +17,16 @@ from tidegauge.sinks.versioned import DELETED, VersionedTable
 from tidegauge.sources.tables import read_table
 
 OBSERVATION_KEY = [*MARKET, "series", "obs_date"]
-STORE_SCHEMA = "market_id BIGINT, series STRING, obs_date DATE, obs_value DOUBLE, run_id BIGINT, started_at TIMESTAMP_NTZ"
+STORE_SCHEMA = (
+    "market_id BIGINT, series STRING, obs_date DATE, obs_value DOUBLE, run_id BIGINT, started_at TIMESTAMP_NTZ"
+)
 
 
 def _newest_values(records: DataFrame) -> DataFrame:
     """Per date, the largest value of the newest run that lists it; null if that run has none."""
     newest = F.max(F.struct(*RUN_ORDER, "obs_value")).alias("newest")
-    return records.filter("obs_date IS NOT NULL").groupBy(*OBSERVATION_KEY).agg(newest).select(*OBSERVATION_KEY, "newest.*")
+    dated = records.filter("obs_date IS NOT NULL")
+    return dated.groupBy(*OBSERVATION_KEY).agg(newest).select(*OBSERVATION_KEY, "newest.*")
 
 
 def observation_store(spark: SparkSession, out_dir: str) -> VersionedTable:
@@ -40,7 +43,9 @@ def merge_downloads(store: VersionedTable, downloads: DataFrame) -> None:
     store.upsert(_newest_values(typed_records(downloads)).withColumn(DELETED, F.isnull("obs_value")))
 
 
-def observation_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 3) -> DataFrame:
+def observation_store_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 3
+) -> DataFrame:
     """Merge the downloads that are not yet in the table ``observations`` into it, oldest first.
 
     The table ``applied`` remembers the responses of every finished increment.

@@ -20,4 +20,5 @@ SELECT market_id, series,
        count(*) FILTER (abs(p.obs_value - f.obs_value) <= 1e-6) AS n_equal,
        count(*) FILTER (abs(p.obs_value - f.obs_value) > 1e-6) AS n_different,
        count(*) FILTER (f.obs_value IS NULL) AS n_provider_only, count(*) FILTER (p.obs_value IS NULL) AS n_feed_only
-FROM {_newest_listing("obs_value IS NOT NULL")} p FULL JOIN {DAILY} f USING (market_id, series, obs_date) GROUP BY 1, 2"""
+FROM {_newest_listing("obs_value IS NOT NULL")} p FULL JOIN {DAILY} f USING (market_id, series, obs_date)
+GROUP BY 1, 2"""

@@ -39,7 +39,8 @@ def complete(source: str) -> str:
 
 def _carried_onto(spine: str, condition: str) -> str:
     one_series = f"(SELECT * FROM {DAILY} WHERE series = '{{code}}' AND {condition})"
-    joins = each(f"ASOF LEFT JOIN {one_series} f{{place}} ON s.market_id = f{{place}}.market_id AND s.obs_date >= f{{place}}.obs_date", "\n")
+    matches = "s.market_id = f{place}.market_id AND s.obs_date >= f{place}.obs_date"
+    joins = each(f"ASOF LEFT JOIN {one_series} f{{place}} ON {matches}", "\n")
     return f"""(
     SELECT s.*, {each("f{place}.obs_value AS {name}")}, least({each("f{place}.obs_date")}) AS oldest
     FROM {spine} s {joins})"""
@@ -65,7 +66,8 @@ SELECT * EXCLUDE (oldest), (obs_date - oldest)::INT AS max_age_days
 FROM {_carried_onto(f"(SELECT DISTINCT market_id, obs_date FROM {USABLE})", "true")}"""
 
 ALIGN_PANEL = f"""
-SELECT market_id, obs_date, (row_number() OVER (PARTITION BY market_id ORDER BY obs_date))::INT AS row_no, {each("{name}")}
+SELECT market_id, obs_date, (row_number() OVER (PARTITION BY market_id ORDER BY obs_date))::INT AS row_no,
+       {each("{name}")}
 FROM {PANEL}"""
 
 _CALENDAR = f"""(

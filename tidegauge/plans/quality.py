@@ -51,8 +51,9 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("obs_date").alias("next_date"),
     )
     after, before, weekly = F.col("previous_date"), F.col("next_date"), F.col("frequency") == "w"
-    due = F.when(weekly, weekly_dates_between(after, before, F.col("week_end"))).otherwise(weekdays_between(after, before))
-    excused = F.when(weekly, 0).otherwise(F.array_size(F.filter("holidays", lambda day: (day > after) & (day < before))))
+    week_ends = weekly_dates_between(after, before, F.col("week_end"))
+    due = F.when(weekly, week_ends).otherwise(weekdays_between(after, before))
+    excused = F.when(~weekly, F.array_size(F.filter("holidays", lambda day: (day > after) & (day < before))))
     gaps = (
         apply_catalog(steps.filter(F.datediff(before, after) > 1), schedule)
         .withColumn("n_due", due)
@@ -114,7 +115,9 @@ def panel_readiness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
         read_table(spark, data_dir, "markets")
         .join(panels, list(MARKET), "left")
         .fillna({"n_dates": 0, "n_rows": 0, "missing": ",".join(FEATURES)})
-        .select(*MARKET, status.alias("status"), "n_dates", "n_rows", "first_date", F.expr("missing AS missing_features"))
+        .select(
+            *MARKET, status.alias("status"), "n_dates", "n_rows", "first_date", F.expr("missing AS missing_features")
+        )
     )
 
 

@@ -11,13 +11,16 @@ def number(text: str) -> str:
 
 def real_date(text: str) -> str:
     """``text`` as a date if it is a real one written yyyy-MM-dd, else null."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
+    has_shape = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"CASE WHEN {has_shape} THEN TRY_CAST({text} AS DATE) END"
 
 
 PAYLOADS = f"""
 payloads AS MATERIALIZED (
-    SELECT *, CASE WHEN json_type(payload, '$.observations') = 'ARRAY' THEN payload -> '$.observations[*]' END AS entries
-    FROM (SELECT DISTINCT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN body END AS payload FROM responses)),
+    SELECT *,
+           CASE WHEN json_type(payload, '$.observations') = 'ARRAY' THEN payload -> '$.observations[*]' END AS entries
+    FROM (SELECT DISTINCT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN body END AS payload
+          FROM responses)),
 records AS MATERIALIZED (
     SELECT * EXCLUDE (entry), entry ->> 'date' AS date_text, entry ->> 'value' AS value_text,
            {real_date("date_text")} AS obs_date, {number("trim(value_text, ' ')")} AS obs_value

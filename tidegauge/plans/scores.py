@@ -90,7 +90,9 @@ def sales_series(spark: SparkSession, data_dir: str, as_of: date | None = None)
         rows = read_table(spark, data_dir, table)
         if as_of:
             end = datetime.combine(as_of, time.max)
-            rows = rows.filter(f"{time_column} BETWEEN TIMESTAMP_NTZ '{end - timedelta(weeks=54)}' AND TIMESTAMP_NTZ '{end}'")
+            rows = rows.filter(
+                f"{time_column} BETWEEN TIMESTAMP_NTZ '{end - timedelta(weeks=54)}' AND TIMESTAMP_NTZ '{end}'"
+            )
         return rows.withColumn("obs_date", F.to_date(time_column))
 
     shipments = rows_of("lineitem", "l_shipdate")

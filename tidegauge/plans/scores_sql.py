@@ -32,11 +32,13 @@ def index_tables(panel: str, batch_size: int = 30, pooled: bool = False) -> str:
 standard AS MATERIALIZED (
     SELECT market_id, obs_date, {"0" if pooled else "market_id"} AS model_id, [{each("z_{name}")}] AS z,
            count(*) OVER (PARTITION BY model_id) AS n_rows,
-           least(row_number() OVER (PARTITION BY model_id ORDER BY obs_date) - 1, n_rows - 2) // {batch_size} + 1 AS batch_no
+           least(row_number() OVER (PARTITION BY model_id ORDER BY obs_date) - 1, n_rows - 2)
+               // {batch_size} + 1 AS batch_no
     FROM (SELECT market_id, obs_date, {Z_SCORES} FROM {panel} WINDOW w AS (PARTITION BY market_id))
     QUALIFY n_rows > 1),
 batches AS MATERIALIZED (
-    SELECT model_id, batch_no, max(m) AS m, list(mean ORDER BY c) FILTER (c < 5) AS mean, list(scatter ORDER BY c) AS scatter
+    SELECT model_id, batch_no, max(m) AS m, list(mean ORDER BY c) FILTER (c < 5) AS mean,
+           list(scatter ORDER BY c) AS scatter
     FROM (SELECT model_id, batch_no, c, count(*) AS m, avg(z[c % 5 + 1]) AS mean,
                  count(*) * covar_pop(z[c // 5 + 1], z[c % 5 + 1]) AS scatter
           FROM standard, range(25) cells(c) GROUP BY 1, 2, 3)
@@ -58,13 +60,15 @@ fold AS (
                                    [(f.n * f.mean[i] + m * b.mean[i]) / (f.n + m) FOR i IN range(1, 6)] AS mean,
                                    [scatter[c + 1] + f.n * m / (f.n + m) * (b.mean[c // 5 + 1] - f.mean[c // 5 + 1])
                                         * (b.mean[c % 5 + 1] - f.mean[c % 5 + 1]) FOR c IN range(25)] AS gained
-                            FROM fold f JOIN batches b ON b.model_id = f.model_id AND b.batch_no = f.batch_no + 1))))))),
+                            FROM fold f JOIN batches b
+                                ON b.model_id = f.model_id AND b.batch_no = f.batch_no + 1))))))),
 models AS MATERIALIZED (
     SELECT model_id, total > 0 AS varies, l1 / nullif(total, 0) AS w1, l2 / nullif(total, 0) AS w2,
            {_signed_vector("p1", "l1")} AS v1, {_signed_vector("p2", "l2")} AS v2
     FROM fold QUALIFY batch_no = max(batch_no) OVER (PARTITION BY model_id)),
 scored AS (
-    SELECT *, (raw_index - min(raw_index) OVER w) / nullif(max(raw_index) OVER w - min(raw_index) OVER w, 0) * 100 AS score
+    SELECT *, (raw_index - min(raw_index) OVER w)
+           / nullif(max(raw_index) OVER w - min(raw_index) OVER w, 0) * 100 AS score
     FROM (SELECT *, list_dot_product(z, v1) AS pc1, list_dot_product(z, v2) AS pc2, pc1 * w1 + pc2 * w2 AS raw_index
           FROM standard JOIN models USING (model_id))
     WINDOW w AS (PARTITION BY model_id))"""
@@ -110,7 +114,8 @@ WITH RECURSIVE {index_tables(complete(_SALES))} SELECT obs_date, pc1, pc2, score
 _EVENTS = f"""(
     SELECT user_id AS market_id, ts::DATE AS obs_date, value AS obs_value,
            {_CODES}[list_position(['click', 'error', 'purchase', 'signup', 'view'], event_type)] AS series
-    FROM events WHERE user_id IS NOT NULL AND isfinite(value) AND ts::DATE BETWEEN DATE '2023-01-30' AND DATE '2024-01-30')"""
+    FROM events
+    WHERE user_id IS NOT NULL AND isfinite(value) AND ts::DATE BETWEEN DATE '2023-01-30' AND DATE '2024-01-30')"""
 
 EVENT_PANEL_INDEX = f"""
 WITH RECURSIVE {index_tables(complete(_EVENTS), batch_size=10)}

@@ -89,7 +89,9 @@ def publish_snapshots(spark: SparkSession, data_dir: str, out_dir: str, source:
     return Outcome(visible.join(newest, "run_id", "left_semi"), newest.join(visible, "run_id", "left_anti"))
 
 
-def snapshot_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = DEFAULT_SOURCE) -> DataFrame:
+def snapshot_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = DEFAULT_SOURCE
+) -> DataFrame:
     """Run the snapshot job and return every point of the published documents."""
     out = output_folder(spark, out_dir)
     publish_snapshots(spark, data_dir, out, source)
@@ -102,7 +104,10 @@ def snapshot_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         _judged_requests(spark, data_dir)
         .filter("status != 'ok'")
         .groupBy("run_id")
-        .agg(F.count("*").cast("int").alias("n_failed"), F.min(F.struct("position", "series"))["series"].alias("first_failed"))
+        .agg(
+            F.count("*").cast("int").alias("n_failed"),
+            F.min(F.struct("position", "series"))["series"].alias("first_failed"),
+        )
     )
     decisions = (
         snapshot_runs(spark, data_dir)
@@ -110,7 +115,8 @@ def snapshot_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .fillna({"n_failed": 0})
         .withColumn("visible", F.when(F.col("n_failed") == 0, F.struct(*RUN_ORDER)))
     )
-    log = running_aggregate(decisions, "visible", F.max, MARKET, RUN_ORDER, time_slice(decisions, "started_at")).selectExpr(
+    replayed = running_aggregate(decisions, "visible", F.max, MARKET, RUN_ORDER, time_slice(decisions, "started_at"))
+    log = replayed.selectExpr(
         "run_id", *MARKET, "n_failed", "first_failed", "n_failed = 0 AS published", "visible.run_id AS visible_run_id"
     )
     return publish_table(log, f"{output_folder(spark, out_dir)}/run_log")
@@ -138,7 +144,10 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .repartition(*RESPONSE_KEY)
         .select("*", F.inline("points"))
         .groupBy(*MARKET, "run_id", "old_run_id", "series", "d")
-        .agg(F.expr("max(v) FILTER (WHERE side = old_run_id) AS old_v"), F.expr("max(v) FILTER (WHERE side = run_id) AS new_v"))
+        .agg(
+            F.expr("max(v) FILTER (WHERE side = old_run_id) AS old_v"),
+            F.expr("max(v) FILTER (WHERE side = run_id) AS new_v"),
+        )
     )
     change = F.when(F.isnull("old_v"), "added").when(F.isnull("new_v"), "removed").otherwise("revised")
     return compared.filter("old_v IS DISTINCT FROM new_v").withColumn("change", change)

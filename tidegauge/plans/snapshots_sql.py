@@ -30,11 +30,13 @@ FROM decisions"""
 SNAPSHOT_DIFF = f"""
 WITH {PAYLOADS},
 pairs AS (
-    SELECT market_id, run_id, lag(run_id) OVER (PARTITION BY market_id, series ORDER BY started_at, run_id) AS old_run_id, series
+    SELECT market_id, run_id,
+           lag(run_id) OVER (PARTITION BY market_id, series ORDER BY started_at, run_id) AS old_run_id, series
     FROM verdicts JOIN fetch_runs USING (run_id) WHERE status = 'ok' AND job = 'snapshot'
     QUALIFY old_run_id IS NOT NULL),
 earlier AS (
-    SELECT p.*, d, max(v) AS old_v FROM pairs p JOIN points x ON x.run_id = p.old_run_id AND x.series = p.series GROUP BY ALL),
+    SELECT p.*, d, max(v) AS old_v
+    FROM pairs p JOIN points x ON x.run_id = p.old_run_id AND x.series = p.series GROUP BY ALL),
 later AS (SELECT p.*, d, max(v) AS new_v FROM pairs p JOIN points USING (run_id, series) GROUP BY ALL)
 SELECT *, CASE WHEN old_v IS NULL THEN 'added' WHEN new_v IS NULL THEN 'removed' ELSE 'revised' END AS change
 FROM earlier FULL JOIN later USING (market_id, run_id, old_run_id, series, d) WHERE old_v IS DISTINCT FROM new_v"""

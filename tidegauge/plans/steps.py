@@ -33,7 +33,9 @@ def lookback_years(spark: SparkSession, data_dir: str, as_of: date = AS_OF, year
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded record's date text beside the date it is read as; null if it is none."""
     records = responses.parse_observations(spark, data_dir)
-    return records.select(*RESPONSE_KEY, "record_no", "date_text", dates.parse_date(records["date_text"]).alias("obs_date"))
+    return records.select(
+        *RESPONSE_KEY, "record_no", "date_text", dates.parse_date(records["date_text"]).alias("obs_date")
+    )
 
 
 def format_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,9 @@ def project_components(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def weighted_composite(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every panel row's raw index, with the two weights that blend it."""
-    return _blended(spark, data_dir, as_of).selectExpr(*MARKET, "obs_date", "shares[0] AS w1", "shares[1] AS w2", "raw_index")
+    return _blended(spark, data_dir, as_of).selectExpr(
+        *MARKET, "obs_date", "shares[0] AS w1", "shares[1] AS w2", "raw_index"
+    )
 
 
 def value_extent(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -127,7 +131,9 @@ def value_extent(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 def write_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Export the index over the stored observations as one JSON array per market, and read it back."""
     store = index_export.export_store(spark, output_folder(spark, out_dir))
-    index_export.write_records(index.composite_index(market_panel(spark, data_dir, as_of), FEATURE_COLUMNS, MARKET), store)
+    index_export.write_records(
+        index.composite_index(market_panel(spark, data_dir, as_of), FEATURE_COLUMNS, MARKET), store
+    )
     return record_rows(store.read(), *MARKET)
 
 

@@ -41,12 +41,14 @@ FROM {complete(USABLE)}"""
 LATEST_ROW = f"SELECT * FROM {PANEL} QUALIFY obs_date = max(obs_date) OVER (PARTITION BY market_id)"
 
 ASSIGN_BATCHES = f"""
-SELECT market_id, obs_date, (ceil(row_no / 30) - (row_no = n_rows AND row_no % 30 = 1 AND row_no > 1)::INT)::INT AS batch_no
+SELECT market_id, obs_date,
+       (ceil(row_no / 30) - (row_no = n_rows AND row_no % 30 = 1 AND row_no > 1)::INT)::INT AS batch_no
 FROM (SELECT *, row_number() OVER (PARTITION BY market_id ORDER BY obs_date) AS row_no,
              count(*) OVER (PARTITION BY market_id) AS n_rows FROM {PANEL})"""
 
 EXPLAINED_VARIANCE = f"""{MARKET_INDEX}
-SELECT model_id AS market_id, unnest([1, 2]) AS component, unnest([w1, w2]) AS variance_share FROM models WHERE varies"""
+SELECT model_id AS market_id, unnest([1, 2]) AS component, unnest([w1, w2]) AS variance_share
+FROM models WHERE varies"""
 
 PROJECT_COMPONENTS = f"{MARKET_INDEX} SELECT p.*, pc1, pc2 FROM {PANEL} p JOIN scored USING (market_id, obs_date)"
 
@@ -54,7 +56,8 @@ WEIGHTED_COMPOSITE = f"{MARKET_INDEX} SELECT market_id, obs_date, w1, w2, raw_in
 
 VALUE_EXTENT = f"{MARKET_INDEX} SELECT market_id, min(raw_index) AS low, max(raw_index) AS high FROM scored GROUP BY 1"
 
-WRITE_RECORDS = f"{MARKET_INDEX} SELECT market_id, epoch_ms(obs_date::TIMESTAMP) AS date_ms, score, pc1, pc2 FROM scored"
+WRITE_RECORDS = f"""{MARKET_INDEX}
+SELECT market_id, epoch_ms(obs_date::TIMESTAMP) AS date_ms, score, pc1, pc2 FROM scored"""
 
 PUBLISH_IF_COMPLETE = f"""
 WITH {GATE}

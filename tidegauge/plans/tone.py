@@ -63,7 +63,9 @@ def theme_tone_drivers(spark: SparkSession, data_dir: str, top: int = 5) -> Data
 
 def tone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly economic tone per market, per bloc and for the world. Markets without a bloc form one."""
-    records = weighted_records(read_table(spark, data_dir, "news"), *MARKET, month_start("published_at").alias("month_start"))
+    records = weighted_records(
+        read_table(spark, data_dir, "news"), *MARKET, month_start("published_at").alias("month_start")
+    )
     blocs = read_table(spark, data_dir, "markets").select(*MARKET, "bloc_id")
     levels = ["month_start", "bloc_id", "market_id"]
     scope = F.when(F.grouping("bloc_id") == 1, "world").when(F.grouping("market_id") == 1, "bloc").otherwise("market")
@@ -102,7 +104,9 @@ def tone_lead_lag(spark: SparkSession, data_dir: str, max_lag_days: int = 14, mi
     )
 
 
-def release_tone_reaction(spark: SparkSession, data_dir: str, series: str = "CLAIMS", span_hours: int = 72) -> DataFrame:
+def release_tone_reaction(
+    spark: SparkSession, data_dir: str, series: str = "CLAIMS", span_hours: int = 72
+) -> DataFrame:
     """Economic tone in the hours before and after the first publication of each reading of a series.
 
     The range join runs as an equi-join on market and day, so a record meets only the releases near it.

@@ -4,7 +4,9 @@ from tidegauge.plans.panels_sql import DAILY, USABLE
 
 ECONOMIC_THEMES = "list_distinct([code FOR code IN string_split(themes, ';') IF starts_with(code, 'ECON_')])"
 ECONOMIC = f"(SELECT DISTINCT *, published_at::DATE AS news_date FROM news WHERE len({ECONOMIC_THEMES}) > 0)"
-PLACED = f"(SELECT *, date_trunc('month', news_date)::DATE AS month_start FROM {ECONOMIC} WHERE market_id IS NOT NULL AND news_date IS NOT NULL)"
+PLACED = f"""(
+    SELECT *, date_trunc('month', news_date)::DATE AS month_start FROM {ECONOMIC}
+    WHERE market_id IS NOT NULL AND news_date IS NOT NULL)"""
 WEIGHTED = f"(SELECT * FROM {PLACED} WHERE isfinite(tone) AND volume > 0)"
 
 TOTALS = """count(*) AS n_records,
@@ -41,9 +43,12 @@ WHERE series = 'SPREAD' AND tone IS NOT NULL GROUP BY 1, 2 HAVING n_pairs >= 30"
 
 RELEASE_TONE_REACTION = f"""
 SELECT r.market_id, obs_date, released_at,
-       count(*) FILTER (published_at < released_at) AS n_before, count(*) FILTER (published_at >= released_at) AS n_after,
-       sum(tone * volume) FILTER (published_at < released_at) / sum(volume) FILTER (published_at < released_at) AS tone_before,
-       sum(tone * volume) FILTER (published_at >= released_at) / sum(volume) FILTER (published_at >= released_at) AS tone_after
+       count(*) FILTER (published_at < released_at) AS n_before,
+       count(*) FILTER (published_at >= released_at) AS n_after,
+       sum(tone * volume) FILTER (published_at < released_at)
+           / sum(volume) FILTER (published_at < released_at) AS tone_before,
+       sum(tone * volume) FILTER (published_at >= released_at)
+           / sum(volume) FILTER (published_at >= released_at) AS tone_after
 FROM (SELECT market_id, obs_date, min(received_at) AS released_at FROM {USABLE} WHERE series = 'CLAIMS' GROUP BY ALL) r
 LEFT JOIN {WEIGHTED} n ON n.market_id = r.market_id
     AND published_at >= released_at - INTERVAL 72 HOUR AND published_at < released_at + INTERVAL 72 HOUR

@@ -4,58 +4,85 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_millis, format_time
 from tidegauge.functions.numbers import fixed_decimals
+from tidegauge.operators.planning import spread_out
 from tidegauge.sinks.folders import materialize
 from tidegauge.sinks.versioned import VersionedTable
 
 SNAPSHOT_SCHEMA = "meta STRUCT<updated: STRING, source: STRING>, data MAP<STRING, ARRAY<STRUCT<d: STRING, v: DOUBLE>>>"
 RECORDS_SCHEMA = "ARRAY<STRUCT<date: BIGINT, score: DOUBLE, pc1: DOUBLE, pc2: DOUBLE>>"
 RECORD_DECIMALS = 10
+MAX_FILES = 1000
 
 
 class DocumentStore:
-    """One JSON file per market, and a table that tells which file is the current one.
+    """One JSON document per market, and a table that tells which one is current.
 
-    Files go to ``documents/edition=<id>/market_id=<id>/``. They become visible, for all markets at
-    once, when ``listing`` points at them. A market that is not published again keeps its file.
+    Each publication is a new *edition* under ``documents``, with a file per market in
+    ``market_id=<id>``. Its documents become visible, all at once, when ``listing`` points at them;
+    a market that is not published again keeps its document. So that storage is never flooded with
+    small files, an edition of more than ``max_files`` markets goes to ``packed`` instead, as JSON
+    lines of the form ``{"market_id":<id>,"document":<document>}``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, details: str, newest: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, details: str, newest: Sequence[str] = (), max_files: int = MAX_FILES
+    ) -> None:
         """``details`` declares the columns that the listing keeps beside each document."""
-        self._spark = spark
-        self._documents = f"{path}/documents"
-        self.listing = VersionedTable(
-            spark, f"{path}/listing", f"market_id BIGINT, {details}, edition STRING", ["market_id"], newest
-        )
+        self._spark, self._path, self._max_files = spark, path, max_files
+        schema = f"market_id BIGINT, {details}, edition STRING, is_packed BOOLEAN"
+        self.listing = VersionedTable(spark, f"{path}/listing", schema, ["market_id"], newest)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Publish rows of ``market_id``, ``document`` and the details; return them without the document."""
         rows = materialize(rows)
-        if not rows.isEmpty():
-            edition = f"e{uuid.uuid4().hex}"
-            files = rows.select("market_id", "document").write.partitionBy("market_id")
-            files.text(f"{self._documents}/edition={edition}")
-            self.listing.upsert(rows.withColumn("edition", F.lit(edition)))
+        if n_markets := rows.count():
+            edition, is_packed = f"e{uuid.uuid4().hex}", n_markets > self._max_files
+            folder = f"{self._root(is_packed)}/edition={edition}"
+            documents = rows.select("market_id", "document")
+            if is_packed:
+                line = F.format_string('{"market_id":%d,"document":%s}', "market_id", "document")
+                documents.select(line).write.text(folder)
+            else:
+                spread_out(documents, ["market_id"]).write.partitionBy("market_id").text(folder)
+            self.listing.upsert(rows.withColumns({"edition": F.lit(edition), "is_packed": F.lit(is_packed)}))
         return rows.drop("document")
 
     def read(self) -> DataFrame:
         """The listing with each market's current ``document``."""
         listing = self.listing.read()
-        editions = [f"{self._documents}/edition={row.edition}" for row in listing.select("edition").distinct().collect()]
-        if not editions:
+        in_use = listing.groupBy("is_packed").agg(F.collect_set("edition")).collect()
+        if not in_use:
             return listing.withColumn("document", F.lit(None).cast("string"))
-        files = self._spark.read.schema("document STRING, edition STRING, market_id BIGINT").option("basePath", self._documents)
-        return files.text(editions).join(listing, ["market_id", "edition"])
+        documents = reduce(DataFrame.unionByName, [self._scan(is_packed, editions) for is_packed, editions in in_use])
+        return documents.join(listing, ["market_id", "edition"])
+
+    def _root(self, is_packed: bool) -> str:
+        return f"{self._path}/{'packed' if is_packed else 'documents'}"
+
+    def _scan(self, is_packed: bool, editions: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.option("basePath", self._root(is_packed))
+        folders = [f"{self._root(is_packed)}/edition={edition}" for edition in editions]
+        if not is_packed:
+            return reader.schema("document STRING, edition STRING, market_id BIGINT").text(folders)
+        # Cutting the line, where parsing it would not, leaves the document exactly as it was written.
+        return reader.text(folders).selectExpr(
+            "edition",
+            "bigint(substring_index(substring_index(value, ',', 1), ':', -1)) AS market_id",
+            "substr(left(value, length(value) - 1), length(substring_index(value, ':', 2)) + 2) AS document",
+        )
 
 
 def snapshot_document(updated: Column, source: str) -> Column:
     """Aggregate over rows of ``position``, ``alias_name`` and ``points``: one ``{meta, data}`` text."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "series", F.struct("alias_name", "points").alias("entry"))))
+    entry = F.struct("alias_name", "points").alias("entry")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "series", entry)))
     meta = F.struct(format_time(updated, "timestamp").alias("updated"), F.lit(source).alias("source"))
     return F.to_json(F.struct(meta.alias("meta"), F.map_from_entries(in_order["entry"]).alias("data")))
 
@@ -84,4 +111,5 @@ def records_document() -> Column:
 
 def record_rows(documents: DataFrame, *columns: str) -> DataFrame:
     """Unpack score histories into ``date_ms``, ``score``, ``pc1`` and ``pc2``."""
-    return documents.select(*columns, F.inline(F.from_json("document", RECORDS_SCHEMA))).withColumnRenamed("date", "date_ms")
+    records = documents.select(*columns, F.inline(F.from_json("document", RECORDS_SCHEMA)))
+    return records.withColumnRenamed("date", "date_ms")

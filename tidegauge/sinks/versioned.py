@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from tidegauge.sinks.folders import subfolders
 
@@ -59,6 +59,14 @@ class VersionedTable:
         """The rows that were last written under ``tag``, whatever has replaced them since."""
         return self._present(self._resolved([commit for commit in self._complete() if commit.tag == tag][-1:]))
 
+    def lookup(self, wanted: DataFrame, keys: Sequence[str], time_key: str) -> DataFrame:
+        """The stored rows that match a row of ``wanted`` in ``keys`` and in the key ``time_key``.
+
+        The earliest wanted time reaches the scan, which then skips the files of older rows.
+        """
+        recent = self.read().filter(F.col(time_key) >= wanted.select(F.min(time_key)).scalar())
+        return recent.join(wanted, [*keys, time_key], "left_semi")
+
     def tags(self) -> list[str]:
         """The tags of the completed writes, oldest first."""
         return [commit.tag for commit in self._complete() if commit.tag]
@@ -73,7 +81,7 @@ class VersionedTable:
             self._write(rows, "part", tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Replace the stored rows of every key in ``rows``, unless they are newer."""
+        """Replace the stored rows of each key in ``rows``, unless they are newer. Pass one version per key."""
         self.append(rows, tag)
         live = self._live()
         if len(live) > self.compact_after:
@@ -116,8 +124,7 @@ class VersionedTable:
     def _resolved(self, commits: list[_Commit]) -> DataFrame:
         fields = self._fields() + ([StructField(DELETED, BooleanType())] if self.keys else [])
         if not commits:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in fields]
-            return self.spark.range(0).select(nulls).limit(0)
+            return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(StructType(fields))))).limit(0)
         rows = (
             self.spark.read.format(self.file_format)
             .schema(StructType([*fields, StructField("commit", StringType())]))

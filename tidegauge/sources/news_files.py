@@ -86,7 +86,12 @@ def parse_news_lines(lines: DataFrame) -> DataFrame:
     """
     split = with_computed(lines.filter("line_no > 1 AND line != ''"), "fields", _fields(lines["line"]))
     day, themes, tone, volume = (F.expr(f"nullif(get(fields, {place}), '')") for place in range(4))
-    typed = {"news_date": parse_date(day), "themes": themes, "tone": parse_number(tone), "volume": parse_integer(volume)}
+    typed = {
+        "news_date": parse_date(day),
+        "themes": themes,
+        "tone": parse_number(tone),
+        "volume": parse_integer(volume),
+    }
     read = split.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in typed.items()]))))
     status = (
         F.when(~F.array_size("fields").eqNullSafe(4), "bad_shape")

@@ -127,9 +127,13 @@ def http_provider(
             for place, url in enumerate(batch["url"].to_pylist()):
                 outcome = {**_download(url, opener, timeout), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
                 answer = pa.RecordBatch.from_pylist([outcome], answer_types)
-                yield pa.record_batch([*batch.slice(place, 1).columns, *answer.columns], [*batch.schema.names, *answer_types.names])
+                yield pa.record_batch(
+                    [*batch.slice(place, 1).columns, *answer.columns], [*batch.schema.names, *answer_types.names]
+                )
 
     def ask(requests: DataFrame) -> DataFrame:
-        return requests.repartition(connections).mapInArrow(download_each, f"{requests.schema.toDDL()}, {ANSWER_SCHEMA}")
+        return requests.repartition(connections).mapInArrow(
+            download_each, f"{requests.schema.toDDL()}, {ANSWER_SCHEMA}"
+        )
 
     return ask

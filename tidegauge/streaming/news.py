@@ -1,40 +1,67 @@
-"""Tables kept current from the stream of news."""
+"""Tables kept current from the stream of news.
+
+A record counts once, however much later it comes again, so by default the streams remember the id
+of every economic record. If the files are known to come in the order of ``received_at``, give or
+take ``disorder_hours``, passing that bounds the state: anything older can only be a copy.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.dates import hours
+from tidegauge.functions.dates import epoch_seconds, hours
 from tidegauge.operators.align import feature_maxima
 from tidegauge.operators.series import only_series, usable
-from tidegauge.operators.tone import daily_economic_tone, mean_tone, merged_tone_totals, tone_totals, weighted_records
+from tidegauge.operators.tone import (
+    WATERMARKED,
+    daily_economic_tone,
+    mean_tone,
+    merged_tone_totals,
+    tone_totals,
+    weighted_records,
+)
+from tidegauge.plans.news_ingest import tone_table
 from tidegauge.settings import FEATURES, MARKET
 from tidegauge.sinks.folders import materialized, output_folder
 from tidegauge.sinks.versioned import VersionedTable
 from tidegauge.streaming.runner import catch_up, read_inbox, replay
 
 
-def maintain_daily_tone(spark: SparkSession, inbox: str, out_dir: str) -> VersionedTable:
+def _news_stream(spark: SparkSession, inbox: str, disorder_hours: int | None) -> DataFrame:
+    news = read_inbox(spark, inbox, "news")
+    if disorder_hours is None:
+        return news
+    first_carried = F.timestamp_seconds(epoch_seconds(news["received_at"]))
+    return news.withColumn(WATERMARKED, first_carried).withWatermark(WATERMARKED, f"{disorder_hours} hours 1 second")
+
+
+def maintain_daily_tone(
+    spark: SparkSession, inbox: str, out_dir: str, disorder_hours: int | None = None
+) -> VersionedTable:
     """Keep the economic tone per market and day in ``daily_tone``.
 
-    A record counts once and is never too late, so there is no watermark and the state keeps one
-    key per economic record. Changed days are written with their new totals, which is safe to repeat.
+    No day is ever closed to late records. Changed days are written with their new totals, which is
+    safe to repeat.
     """
-    days = daily_economic_tone(read_inbox(spark, inbox, "news"))
-    table = VersionedTable(spark, f"{out_dir}/daily_tone", days.schema, [*MARKET, "news_date"])
+    days = daily_economic_tone(_news_stream(spark, inbox, disorder_hours))
+    table = tone_table(spark, out_dir)
     catch_up(days, out_dir, lambda changed, _: table.upsert(changed), "update")
     return table
 
 
-def maintain_wide_rows(spark: SparkSession, inbox: str, out_dir: str) -> VersionedTable:
+def maintain_wide_rows(
+    spark: SparkSession, inbox: str, out_dir: str, disorder_hours: int | None = None
+) -> VersionedTable:
     """Keep one row per market and day in ``wide``, with the series' maxima and the news tone.
 
     The two streams are united and aggregated, not joined, so either may run ahead of the other.
     """
     quoted = {code: name for code, name in FEATURES.items() if name != "tone"}
     readings = only_series(usable(read_inbox(spark, inbox, "observations")), *quoted)
-    records = weighted_records(read_inbox(spark, inbox, "news"), *MARKET, F.to_date("published_at").alias("obs_date"))
+    records = weighted_records(
+        _news_stream(spark, inbox, disorder_hours), *MARKET, F.to_date("published_at").alias("obs_date")
+    )
     wide = (
         readings.unionByName(records, allowMissingColumns=True)
         .groupBy(*MARKET, "obs_date")
@@ -46,14 +73,20 @@ def maintain_wide_rows(spark: SparkSession, inbox: str, out_dir: str) -> Version
 
 
 def maintain_sliding_tone(
-    spark: SparkSession, inbox: str, out_dir: str, window_hours: int = 24, slide_hours: int = 6, late_hours: int = 48
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    disorder_hours: int | None = None,
+    window_hours: int = 24,
+    slide_hours: int = 6,
+    late_hours: int = 48,
 ) -> VersionedTable:
     """Keep the economic tone over sliding windows in ``sliding_tone``.
 
     A record received more than ``late_hours`` after its publication goes to ``too_late`` instead.
     That depends on the record alone, not on a watermark, so batching cannot change the result.
     """
-    records = weighted_records(read_inbox(spark, inbox, "news"), *MARKET, "published_at", "received_at")
+    records = weighted_records(_news_stream(spark, inbox, disorder_hours), *MARKET, "published_at", "received_at")
     keys = [*MARKET, "window_start"]
     schema = "market_id BIGINT, window_start TIMESTAMP_NTZ, n_records BIGINT, total_volume BIGINT, tone DOUBLE"
     table = VersionedTable(spark, f"{out_dir}/sliding_tone", schema, keys)
@@ -65,9 +98,7 @@ def maintain_sliding_tone(
         with materialized(batch) as new:
             too_late.append(new.filter(is_late), tag)
             added = new.filter(~is_late).groupBy(*MARKET, window["start"].alias("window_start")).agg(*tone_totals())
-            # The bound reaches the scan, which then skips the files of windows that are long closed.
-            still_open = table.read().filter(F.col("window_start") >= added.select(F.min("window_start")).scalar())
-            stored = still_open.join(added, keys, "left_semi")
+            stored = table.lookup(added, MARKET, "window_start")
             table.upsert(stored.unionByName(added).groupBy(*keys).agg(*merged_tone_totals()), tag)
 
     catch_up(records, out_dir, write_batch)

@@ -111,7 +111,7 @@ def _update_alerts(alerts: VersionedTable, spells: DataFrame, now: Column, patie
     """Raise the silences that have lasted too long by ``now``, close ended ones, withdraw refuted ones."""
     resumed_at = F.lead("first_at").over(Window.partitionBy(*MARKET_SERIES).orderBy("first_at"))
     gaps = spells.select(*MARKET_SERIES, F.col("last_at").alias("silent_since"), resumed_at.alias("resumed_at"))
-    due = gaps.filter(F.coalesce("resumed_at", now) > F.col("silent_since") + patience).withColumn("is_due", F.lit(True))
+    due = gaps.withColumn("is_due", F.coalesce("resumed_at", now) > F.col("silent_since") + patience).filter("is_due")
     stored = alerts.read().select(*alerts.keys, F.col("resumed_at").alias("stored_end"), F.lit(True).alias("is_stored"))
     changes = due.join(stored, list(alerts.keys), "full").filter(
         "is_due IS NULL OR is_stored IS NULL OR resumed_at IS DISTINCT FROM stored_end"
@@ -161,7 +161,9 @@ def stream_observation_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     return table.read()
 
 
-def stream_index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def stream_index_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Stream the observations into the score table, restating every market that a batch touches."""
     out = output_folder(spark, out_dir)
     for inbox in replay(spark, data_dir, out, "observations"):
@@ -177,7 +179,9 @@ def stream_latest_features(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.read()
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def stream_feed_silences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Stream the observations past a monitor for outages, which the forward fill would hide."""
     out = output_folder(spark, out_dir)
     for inbox in replay(spark, data_dir, out, "observations"):

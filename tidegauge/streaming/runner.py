@@ -24,7 +24,9 @@ ARRIVAL_COLUMN = {"observations": "received_at", "news": "received_at", "respons
 
 # State grows with the feed, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -32,7 +34,9 @@ _STATE_ON_DISK = {
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The files that appear anywhere under ``<inbox>/<table>``, as a stream with that table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(
+        recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH
+    )
     return reader.parquet(f"{inbox}/{table}")
 
 
@@ -48,7 +52,9 @@ def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
-def catch_up(stream: DataFrame, out_dir: str, write_batch: Callable[[DataFrame, str], None], mode: str = "append") -> None:
+def catch_up(
+    stream: DataFrame, out_dir: str, write_batch: Callable[[DataFrame, str], None], mode: str = "append"
+) -> None:
     """Process all input that the checkpoint in ``out_dir`` has not seen.
 
     ``write_batch`` gets each micro-batch and a tag for it. After a stop it may get the last batch
@@ -67,17 +73,19 @@ def catch_up(stream: DataFrame, out_dir: str, write_batch: Callable[[DataFrame,
 
 def _undelivered_slices(spark: SparkSession, data_dir: str, staging: str, table: str, batches: int) -> list[str]:
     """Cut a table into slices by arrival time, once, and list those that are still waiting."""
-    staged = [name for name, is_complete in subfolders(spark, staging).items() if is_complete]
-    if not staged:
-        staged = [uuid.uuid4().hex]
+    complete = [name for name, is_complete in subfolders(spark, staging).items() if is_complete]
+    folder = f"{staging}/{complete[0] if complete else uuid.uuid4().hex}"
+    if not complete:
         rows = read_table(spark, data_dir, table)
         slice_no, _ = even_slices(rows, epoch_seconds(F.col(ARRIVAL_COLUMN[table])), batches)
-        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(f"{staging}/{staged[0]}")
-    names = [name for name in subfolders(spark, f"{staging}/{staged[0]}") if name.startswith("slice=")]
-    return [f"{staging}/{staged[0]}/{name}" for name in sorted(names, key=lambda name: int(name.removeprefix("slice=")))]
+        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(folder)
+    numbers = [int(name.removeprefix("slice=")) for name in subfolders(spark, folder) if name.startswith("slice=")]
+    return [f"{folder}/slice={number}" for number in sorted(numbers)]
 
 
-def replay(spark: SparkSession, data_dir: str, out_dir: str, *tables: str, batches: int = REPLAY_BATCHES) -> Iterator[str]:
+def replay(
+    spark: SparkSession, data_dir: str, out_dir: str, *tables: str, batches: int = REPLAY_BATCHES
+) -> Iterator[str]:
     """Deliver stored tables to an inbox slice by slice, and yield the inbox after each delivery.
 
     A restarted replay goes on with the first slice that it has not delivered.

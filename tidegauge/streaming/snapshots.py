@@ -29,13 +29,13 @@ def maintain_snapshots(
     """
     catalog = read_table(spark, data_dir, "series_catalog")
     wanted = requested_series(snapshot_runs(spark, data_dir), catalog)
-    arrived = VersionedTable(spark, f"{out_dir}/arrived", ARRIVED_SCHEMA, RESPONSE_KEY)
+    arrived = VersionedTable(spark, f"{out_dir}/arrived", ARRIVED_SCHEMA, [*RESPONSE_KEY, "started_at"])
     store = snapshot_store(spark, out_dir)
 
     def write_batch(batch: DataFrame, tag: str) -> None:
         arrived.upsert(good_responses(wanted.join(distinct_responses(batch).hint("merge"), RESPONSE_KEY)), tag)
-        touched = arrived.read_tagged(tag).select("run_id")
-        publish_if_complete(arrived.read().join(touched, "run_id", "left_semi"), catalog, store, source)
+        touched_runs = arrived.lookup(arrived.read_tagged(tag), ["run_id"], "started_at")
+        publish_if_complete(touched_runs, catalog, store, source)
 
     catch_up(read_inbox(spark, inbox, "responses"), out_dir, write_batch)
     return store.listing
