@@ -11,6 +11,8 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_rows, day, duck, moment, rows, stored
+from tidegauge.plans.scores import composite_index
+from tidegauge.settings import AS_OF
 from tidegauge.sources.tables import SCHEMAS
 from tidegauge.streaming import news, news_sql, observations, observations_sql, snapshots, snapshots_sql
 
@@ -44,7 +46,10 @@ def deliver(inbox: Path, table: str, records: list[tuple]) -> str:
 def test_shuffled_repeated_and_interrupted(
     spark, awkward_dir, tmp_path, out, stop_at_write, job, tables, stopped_table, sql
 ):
-    extra = {snapshots.maintain_snapshots: {"data_dir": awkward_dir}, observations.maintain_silences: {"closing": True}}
+    extra = {
+        snapshots.maintain_snapshots: {"data_dir": awkward_dir},
+        observations.maintain_silences: {"last_day": AS_OF, "is_over": True},
+    }
     world = {name: random.Random(1).sample(records, len(records)) for name, records in awkward_tables().items()}
 
     def run():
@@ -76,6 +81,15 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, awkward_dir, out, stop_at_
     assert_rows(stored(spark, f"{out}/quarantine", "reason STRING"), duck(awkward_dir, rejected))
 
 
+def test_a_later_as_of_date_restates_all_scores(spark, awkward_dir, tmp_path, out):
+    inbox = deliver(tmp_path, "observations", awkward_tables()["observations"])
+    observations.maintain_scores(spark, inbox, out, day(30))
+    moved = observations.maintain_scores(spark, inbox, out, AS_OF).read()
+    assert_rows(moved, composite_index(spark, awkward_dir).drop("raw_index"))
+    with pytest.raises(ValueError, match="already as of"):
+        observations.maintain_scores(spark, inbox, out, day(30))
+
+
 def test_only_changed_markets_are_emitted(spark, tmp_path, out):
     inbox = deliver(tmp_path, "observations", [(market, "REPO", day(5), 1.0, moment(5)) for market in (1, 2)])
     observations.maintain_latest_features(spark, inbox, out)

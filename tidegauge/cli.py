@@ -15,6 +15,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tidegauge import plans, streaming
@@ -158,6 +159,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.handler(build_session(), args)
+    except (AnalysisException, ValueError) as refusal:
+        log.error("%s failed: %s", args.command, refusal)
+        return FAILURE
     except Exception:
         log.exception("%s failed", args.command)
         return FAILURE

@@ -53,4 +53,5 @@ def percent_of_range(value: Column, low: Column, high: Column) -> Column:
 
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: the correlation, or null for a constant side, on which ``corr`` raises."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)

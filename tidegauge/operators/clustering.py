@@ -46,7 +46,7 @@ def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
             squares = sum((sample[:, axis, None] - centres[:, axis]) ** 2 for axis in range(sample.shape[1]))
             labels, previous, cost = squares.argmin(axis=1), cost, squares.min(axis=1).sum()
             centres = np.array([sample[labels == label].mean(axis=0) for label in np.unique(labels)])
-            if cost >= previous * (1 - 1e-4):
+            if not cost < previous * (1 - 1e-4):
                 break
         results.append((cost, centres))
     return min(results, key=lambda result: result[0])[1]

@@ -34,12 +34,11 @@ def _restated_days(contributions: DataFrame, new: DataFrame) -> DataFrame:
     A day that no current delivery mentions any more comes out as deleted.
     """
     affected = contributions.join(new, DAILY_FILE, "left_semi").select(*MARKET_DAY)
-    newest = F.max(F.struct("received_at", "file_id"))["file_id"].alias("current_id")
-    is_current = F.col("file_id") == F.col("current_id")
+    newest = contributions.groupBy(*DAILY_FILE).agg(F.max(F.struct("received_at", "file_id")).alias("delivery"))
     return (
         contributions.join(affected, MARKET_DAY, "left_semi")
-        .join(contributions.groupBy(*DAILY_FILE).agg(newest), DAILY_FILE)
-        .withColumns({name: F.when(is_current, F.col(name)) for name in ("n_records", "total_volume")})
+        .join(newest.selectExpr("delivery.file_id", "true AS is_current"), "file_id", "left")
+        .withColumns({name: F.expr(f"if(is_current, {name}, NULL)") for name in ("n_records", "total_volume")})
         .groupBy(*MARKET_DAY)
         .agg(*merged_tone_totals())
         .withColumn(DELETED, F.isnull("n_records"))

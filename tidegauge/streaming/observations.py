@@ -11,7 +11,7 @@ from tidegauge.functions.dates import epoch_seconds, hours
 from tidegauge.functions.numbers import is_finite
 from tidegauge.operators.align import align_panel
 from tidegauge.operators.index import composite_index
-from tidegauge.operators.series import daily_max, lookback_years, only_series, usable
+from tidegauge.operators.series import daily_max, lookback_years, only_series, usable, years_before
 from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
 from tidegauge.sinks.folders import materialized, output_folder
 from tidegauge.sinks.versioned import DELETED, VersionedTable
@@ -50,19 +50,28 @@ def maintain_scores(spark: SparkSession, inbox: str, out_dir: str, as_of: date =
 
     One new reading restates a market's whole history, so the table is keyed by market alone: a
     batch replaces all scores of the markets it touches, from the daily maxima kept in ``daily``.
+    ``as_of`` may move forward from run to run, which restates every market.
     """
     daily_schema = "market_id BIGINT, series STRING, obs_date DATE, obs_value DOUBLE"
     daily = VersionedTable(spark, f"{out_dir}/daily", daily_schema, OBSERVATION_KEY, newest=["obs_value"])
     scores_schema = "market_id BIGINT, obs_date DATE, pc1 DOUBLE, pc2 DOUBLE, score DOUBLE"
     scores = VersionedTable(spark, f"{out_dir}/scores", scores_schema, MARKET)
 
+    def scores_of(obs: DataFrame) -> DataFrame:
+        return composite_index(align_panel(obs, FEATURES, MARKET, as_of), FEATURE_COLUMNS, MARKET)
+
     def write_batch(batch: DataFrame, tag: str) -> None:
         daily.upsert(daily_max(batch, MARKET), tag)
-        touched = daily.read_tagged(tag).select(*MARKET).distinct()
-        panel = align_panel(daily.read().join(touched, list(MARKET), "left_semi"), FEATURES, MARKET)
-        scores.upsert(composite_index(panel, FEATURE_COLUMNS, MARKET), tag)
-
-    catch_up(lookback_years(read_inbox(spark, inbox, "observations"), as_of), out_dir, write_batch)
+        touched = lookback_years(daily.read_tagged(tag), as_of).select(*MARKET).distinct()
+        scores.upsert(scores_of(daily.read().join(touched, list(MARKET), "left_semi")), f"{as_of}_{tag}")
+
+    scored_as_of = max((date.fromisoformat(tag.partition("_")[0]) for tag in scores.tags()), default=as_of)
+    if as_of < scored_as_of:
+        raise ValueError(f"the scores are already as of {scored_as_of}")
+    if as_of > scored_as_of:
+        scores.replace(scores_of(daily.read()), str(as_of))
+    recent = read_inbox(spark, inbox, "observations").filter(F.col("obs_date") >= years_before(as_of))
+    catch_up(recent, out_dir, write_batch)
     return scores
 
 
@@ -119,16 +128,24 @@ def _update_alerts(alerts: VersionedTable, spells: DataFrame, now: Column, patie
     alerts.upsert(changes.withColumn(DELETED, F.isnull("is_due")))
 
 
+def _end_of(day: date) -> Column:
+    return F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
+
+
 def maintain_silences(
-    spark: SparkSession, inbox: str, out_dir: str, as_of: date = AS_OF, patience_hours: int = 240, closing: bool = False
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    last_day: date | None = None,
+    is_over: bool = False,
+    patience_hours: int = 240,
 ) -> VersionedTable:
     """Keep ``alerts`` on features that did not arrive for more than ``patience_hours``.
 
-    The monitor covers arrivals through the day ``as_of``. Its clock is the latest arrival of any
-    feature; with ``closing`` it is then moved to the end of that day. All it remembers is ``spells``,
-    the first and last arrival of each stretch without a silence.
+    The monitor's clock is the latest arrival of any feature. With a ``last_day`` it ignores later
+    arrivals, and once that day ``is_over`` the clock moves to its end. All that the monitor
+    remembers is ``spells``: the first and last arrival of each stretch without a silence.
     """
-    end = F.lit(as_of + timedelta(days=1)).cast("timestamp_ntz")
     patience = hours(patience_hours)
     spells_schema = "market_id BIGINT, series STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
     spells = VersionedTable(spark, f"{out_dir}/spells", spells_schema, MARKET_SERIES)
@@ -147,9 +164,11 @@ def maintain_silences(
         _update_alerts(alerts, heard, heard.select(F.max("last_at")).scalar(), patience)
 
     arrivals = only_series(usable(read_inbox(spark, inbox, "observations")), *FEATURES)
-    catch_up(arrivals.filter(F.col("received_at") < end).select(*MARKET_SERIES, "received_at"), out_dir, write_batch)
-    if closing:
-        _update_alerts(alerts, spells.read(), end, patience)
+    if last_day:
+        arrivals = arrivals.filter(F.col("received_at") < _end_of(last_day))
+    catch_up(arrivals.select(*MARKET_SERIES, "received_at"), out_dir, write_batch)
+    if last_day and is_over:
+        _update_alerts(alerts, spells.read(), _end_of(last_day), patience)
     return alerts
 
 
@@ -186,4 +205,4 @@ def stream_feed_silences(
     out = output_folder(spark, out_dir)
     for inbox in replay(spark, data_dir, out, "observations"):
         maintain_silences(spark, inbox, out, as_of)
-    return maintain_silences(spark, inbox, out, as_of, closing=True).read()
+    return maintain_silences(spark, inbox, out, as_of, is_over=True).read()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_seconds
-from tidegauge.operators.planning import even_slices
+from tidegauge.operators.planning import even_slices, parallelism
 from tidegauge.sinks.folders import make_folder, move_folder, subfolders
 from tidegauge.sources.tables import SCHEMAS, read_table
 
@@ -42,6 +42,7 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset. A stream copies them when it starts."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -60,7 +61,10 @@ def catch_up(
     ``write_batch`` gets each micro-batch and a tag for it. After a stop it may get the last batch
     again, under the same tag, and must then leave the same result.
     """
-    with _default_settings(stream.sparkSession, _STATE_ON_DISK):
+    # Each partition of the state is a store of its own, and one machine gains nothing from 200 of them.
+    context = stream.sparkSession.sparkContext
+    partitions = context.defaultParallelism if context.master.startswith("local") else parallelism(stream)
+    with _default_settings(stream.sparkSession, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(lambda batch, number: write_batch(batch, f"batch{number}"))
