@@ -85,6 +85,14 @@ def test_degenerate_panels_do_not_stop_the_others(spark):
     )
 
 
+def test_a_sentinel_value_spoils_only_its_own_panel(spark):
+    good, spoilt = walks(12, 12, p=2)
+    spoilt[5] = np.finfo(float).max
+    panel, columns = panel_frame(spark, [good, spoilt])
+    assert rows(scale.zscore(panel, columns, KEY).select("k").distinct()) == [(0,)]
+    assert rows(refits.rolling_index(panel, columns, 10, KEY).select("k").distinct()) == [(0,)]
+
+
 def test_more_components_than_features_are_refused(spark):
     with pytest.raises(ValueError, match="cannot keep"):
         composite_index(*panel_frame(spark, walks(5, p=1)))

@@ -22,12 +22,15 @@ from tidegauge.settings import AS_OF
 from tidegauge.sources.tables import read_table
 
 
-def test_as_of_join_carries_facts_across_empty_slices(spark):
+def test_as_of_join_carries_facts_across_slices_and_through_a_crowded_instant(spark):
     dice = random.Random(1)
     facts = [
         (dice.randrange(2), moment(0, minutes=20 * dice.randrange(5, 90)), dice.randrange(1000)) for _ in range(30)
     ]
     events = [(key, moment(0, minutes=20 * step)) for key in range(3) for step in range(0, 100, 3)]
+    crowded = moment(0, hours=9, microseconds=5)
+    facts += [(0, crowded, value) for value in range(1000, 1200)] + [(0, moment(0, hours=9, microseconds=6), 2000)]
+    events += [(0, crowded)] * 50 + [(1, crowded), (0, moment(0, hours=9, microseconds=4))]
     joined = best_known_at(
         frame(spark, "k INT, asked TIMESTAMP_NTZ", events), "asked", frame(
             spark, "k INT, told TIMESTAMP_NTZ, v INT", facts

@@ -114,6 +114,8 @@ def test_an_ordered_feed_drops_copies_that_it_has_forgotten(spark, tmp_path, out
     for delivery in [[record(1, 0)], [record(2, 30)], [record(3, 60)], [record(1, 0), record(3, 60), record(4, 59)]]:
         table = news.maintain_daily_tone(spark, deliver(tmp_path, "news", delivery), out, disorder_hours=24)
     assert rows(table.read()) == [(1, day(0), 4, 4, 1.0)]
+    state = spark.read.format("statestore").option("operatorId", 1).load(f"{out}/checkpoint")
+    assert rows(state.select("key.record_id")) == [(3,), (4,)]
 
 
 def test_news_is_too_late_only_after_48_hours(spark, tmp_path, out):

@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import matches
+from tidegauge.functions.text import quoted
 
 MILLIS_PER_DAY = 86_400_000
-MICROS_PER_SECOND = 1_000_000
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_date(text: Column) -> Column:
@@ -37,7 +38,12 @@ def epoch_millis(day: Column | str) -> Column:
 
 def epoch_seconds(moment: Column) -> Column:
     """Whole seconds from 1970-01-01 to the timestamp."""
-    return (moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
+    return (moment - F.expr(EPOCH)).cast("bigint")
+
+
+def epoch_micros(column: str) -> Column:
+    """Microseconds from 1970-01-01 to the timestamp."""
+    return F.expr(f"({quoted(column)} - {EPOCH}) DIV INTERVAL 1 MICROSECOND")
 
 
 def hours(count: int) -> Column:

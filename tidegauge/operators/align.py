@@ -24,8 +24,8 @@ def up_to_date(keys: Sequence[str]) -> WindowSpec:
 def attach(rows: DataFrame, per_panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a table of one row per panel to the panels' rows; panels without such a row drop.
 
-    Both sides grow with the number of panels and usually share their partitioning already, so
-    they are merged where they lie. Without keys the single row is a scalar subquery.
+    Both sides grow with the number of panels, so neither is broadcast; the rows are usually sorted
+    by panel already and are merged where they lie. Without keys the single row is a scalar subquery.
     """
     if keys:
         return rows.join(per_panel.hint("merge"), list(keys))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.arrays import chunks, dense_by_age, to_lists
 from tidegauge.functions.components import leading_components
+from tidegauge.functions.numbers import is_finite
 
 # The days of one calendar year with both ends, the width of every matrix here.
 YEAR_DAYS = 367
@@ -32,7 +33,7 @@ def standardised_histories(panel: DataFrame, columns: Sequence[str], keys: Seque
     scores = [F.try_divide(shifted[name] - F.avg(name).over(whole), F.stddev_pop(name).over(whole)) for name in columns]
     days = shifted.select(*keys, F.datediff(F.lit(as_of), "obs_date").alias("ages"), F.array(*scores).alias("z"))
     return (
-        days.filter(F.isnotnull(F.array_max("z")))
+        days.filter(is_finite(F.array_max("z")))
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("ages", "z")).alias("days"))
         .select(*keys, "days.ages", F.flatten("days.z").alias("z"))

@@ -3,7 +3,8 @@
 The method keeps only ``k`` components after each batch of rows, so its result differs from exact
 PCA and MLlib's ``PCA`` cannot stand in for it. Spark reduces every batch to its moments; a
 vectorised function then folds the dozen summaries of a panel-year, thousands of panels at a time.
-All steps keep the panel's partitioning, so fitting and projecting add no shuffle.
+The rows keep the panel's partitioning throughout; only the models, one row each, are shuffled.
+A model's columns are added to its rows, so features must not share their names.
 """
 
 from __future__ import annotations

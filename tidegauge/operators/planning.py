@@ -25,14 +25,33 @@ def with_computed(df: DataFrame, name: str, costly: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(costly)))
 
 
+def quantile_starts(df: DataFrame, position: Column, count: int) -> list[int]:
+    """Where ``count`` similarly large ranges of a non-null integer start; empty without rows.
+
+    A value that fills several ranges is listed once for each.
+    """
+    levels = F.expr(f"array({', '.join(f'{step / count}D' for step in range(count))})")
+    return df.agg(F.percentile_approx(position, levels, 20 * count)).first()[0] or []
+
+
+def slice_of(position: Column, starts: Sequence[int]) -> Column:
+    """The place of the last of the ascending ``starts`` that ``position`` has reached, else 0."""
+    table = F.expr(f"cast(array({', '.join(map(str, starts))}) AS ARRAY<BIGINT>)")
+    strides = F.lit([2**power for power in range(len(starts).bit_length(), -1, -1)])
+
+    def bisect(place: Column, stride: Column) -> Column:
+        return F.when(F.get(table, place + stride) <= position, place + stride).otherwise(place)
+
+    return F.aggregate(strides, F.lit(0), bisect)
+
+
 def even_slices(df: DataFrame, position: Column, count: int) -> tuple[Column, int]:
-    """Cut ``df`` into up to ``count`` consecutive, similarly large ranges of a non-null number.
+    """Cut ``df`` into up to ``count`` consecutive, similarly large ranges of a non-null integer.
 
     Returns each row's slice number, from 0, and the number of slices, which is 0 without rows.
     """
-    quantiles = F.percentile_approx(position, [step / count for step in range(count)], 1000)
-    starts = sorted(set(df.agg(quantiles).first()[0] or []))
-    return sum(((position >= start).cast("int") for start in starts[1:]), F.lit(0)), len(starts)
+    starts = sorted(set(quantile_starts(df, position, count)))
+    return slice_of(position, starts), len(starts)
 
 
 def parallelism(df: DataFrame) -> int:

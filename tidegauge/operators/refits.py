@@ -48,6 +48,7 @@ def _score_windows(values: np.ndarray, rows: int, k: int) -> np.ndarray:
     centred = np.subtract(windows, windows[:, :, -1:], order="C")
     centred -= centred.mean(axis=2, keepdims=True)
     covariance = centred @ centred.transpose(0, 2, 1) / rows
+    covariance[~np.isfinite(covariance).all(axis=(1, 2))] = 0
     inverse_scale = inverse_deviation(np.diagonal(covariance, axis1=1, axis2=2))
     variances, components = leading_components(covariance * outer(inverse_scale), k)
     projections = (components * inverse_scale[:, None, :]) @ centred
@@ -61,7 +62,7 @@ def rolling_index(
 ) -> DataFrame:
     """Score each row by a scaler, exact components and a range fitted on its trailing window only.
 
-    Rows without a full window, or in whose window nothing varies, drop.
+    Rows without a full window drop, and so do those in whose window nothing varies or squares overflow.
     """
     p = len(columns)
 

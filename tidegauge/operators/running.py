@@ -6,20 +6,21 @@ per slice tells what came before it, and the slices are then processed independe
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.dates import epoch_seconds
-from tidegauge.operators.planning import parallelism
+from tidegauge.functions.dates import epoch_micros
+from tidegauge.operators.planning import SALTS, even_slices, parallelism, quantile_starts, slice_of
 
-SECONDS_PER_MONTH = 30 * 86_400
+SLICES_PER_TASK = 4
 
 
-def time_slice(rows: DataFrame, moment: str) -> Column:
-    """Numbers stretches of time so short that one key's rows of a single month keep all tasks busy."""
-    return F.floor(epoch_seconds(F.col(moment)) / (SECONDS_PER_MONTH / parallelism(rows)))
+def time_slices(rows: DataFrame, moment: str) -> Column:
+    """Numbers stretches of time that each hold a small share of the rows, however they bunch."""
+    return even_slices(rows, epoch_micros(moment), SLICES_PER_TASK * parallelism(rows))[0]
 
 
 def running_aggregate(
@@ -64,11 +65,20 @@ def best_known_at(
 
     Make ``column`` a struct to rank facts by several fields. No event is ever paired with a fact.
     """
-    timeline = events.withColumns({"_at": F.col(event_time), "_is_event": F.lit(True)}).unionByName(
-        facts.select(*keys, column, F.col(known_from).alias("_at"), F.lit(False).alias("_is_event")),
+    timeline = events.withColumns({"_at": epoch_micros(event_time), "_is_event": F.lit(True)}).unionByName(
+        facts.select(*keys, column, epoch_micros(known_from).alias("_at"), F.lit(False).alias("_is_event")),
         allowMissingColumns=True,
     )
-    known = running_aggregate(timeline, column, F.max, keys, ["_at", "_is_event"], time_slice(timeline, "_at"))
+    at = F.col("_at")
+    starts = Counter(quantile_starts(timeline, at, SLICES_PER_TASK * parallelism(timeline)))
+
+    # An instant too crowded for one slice is split further: its facts in any order, then its events.
+    crowded = [start for start, n_slices in starts.items() if n_slices > 1]
+    part = F.col("_is_event").cast("int") * SALTS + F.pmod(F.xxhash64(*timeline.columns), F.lit(SALTS))
+    stretch = slice_of(at, sorted({*starts, *(instant + 1 for instant in crowded)})).cast("bigint")
+    slice_no = stretch * 2 * SALTS + F.when(at.isin(crowded), part).otherwise(0)
+
+    known = running_aggregate(timeline, column, F.max, keys, ["_at", "_is_event"], slice_no)
     return known.filter("_is_event").drop("_at", "_is_event")
 
 

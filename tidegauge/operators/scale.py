@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.numbers import percent_of_range
+from tidegauge.functions.numbers import is_finite, percent_of_range
 from tidegauge.functions.text import quoted
 from tidegauge.operators.align import by_date, up_to_date
 
@@ -55,7 +55,8 @@ def _standard_score(distance: Column, deviation: Column) -> Column:
 def zscore(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Standardise the columns of complete panels; a constant column becomes 0.
 
-    Adds ``varies``, which tells whether any of the panel's columns is not constant.
+    Adds ``varies``, which tells whether any of the panel's columns is not constant. A panel whose
+    squares overflow drops, so that it cannot spoil a model that many panels share.
     """
     whole = Window.partitionBy(*keys)
     shifted = from_origin(panel, columns, keys).drop("origin")
@@ -69,7 +70,8 @@ def zscore(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
         name: _standard_score(fitted[name] - F.get("_mean", place), F.get("_deviation", place))
         for place, name in enumerate(columns)
     }
-    return fitted.withColumns({**scores, "varies": F.array_max("_deviation") > 0}).drop("_mean", "_deviation")
+    widest = F.array_max("_deviation")
+    return fitted.filter(is_finite(widest)).withColumns({**scores, "varies": widest > 0}).drop("_mean", "_deviation")
 
 
 def rolling_zscore(panel: DataFrame, columns: Sequence[str], rows: int, keys: Sequence[str] = ()) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,20 @@ def filter_themes(news: DataFrame, prefix: str = ECONOMIC_PREFIX) -> DataFrame:
     return news.filter(has_theme(news["themes"], prefix))
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
+
+
 def distinct_records(news: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per record, cut down to ``columns`` before the shuffle. Copies are all alike."""
+    if not news.isStreaming:
+        return news.select("record_id", *columns).distinct()
+    # A stream remembers the ids alone. It has no partial aggregate, so a flood of copies is thinned
+    # where it is read, or else it would all be sent to one task.
     identity = ["record_id", WATERMARKED] if WATERMARKED in news.columns else ["record_id"]
     records = news.select(*identity, *columns)
-    # A stream should remember the ids alone. A batch is better off hashing whole rows than sorting them.
-    return records.dropDuplicates(identity) if news.isStreaming else records.distinct()
+    return records.mapInArrow(_without_nearby_copies, records.schema).dropDuplicates(identity)
 
 
 def carries_weight(volume: str = "volume") -> Column:

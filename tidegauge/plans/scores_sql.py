@@ -96,17 +96,23 @@ FROM scored WHERE varies QUALIFY obs_date = max(obs_date) OVER (PARTITION BY mar
 # The five sales series and the five event types take the places of the five features, in order.
 _CODES = "[" + each("'{code}'") + "]"
 
+SALES_SERIES = """
+SELECT * FROM (
+    SELECT 'revenue' AS series, l_shipdate::DATE AS obs_date, sum(l_extendedprice) AS obs_value
+    FROM lineitem WHERE isodow(l_shipdate) <= 5 AND isfinite(l_extendedprice) GROUP BY 2
+    UNION ALL SELECT 'units', l_shipdate::DATE, sum(l_quantity)
+    FROM lineitem WHERE isodow(l_shipdate) <= 5 AND isfinite(l_quantity) GROUP BY 2
+    UNION ALL SELECT 'bookings', o_orderdate::DATE + ((10 - isodow(o_orderdate)) % 7)::INT, sum(o_totalprice)
+    FROM orders WHERE isfinite(o_totalprice) GROUP BY 2
+    UNION ALL SELECT 'order_count', o_orderdate::DATE + ((13 - isodow(o_orderdate)) % 7)::INT, count(*)
+    FROM orders GROUP BY 2
+    UNION ALL SELECT 'discount', l_shipdate::DATE, avg(l_discount) FROM lineitem WHERE isfinite(l_discount) GROUP BY 2)
+WHERE obs_date IS NOT NULL"""
+
 _SALES = f"""(
-    SELECT 0 AS market_id, {_CODES}[place] AS series, obs_date, obs_value FROM (
-        SELECT 1 AS place, l_shipdate::DATE AS obs_date, sum(l_extendedprice) AS obs_value
-        FROM lineitem WHERE isodow(l_shipdate) <= 5 AND isfinite(l_extendedprice) GROUP BY 2
-        UNION ALL SELECT 2, l_shipdate::DATE, sum(l_quantity)
-        FROM lineitem WHERE isodow(l_shipdate) <= 5 AND isfinite(l_quantity) GROUP BY 2
-        UNION ALL SELECT 3, o_orderdate::DATE + ((10 - isodow(o_orderdate)) % 7)::INT, sum(o_totalprice)
-        FROM orders WHERE isfinite(o_totalprice) GROUP BY 2
-        UNION ALL SELECT 4, o_orderdate::DATE + ((13 - isodow(o_orderdate)) % 7)::INT, count(*) FROM orders GROUP BY 2
-        UNION ALL SELECT 5, l_shipdate::DATE, avg(l_discount) FROM lineitem WHERE isfinite(l_discount) GROUP BY 2)
-    WHERE obs_date BETWEEN DATE '2000-06-30' AND DATE '2001-06-30')"""
+    SELECT 0 AS market_id, obs_date, obs_value,
+           {_CODES}[list_position(['revenue', 'units', 'bookings', 'order_count', 'discount'], series)] AS series
+    FROM ({SALES_SERIES}) WHERE obs_date BETWEEN DATE '2000-06-30' AND DATE '2001-06-30')"""
 
 BUSINESS_ACTIVITY_INDEX = f"""
 WITH RECURSIVE {index_tables(complete(_SALES))} SELECT obs_date, pc1, pc2, score FROM scored WHERE varies"""

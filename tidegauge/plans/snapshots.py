@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.text import redact_api_key
 from tidegauge.operators import series
 from tidegauge.operators.payloads import RESPONSE_KEY, good_responses, validate_responses
-from tidegauge.operators.running import running_aggregate, time_slice
+from tidegauge.operators.running import running_aggregate, time_slices
 from tidegauge.plans.responses import landed_responses
 from tidegauge.settings import AS_OF, MARKET, SNAPSHOT_DAYS
 from tidegauge.sinks.documents import DocumentStore, snapshot_document, snapshot_points
@@ -115,7 +115,7 @@ def snapshot_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .fillna({"n_failed": 0})
         .withColumn("visible", F.when(F.col("n_failed") == 0, F.struct(*RUN_ORDER)))
     )
-    replayed = running_aggregate(decisions, "visible", F.max, MARKET, RUN_ORDER, time_slice(decisions, "started_at"))
+    replayed = running_aggregate(decisions, "visible", F.max, MARKET, RUN_ORDER, time_slices(decisions, "started_at"))
     log = replayed.selectExpr(
         "run_id", *MARKET, "n_failed", "first_failed", "n_failed = 0 AS published", "visible.run_id AS visible_run_id"
     )
@@ -132,7 +132,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max,
         [*MARKET, "series"],
         RUN_ORDER,
-        time_slice(downloads, "started_at"),
+        time_slices(downloads, "started_at"),
         include_current=False,
     )
     sides = successions.filter("old IS NOT NULL").selectExpr(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.dates import parse_date
+from tidegauge.functions.dates import EPOCH, parse_date
 from tidegauge.functions.numbers import parse_integer, parse_number
 from tidegauge.operators.planning import with_computed
 from tidegauge.sinks.versioned import VersionedTable
@@ -39,7 +39,7 @@ def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
         F.xxhash64("path", "modificationTime").alias("file_id"),
         files["market_id"].cast("bigint"),
         files["file_date"].cast("date"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias("received_at"),
+        (F.expr(EPOCH) + since_epoch).alias("received_at"),
         files["content"].cast("string").alias("csv_text"),
     )
 
