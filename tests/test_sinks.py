@@ -47,6 +47,7 @@ def test_older_rows_neither_overwrite_nor_revive_a_key(spark, out, compact_after
     table.upsert(frame(spark, SCHEMA, [(1, 4, "stale"), (3, 5, "stale"), (4, 1, "added")]))
     assert rows(table.read()) == [(1, 5, "kept"), (2, 5, "same version, later write"), (4, 1, "added")]
     assert table.tags() == ["first"]
+    assert not any(folder.endswith("first") for folder in table.superseded())
 
 
 def test_all_rows_of_a_key_are_replaced_together(spark, out):

@@ -11,6 +11,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # One market may dominate a join; split it even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The passes of a job generate much the same code. These two let it be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

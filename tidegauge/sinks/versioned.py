@@ -88,9 +88,14 @@ class VersionedTable:
             self.replace(self._resolved(live))
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader needs, for a retention job to clear in its own time."""
+        """The folders that no new reader needs, for a retention job to clear in its own time.
+
+        The last tagged commit is never among them, since a restarted writer looks for its tag.
+        """
         first_live = min((commit.number for commit in self._live()), default=0)
-        return [f"{self.path}/{commit.folder}" for commit in self._commits() if commit.number < first_live]
+        last_tagged = [commit for commit in self._complete() if commit.tag][-1:]
+        old = [commit for commit in self._commits() if commit.number < first_live and commit not in last_tagged]
+        return [f"{self.path}/{commit.folder}" for commit in old]
 
     def _commits(self) -> list[_Commit]:
         commits = []
