@@ -110,7 +110,8 @@ def test_clusters_do_not_depend_on_the_tiling(spark, tmp_path):
     assert_rows(clusters, expected)
 
 
-def test_neighbours_are_exact_with_many_cells_and_crowded_ones(spark):
+@pytest.mark.parametrize("limits", [{"task_rows": 64}, {"max_depth": 1}])
+def test_neighbours_are_exact_with_many_cells_and_crowded_ones(spark, limits):
     dice = np.random.default_rng(6)
     points = dice.normal(size=(30, 40, 3))
     points[:10, :35] = 0.5
@@ -119,7 +120,7 @@ def test_neighbours_are_exact_with_many_cells_and_crowded_ones(spark):
     records = [(key, day(d), *points[key, d]) for key in range(30) for d in range(40)]
     days = frame(spark, "k INT, obs_date DATE, x DOUBLE, y DOUBLE, z DOUBLE", records)
     found = nearest_in_other_panels(
-        days.filter(days.obs_date == day(39)), days, "k", ["x", "y", "z"], 10, cell_rows=16, task_rows=64
+        days.filter(days.obs_date == day(39)), days, "k", ["x", "y", "z"], 10, cell_rows=16, **limits
     )
     expected = []
     for key in range(30):

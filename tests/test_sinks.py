@@ -50,6 +50,17 @@ def test_older_rows_neither_overwrite_nor_revive_a_key(spark, out, compact_after
     assert not any(folder.endswith("first") for folder in table.superseded())
 
 
+def test_compaction_merges_appended_parts_once_there_are_too_many(spark, out):
+    table = VersionedTable(spark, out, SCHEMA, compact_after=2)
+    sizes = []
+    for tag in "abc":
+        table.append(frame(spark, SCHEMA, [(1, 1, "same")]), tag)
+        table.compact_if_due(lambda parts: parts.distinct())
+        sizes.append(table.read().count())
+    assert sizes == [1, 2, 1]
+    assert table.tags() == ["a", "b", "c"]
+
+
 def test_all_rows_of_a_key_are_replaced_together(spark, out):
     table = VersionedTable(spark, out, SCHEMA, ["k"])
     table.upsert(frame(spark, SCHEMA, [(1, 1, "a"), (1, 2, "a"), (2, 1, "a"), (2, 2, "a")]))

@@ -63,6 +63,11 @@ def pivot_max(obs: DataFrame, features: Mapping[str, str], keys: Sequence[str] =
     return usable(obs).groupBy(*keys, "obs_date").agg(*feature_maxima(features))
 
 
+def merge_maxima(wide: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Combine the wide rows of several parts of a feed into what ``pivot_max`` gives for all of it."""
+    return wide.groupBy(*keys, "obs_date").agg(*[F.max(name).alias(name) for name in columns])
+
+
 def forward_fill(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Carry each column's last value forward, with no age limit. Nothing is filled backwards."""
     so_far = up_to_date(keys)

@@ -20,8 +20,8 @@ from tidegauge.functions.arrays import chunks, flat_values, regroup
 CELL_ROWS = 4096
 SAMPLE_PER_CELL = 16
 
-# At most 2 ** 17 cells, so the sample stays near two million points and the cuts near 3 MB.
-MAX_DEPTH = 17
+# At most 2 ** 16 cells, so the sample stays near a million points and the cuts near 2 MB.
+MAX_DEPTH = 16
 
 # A cell that still holds more rows than this is split at random and searched in parts.
 TASK_ROWS = 250_000
@@ -29,6 +29,8 @@ TASK_ROWS = 250_000
 # The number of distances held in memory at a time.
 DISTANCES = 2_000_000
 
+_NEAREST_FIRST = ("distance", "panel", "obs_date")
+
 
 @dataclass(frozen=True)
 class _Cells:
@@ -73,7 +75,7 @@ def _points(table: pa.Table, p: int) -> np.ndarray:
     return flat_values(table["point"].combine_chunks()).reshape(-1, p)
 
 
-def _search(queries: pa.Table, rows: pa.Table, p: int, count: int) -> pa.Table:
+def _scan(queries: pa.Table, rows: pa.Table, p: int, count: int) -> pa.Table:
     """The ``count`` nearest of ``rows`` for each query, leaving out the query's own panel."""
     rows = rows.sort_by([("panel", "ascending"), ("obs_date", "ascending")])
     asked, offered = _points(queries, p), _points(rows, p).T.copy()
@@ -95,6 +97,31 @@ def _search(queries: pa.Table, rows: pa.Table, p: int, count: int) -> pa.Table:
     return found.append_column("distance", [np.concatenate(distance)])
 
 
+def _search(queries: pa.Table, rows: pa.Table, p: int, count: int, block_rows: int) -> pa.Table:
+    """Like ``_scan``, but a crowded cell is itself cut into blocks, and searched the way the table is."""
+    if len(rows) <= 4 * block_rows or not len(queries):
+        return _scan(queries, rows, p, count)
+    asked, offered = _points(queries, p), _points(rows, p)
+    blocks = _Cells.around(offered, math.ceil(math.log2(len(rows) / block_rows)))
+    _, home = blocks.near(offered, np.zeros(len(offered)))
+
+    def nearest_within(radius: np.ndarray) -> pa.Table:
+        query, block = blocks.near(asked, radius)
+        scans = [_scan(queries.take(query[block == b]), rows.filter(home == b), p, count) for b in np.unique(block)]
+        found = pa.concat_tables(scans).sort_by([(name, "ascending") for name in ("asker", *_NEAREST_FIRST)])
+        asker = found["asker"].to_numpy()
+        return found.filter(np.arange(len(asker)) - np.searchsorted(asker, asker) < count)
+
+    at_home = nearest_within(np.zeros(len(asked))).select(["asker", "distance"]).to_pandas()
+    reach = at_home.groupby("asker").nth(count - 1).set_index("asker")["distance"]
+    return nearest_within(_just_beyond(reach.reindex(queries["asker"].to_numpy(), fill_value=np.inf).to_numpy()))
+
+
+def _just_beyond(distance):
+    """A radius that also takes in the rows tied at ``distance``, whatever the rounding."""
+    return distance * (1 + 1e-9) + 1e-12
+
+
 def nearest_in_other_panels(
     queries: DataFrame,
     rows: DataFrame,
@@ -103,6 +130,7 @@ def nearest_in_other_panels(
     count: int,
     cell_rows: int = CELL_ROWS,
     task_rows: int = TASK_ROWS,
+    max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """For each query, one per ``key``, the ``count`` nearest ``rows`` that have another key.
 
@@ -112,7 +140,7 @@ def nearest_in_other_panels(
     p = len(columns)
     point = F.array(*columns).alias("point")
     n_rows = max(rows.count(), 1)
-    depth = min(max(math.ceil(math.log2(n_rows / cell_rows)), 0), MAX_DEPTH)
+    depth = min(max(math.ceil(math.log2(n_rows / cell_rows)), 0), max_depth)
     fraction = min(SAMPLE_PER_CELL * 2**depth / n_rows, 1.0)
     cells = _Cells.around(_points(rows.sample(fraction, seed=0).select(point).toArrow(), p), depth)
     n_parts = np.maximum(np.ceil(cells.sampled / fraction / task_rows), 1).astype("int64")
@@ -138,14 +166,14 @@ def nearest_in_other_panels(
             probes.groupBy("cell", "part")
             .cogroup(placed.toDF(*placed.columns).groupBy("cell", "part"))
             .applyInArrow(
-                lambda asked, offered: _search(asked, offered, p, count),
+                lambda asked, offered: _search(asked, offered, p, count, cell_rows),
                 "panel BIGINT, obs_date DATE, asker BIGINT, distance DOUBLE",
             )
         )
-        nearest_first = Window.partitionBy("asker").orderBy("distance", "panel", "obs_date")
+        nearest_first = Window.partitionBy("asker").orderBy(*_NEAREST_FIRST)
         return candidates.withColumn("rank", F.row_number().over(nearest_first)).filter(F.col("rank") <= count)
 
     askers = queries.select(F.col(key).cast("bigint").alias("asker"), point)
     reach = search(askers, F.lit(0.0)).filter(F.col("rank") == count).select("asker", "distance")
-    radius = F.coalesce(F.col("distance") * (1 + 1e-9) + 1e-12, F.lit(math.inf))
+    radius = F.coalesce(_just_beyond(F.col("distance")), F.lit(math.inf))
     return search(askers.join(reach, "asker", "left"), radius).withColumnRenamed("asker", key)

@@ -33,7 +33,9 @@ def bracketed_median(rows: DataFrame, value: Column, keys: Sequence[str], larges
     bracket = F.when(F.count("*") >= accuracy, sketched).otherwise(F.array(F.min("value"), F.max("value")))
     brackets = materialize(values.groupBy(*keys).agg(bracket.alias("bracket")))
     clamped = F.expr("least(greatest(value, bracket[0]), bracket[1])")
-    return values.join(broadcast_if_small(brackets), list(keys)).groupBy(*keys).agg(F.median(clamped).alias("median"))
+    is_enclosed = F.expr("2 * greatest(count_if(value < bracket[0]), count_if(value > bracket[1])) < count(*)")
+    median = F.when(is_enclosed, F.median(clamped)).otherwise(F.raise_error("the sketch missed the median"))
+    return values.join(broadcast_if_small(brackets), list(keys)).groupBy(*keys).agg(median.alias("median"))
 
 
 def robust_zscore(

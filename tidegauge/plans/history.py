@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.operators.align import attach, fill_panel, latest_row, pivot_max
+from tidegauge.operators.align import attach, fill_panel, latest_row, merge_maxima, pivot_max
 from tidegauge.operators.index import composite_index, weighted_composite
 from tidegauge.operators.pca import (
     MODEL_FIELDS,
@@ -81,12 +81,7 @@ def readings_as_known(obs: DataFrame, days: Sequence[date]) -> DataFrame:
         .filter("as_of >= first_known")
     )
     # The raw rows are reduced by now, so one shuffle by panel can serve all that follows.
-    wide = (
-        lookback_years(known, F.col("as_of"))
-        .repartition(*keys)
-        .groupBy(*keys, "obs_date")
-        .agg(*[F.max(name).alias(name) for name in FEATURE_COLUMNS])
-    )
+    wide = merge_maxima(lookback_years(known, F.col("as_of")).repartition(*keys), FEATURE_COLUMNS, keys)
     scored = composite_index(fill_panel(wide, FEATURE_COLUMNS, keys), FEATURE_COLUMNS, keys).filter("varies")
     return latest_row(scored, keys).select(*keys, "n_rows", F.col("obs_date").alias("last_date"), "score")
 

@@ -8,7 +8,7 @@ while writing leaves the table as it was. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -38,7 +38,7 @@ class VersionedTable:
 
     With ``keys``, a key's rows come from one commit only: the one that ranks highest by the
     ``newest`` columns, and then the latest. An upsert thus costs what its batch costs, whatever
-    the size of the table. After ``compact_after`` partial commits they are folded into a full one.
+    the size of the table.
     """
 
     spark: SparkSession
@@ -83,9 +83,13 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Replace the stored rows of each key in ``rows``, unless they are newer. Pass one version per key."""
         self.append(rows, tag)
+        self.compact_if_due()
+
+    def compact_if_due(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Fold the commits into one, through ``merge``, once there are more than ``compact_after``."""
         live = self._live()
         if len(live) > self.compact_after:
-            self.replace(self._resolved(live))
+            self.replace(merge(self._resolved(live)))
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to clear in its own time.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_seconds, hours
 from tidegauge.functions.numbers import is_finite
-from tidegauge.operators.align import align_panel
+from tidegauge.operators.align import fill_panel, merge_maxima, pivot_max
 from tidegauge.operators.index import composite_index
-from tidegauge.operators.series import daily_max, lookback_years, only_series, usable, years_before
+from tidegauge.operators.series import lookback_years, only_series, usable, years_before
 from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
 from tidegauge.sinks.folders import materialized, output_folder
 from tidegauge.sinks.versioned import DELETED, VersionedTable
@@ -52,16 +52,19 @@ def maintain_scores(spark: SparkSession, inbox: str, out_dir: str, as_of: date =
     batch replaces all scores of the markets it touches, from the daily maxima kept in ``daily``.
     ``as_of`` may move forward from run to run, which restates every market.
     """
-    daily_schema = "market_id BIGINT, series STRING, obs_date DATE, obs_value DOUBLE"
-    daily = VersionedTable(spark, f"{out_dir}/daily", daily_schema, OBSERVATION_KEY, newest=["obs_value"])
+    daily_schema = "market_id BIGINT, obs_date DATE, " + ", ".join(f"{name} DOUBLE" for name in FEATURE_COLUMNS)
+    daily = VersionedTable(spark, f"{out_dir}/daily", daily_schema)
     scores_schema = "market_id BIGINT, obs_date DATE, pc1 DOUBLE, pc2 DOUBLE, score DOUBLE"
     scores = VersionedTable(spark, f"{out_dir}/scores", scores_schema, MARKET)
+    still_needed = F.col("obs_date") >= years_before(as_of)
 
-    def scores_of(obs: DataFrame) -> DataFrame:
-        return composite_index(align_panel(obs, FEATURES, MARKET, as_of), FEATURE_COLUMNS, MARKET)
+    def scores_of(days: DataFrame) -> DataFrame:
+        wide = merge_maxima(lookback_years(days, as_of), FEATURE_COLUMNS, MARKET)
+        return composite_index(fill_panel(wide, FEATURE_COLUMNS, MARKET), FEATURE_COLUMNS, MARKET)
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        daily.upsert(daily_max(batch, MARKET), tag)
+        daily.append(pivot_max(batch, FEATURES, MARKET), tag)
+        daily.compact_if_due(lambda days: merge_maxima(days.filter(still_needed), FEATURE_COLUMNS, MARKET))
         touched = lookback_years(daily.read_tagged(tag), as_of).select(*MARKET).distinct()
         scores.upsert(scores_of(daily.read().join(touched, list(MARKET), "left_semi")), f"{as_of}_{tag}")
 
@@ -70,8 +73,7 @@ def maintain_scores(spark: SparkSession, inbox: str, out_dir: str, as_of: date =
         raise ValueError(f"the scores are already as of {scored_as_of}")
     if as_of > scored_as_of:
         scores.replace(scores_of(daily.read()), str(as_of))
-    recent = read_inbox(spark, inbox, "observations").filter(F.col("obs_date") >= years_before(as_of))
-    catch_up(recent, out_dir, write_batch)
+    catch_up(read_inbox(spark, inbox, "observations").filter(still_needed), out_dir, write_batch)
     return scores
 
 
