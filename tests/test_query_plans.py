@@ -53,8 +53,9 @@ def test_the_theme_filter_reaches_the_scan(spark, awkward_dir, final_plan):
     assert "SortAggregate" not in plan
 
 
-def test_both_frequencies_share_a_scan(spark, awkward_dir, final_plan):
-    assert final_plan(panels.resample_series(spark, awkward_dir)).count("observations.parquet") == 1
+@pytest.mark.parametrize("job", [panels.resample_series, tone.release_tone_reaction])
+def test_two_branches_share_a_scan(spark, awkward_dir, final_plan, job):
+    assert final_plan(job(spark, awkward_dir)).count("observations.parquet") == 1
 
 
 def test_a_lookup_skips_older_rows_in_the_scan(spark, out, final_plan):

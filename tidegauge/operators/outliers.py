@@ -54,17 +54,18 @@ def robust_zscore(
             part = part.withColumn(name, F.median(measure).over(Window.partitionBy(*keys)))
         return part
 
-    def across_tasks(part: DataFrame) -> DataFrame:
+    def across_tasks(part: DataFrame, largest: int) -> DataFrame:
         for name, measure in measures.items():
             medians = materialize(bracketed_median(part, measure, keys, largest).withColumnRenamed("median", name))
             part = part.join(broadcast_if_small(medians), list(keys))
         return part
 
-    largest = group_sizes.agg(F.max("count")).first()[0] or 0
-    if largest <= task_rows:
+    hot_groups = materialize(group_sizes.filter(F.col("count") > task_rows))
+    if hot_groups.isEmpty():
         measured = within_tasks(rows)
     else:
-        hot = broadcast_if_small(materialize(group_sizes.filter(F.col("count") > task_rows).select(*keys)))
+        hot = broadcast_if_small(hot_groups.select(*keys))
         hot_rows = materialize(rows.join(hot, list(keys), "left_semi"))
-        measured = within_tasks(rows.join(hot, list(keys), "left_anti")).unionByName(across_tasks(hot_rows))
+        bracketed = across_tasks(hot_rows, largest=hot_groups.agg(F.max("count")).first()[0])
+        measured = within_tasks(rows.join(hot, list(keys), "left_anti")).unionByName(bracketed)
     return measured.withColumn("robust_z", F.try_divide(MAD_TO_SIGMA * (value - F.col("median_value")), "mad"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_micros
 from tidegauge.operators.planning import SALTS, even_slices, parallelism, quantile_starts, slice_of
+from tidegauge.sinks.folders import materialize
 
 SLICES_PER_TASK = 4
 
@@ -65,11 +66,11 @@ def best_known_at(
 
     Make ``column`` a struct to rank facts by several fields. No event is ever paired with a fact.
     """
-    timeline = events.withColumns({"_at": epoch_micros(event_time), "_is_event": F.lit(True)}).unionByName(
+    merged = events.withColumns({"_at": epoch_micros(event_time), "_is_event": F.lit(True)}).unionByName(
         facts.select(*keys, column, epoch_micros(known_from).alias("_at"), F.lit(False).alias("_is_event")),
         allowMissingColumns=True,
     )
-    at = F.col("_at")
+    timeline, at = materialize(merged), F.col("_at")
     starts = Counter(quantile_starts(timeline, at, SLICES_PER_TASK * parallelism(timeline)))
 
     # An instant too crowded for one slice is split further: its facts in any order, then its events.

@@ -54,16 +54,18 @@ def observation_store_merge(
     store = observation_store(spark, out)
     applied = VersionedTable(spark, f"{out}/applied", "run_id BIGINT, series STRING")
     responses = read_table(spark, data_dir, "responses").filter("http_status = 200")
-    pending = materialize(
+    new_requests = (
         responses.select(*RESPONSE_KEY)
         .distinct()
         .join(applied.read(), RESPONSE_KEY, "left_anti")
         .join(read_table(spark, data_dir, "fetch_runs"), "run_id")
     )
+    # The keys are worked out first, so that the bodies are shuffled once for all increments.
+    pending = materialize(new_requests.join(distinct_responses(responses).hint("merge"), RESPONSE_KEY))
     increment_no, n_increments = even_slices(pending, epoch_seconds(F.col("started_at")), increments)
     for number in range(n_increments):
         increment = pending.filter(increment_no == number)
-        merge_downloads(store, distinct_responses(responses.join(increment, RESPONSE_KEY)))
+        merge_downloads(store, increment)
         applied.append(increment)
     return store.read().drop("started_at")
 

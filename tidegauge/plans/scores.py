@@ -116,7 +116,8 @@ def sales_series(spark: SparkSession, data_dir: str, as_of: date | None = None)
 
 def business_activity_index(spark: SparkSession, data_dir: str, as_of: date = date(2001, 6, 30)) -> DataFrame:
     """The index on a single panel: how business activity scores on each day of a year."""
-    panel = align_panel(sales_series(spark, data_dir, as_of), {name: name for name in SALES_SERIES}, as_of=as_of)
+    condensed = materialize(sales_series(spark, data_dir, as_of))
+    panel = align_panel(condensed, {name: name for name in SALES_SERIES}, as_of=as_of)
     return index.composite_index(panel, SALES_SERIES).filter("varies").select("obs_date", "pc1", "pc2", "score")
 
 

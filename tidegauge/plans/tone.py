@@ -112,8 +112,9 @@ def release_tone_reaction(
     The range join runs as an equi-join on market and day, so a record meets only the releases near it.
     """
     release = [*MARKET, "obs_date"]
-    readings = usable(only_series(read_table(spark, data_dir, "observations"), series))
-    releases = readings.groupBy(*release).agg(F.min("received_at").alias("released_at"))
+    # The inner join would add this filter to its own branch alone, which then could not share the scan.
+    obs = read_table(spark, data_dir, "observations").filter("market_id IS NOT NULL")
+    releases = usable(only_series(obs, series)).groupBy(*release).agg(F.min("received_at").alias("released_at"))
     released_at, published_at = F.col("released_at"), F.col("published_at")
     opens, closes = released_at - hours(span_hours), released_at + hours(span_hours)
 
