@@ -72,10 +72,12 @@ def publish_index(spark: SparkSession, data_dir: str, out_dir: str, daily_tone:
     cannot be scored is listed in ``omitted_markets`` with the reason and keeps its previous export;
     the others go on.
     """
-    if daily_tone is None:
-        daily_tone = daily_economic_tone(read_table(spark, data_dir, "news"))
     runs = _newest_index_runs(read_table(spark, data_dir, "fetch_runs"))
     run_date = F.col("run_date")
+    if daily_tone is None:
+        since = runs.select(F.date_sub(F.min(run_date), INDEX_DAYS).cast("timestamp_ntz")).scalar()
+        daily_tone = daily_economic_tone(read_table(spark, data_dir, "news").filter(F.col("published_at") >= since))
+
     downloads = materialize(_downloads(runs, landed_responses(spark, data_dir)))
     tone = tag_series(daily_tone.join(runs, list(MARKET)), TONE, "news_date", "tone", [*MARKET, "run_date"])
     obs = union_series(
