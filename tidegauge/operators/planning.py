@@ -7,8 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.sinks.folders import materialize
+
 BROADCAST_ROWS = 100_000
 SALTS = 1024
+ROWS_PER_SALT = 256
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -83,3 +86,35 @@ def with_group_aggregate(
 def salt_of(column: str, parts: Column | int = SALTS) -> Column:
     """A number below ``parts`` that depends on the column alone, so that a retried task repeats it."""
     return F.pmod(F.xxhash64(column), F.lit(parts))
+
+
+def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str = "count") -> DataFrame:
+    """The keys that are worth splitting, with their number of ``_salts``, from a table of every key's size.
+
+    Each holds more than one ``BROADCAST_ROWS``-th of all rows, so there are few enough to broadcast.
+    """
+    share = sizes.agg(F.sum(size) / BROADCAST_ROWS).scalar()
+    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(4 * parallelism(sizes)))
+    hot = sizes.filter(F.col(size) > F.greatest(F.lit(ROWS_PER_SALT), share))
+    return materialize(hot.select(*keys, salts.alias("_salts")).hint("rebalance"))
+
+
+def _with_salts(df: DataFrame, hot: DataFrame) -> DataFrame:
+    return df.join(F.broadcast(hot), hot.columns[:-1], "left").fillna({"_salts": 1})
+
+
+def salted(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``_salt``, which deals the rows of each of the ``hot_keys`` out by another column and is else 0."""
+    return _with_salts(rows, hot).withColumn("_salt", salt_of(spread_by, F.col("_salts"))).drop("_salts")
+
+
+def copied_per_salt(lookup: DataFrame, hot: DataFrame) -> DataFrame:
+    """Repeat each row for every ``_salt`` that ``salted`` gives its key."""
+    return _with_salts(lookup, hot).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which none of the ``hot_keys`` meets in one task."""
+    return salted(rows, hot, spread_by).join(copied_per_salt(lookup, hot), [*keys, "_salt"], how).drop("_salt")
