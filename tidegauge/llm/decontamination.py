@@ -11,6 +11,7 @@ The benchmark's index is broadcast, so the documents are scanned where they lie
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,7 +37,7 @@ TRIALS = 1000
 WINDOWS_AT_ONCE = 256
 SCAN_BYTES = 1 << 21
 
-_LEAK = pa.struct([(name, pa.int64()) for name in ("item_id", "item_word", "n_words", "first_word", "last_word", "edits")])
+_LEAK = pa.struct(dict.fromkeys(["item_id", "item_word", "n_words", "first_word", "last_word", "edits"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,8 @@ def embed(windows: np.ndarray, walks: range) -> np.ndarray:
 def lsh_keys(windows: np.ndarray, walks: range) -> np.ndarray:
     """One row of keys per window. A key is 0, and matches nothing, unless it samples two different words."""
     embedded, steps = embed(windows, walks), 2 * windows.shape[1]
-    numbers = np.arange(walks.start * KEYS_PER_WALK, walks.stop * KEYS_PER_WALK, dtype=np.uint64)
-    draws = tx.scramble(np.add.outer(np.arange(PLACES_PER_KEY, dtype=np.uint64) << np.uint64(32), numbers + np.uint64(1)))
+    numbers = np.arange(walks.start * KEYS_PER_WALK, walks.stop * KEYS_PER_WALK)
+    draws = tx.scramble(np.add.outer(np.arange(1, PLACES_PER_KEY + 1) << 56, numbers).astype(np.uint64))
     places = np.sort(draws % np.uint64(steps), axis=0)
     sampled = embedded[places, np.arange(len(numbers)) // KEYS_PER_WALK]
     keys = (sampled * (draws | np.uint64(1))[:, :, None]).sum(axis=0)
@@ -136,9 +137,9 @@ def _build_index(items: pa.Table, tolerance: Tolerance) -> _Index:
     pair_sizes = np.zeros(1 << (8 * len(words.hashes)).bit_length(), np.uint64)
     pairs = tx.rolling_hashes(words.hashes, 2) % np.uint64(len(pair_sizes))
     by_size: dict[int, list] = {}
-    for item_id, start, length in zip(items["item_id"].to_pylist(), words.bounds.tolist(), np.diff(words.bounds).tolist()):
-        if length >= max(tolerance.min_words, 1):
-            for own in np.array_split(np.arange(start, start + length), math.ceil(length / PASSAGE_WORDS)):
+    for item_id, (start, end) in zip(items["item_id"].to_pylist(), itertools.pairwise(words.bounds.tolist())):
+        if end - start >= max(tolerance.min_words, 1):
+            for own in np.array_split(np.arange(start, end), math.ceil((end - start) / PASSAGE_WORDS)):
                 passage = _Passage(item_id, int(own[0]) - start, words.spelled(own[0], own[-1] + 1))
                 by_size.setdefault(len(own), []).append((passage, words.hashes[own]))
                 pair_sizes[pairs[own[:-1]]] |= np.uint64(1 << len(own) - 1)

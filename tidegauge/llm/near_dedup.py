@@ -39,9 +39,7 @@ COLUMNS_AT_ONCE = 4096
 
 _TILE = ["tree", "branch", "low_block", "high_block"]
 _SKETCH = pa.struct([("fingerprint", pa.binary()), ("size", pa.int64()), ("labels", pa.binary())])
-_LINKED = pa.schema(
-    [("leaf", pa.int64()), ("doc_id", pa.int64()), ("root", pa.int64()), ("links", pa.int64()), ("found", pa.list_(pa.int64()))]
-)
+_LINKED = pa.schema(dict.fromkeys(["leaf", "doc_id", "root", "links"], pa.int64()) | {"found": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -246,14 +244,14 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     )
     tries = materialize(_tries(leaves, forest))
     in_tries = materialize(leaves.join(tries.select(F.explode("leaves.leaf").alias("leaf")).distinct(), "leaf"))
-    texts = rows_by_key(docs, in_tries).select(row_key().alias("key"), whole_text().alias("text")).dropDuplicates(["key"])
+    texts = rows_by_key(docs, in_tries).select(row_key().alias("key"), whole_text().alias("text")).distinct()
     contents = materialize(in_tries.join(texts, "key").select("leaf", "size", "labels", "key.doc_id", "copies", "text"))
 
     linked = _search(tries, contents, forest)
     classes = (
         leaves.join(linked.groupBy("leaf").agg(F.sum("links").alias("links")), "leaf", "left")
         .join(connected_components(linked, "doc_id", "root"), F.col("key.doc_id") == F.col("node"), "left")
-        .selectExpr("fingerprint", "coalesce(component, key.doc_id) AS class_id", "copies - 1 + nvl(links, 0) AS n_links")
+        .selectExpr("fingerprint", "nvl(component, key.doc_id) AS class_id", "copies - 1 + nvl(links, 0) AS n_links")
     )
     joined = salted_join(sketches, classes, ["fingerprint"], hot_keys(leaves, ["fingerprint"], "copies"), "key", "left")
     has_id = F.isnotnull("key.doc_id")
