@@ -55,6 +55,7 @@ CUES = re.compile(
 N_TIES = 3
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -191,7 +192,8 @@ def _ancestry(elements: list[_Element], around: set[int], root: int | None) -> l
 def read_blocks(html: str) -> tuple[list[str], list[list[str]], list[int]]:
     """The text, the features and the tie to its predecessor of every leaf block, in page order."""
     page = _BlockReader()
-    page.feed(html)
+    # Python refuses to read a number of thousands of digits, and eight are already beyond every character.
+    page.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     page.close()
     page.end_block()
     elements, blocks, headline = page.elements, page.blocks, _headline(page)
