@@ -33,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated tables at a scale at which every kind of dirty row occurs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -46,6 +48,14 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan joins as they would be at a size at which no side is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def stop_at_write(monkeypatch):
     """A context in which a job is stopped during its ``nth`` write to a table, just before the commit."""

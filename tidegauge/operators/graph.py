@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.planning import salt_of, with_group_aggregate
-from tidegauge.sinks.folders import materialize
+from tidegauge.sinks.folders import LoopState
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Each ``node`` with an edge to another one, and its ``component``: the smallest node in it."""
     edges = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).filter("high != low")
+    state = LoopState()
     while True:
         labels = (
             edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
@@ -37,4 +38,4 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         )
         if labels.filter("component != rival").isEmpty():
             return labels.drop("rival")
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = state.advance(_small_star(_large_star(edges)))

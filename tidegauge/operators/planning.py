@@ -12,6 +12,7 @@ from tidegauge.sinks.folders import materialize
 BROADCAST_ROWS = 100_000
 SALTS = 1024
 ROWS_PER_SALT = 256
+FILTER_WORDS = 2**20
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -19,6 +20,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.offset(max_rows).isEmpty() else df
 
 
+def thinned_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose ``key`` is not in ``wanted``, and none of the others.
+
+    The keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` integers, however many there are.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), salt_of(key, 64).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+
 def with_computed(df: DataFrame, name: str, costly: Column) -> DataFrame:
     """Like ``withColumn``, but evaluated once per row.
 
@@ -83,7 +95,7 @@ def with_group_aggregate(
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
-def salt_of(column: str, parts: Column | int = SALTS) -> Column:
+def salt_of(column: Column | str, parts: Column | int = SALTS) -> Column:
     """A number below ``parts`` that depends on the column alone, so that a retried task repeats it."""
     return F.pmod(F.xxhash64(column), F.lit(parts))
 
@@ -103,7 +115,7 @@ def _with_salts(df: DataFrame, hot: DataFrame) -> DataFrame:
     return df.join(F.broadcast(hot), hot.columns[:-1], "left").fillna({"_salts": 1})
 
 
-def salted(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
+def salted(rows: DataFrame, hot: DataFrame, spread_by: Column | str) -> DataFrame:
     """Add ``_salt``, which deals the rows of each of the ``hot_keys`` out by another column and is else 0."""
     return _with_salts(rows, hot).withColumn("_salt", salt_of(spread_by, F.col("_salts"))).drop("_salts")
 
@@ -114,7 +126,7 @@ def copied_per_salt(lookup: DataFrame, hot: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which none of the ``hot_keys`` meets in one task."""
     return salted(rows, hot, spread_by).join(copied_per_salt(lookup, hot), [*keys, "_salt"], how).drop("_salt")

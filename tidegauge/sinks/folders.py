@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,28 @@ def _file_system(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def subfolders(spark: SparkSession, path: str) -> dict[str, bool]:
-    """The names under ``path`` in order, each with whether a write to it has completed."""
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as any machine can resolve it."""
+    files, folder = _file_system(spark, path)
+    return files.makeQualified(folder).toUri().toASCIIString()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names under ``path`` in order, from one listing that leaves the JVM as one string."""
     files, folder = _file_system(spark, path)
     if not files.exists(folder):
-        return {}
-    children = [status.getPath() for status in files.listStatus(folder)]
-    return dict(sorted((child.getName(), files.exists(child.suffix("/_SUCCESS"))) for child in children))
+        return []
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(folder))
+    if not len(children):
+        return []
+    listed = "," + spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)[1:-1]
+    return sorted(listed.split(f",{children[0].getParent().toString()}/")[1:])
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write of Spark's to the folder has completed."""
+    files, marker = _file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(marker)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -58,13 +73,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def _remove_scratch(spark: SparkSession, scratch: str) -> None:
+    files, folder = _file_system(spark, scratch)
+    files.delete(folder, True)
+    files.cancelDeleteOnExit(folder)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir``, or a scratch folder for a run that nobody needs to keep."""
     return str(out_dir) if out_dir else scratch_folder(spark)
 
 
-def _stored_in(folder: str, df: DataFrame) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+def _stored_in(folder: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
@@ -77,12 +98,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
+def materialized(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy goes when the block ends, so that a loop leaves nothing behind."""
     scratch = scratch_folder(df.sparkSession)
     try:
-        yield _stored_in(scratch, df)
+        yield _stored_in(scratch, df, partition_by)
     finally:
-        files, folder = _file_system(df.sparkSession, scratch)
-        files.delete(folder, True)
-        files.cancelDeleteOnExit(folder)
+        _remove_scratch(df.sparkSession, scratch)
+
+
+class LoopState:
+    """Materializes the successive states of an iteration. Each copy goes as soon as the next is written."""
+
+    def __init__(self) -> None:
+        self._scratch: str | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the previous one."""
+        previous, self._scratch = self._scratch, scratch_folder(df.sparkSession)
+        stored = _stored_in(self._scratch, df)
+        if previous:
+            _remove_scratch(df.sparkSession, previous)
+        return stored

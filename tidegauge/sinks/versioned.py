@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from tidegauge.sinks.folders import subfolders
+from tidegauge.sinks.folders import is_written, subfolders
 
 # A row passed to ``upsert`` with this column set to true removes its key.
 DELETED = "_deleted"
@@ -29,7 +30,6 @@ class _Commit(NamedTuple):
     number: int
     is_full: bool
     tag: str
-    is_complete: bool
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,7 @@ class VersionedTable:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     compact_after: int = 64
+    _completed: set[_Commit] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -57,7 +58,7 @@ class VersionedTable:
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were last written under ``tag``, whatever has replaced them since."""
-        return self._present(self._resolved([commit for commit in self._complete() if commit.tag == tag][-1:]))
+        return self._present(self._resolved(self._last(lambda commit: commit.tag == tag)))
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str], time_key: str) -> DataFrame:
         """The stored rows that match a row of ``wanted`` in ``keys`` and in the key ``time_key``.
@@ -69,7 +70,15 @@ class VersionedTable:
 
     def tags(self) -> list[str]:
         """The tags of the completed writes, oldest first."""
-        return [commit.tag for commit in self._complete() if commit.tag]
+        return [commit.tag for commit in self._commits() if commit.tag and self._is_complete(commit)]
+
+    def last_tag(self) -> str | None:
+        """The last of ``tags``, without looking at the others."""
+        return next((commit.tag for commit in self._last(lambda commit: commit.tag)), None)
+
+    def has(self, tag: str) -> bool:
+        """Whether a write with this tag has completed."""
+        return bool(tag and self._last(lambda commit: commit.tag == tag))
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -77,7 +86,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``. Repeating a completed write with the same ``tag`` does nothing."""
-        if tag not in self.tags():
+        if not self.has(tag):
             self._write(rows, "part", tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
@@ -97,23 +106,31 @@ class VersionedTable:
         The last tagged commit is never among them, since a restarted writer looks for its tag.
         """
         first_live = min((commit.number for commit in self._live()), default=0)
-        last_tagged = [commit for commit in self._complete() if commit.tag][-1:]
+        last_tagged = self._last(lambda commit: commit.tag)
         old = [commit for commit in self._commits() if commit.number < first_live and commit not in last_tagged]
         return [f"{self.path}/{commit.folder}" for commit in old]
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for folder, is_complete in subfolders(self.spark, self.path).items():
-            if name := _COMMIT_FOLDER.fullmatch(folder):
-                commits.append(_Commit(folder, int(name[1]), name[2] == "full", name[3], is_complete))
-        return commits
+        names = filter(None, map(_COMMIT_FOLDER.fullmatch, subfolders(self.spark, self.path)))
+        return [_Commit(name[0], int(name[1]), name[2] == "full", name[3]) for name in names]
+
+    def _is_complete(self, commit: _Commit) -> bool:
+        if commit not in self._completed and is_written(self.spark, f"{self.path}/{commit.folder}"):
+            self._completed.add(commit)
+        return commit in self._completed
 
-    def _complete(self) -> list[_Commit]:
-        return [commit for commit in self._commits() if commit.is_complete]
+    def _last(self, wanted: Callable[[_Commit], object]) -> list[_Commit]:
+        """The newest complete commit of the wanted kind, if any."""
+        return list(islice(filter(self._is_complete, filter(wanted, reversed(self._commits()))), 1))
 
     def _live(self) -> list[_Commit]:
-        complete = self._complete()
-        return complete[max((place for place, commit in enumerate(complete) if commit.is_full), default=0) :]
+        """The complete commits from the last full one on. Older ones are not looked at."""
+        live = []
+        for commit in filter(self._is_complete, reversed(self._commits())):
+            live.append(commit)
+            if commit.is_full:
+                break
+        return live[::-1]
 
     def _fields(self) -> list[StructField]:
         return list(StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema)

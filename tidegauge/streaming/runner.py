@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_seconds
 from tidegauge.operators.planning import even_slices, parallelism
-from tidegauge.sinks.folders import make_folder, move_folder, subfolders
+from tidegauge.sinks.folders import is_written, make_folder, move_folder, subfolders
 from tidegauge.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
@@ -77,7 +77,7 @@ def catch_up(
 
 def _undelivered_slices(spark: SparkSession, data_dir: str, staging: str, table: str, batches: int) -> list[str]:
     """Cut a table into slices by arrival time, once, and list those that are still waiting."""
-    complete = [name for name, is_complete in subfolders(spark, staging).items() if is_complete]
+    complete = [name for name in subfolders(spark, staging) if is_written(spark, f"{staging}/{name}")]
     folder = f"{staging}/{complete[0] if complete else uuid.uuid4().hex}"
     if not complete:
         rows = read_table(spark, data_dir, table)
