@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -21,9 +22,11 @@ def test_score_takes_the_date_the_features_and_the_keys(spark, awkward_dir, out)
     assert dates[-1] == (date(2024, 2, 29),)
 
 
-def test_index_prints_the_readings_and_signals_omitted_markets(sample_dir, out, capsys):
+def test_index_reports_every_reading_and_signals_omitted_markets(spark, sample_dir, out, capsys):
     assert main(["index", "--input", sample_dir, "--output", out]) == PARTIAL
-    assert "score_text" in capsys.readouterr().out
+    assert f"{out}/readings" in capsys.readouterr().out
+    reported = stored(spark, f"{out}/readings", "market_id BIGINT, date_text STRING")
+    assert {f"{market}.json" for market, _ in reported} == {file.name for file in Path(out, "index").iterdir()}
 
 
 def test_any_report_runs_by_name(spark, awkward_dir, out):

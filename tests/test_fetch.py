@@ -13,10 +13,12 @@ import pytest
 
 from tests.awkward import CATALOG
 from tests.support import assert_rows, day, duck, frame, moment, rows, write_tables
+from tidegauge.cli import main
 from tidegauge.plans.fetch import live_provider_fetch, series_fetch
 from tidegauge.plans.fetch_sql import SERIES_FETCH
 from tidegauge.plans.news_ingest import news_tone_ingest
 from tidegauge.plans.snapshots import snapshot_run_log
+from tidegauge.sinks.outcome import PARTIAL, SUCCESS
 from tidegauge.sources.providers import http_provider, with_api_key
 
 KEY = "made-up-secret"
@@ -33,7 +35,7 @@ def pretend_network(journal: Path):
             raise urllib.error.HTTPError(url, 429, "slow down", {}, io.BytesIO(json.dumps({"refused": url}).encode()))
         if "/3/" in url:
             raise TimeoutError(f"no answer from {url} in time")
-        series = '{"observations": [{"date": "2024-01-01", "value": "1"}]}'
+        series = '{"observations": [{"date": "2024-01-01", "value": "1"}, {"date": "2024-01-02", "value": "3"}]}'
         text = "date,themes,tone,volume\n2024-01-01,ECON_A,2,1" if url.endswith(".csv") else series
         return urllib.response.addinfourl(io.BytesIO(text.encode()), {}, url, 200)
 
@@ -58,28 +60,32 @@ def test_a_restart_lands_each_answer_once(spark, awkward_dir, out, stop_at_write
     assert_rows(series_fetch(spark, awkward_dir, out), duck(awkward_dir, SERIES_FETCH))
 
 
-def test_a_live_download_feeds_the_other_jobs(spark, tmp_path, out):
+def test_a_download_under_the_providers_own_codes_feeds_the_other_jobs(spark, tmp_path, out):
+    catalog = [(f"X{code}", *rest) for code, *rest in CATALOG]
     data_dir = write_tables(
-        tmp_path, series_catalog=CATALOG, markets=[(market, "M", None, None, None) for market in (1, 2, 3)]
+        tmp_path, series_catalog=catalog, markets=[(market, "M", None, None, None) for market in (1, 2, 3)]
     )
     journal = tmp_path / "journal"
 
     def download():
         series_url = "https://series.invalid/{market_id}/data"
         news_url = "https://news.invalid/{market_id}/{file_date}.csv"
-        return live_provider_fetch(
-            spark, data_dir, out, series_url, news_url, KEY, moment(1), 2, opener=pretend_network(journal)
-        )
+        provider = http_provider(opener=pretend_network(journal))
+        return live_provider_fetch(spark, data_dir, out, series_url, news_url, KEY, moment(1), 2, provider=provider)
 
     assert rows(download().groupBy("market_id", "http_status").count()) == [(1, 200, 9), (2, 429, 9), (3, None, 9)]
     assert download().count() == 27
     requests = journal.read_text().splitlines()
     assert len(requests) == len(set(requests)) == 27
-    asked = "https://series.invalid/1/data?series_id=ASSETS&file_type=json&observation_start="
+    asked = "https://series.invalid/1/data?series_id=XASSETS&file_type=json&observation_start="
     assert f"{asked}2023-01-02&frequency=w&api_key={KEY} 60" in requests
     assert f"{asked}2014-01-01&api_key={KEY} 60" in requests
     assert "https://news.invalid/1/2024-01-01.csv 60" in requests
     assert all(KEY not in str(pq.read_table(file).to_pylist()) for file in Path(out).rglob("part-*.parquet"))
 
     assert rows(snapshot_run_log(spark, out).select("market_id", "published")) == [(1, True), (2, False), (3, False)]
-    assert rows(news_tone_ingest(spark, out)) == [(1, day(0), 2, 2, 2.0)]
+    assert rows(news_tone_ingest(spark, out, out)) == [(1, day(0), 2, 2, 2.0)]
+
+    assert main(["news", "--input", out, "--output", out]) == SUCCESS
+    assert main(["index", "--input", out, "--output", out, "--tone", out]) == PARTIAL
+    assert [record["score"] for record in json.loads(Path(out, "index/1.json").read_text())] == [0, 100]

@@ -32,6 +32,11 @@ CASES = [
     (200, values("1")[:-1], "malformed", []),
     (200, values("1") + "}", "malformed", []),
     (200, values("1") + "," + values("1"), "malformed", []),
+    (200, values("1") + '],"x":[1', "malformed", []),
+    (200, values("1") + '],"closed":true}<html>', "malformed", []),
+    (200, values("1") + ',{"seal":""}]}<html>', "malformed", []),
+    (200, '1],"payload":[{"seal":""},' + values("1"), "malformed", []),
+    (200, '{"seal":[7],' + values("1")[1:], "ok", [1.0]),
     (200, f"[{values('1')}]", "malformed", []),
     (200, values("1").replace('"', "'"), "malformed", []),
     (203, values("1"), "http_error", [1.0]),

@@ -6,10 +6,15 @@ import json
 import re
 from pathlib import Path
 
+import numpy as np
+import pytest
+
 from tests.awkward import CATALOG
-from tests.support import body, day, moment, rows, stored, write_tables
-from tidegauge.plans.index_export import export_store, publish_index
-from tidegauge.plans.snapshots import publish_snapshots, snapshot_store
+from tests.brute_force import index_of
+from tests.support import assert_rows, body, day, frame, moment, rows, stored, write_tables
+from tidegauge.plans.index_export import catalog_basket_index, export_store, publish_index
+from tidegauge.plans.serving import publish_runs
+from tidegauge.plans.snapshots import FAILURES_SCHEMA, publish_snapshots, snapshot_store
 from tidegauge.sinks.outcome import FAILURE, PARTIAL, SUCCESS
 
 SNAPSHOT_SERIES = ["TREASURY", "REPO", "ASSETS"]
@@ -24,6 +29,21 @@ def answers(run: int, codes: list[str], days: int = 1) -> list[tuple]:
     return [(run, code, moment(run), 200, text, None) for code, text in zip(codes, texts)]
 
 
+def spoilt(responses: list[tuple]) -> list[tuple]:
+    """The responses with made-up broken bodies, which would show if a job parsed them again."""
+    return [(*response[:4], "<html>", None) for response in responses]
+
+
+def news_of(markets) -> list[tuple]:
+    return [(market, market, moment(0), moment(0), None, "ECON_A", 1.5, 2) for market in markets]
+
+
+def versions(out: str) -> dict[str, int]:
+    """When each file that an application can see was written."""
+    files = [file for job in ("snapshot", "index") for file in Path(out).glob(f"{job}/*")]
+    return {str(file.relative_to(out)): file.stat().st_mtime_ns for file in files}
+
+
 def documents(store) -> dict[int, str]:
     return dict(rows(store.read().select("market_id", "document")))
 
@@ -41,7 +61,7 @@ def test_snapshots_are_published_completely_or_not_at_all(spark, tmp_path, out,
     store = snapshot_store(spark, out)
     assert publish().exit_code() == SUCCESS
     first = documents(store)
-    (file,) = Path(out).glob("snapshots/documents/*/market_id=7/part-*")
+    file = Path(out, "snapshot/7.json")
     point = [{"d": "2024-01-01", "v": 1.0}]
     snapshot = json.loads(file.read_text())
     assert snapshot.keys() == {"meta", "data"}
@@ -53,21 +73,30 @@ def test_snapshots_are_published_completely_or_not_at_all(spark, tmp_path, out,
     ]
 
     runs += [(3, 7, "snapshot", moment(2)), (4, 8, "snapshot", moment(2))]
-    responses += [*answers(3, ["ASSETS"]), (3, "REPO", moment(2), 429, None, None), *answers(4, SNAPSHOT_SERIES)]
-    with stop_at_write("listing"):
+    # The key is made up for the test.
+    refusal = (3, "REPO", moment(2), 429, "Too many for api_key=made-up&x=1", "GET /?api_key=made-up failed")
+    responses += [*answers(3, ["ASSETS"]), refusal, *answers(4, SNAPSHOT_SERIES)]
+    with stop_at_write("failed_series"):
         publish()
     assert documents(store) == first
+    with stop_at_write("snapshot_listing"):
+        publish()
+    written = versions(out)
 
     assert publish().exit_code() == PARTIAL
     second = documents(store)
     assert second[7] == first[7]
     assert json.loads(second[8])["data"]["bank_assets"][0]["v"] == 4.0
-    failed = stored(spark, f"{out}/failed_series", "run_id BIGINT, series STRING, status STRING")
-    assert failed == [(3, "REPO", "http_error"), (3, "TREASURY", "missing")]
+    failed = [
+        (3, 7, "REPO", "http_error", 429, "Too many for api_key=***&x=1", "GET /?api_key=*** failed"),
+        (3, 7, "TREASURY", "missing", None, None, None),
+    ]
+    assert stored(spark, f"{out}/failed_series", FAILURES_SCHEMA) == failed
 
-    files = set(Path(out, "snapshots").rglob("*"))
-    publish()
-    assert set(Path(out, "snapshots").rglob("*")) == files
+    responses = spoilt(responses)
+    assert publish().exit_code() == PARTIAL
+    assert stored(spark, f"{out}/failed_series", FAILURES_SCHEMA) == failed
+    assert versions(out) == written
 
 
 def test_a_snapshot_job_without_a_complete_run_fails(spark, tmp_path, out):
@@ -79,7 +108,7 @@ def test_a_snapshot_job_without_a_complete_run_fails(spark, tmp_path, out):
 def test_a_new_export_replaces_the_old_one_unless_its_market_fails(spark, tmp_path, out, stop_at_write):
     runs = [(1, 7, "index", moment(9)), (2, 8, "index", moment(9))]
     responses = answers(1, INDEX_SERIES, days=3) + answers(2, INDEX_SERIES, days=3)
-    news = [(market, market, moment(0), moment(0), None, "ECON_A", 1.5, 2) for market in (7, 8, 9)]
+    news = news_of([7, 8, 9])
 
     def publish():
         return publish_index(
@@ -102,9 +131,9 @@ def test_a_new_export_replaces_the_old_one_unless_its_market_fails(spark, tmp_pa
     ]
     responses += [*answers(3, ["SPREAD", "REPO"], days=4), (3, "ASSETS", moment(3), 200, body(("soon", "1")), None)]
     responses += answers(4, INDEX_SERIES, days=4) + answers(5, INDEX_SERIES) + answers(6, INDEX_SERIES, days=4)
-    with stop_at_write("listing"):
+    with stop_at_write("index_listing"):
         publish()
-    assert documents(store) == first
+    written = versions(out)
 
     outcome = publish()
     assert outcome.exit_code() == PARTIAL
@@ -120,3 +149,43 @@ def test_a_new_export_replaces_the_old_one_unless_its_market_fails(spark, tmp_pa
         (7, day(2), 100.0),
         (8, day(3), 100.0),
     ]
+
+    responses = spoilt(responses)
+    assert rows(publish().failed) == rows(outcome.failed)
+    assert versions(out) == written
+
+
+@pytest.mark.parametrize("n_markets", [3, 1500])
+def test_every_market_has_plain_files_at_fixed_paths(spark, tmp_path, out, n_markets):
+    markets, jobs = range(n_markets), [("snapshot", SNAPSHOT_SERIES), ("index", INDEX_SERIES)]
+    runs = [(2 * market + place, market, job, moment(9)) for market in markets for place, (job, _) in enumerate(jobs)]
+    responses = [response for run, *_ in runs for response in answers(run, jobs[run % 2][1], days=3)]
+    tables = {"series_catalog": CATALOG, "fetch_runs": runs, "responses": responses, "news": news_of(markets)}
+    assert publish_runs(spark, write_tables(tmp_path, **tables), out).exit_code() == SUCCESS
+    assert versions(out).keys() == {f"{job}/{market}.json" for market in markets for job, _ in jobs}
+    with open(f"{out}/snapshot/2.json") as snapshot, open(f"{out}/index/2.json") as export:
+        assert [point["v"] for point in json.load(snapshot)["data"]["reverse_repo"]] == [4, 5, 8]
+        assert json.load(export)[-1]["score"] == 100
+
+
+def test_a_basket_is_whatever_the_catalog_lists(spark, tmp_path, out):
+    codes = ["DGS 10", "TONE", "it's.`odd`"]
+    catalog = [(code, code, "d", 5, 1 if place == 1 else None, place) for place, code in enumerate(codes)]
+    runs = [(1, 7, "index", moment(9)), (2, 7, "snapshot", moment(9)), (3, 8, "index", moment(9))]
+    runs += [(4, 8, "snapshot", moment(9))]
+    flat = (4, "TONE", moment(9), 200, body((day(0), "1"), (day(1), "1")), None)
+    responses = [*answers(1, codes, days=4), *answers(2, ["TONE"], days=2), *answers(3, codes[1:], days=4), flat]
+    data_dir = write_tables(tmp_path, series_catalog=catalog, fetch_runs=runs, responses=responses)
+    x = np.arange(4.0)[:, None] ** [1, 2, 3]
+
+    def index_rows(features: np.ndarray) -> list[tuple]:
+        return [(7, "index", day(number), *row) for number, row in enumerate(index_of(features)[:, [0, 1, 3]])]
+
+    lone_series = [(7, "snapshot", day(0), -1.0, 0.0, 0.0), (7, "snapshot", day(1), 1.0, 0.0, 100.0)]
+    assert_rows(catalog_basket_index(spark, data_dir, out), index_rows(x) + lone_series)
+    omitted = stored(spark, f"{out}/basket_omissions", "market_id BIGINT, job STRING, reason STRING")
+    assert omitted == [(8, "index", "DGS 10: missing"), (8, "snapshot", "nothing varies")]
+
+    tone = frame(spark, "market_id BIGINT, news_date DATE, tone DOUBLE", [(7, day(0), 2.0), (7, day(2), -1.0)])
+    with_tone = catalog_basket_index(spark, data_dir, out, daily_tone=tone).filter("job = 'index'")
+    assert_rows(with_tone, index_rows(np.column_stack([x, [2, 2, -1, -1]])))

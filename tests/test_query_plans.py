@@ -6,10 +6,12 @@ import re
 
 import pytest
 
-from tests.support import frame
-from tidegauge.operators.planning import broadcast_if_small
+from tests.support import frame, rows
+from tidegauge.operators.payloads import answers_to
+from tidegauge.operators.planning import broadcast_if_small, hot_keys, salted, salted_join, thinned_to
 from tidegauge.plans import panels, responses, scores, tone
 from tidegauge.sinks.versioned import VersionedTable
+from tidegauge.sources.tables import read_table
 
 
 @pytest.fixture
@@ -47,6 +49,27 @@ def test_bodies_are_decoded_once_and_records_never_shuffled(spark, awkward_dir,
     assert plan.rindex("Generate") < plan.index("Exchange")
 
 
+def test_other_runs_are_dropped_before_their_bodies_are_shuffled(spark, awkward_dir, final_plan):
+    requests = frame(spark, "run_id BIGINT, series STRING", [(1, "REPO")])
+    plan = final_plan(answers_to(requests, read_table(spark, awkward_dir, "responses"), "left"))
+    assert plan.rindex("partial_first(body") < plan.index("LeftSemi") < plan.index("responses.parquet")
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    kept = {number for (number,) in rows(thinned_to(spark.range(100_000), spark.range(0, 100_000, 10), "id"))}
+    assert kept >= set(range(0, 100_000, 10))
+    assert len(kept) < 10_100
+
+
+def test_a_hot_key_is_spread_over_salts_and_loses_no_row(spark):
+    facts = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS k")
+    hot = hot_keys(facts.groupBy("k").count(), ["k"])
+    assert rows(hot) == [(0, 8)]
+    assert max(size for *_, size in rows(salted(facts, hot, "id").groupBy("k", "_salt").count())) < 400
+    joined = salted_join(facts, frame(spark, "k BIGINT, v INT", [(0, 1), (2500, 2)]), ["k"], hot, "id", "left")
+    assert rows(joined.groupBy("v").count()) == [(1, 2000), (2, 1), (None, 999)]
+
+
 def test_the_theme_filter_reaches_the_scan(spark, awkward_dir, final_plan):
     plan = final_plan(tone.weighted_tone(spark, awkward_dir))
     assert "Or(StringStartsWith(themes,ECON_),StringContains(themes,;ECON_))" in plan

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import frame, rows
+from tests.support import frame, moment, rows
+from tidegauge.sinks import versioned
 from tidegauge.sinks.documents import DocumentStore
-from tidegauge.sinks.folders import materialized, scratch_folder
+from tidegauge.sinks.folders import LoopState, materialized, scratch_folder
 from tidegauge.sinks.versioned import DELETED, VersionedTable
 
 SCHEMA = "k INT, version INT, v STRING"
@@ -68,15 +68,38 @@ def test_all_rows_of_a_key_are_replaced_together(spark, out):
     assert rows(table.read()) == [(1, 3, "b"), (2, 1, "a"), (2, 2, "a")]
 
 
-def test_a_large_edition_is_packed_and_reads_back_the_same(spark, out):
-    schema = "market_id BIGINT, size INT, document STRING"
-    store = DocumentStore(spark, out, "size INT", max_files=2)
-    store.publish(frame(spark, schema, [(market, 1, '[{"é":1.5000,"document":{}}]') for market in (-1, 2, 3)]))
-    store.publish(frame(spark, schema, [(2, 0, "[]")]))
-    current = rows(store.read().select("market_id", "is_packed", "document"))
-    assert current == [(-1, True, '[{"é":1.5000,"document":{}}]'), (2, False, "[]"), (3, True, current[0][2])]
-    lines = [line for file in Path(out).glob("packed/*/part-*") for line in file.read_text().splitlines()]
-    assert sorted(json.loads(line)["market_id"] for line in lines) == [-1, 2, 3]
+def test_only_the_commits_since_the_last_full_one_are_inspected(spark, out, monkeypatch):
+    for number in range(1, 300):
+        Path(out, f"commit={number:09d}-part-old, {number}").mkdir(parents=True)
+    VersionedTable(spark, out, SCHEMA).replace(frame(spark, SCHEMA, [(1, 1, "a")]))
+    inspected = []
+    monkeypatch.setattr(versioned, "is_written", lambda _, path: inspected.append(path) or True)
+    VersionedTable(spark, out, SCHEMA, ["k"]).upsert(frame(spark, SCHEMA, [(1, 2, "b")]), "new")
+    assert [Path(path).name for path in inspected] == ["commit=000000301-part-new", "commit=000000300-full-"]
+
+
+def test_a_document_is_replaced_whole_and_only_by_a_newer_run(spark, out):
+    def publish(*versions):
+        records = [(market, run, moment(run), len(text), text) for market, run, text in versions]
+        schema = "market_id BIGINT, run_id BIGINT, started_at TIMESTAMP_NTZ, size INT, document STRING"
+        store.publish(frame(spark, schema, records))
+        return {file.name: (file.read_text(), file.stat().st_ino) for file in folder.iterdir()}
+
+    store, folder = DocumentStore(spark, f"{out}/a é, b", "job", "size INT"), Path(out, "a é, b", "job")
+    first = publish((-1, 5, '["é"]'), (2, 5, "[5]"), (2, 4, "[4]"), (3, 5, "[5]"))
+    (folder / ".3.json.draft0").write_text("[left by a sto")
+    second = publish((-1, 5, '["é"]'), (2, 3, "[3]"), (3, 6, "[6]"))
+    assert second == {**first, "3.json": ("[6]", second["3.json"][1])}
+    current = rows(store.read().select("market_id", "run_id", "document"))
+    assert current == [(-1, 5, '["é"]'), (2, 5, "[5]"), (3, 6, "[6]")]
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first = state.advance(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert rows(state.advance(first.filter("id > 1"))) == [(2,)]
+    assert not file.exists()
 
 
 def test_a_temporary_copy_goes_when_its_block_ends(spark):

@@ -16,14 +16,15 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import plans, streaming
 from tidegauge.operators.index import format_reading
 from tidegauge.plans.fetch import live_provider_fetch
-from tidegauge.plans.index_export import publish_index
+from tidegauge.plans.index_export import catalog_basket, publish_index
 from tidegauge.plans.news_ingest import ingest_deliveries, tone_table
 from tidegauge.plans.scores import composite_index
+from tidegauge.plans.serving import publish_runs
 from tidegauge.plans.snapshots import DEFAULT_SOURCE, publish_snapshots
 from tidegauge.session import build_session
 from tidegauge.settings import FEATURES, MARKET
@@ -62,6 +63,10 @@ def _call(job: Callable, spark: SparkSession, folder: str, **offered):
     return job(spark, folder, **{name: value for name, value in offered.items() if name in accepted and value})
 
 
+def _store(report: DataFrame, path: str) -> None:
+    print(f"{publish_table(report, path).count()} rows of {', '.join(report.columns)} are in {path}")
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     requests = live_provider_fetch(
         spark,
@@ -83,11 +88,18 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> int:
-    outcome = publish_index(spark, args.input, args.output, tone_table(spark, args.tone).read() if args.tone else None)
-    format_reading(outcome.published.withColumnRenamed("last_date", "obs_date"), MARKET).orderBy(*MARKET).show()
+    tone = tone_table(spark, args.tone).read() if args.tone else None
+    basket = args.series or catalog_basket(read_table(spark, args.input, "series_catalog"))
+    outcome = publish_index(spark, args.input, args.output, tone, basket, args.restate)
+    readings = format_reading(outcome.published.withColumnRenamed("last_date", "obs_date"), MARKET)
+    _store(readings, f"{args.output}/readings")
     return outcome.exit_code()
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    return publish_runs(spark, args.input, args.output, args.source).exit_code()
+
+
 def _news(spark: SparkSession, args: argparse.Namespace) -> int:
     deliveries = read_delivery_folder(spark, args.input) if args.raw else read_table(spark, args.input, "news_files")
     ingest_deliveries(deliveries, args.output)
@@ -107,7 +119,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     result = _call(named_jobs("DataFrame")[args.name], spark, args.input, out_dir=args.output, as_of=args.as_of)
-    publish_table(result, f"{args.output}/{args.name}").show(truncate=40)
+    _store(result, f"{args.output}/{args.name}")
     return SUCCESS
 
 
@@ -134,6 +146,11 @@ def _parser() -> argparse.ArgumentParser:
 
     index = command("index", _index, "export each market's score history from responses and news")
     index.add_argument("--tone", help="output folder of the news job, to use in place of the input's news feed")
+    index.add_argument("--series", nargs="+", help="the codes to score; by default the catalog's index list")
+    index.add_argument("--restate", action="store_true", help="score runs again that were already judged")
+
+    publish = command("publish", _publish, "keep each market's newest good snapshot and index at fixed paths")
+    publish.add_argument("--source", default=DEFAULT_SOURCE, help="the label in each snapshot's meta data")
 
     news = command("news", _news, "update the daily tone table from delivered CSV files")
     news.add_argument("--raw", action="store_true", help="the input holds market_id=*/file_date=*/*.csv")

@@ -7,18 +7,21 @@ shuffles records.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import parse_date
 from tidegauge.functions.numbers import parse_number
-from tidegauge.operators.planning import with_computed
+from tidegauge.operators.planning import thinned_to, with_computed
 
 RESPONSE_KEY = ["run_id", "series"]
 
 # What the provider writes for a date that has no value.
 PLACEHOLDER = "."
 
+_SEAL = secrets.token_hex(16)
 _RECORD = "STRUCT<date: STRING, value: STRING>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
@@ -28,21 +31,30 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(RESPONSE_KEY)
 
 
+def answers_to(requests: DataFrame, responses: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each request to its response. The bodies of other runs are dropped where they are read."""
+    wanted = distinct_responses(thinned_to(responses, requests, "run_id"))
+    return requests.join(wanted.hint("merge"), RESPONSE_KEY, how)
+
+
 def _payload(observations_type: str) -> Column:
     """The body as a struct; null unless it is one JSON object whose list fits the given type.
 
-    ``from_json`` stops at the end of the first value and keeps what it read of a broken one.
-    Inside an envelope, both text after the object and a cut-off object become syntax errors.
+    ``from_json`` stops at the end of the first value and keeps what it read of a broken one. So the
+    body is read as the middle of a list of three, between two seals that it cannot know. Whatever
+    else it holds breaks the syntax, lengthens the list or parts the seals.
     """
+    seal = f'{{"seal":"{_SEAL}"}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"payload":['), "body", F.lit('],"closed":true}')),
-        f"payload ARRAY<STRUCT<observations: {observations_type}>>, closed BOOLEAN, corrupt STRING",
+        F.concat(F.lit(f'{{"payload":[{seal},'), "body", F.lit(f",{seal}]}}")),
+        f"payload ARRAY<STRUCT<observations: {observations_type}, seal: STRING>>, corrupt STRING",
         _STRICT_JSON,
     )
 
     def content(read: Column) -> Column:
-        intact = read["closed"] & F.isnull(read["corrupt"]) & (F.array_size(read["payload"]) == 1)
-        return F.when(intact, F.get(read["payload"], 0))
+        opening, body, closing = (F.get(read["payload"], place) for place in range(3))
+        is_sealed = (opening["seal"] == _SEAL) & (closing["seal"] == _SEAL) & (F.array_size(read["payload"]) == 3)
+        return F.when(is_sealed & F.isnull(read["corrupt"]), body)
 
     return F.get(F.transform(F.array(envelope), content), 0)
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import urllib.request
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.operators.align import daily_calendar
 from tidegauge.operators.payloads import RESPONSE_KEY
-from tidegauge.operators.planning import even_slices
 from tidegauge.settings import MARKET
-from tidegauge.sinks.folders import output_folder
+from tidegauge.sinks.folders import materialized, output_folder
 from tidegauge.sinks.versioned import VersionedTable, publish_table
 from tidegauge.sources.providers import (
     ANSWER_SCHEMA,
@@ -41,11 +38,15 @@ def land_answers(
     reader. They are committed in waves, and a stop loses at most the wave under way.
     """
     landed = VersionedTable(requests.sparkSession, path, f"{requests.schema.toDDL()}, {ANSWER_SCHEMA}")
-    pending = requests.join(landed.read(), key, "left_anti")
-    n_waves = math.ceil(pending.count() / requests_per_commit)
-    wave_no, n_waves = even_slices(pending, F.hash(*key), n_waves) if n_waves > 1 else (F.lit(0), n_waves)
-    for number in range(n_waves):
-        landed.append(provider(pending.filter(wave_no == number)))
+    with materialized(requests.join(landed.read(), key, "left_anti")) as pending:
+        n_waves = math.ceil(pending.count() / requests_per_commit)
+        if n_waves == 1:
+            landed.append(provider(pending))
+        elif n_waves:
+            dealt = pending.withColumn("wave", F.pmod(F.xxhash64(*key), F.lit(n_waves))).hint("rebalance", "wave")
+            with materialized(dealt, partition_by=["wave"]) as waves:
+                for number in range(n_waves):
+                    landed.append(provider(waves.filter(F.col("wave") == number).drop("wave")))
     return landed.read()
 
 
@@ -87,16 +88,17 @@ def live_provider_fetch(
     news_days: int = 1,
     connections: int = 4,
     requests_per_commit: int = 10_000,
-    opener: Callable = urllib.request.urlopen,
+    provider: Provider | None = None,
 ) -> DataFrame:
     """Download every market's series and its last ``news_days`` news files, and return the request log.
 
     The addresses may hold ``{market_id}``, and that of the news ``{file_date}``. At most
     ``connections`` requests are open at a time. ``started_at``, in UTC, names the download, so the
     same value resumes it. ``out_dir`` is then a valid input of the snapshot, index and news jobs.
+    A ``provider`` answers in place of HTTP.
     """
-    over_http = http_provider(connections, opener=opener)
-    series_provider = with_api_key(over_http, api_key)
+    provider = provider or http_provider(connections)
+    series_provider = with_api_key(provider, api_key)
     markets = read_table(spark, data_dir, "markets").select(*MARKET)
     catalog = publish_table(read_table(spark, data_dir, "series_catalog"), f"{out_dir}/landed/series_catalog")
     start = F.expr(f"TIMESTAMP_NTZ '{started_at.replace(tzinfo=None)}'")
@@ -119,7 +121,7 @@ def live_provider_fetch(
         .withColumn("file_id", F.xxhash64(*MARKET, "file_date", start))
         .withColumn("url", fill_template(news_url, "market_id", "file_date"))
     )
-    files = land_answers(wanted_files, ["file_id"], over_http, f"{out_dir}/landed/news_answers", requests_per_commit)
+    files = land_answers(wanted_files, ["file_id"], provider, f"{out_dir}/landed/news_answers", requests_per_commit)
     deliveries = VersionedTable(spark, f"{out_dir}/landed/news_files", SCHEMAS["news_files"])
     delivered = files.filter("http_status = 200").join(deliveries.read(), "file_id", "left_anti")
     deliveries.append(delivered.withColumnsRenamed({"fetched_at": "received_at", "body": "csv_text"}))

@@ -2,93 +2,178 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.align import align_panel
 from tidegauge.operators.index import composite_index
-from tidegauge.operators.payloads import RESPONSE_KEY, clean_coerce, coerce_responses
+from tidegauge.operators.payloads import answers_to, clean_coerce, coerce_responses
 from tidegauge.operators.series import lookback_days, lookback_years, only_series, tag_series, union_series
 from tidegauge.operators.tone import daily_economic_tone
-from tidegauge.plans.responses import landed_responses
-from tidegauge.settings import FEATURE_COLUMNS, FEATURES, INDEX_DAYS, MARKET
+from tidegauge.settings import COMPONENTS, INDEX_DAYS, INDEX_SERIES, MARKET, RUN_ORDER
 from tidegauge.sinks.documents import DocumentStore, record_rows, records_document
-from tidegauge.sinks.folders import materialize, output_folder
+from tidegauge.sinks.folders import materialize, materialized, output_folder
 from tidegauge.sinks.outcome import Outcome
-from tidegauge.sinks.versioned import publish_table
+from tidegauge.sinks.versioned import VersionedTable, publish_table
+from tidegauge.sources.providers import newest_runs
 from tidegauge.sources.tables import read_table
 
-# The one feature that is computed from news and not requested from the provider.
-TONE = "TONE"
+RUN = [*MARKET, *RUN_ORDER]
+VERDICTS_SCHEMA = "market_id BIGINT, run_id BIGINT, reason STRING"
+
+
+class _Inputs(NamedTuple):
+    """What some runs have to be scored from. ``series`` holds panel columns, which ``codes`` names for people."""
+
+    codes: dict[str, str]
+    downloads: DataFrame
+    obs: DataFrame
 
 
 def export_store(spark: SparkSession, out_dir: str) -> DocumentStore:
-    """The exported score histories under ``out_dir``. Their listing reports each market's latest reading."""
-    return DocumentStore(spark, f"{out_dir}/export", "last_date DATE, score DOUBLE, pc1 DOUBLE, pc2 DOUBLE")
+    """The score histories at ``<out_dir>/index/<market_id>.json``. Their listing has each market's latest reading."""
+    return DocumentStore(spark, out_dir, "index", "last_date DATE, score DOUBLE, pc1 DOUBLE, pc2 DOUBLE")
 
 
-def write_records(scored: DataFrame, store: DocumentStore) -> DataFrame:
-    """Export each market's scores as one JSON array, and return these markets' latest readings."""
+def index_verdicts(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """Every index run that has been judged, with the ``reason`` why it was omitted, if it was."""
+    return VersionedTable(spark, f"{out_dir}/index_verdicts", VERDICTS_SCHEMA, ["run_id"])
+
+
+def _documents(scored: DataFrame) -> DataFrame:
     latest = [F.max_by(name, "obs_date").alias(name) for name in ("score", "pc1", "pc2")]
-    return store.publish(
-        scored.groupBy(*MARKET).agg(F.max("obs_date").alias("last_date"), *latest, records_document().alias("document"))
-    )
+    return scored.groupBy(*RUN).agg(F.max("obs_date").alias("last_date"), *latest, records_document().alias("document"))
 
 
-def _newest_index_runs(runs: DataFrame) -> DataFrame:
-    newest = runs.filter("job = 'index'").groupBy(*MARKET).agg(F.max(F.struct("started_at", "run_id")).alias("run"))
-    return newest.selectExpr(*MARKET, "run.run_id", "date(run.started_at) AS run_date")
+def write_records(scored: DataFrame, store: DocumentStore) -> None:
+    """Export each market's scores, which stem from no provider run, as one JSON array."""
+    no_run = {"started_at": F.lit(None).cast("timestamp_ntz"), "run_id": F.lit(None).cast("bigint")}
+    store.publish(_documents(scored.withColumns(no_run)))
 
 
-def _downloads(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each series that a run needs, with its ``readings`` or its ``failure``."""
-    codes = [code for code in FEATURES if code != TONE]
-    wanted = runs.withColumn("series", F.explode(F.lit(codes)))
-    coerced = coerce_responses(wanted.join(only_series(responses, *codes).hint("merge"), RESPONSE_KEY, "left"))
-    return coerced.selectExpr(
-        *MARKET, "run_date", "series", "readings", "if(fetched_at IS NULL, 'missing', failure) AS failure"
-    )
+def catalog_basket(catalog: DataFrame, job: str = "index") -> list[str]:
+    """The codes on a job's request list, in order. They become the columns of a panel."""
+    listed = catalog.select(f"{job}_pos", "series").dropna()
+    return [row.series for row in sorted(listed.collect())]
 
 
-def _omitted_markets(runs: DataFrame, downloads: DataFrame, obs: DataFrame, exported: DataFrame) -> DataFrame:
-    """The markets that have a run but no new export, each with its ``reason``."""
-    left_out = runs.join(exported, list(MARKET), "left_anti")
-    has_values = obs.join(left_out, list(MARKET), "left_semi").dropna().groupBy(*MARKET, "series").count()
-    problem = F.expr("concat(series, ': ', coalesce(failure, if(count IS NULL, 'no_values', NULL)))")
+def _inputs(runs: DataFrame, responses: DataFrame, basket: Sequence[str], daily_tone: DataFrame | None) -> _Inputs:
+    """Each run's cleaned downloads of the ``basket``, and the tone, in the year through the run's date."""
+    codes = {f"feature{place}": code for place, code in enumerate(basket)}
+    runs, run_date = runs.select(*RUN), F.to_date("started_at")
+    requests = runs.select("*", F.posexplode(F.lit(list(basket)).cast("array<string>")).alias("place", "series"))
+    downloads = materialize(
+        coerce_responses(answers_to(requests, only_series(responses, *basket), "left")).selectExpr(
+            *RUN, "'feature' || place AS series", "readings", "if(fetched_at IS NULL, 'missing', failure) AS failure"
+        )
+    )
+    obs = lookback_years(clean_coerce(downloads), run_date).drop("record_no")
+    if daily_tone is not None:
+        tone = tag_series(daily_tone.join(runs, list(MARKET)), "tone", "news_date", "tone", RUN)
+        codes["tone"], obs = "TONE", union_series(obs, materialize(lookback_days(tone, run_date, INDEX_DAYS - 1)))
+    return _Inputs(codes, downloads, obs)
+
+
+def _scores(inputs: _Inputs) -> DataFrame:
+    """A basket with fewer series than components is filled up with constants, which change nothing."""
+    panel = align_panel(inputs.obs, {name: name for name in inputs.codes}, RUN)
+    constants = {f"constant{place}": F.lit(0.0) for place in range(len(inputs.codes), COMPONENTS)}
+    return composite_index(panel.withColumns(constants), [*inputs.codes, *constants], RUN)
+
+
+def _omitted(runs: DataFrame, inputs: _Inputs, scored: DataFrame) -> DataFrame:
+    """The runs that are not among the ``scored`` ones, each with its ``reason``."""
+    left_out, by_series = runs.join(scored, "run_id", "left_anti"), ["run_id", "series"]
+    has_values = inputs.obs.join(left_out, "run_id", "left_semi").dropna().groupBy(by_series).count()
+    codes = F.create_map(*[F.lit(text) for pair in inputs.codes.items() for text in pair]).cast("map<string, string>")
+    problem = F.expr("concat(code, ': ', coalesce(failure, if(count IS NULL, 'no_values', NULL)))")
     problems = F.array_join(F.sort_array(F.collect_list(problem)), "; ")
     return (
-        left_out.withColumn("series", F.explode(F.lit(list(FEATURES))))
-        .join(downloads.select(*MARKET, "series", "failure"), [*MARKET, "series"], "left")
-        .join(has_values, [*MARKET, "series"], "left")
+        left_out.select(*MARKET, "run_id", F.explode_outer(codes).alias("series", "code"))
+        .join(inputs.downloads.select(*by_series, "failure"), by_series, "left")
+        .join(has_values, by_series, "left")
         .groupBy(*MARKET, "run_id")
         .agg(F.when(problems == "", "fewer than two complete dates").otherwise(problems).alias("reason"))
     )
 
 
-def publish_index(spark: SparkSession, data_dir: str, out_dir: str, daily_tone: DataFrame | None = None) -> Outcome:
-    """Run the index job on each market's newest index run, as of that run's date.
+def export_runs(
+    runs: DataFrame,
+    data_dir: str,
+    out_dir: str,
+    daily_tone: DataFrame | None = None,
+    basket: Sequence[str] = INDEX_SERIES,
+    restate: bool = False,
+) -> None:
+    """Score those of the index ``runs`` that have no verdict yet, and export each market's newest good one.
 
-    The tone is computed from the news feed, unless a ``daily_tone`` table is given. A market that
-    cannot be scored is listed in ``omitted_markets`` with the reason and keeps its previous export;
+    The features are the series in ``basket`` and the tone of the news feed, or of a ``daily_tone`` table.
+    With ``restate``, runs are scored again although they have a verdict, say for news that came late.
+    """
+    spark = runs.sparkSession
+    verdicts = index_verdicts(spark, out_dir)
+    with materialized(runs if restate else runs.join(verdicts.read(), "run_id", "left_anti")) as pending:
+        since = pending.agg(F.date_sub(F.to_date(F.min("started_at")), INDEX_DAYS)).first()[0]
+        if since is None:
+            return
+        if daily_tone is None:
+            is_recent = F.col("published_at") >= F.lit(since).cast("timestamp_ntz")
+            daily_tone = daily_economic_tone(read_table(spark, data_dir, "news").filter(is_recent))
+        inputs = _inputs(pending, read_table(spark, data_dir, "responses"), basket, daily_tone)
+        with materialized(_documents(_scores(inputs))) as documents:
+            export_store(spark, out_dir).publish(documents)
+            passed = documents.select(*MARKET, "run_id")
+            verdicts.upsert(passed.unionByName(_omitted(pending, inputs, passed), allowMissingColumns=True))
+
+
+def publish_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    daily_tone: DataFrame | None = None,
+    basket: Sequence[str] = INDEX_SERIES,
+    restate: bool = False,
+) -> Outcome:
+    """Run the index job on each market's newest index run, as of that run's date; see ``export_runs``.
+
+    A market that cannot be scored has its reason in ``index_verdicts`` and keeps its previous export;
     the others go on.
     """
-    runs = _newest_index_runs(read_table(spark, data_dir, "fetch_runs"))
-    run_date = F.col("run_date")
-    if daily_tone is None:
-        since = runs.select(F.date_sub(F.min(run_date), INDEX_DAYS).cast("timestamp_ntz")).scalar()
-        daily_tone = daily_economic_tone(read_table(spark, data_dir, "news").filter(F.col("published_at") >= since))
-
-    downloads = materialize(_downloads(runs, landed_responses(spark, data_dir)))
-    tone = tag_series(daily_tone.join(runs, list(MARKET)), TONE, "news_date", "tone", [*MARKET, "run_date"])
-    obs = union_series(
-        lookback_years(clean_coerce(downloads), run_date).drop("record_no"),
-        materialize(lookback_days(tone, run_date, INDEX_DAYS - 1)),
-    )
-
-    scored = composite_index(align_panel(obs, FEATURES, MARKET), FEATURE_COLUMNS, MARKET)
-    exported = write_records(scored, export_store(spark, out_dir))
-    omitted = publish_table(_omitted_markets(runs, downloads, obs, exported), f"{out_dir}/omitted_markets")
-    return Outcome(exported, omitted)
+    runs = newest_runs(read_table(spark, data_dir, "fetch_runs").filter("job = 'index'"))
+    export_runs(runs, data_dir, out_dir, daily_tone, basket, restate)
+    omitted = index_verdicts(spark, out_dir).read().filter("reason IS NOT NULL")
+    exported = export_store(spark, out_dir).listing.read()
+    return Outcome(*(rows.join(runs, [*MARKET, "run_id"], "left_semi") for rows in (exported, omitted)))
+
+
+def catalog_basket_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    catalog: DataFrame | None = None,
+    daily_tone: DataFrame | None = None,
+) -> DataFrame:
+    """Score each market's newest run of either job over whichever series the ``catalog`` lists for that job.
+
+    A ``daily_tone`` table adds the news as a last feature. The result replaces the table ``basket_scores``.
+    Runs that fail, or in which nothing varies, are listed in ``basket_omissions`` with the reason.
+    """
+    out = output_folder(spark, out_dir)
+    catalog = read_table(spark, data_dir, "series_catalog") if catalog is None else catalog
+    scores, omissions = [], []
+    for job in ("snapshot", "index"):
+        runs = newest_runs(read_table(spark, data_dir, "fetch_runs").filter(F.col("job") == job))
+        inputs = _inputs(runs, read_table(spark, data_dir, "responses"), catalog_basket(catalog, job), daily_tone)
+        scored, name = materialize(_scores(inputs)), F.lit(job).alias("job")
+        panels = scored.select(*MARKET, "run_id", "varies").distinct()
+        constant = panels.filter("NOT varies").selectExpr(*MARKET, "run_id", "'nothing varies'")
+        scores.append(scored.filter("varies").select(*MARKET, name, "obs_date", "pc1", "pc2", "score"))
+        omissions.append(_omitted(runs, inputs, panels).union(constant).select(*MARKET, name, "run_id", "reason"))
+    publish_table(omissions[0].union(omissions[1]), f"{out}/basket_omissions")
+    return publish_table(scores[0].union(scores[1]), f"{out}/basket_scores")
 
 
 def index_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.text import redact_api_key
 from tidegauge.operators import series
-from tidegauge.operators.payloads import RESPONSE_KEY, good_responses, validate_responses
+from tidegauge.operators.payloads import RESPONSE_KEY, answers_to, good_responses, validate_responses
+from tidegauge.operators.planning import broadcast_if_small
 from tidegauge.operators.running import running_aggregate, time_slices
 from tidegauge.plans.responses import landed_responses
-from tidegauge.settings import AS_OF, MARKET, SNAPSHOT_DAYS
+from tidegauge.settings import AS_OF, MARKET, RUN_ORDER, SNAPSHOT_DAYS
 from tidegauge.sinks.documents import DocumentStore, snapshot_document, snapshot_points
-from tidegauge.sinks.folders import materialize, output_folder
+from tidegauge.sinks.folders import materialize, materialized, output_folder
 from tidegauge.sinks.outcome import Outcome
-from tidegauge.sinks.versioned import publish_table
-from tidegauge.sources.providers import requested_series
+from tidegauge.sinks.versioned import VersionedTable, publish_table
+from tidegauge.sources.providers import newest_runs, requested_series
 from tidegauge.sources.tables import read_table
 
 DEFAULT_SOURCE = "series provider"
-RUN_ORDER = ["started_at", "run_id"]
+
+_VERDICT = "series STRING, reason STRING, http_status INT, server_answer STRING, error_text STRING"
+VERDICTS_SCHEMA = f"run_id BIGINT, {_VERDICT}"
+FAILURES_SCHEMA = f"run_id BIGINT, market_id BIGINT, {_VERDICT}"
 
 
 def snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,22 +34,37 @@ def snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_store(spark: SparkSession, out_dir: str) -> DocumentStore:
-    """The published snapshots under ``out_dir``."""
-    details = "run_id BIGINT, started_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ, n_points BIGINT"
-    return DocumentStore(spark, f"{out_dir}/snapshots", details, newest=RUN_ORDER)
+    """The published snapshots, at ``<out_dir>/snapshot/<market_id>.json``."""
+    return DocumentStore(spark, out_dir, "snapshot", "completed_at TIMESTAMP_NTZ, n_points BIGINT")
+
 
+def _failed_series(requests: DataFrame, responses: DataFrame, out_dir: str) -> DataFrame:
+    """The requests that block their run, each with its ``reason``, as written to the table ``failed_series``.
 
-def _judged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series that a snapshot run needs, with its ``status``; ``missing`` without a response."""
-    wanted = requested_series(snapshot_runs(spark, data_dir), read_table(spark, data_dir, "series_catalog"))
-    judged = validate_responses(wanted.join(landed_responses(spark, data_dir).hint("merge"), RESPONSE_KEY, "left"))
-    return judged.withColumn("status", F.expr("if(fetched_at IS NULL, 'missing', status)")).drop("body")
+    A response is parsed once in its life: its verdict is kept in ``snapshot_verdicts``. A missing one has
+    none, since it may still arrive.
+    """
+    spark = requests.sparkSession
+    verdicts = VersionedTable(spark, f"{out_dir}/snapshot_verdicts", VERDICTS_SCHEMA)
+    unjudged = requests.select(RESPONSE_KEY).join(verdicts.read(), RESPONSE_KEY, "anti")
+    reported = {
+        "reason": F.col("status"),
+        "server_answer": F.when(F.col("status") == "http_error", redact_api_key("body")),
+        "error_text": redact_api_key("error_text"),
+    }
+    verdicts.upsert(validate_responses(answers_to(unjudged, responses)).withColumns(reported))
+    judged = requests.join(verdicts.read(), RESPONSE_KEY, "left").fillna({"reason": "missing"})
+    report = VersionedTable(spark, f"{out_dir}/failed_series", FAILURES_SCHEMA)
+    report.replace(judged.filter("reason != 'ok'"))
+    return report.read()
 
 
 def write_snapshot(parts: DataFrame, store: DocumentStore, source: str) -> None:
     """Publish one document per market from the ``points`` of one run's series."""
     store.publish(
-        parts.groupBy(*MARKET, *RUN_ORDER).agg(
+        parts.repartition(*MARKET)
+        .groupBy(*MARKET, *RUN_ORDER)
+        .agg(
             F.max("fetched_at").alias("completed_at"),
             F.sum(F.size("points")).alias("n_points"),
             snapshot_document(F.col("started_at"), source).alias("document"),
@@ -59,34 +78,39 @@ def publish_if_complete(good: DataFrame, catalog: DataFrame, store: DocumentStor
     ``good`` has one row per run and requested series whose response passed every check.
     """
     n_required = catalog.select(F.count("snapshot_pos")).scalar()
-    published = store.listing.read().select(*MARKET, F.struct(*RUN_ORDER).alias("published"))
-    due = (
-        good.groupBy(*MARKET, *RUN_ORDER)
-        .count()
-        .filter(F.col("count") == n_required)
-        .groupBy(*MARKET)
-        .agg(F.max(F.struct(*RUN_ORDER)).alias("newest"))
-        .join(published, list(MARKET), "left")
-        .filter("published IS NULL OR newest > published")
-    )
-    write_snapshot(good.join(due.select("newest.run_id"), "run_id", "left_semi"), store, source)
+    complete = good.groupBy(*MARKET, *RUN_ORDER).count().filter(F.col("count") == n_required)
+    due = store.newer_than_published(newest_runs(complete))
+    write_snapshot(good.join(due.select("run_id"), "run_id", "left_semi"), store, source)
 
 
-def publish_snapshots(spark: SparkSession, data_dir: str, out_dir: str, source: str = DEFAULT_SOURCE) -> Outcome:
-    """Run the snapshot job. Every failed or missing series is listed in ``failed_series``.
+def publish_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str, source: str = DEFAULT_SOURCE, runs: DataFrame | None = None
+) -> Outcome:
+    """Run the snapshot job on ``runs``, by default all stored ones. ``failed_series`` lists what blocked any.
 
+    Only new responses are judged, and points are built only for the runs that get published.
     A market counts as failed if its newest run is not the one that readers see.
     """
-    judged = materialize(_judged_requests(spark, data_dir).withColumn("error_text", redact_api_key("error_text")))
-    failures = judged.filter("status != 'ok'").select(*MARKET, *RESPONSE_KEY, "status", "http_status", "error_text")
-    publish_table(failures, f"{out_dir}/failed_series")
+    runs = snapshot_runs(spark, data_dir) if runs is None else runs.filter("job = 'snapshot'")
+    catalog, responses = (read_table(spark, data_dir, name) for name in ("series_catalog", "responses"))
+    requests, store = requested_series(runs, catalog), snapshot_store(spark, out_dir)
+    complete = runs.join(_failed_series(requests, responses, out_dir), "run_id", "anti")
+    due = store.newer_than_published(newest_runs(complete))
+    with materialized(requests.join(due, "run_id", "left_semi")) as chosen:
+        if not chosen.isEmpty():
+            write_snapshot(validate_responses(answers_to(chosen, responses)), store, source)
+
+    newest, visible = newest_runs(runs).drop("started_at"), store.listing.read()
+    return Outcome(visible.join(newest, "run_id", "left_semi"), newest.join(visible, "run_id", "left_anti"))
 
-    store = snapshot_store(spark, out_dir)
-    publish_if_complete(judged.filter("status = 'ok'"), read_table(spark, data_dir, "series_catalog"), store, source)
 
-    newest = snapshot_runs(spark, data_dir).groupBy(*MARKET).agg(F.max(F.struct(*RUN_ORDER))["run_id"].alias("run_id"))
-    visible = store.listing.read()
-    return Outcome(visible.join(newest, "run_id", "left_semi"), newest.join(visible, "run_id", "left_anti"))
+def snapshot_failure_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every series that blocked a snapshot run, with the reason and the server's own answer. Keys are hidden.
+
+    This is the table ``failed_series`` of the snapshot job, made without publishing anything.
+    """
+    requests = requested_series(snapshot_runs(spark, data_dir), read_table(spark, data_dir, "series_catalog"))
+    return _failed_series(requests, read_table(spark, data_dir, "responses"), output_folder(spark, out_dir))
 
 
 def snapshot_publish(
@@ -100,9 +124,11 @@ def snapshot_publish(
 
 def snapshot_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay all snapshot runs through the gate, and write to ``run_log`` what readers saw after each."""
+    out = output_folder(spark, out_dir)
+    places = read_table(spark, data_dir, "series_catalog").selectExpr("series", "snapshot_pos AS position")
     failures = (
-        _judged_requests(spark, data_dir)
-        .filter("status != 'ok'")
+        snapshot_failure_report(spark, data_dir, out)
+        .join(broadcast_if_small(places), "series")
         .groupBy("run_id")
         .agg(
             F.count("*").cast("int").alias("n_failed"),
@@ -111,7 +137,7 @@ def snapshot_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     decisions = (
         snapshot_runs(spark, data_dir)
-        .join(materialize(failures), "run_id", "left")
+        .join(failures, "run_id", "left")
         .fillna({"n_failed": 0})
         .withColumn("visible", F.when(F.col("n_failed") == 0, F.struct(*RUN_ORDER)))
     )
@@ -119,7 +145,7 @@ def snapshot_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     log = replayed.selectExpr(
         "run_id", *MARKET, "n_failed", "first_failed", "n_failed = 0 AS published", "visible.run_id AS visible_run_id"
     )
-    return publish_table(log, f"{output_folder(spark, out_dir)}/run_log")
+    return publish_table(log, f"{out}/run_log")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

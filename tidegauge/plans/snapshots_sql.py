@@ -49,3 +49,12 @@ NEST_SERIES = f"""
 SELECT market_id, series, count(*)::INT AS n_points,
        list(struct_pack(d := strftime(obs_date, '%Y-%m-%d'), v := obs_value) ORDER BY obs_date) AS points
 FROM {DAILY} GROUP BY ALL"""
+
+SNAPSHOT_FAILURE_REPORT = rf"""
+WITH {PAYLOADS}
+SELECT run_id, market_id, series, coalesce(status, 'missing') AS reason, http_status,
+       if(reason = 'http_error', regexp_replace(body, 'api_key=[^&\s]*', 'api_key=***', 'g'), NULL) AS server_answer,
+       regexp_replace(error_text, 'api_key=[^&\s]*', 'api_key=***', 'g') AS error_text
+FROM fetch_runs JOIN series_catalog ON job = 'snapshot' AND snapshot_pos IS NOT NULL
+LEFT JOIN verdicts USING (run_id, series) LEFT JOIN payloads USING (run_id, series)
+WHERE reason <> 'ok'"""

@@ -8,6 +8,9 @@ AS_OF = date(2024, 6, 30)
 # The columns that identify one panel.
 MARKET = ("market_id",)
 
+# The columns by which one run of a job is newer than another.
+RUN_ORDER = ("started_at", "run_id")
+
 # The index features in model order, as series code -> panel column.
 FEATURES = {
     "SPREAD": "spread",
@@ -18,6 +21,9 @@ FEATURES = {
 }
 FEATURE_COLUMNS = tuple(FEATURES.values())
 
+# The features that the index job requests from the provider. It computes the tone from news.
+INDEX_SERIES = ("SPREAD", "REPO", "ASSETS", "CLAIMS")
+
 # The index keeps two principal components and updates them every thirty rows.
 COMPONENTS = 2
 BATCH_SIZE = 30

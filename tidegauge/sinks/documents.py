@@ -2,81 +2,82 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_millis, format_time
 from tidegauge.functions.numbers import fixed_decimals
-from tidegauge.operators.planning import spread_out
-from tidegauge.sinks.folders import materialize
+from tidegauge.settings import RUN_ORDER
+from tidegauge.sinks.folders import make_folder, qualified_uri
 from tidegauge.sinks.versioned import VersionedTable
 
 SNAPSHOT_SCHEMA = "meta STRUCT<updated: STRING, source: STRING>, data MAP<STRING, ARRAY<STRUCT<d: STRING, v: DOUBLE>>>"
 RECORDS_SCHEMA = "ARRAY<STRUCT<date: BIGINT, score: DOUBLE, pc1: DOUBLE, pc2: DOUBLE>>"
 RECORD_DECIMALS = 10
-MAX_FILES = 1000
+
+
+def _replace_file(files: FileSystem, folder: str, name: str, content: bytes) -> None:
+    """Write a hidden draft and rename it, unless the file already has this content.
+
+    A draft's name repeats from run to run, so a restart uses up whatever a stop left half written.
+    """
+    with suppress(FileNotFoundError), files.open_input_file(f"{folder}/{name}") as current:
+        if current.size() == len(content) and current.read() == content:
+            return
+    draft = f"{folder}/.{name}.draft{TaskContext.get().attemptNumber()}"
+    with files.open_output_stream(draft) as stream:
+        stream.write(content)
+    files.move(draft, f"{folder}/{name}")
+
+
+def _written(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, folder = FileSystem.from_uri(uri)
+    for batch in batches:
+        for market, document in zip(batch["market_id"].to_pylist(), batch["document"]):
+            _replace_file(files, folder, f"{market}.json", document.as_py().encode())
+        yield batch.drop_columns(["document"])
 
 
 class DocumentStore:
-    """One JSON document per market, and a table that tells which one is current.
+    """One plain JSON file per market at ``<out_dir>/<job>/<market_id>.json``, for any number of markets.
 
-    Each publication is a new *edition* under ``documents``, with a file per market in
-    ``market_id=<id>``. Its documents become visible, all at once, when ``listing`` points at them;
-    a market that is not published again keeps its document. So that storage is never flooded with
-    small files, an edition of more than ``max_files`` markets goes to ``packed`` instead, as JSON
-    lines of the form ``{"market_id":<id>,"document":<document>}``.
+    The executors write the files, and each replaces its predecessor in one step, so an application never
+    sees a part of one. The table ``listing`` then records the run that each file comes from.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, details: str, newest: Sequence[str] = (), max_files: int = MAX_FILES
-    ) -> None:
-        """``details`` declares the columns that the listing keeps beside each document."""
-        self._spark, self._path, self._max_files = spark, path, max_files
-        schema = f"market_id BIGINT, {details}, edition STRING, is_packed BOOLEAN"
-        self.listing = VersionedTable(spark, f"{path}/listing", schema, ["market_id"], newest)
-
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Publish rows of ``market_id``, ``document`` and the details; return them without the document."""
-        rows = materialize(rows)
-        if n_markets := rows.count():
-            edition, is_packed = f"e{uuid.uuid4().hex}", n_markets > self._max_files
-            folder = f"{self._root(is_packed)}/edition={edition}"
-            documents = rows.select("market_id", "document")
-            if is_packed:
-                line = F.format_string('{"market_id":%d,"document":%s}', "market_id", "document")
-                documents.select(line).write.text(folder)
-            else:
-                spread_out(documents, ["market_id"]).write.partitionBy("market_id").text(folder)
-            self.listing.upsert(rows.withColumns({"edition": F.lit(edition), "is_packed": F.lit(is_packed)}))
-        return rows.drop("document")
+    def __init__(self, spark: SparkSession, out_dir: str, job: str, details: str) -> None:
+        """``details`` declares the further columns that the listing keeps for each document."""
+        self._spark, self._folder = spark, f"{out_dir}/{job}"
+        schema = f"market_id BIGINT, run_id BIGINT, started_at TIMESTAMP_NTZ, {details}"
+        self.listing = VersionedTable(spark, f"{out_dir}/{job}_listing", schema, ["market_id"], RUN_ORDER)
+
+    def newer_than_published(self, runs: DataFrame, or_same: bool = False) -> DataFrame:
+        """The rows whose run is newer than the one that readers have of their market."""
+        published = self.listing.read().select("market_id", F.struct(*RUN_ORDER).alias("_published"))
+        is_newer = f"_published IS NULL OR struct({', '.join(RUN_ORDER)}) {'>=' if or_same else '>'} _published"
+        return runs.join(published, "market_id", "left").filter(is_newer).drop("_published")
+
+    def publish(self, rows: DataFrame) -> None:
+        """Publish the ``document`` of each market's newest run in ``rows``, unless readers have a newer one."""
+        age = F.row_number().over(Window.partitionBy("market_id").orderBy(*map(F.desc, RUN_ORDER)))
+        due = self.newer_than_published(rows.withColumn("_age", age).filter("_age = 1").drop("_age"), or_same=True)
+        make_folder(self._spark, self._folder)
+        write = partial(_written, qualified_uri(self._spark, self._folder))
+        self.listing.upsert(due.mapInArrow(write, due.drop("document").schema))
 
     def read(self) -> DataFrame:
-        """The listing with each market's current ``document``."""
-        listing = self.listing.read()
-        in_use = listing.groupBy("is_packed").agg(F.collect_set("edition")).collect()
-        if not in_use:
-            return listing.withColumn("document", F.lit(None).cast("string"))
-        documents = reduce(DataFrame.unionByName, [self._scan(is_packed, editions) for is_packed, editions in in_use])
-        return documents.join(listing, ["market_id", "edition"])
-
-    def _root(self, is_packed: bool) -> str:
-        return f"{self._path}/{'packed' if is_packed else 'documents'}"
-
-    def _scan(self, is_packed: bool, editions: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.option("basePath", self._root(is_packed))
-        folders = [f"{self._root(is_packed)}/edition={edition}" for edition in editions]
-        if not is_packed:
-            return reader.schema("document STRING, edition STRING, market_id BIGINT").text(folders)
-        # Cutting the line, where parsing it would not, leaves the document exactly as it was written.
-        return reader.text(folders).selectExpr(
-            "edition",
-            "bigint(substring_index(substring_index(value, ',', 1), ':', -1)) AS market_id",
-            "substr(left(value, length(value) - 1), length(substring_index(value, ':', 2)) + 2) AS document",
-        )
+        """The ``document`` in each file of the folder, with what the listing says about it."""
+        make_folder(self._spark, self._folder)
+        files = self._spark.read.text(self._folder, wholetext=True, pathGlobFilter="*.json")
+        market = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint").alias("market_id")
+        return files.select(market, F.col("value").alias("document")).join(self.listing.read(), "market_id", "left")
 
 
 def snapshot_document(updated: Column, source: str) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.text import redact_api_key
 from tidegauge.operators.payloads import RESPONSE_KEY, distinct_responses
 from tidegauge.operators.planning import broadcast_if_small
-from tidegauge.settings import INDEX_DAYS, SNAPSHOT_DAYS
+from tidegauge.settings import INDEX_DAYS, MARKET, RUN_ORDER, SNAPSHOT_DAYS
 
 ANSWER_SCHEMA = "fetched_at TIMESTAMP_NTZ, http_status INT, body STRING, error_text STRING"
 TIMEOUT_SECONDS = 60
@@ -37,6 +37,11 @@ def fill_template(template: str, *columns: str) -> Column:
     return address
 
 
+def newest_runs(runs: DataFrame) -> DataFrame:
+    """``started_at`` and ``run_id`` of each market's newest run."""
+    return runs.groupBy(*MARKET).agg(F.max(F.struct(*RUN_ORDER)).alias("run")).select(*MARKET, "run.*")
+
+
 def requested_series(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per run and series on its job's list, with ``position``, ``alias_name`` and ``frequency``."""
     lists = catalog.selectExpr(

@@ -17,6 +17,13 @@ ARRIVED_SCHEMA = (
     "run_id BIGINT, series STRING, market_id BIGINT, started_at TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ, "
     "alias_name STRING, position INT, points ARRAY<STRUCT<d: STRING, v: DOUBLE>>"
 )
+COMPACT_AFTER = 8
+
+
+def waiting_responses(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The good responses that the gate under ``out_dir`` remembers."""
+    keys = [*RESPONSE_KEY, "started_at"]
+    return VersionedTable(spark, f"{out_dir}/arrived", ARRIVED_SCHEMA, keys, compact_after=COMPACT_AFTER)
 
 
 def maintain_snapshots(
@@ -24,18 +31,19 @@ def maintain_snapshots(
 ) -> VersionedTable:
     """Publish a market's snapshot in the batch in which the last series of a run arrives in good order.
 
-    Good responses wait in the table ``arrived`` for the rest of their run. The runs and the catalog
-    are read from ``data_dir``. Returns the listing of the published snapshots.
+    Good responses wait in the table ``arrived`` for the rest of their run, and leave it at the next
+    compaction once readers have that run or a newer one. The runs and the catalog are read from
+    ``data_dir``. Returns the listing of the published snapshots.
     """
     catalog = read_table(spark, data_dir, "series_catalog")
     wanted = requested_series(snapshot_runs(spark, data_dir), catalog)
-    arrived = VersionedTable(spark, f"{out_dir}/arrived", ARRIVED_SCHEMA, [*RESPONSE_KEY, "started_at"])
-    store = snapshot_store(spark, out_dir)
+    arrived, store = waiting_responses(spark, out_dir), snapshot_store(spark, out_dir)
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        arrived.upsert(good_responses(wanted.join(distinct_responses(batch).hint("merge"), RESPONSE_KEY)), tag)
+        arrived.append(good_responses(wanted.join(distinct_responses(batch).hint("merge"), RESPONSE_KEY)), tag)
         touched_runs = arrived.lookup(arrived.read_tagged(tag), ["run_id"], "started_at")
         publish_if_complete(touched_runs, catalog, store, source)
+        arrived.compact_if_due(store.newer_than_published)
 
     catch_up(read_inbox(spark, inbox, "responses"), out_dir, write_batch)
     return store.listing
