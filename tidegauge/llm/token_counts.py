@@ -118,19 +118,25 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_dir: str | None
     cache = token_cache(spark, output_folder(spark, cache_dir), vocabulary)
     n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
     digested = materialize(docs.select(row_key().alias("key"), digest, n_bytes))
-    contents = digested.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("count"))
-    misses = materialize(contents.join(cache.read(), "digest", "anti").select("key", "count"))
-    if not misses.isEmpty():
+    contents = (
+        digested.groupBy("digest", "key")
+        .agg(F.count("*").alias("repeats"))
+        .groupBy("digest")
+        .agg(F.min(F.struct("repeats", "key")).alias("chosen"))
+    )
+    misses = materialize(contents.join(cache.read(), "digest", "anti").select("chosen.*"))
+    if most_repeats := misses.agg(F.max("repeats")).first()[0]:
 
         def texts_of(condition: str) -> DataFrame:
             return rows_by_key(docs, misses.filter(condition)).select(digest, whole_text().alias("text"))
 
-        # The chosen row of a text with copies may itself be repeated, so those few are made distinct once more.
-        texts = texts_of("count = 1").union(texts_of("count > 1").distinct())
+        texts = texts_of("repeats = 1")
+        if most_repeats > 1:
+            texts = texts.union(texts_of("repeats > 1").distinct())
         cache.append(texts.mapInArrow(partial(_encoded, tx.share(spark, vocabulary)), cache.schema))
         cache.compact_if_due()
-    counted = salted_join(digested, cache.read(), ["digest"], hot_keys(contents, ["digest"]), "key")
-    return counted.select("key.doc_id", "n_bytes", "n_tokens")
+    hot = hot_keys(digested.groupBy("digest").count(), ["digest"])
+    return salted_join(digested, cache.read(), ["digest"], hot, "key").select("key.doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(
