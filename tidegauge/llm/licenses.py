@@ -182,31 +182,33 @@ def _votes(grams: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _merged(votes: DataFrame) -> DataFrame:
-    """Join the diagonals that lie within a template's edits of each other into bands."""
+def _banded(votes: DataFrame) -> DataFrame:
+    """Merge the diagonals that lie within a template's edits of each other into a ``band`` with joint ``votes``."""
     along = Window.partitionBy("key").orderBy("template", "diagonal")
     is_apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.col("edits"), F.lit(True))
-    return (
-        votes.withColumn("band", F.sum(is_apart.cast("int")).over(along))
-        .groupBy("key", "n_words", "template", "size", "edits", "band")
-        .agg(F.sum("votes").alias("votes"), F.collect_list(F.struct("diagonal", "context_start", "context")).alias("lines"))
-    )
+    banded = votes.withColumn("band", F.sum(is_apart.cast("int")).over(along))
+    return banded.withColumn("votes", F.sum("votes").over(Window.partitionBy("key", "template", "band")))
+
+
+def _verified(diagonals: DataFrame) -> DataFrame:
+    """Each band's ``span`` with the fewest edits. Either end of it may lie off a diagonal by the allowed edits."""
+    start, edits = F.col("diagonal") - F.col("context_start"), F.col("edits")
 
+    def around(place: Column) -> Column:
+        return F.sequence(*(F.least(F.greatest(place + by, F.lit(0)), F.size("context")) for by in (-edits, edits)))
 
-def _best_span() -> Column:
-    """The stretch of a band that is fewest edits from the template. Either end may lie off a diagonal by the edits."""
-    return F.expr(
-        """array_min(flatten(transform(
-            transform(lines, line -> named_struct(
-                'base', line.context_start, 'start', line.diagonal - line.context_start, 'count', size(line.context),
-                'symbols', concat_ws('', transform(line.context, word -> coalesce(symbols[word], '?'))))),
-            line -> flatten(transform(
-                sequence(greatest(line.start - edits, 0), greatest(line.start + edits, 0)),
-                first -> transform(
-                    sequence(least(line.start + size - edits, line.count), least(line.start + size + edits, line.count)),
-                    stop -> named_struct(
-                        'distance', levenshtein(substring(line.symbols, first + 1, stop - first), spelling),
-                        'length', stop - first, 'first_word', line.base + first)))))))"""
+    def best_from(first: Column) -> Column:
+        def span(stop: Column) -> Column:
+            distance = F.levenshtein(F.substr("spelled", first + 1, stop - first), "spelling").alias("distance")
+            return F.struct(distance, (stop - first).alias("length"), (first + F.col("context_start")).alias("start"))
+
+        return F.array_min(F.transform(around(start + F.col("size")), span))
+
+    symbols = F.transform("context", lambda word: F.coalesce(F.try_element_at("symbols", word), F.lit("?")))
+    return (
+        diagonals.withColumn("spelled", F.concat_ws("", symbols))
+        .groupBy("key", "n_words", "template", "label", "size", "edits", "band", "votes")
+        .agg(F.min(F.array_min(F.transform(around(start), best_from))).alias("span"))
     )
 
 
@@ -222,17 +224,16 @@ def find_notices(
     by no more than its edits, the best is listed, and of equally good ones the shortest and then the first.
     """
     described, places, widths, reach = _template_tables(docs.sparkSession, templates, min_similarity)
-    bands = _merged(_votes(_grams(docs, widths, reach), places)).join(described, "template", "left")
+    diagonals = _banded(_votes(_grams(docs, widths, reach), places)).join(described, "template", "left")
     notice = F.struct(
-        F.col("span.first_word").cast("bigint").alias("first_word"),
-        F.expr("span.first_word + span.length - 1").cast("bigint").alias("last_word"),
+        F.col("span.start").cast("bigint").alias("first_word"),
+        F.expr("span.start + span.length - 1").cast("bigint").alias("last_word"),
         "label",
         "template",
         (1 - F.col("span.distance") / F.col("size")).alias("similarity"),
     )
     return (
-        bands.filter("template IS NULL OR votes >= least_votes")
-        .withColumn("span", _best_span())
+        _verified(diagonals.filter("template IS NULL OR votes >= least_votes"))
         .groupBy("key", "n_words")
         .agg(
             F.sum(F.when(F.isnull("template"), F.col("votes"))).alias("rows"),
