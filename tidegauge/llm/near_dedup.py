@@ -32,7 +32,12 @@ from tidegauge.sinks.folders import materialize
 
 # A label is this many one-byte digits, so that it compares as one big-endian integer.
 DEPTH = 8
+
+# A crowded branch is cut into blocks, and every leaf is copied once per block. Beyond a few blocks, which give
+# enough tiles to spread the work, the blocks grow instead, up to what a task can hold.
 BLOCK_LEAVES = 256
+FEW_BLOCKS = 8
+MAX_BLOCK_LEAVES = 1024
 BLOCK_SHINGLES = 500_000
 PAIRS_AT_ONCE = 16_384
 COLUMNS_AT_ONCE = 4096
@@ -100,8 +105,10 @@ def _tries(leaves: DataFrame, forest: Forest) -> DataFrame:
     prefixes = [F.substring("labels", tree * DEPTH + 1, forest.least_depth) for tree in range(forest.trees)]
     branches = F.array(*[F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)])
     placed = leaves.select("leaf", "size", F.posexplode(branches).alias("tree", "branch"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_LEAVES, F.least(F.sum("size") / BLOCK_SHINGLES, F.count("*"))))
-    sizes = placed.groupBy("branch").agg(F.count("*").alias("count"), blocks.alias("blocks"))
+    count = F.count("*")
+    by_count = F.greatest(F.least(count / BLOCK_LEAVES, F.lit(FEW_BLOCKS)), count / MAX_BLOCK_LEAVES)
+    blocks = F.ceil(F.greatest(by_count, F.least(F.sum("size") / BLOCK_SHINGLES, count)))
+    sizes = placed.groupBy("branch").agg(count.alias("count"), blocks.alias("blocks"))
     shared = materialize(sizes.filter("count > 1"))
     tiled = (
         salted_join(placed.drop("size"), shared.drop("count"), ["branch"], hot_keys(shared, ["branch"]), "leaf")
@@ -206,7 +213,8 @@ def _verified(forest: Forest, depth: int, searched: int, batches: Iterator) -> I
         for own in tx.runs(np.diff(leaves.tile, prepend=-1)):
             tile = _Leaves(*(column[own] for column in leaves))
             pairs = np.hstack([*_meetings(tile, forest, depth, searched)])
-            shared = _overlaps(shingle_sets(tx.to_strings(texts[own]), forest.words))[pairs[0], pairs[1]]
+            sets = [found for some in tx.chunks(texts[own]) for found in shingle_sets(tx.to_strings(some), forest.words)]
+            shared = _overlaps(sets)[pairs[0], pairs[1]]
             similarity = shared / (tile.size[pairs].sum(axis=0) - shared)
             is_link = similarity >= forest.threshold
             links, found = pairs[:, is_link], np.bincount((similarity[is_link] * 100).astype(int))
