@@ -16,7 +16,7 @@ from tidegauge.llm.mixing import Recipe, cycling_weights, mix_documents
 from tidegauge.llm.near_dedup import drop_near_copies
 from tidegauge.llm.quality import drop_low_quality, stored_labels_model
 from tidegauge.llm.tables import read_table
-from tidegauge.sinks.folders import materialize
+from tidegauge.sinks.folders import LoopState
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the stored documents. Each result is written as Parquet to shared storage and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, stored = read_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
