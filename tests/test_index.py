@@ -77,20 +77,37 @@ def test_moments_give_the_same_fit_as_an_svd_of_stacked_rows(spark, batch_size,
 
 
 def test_degenerate_panels_do_not_stop_the_others(spark):
-    one_row, constant, overflowing = np.ones((1, 2)), np.full((2, 2), 0.1), np.array([[1e200, 1], [-1e200, 2]])
-    panel, columns = panel_frame(spark, [one_row, constant, overflowing, np.array([[1, 5], [2, 3]])])
+    panel, columns = panel_frame(spark, [np.ones((1, 2)), np.full((2, 2), 0.1), np.array([[1, 5], [2, 3]])])
     assert_rows(
         composite_index(panel, columns, KEY).select("k", "pc1", "pc2", "score"),
-        [(1, 0.0, 0.0, None), (1, 0.0, 0.0, None), (3, -(2**0.5), 0.0, 0.0), (3, 2**0.5, 0.0, 100.0)],
+        [(1, 0.0, 0.0, None), (1, 0.0, 0.0, None), (2, -(2**0.5), 0.0, 0.0), (2, 2**0.5, 0.0, 100.0)],
     )
 
 
-def test_a_sentinel_value_spoils_only_its_own_panel(spark):
-    good, spoilt = walks(12, 12, p=2)
-    spoilt[5] = np.finfo(float).max
-    panel, columns = panel_frame(spark, [good, spoilt])
-    assert rows(scale.zscore(panel, columns, KEY).select("k").distinct()) == [(0,)]
-    assert rows(refits.rolling_index(panel, columns, 10, KEY).select("k").distinct()) == [(0,)]
+def test_no_magnitude_changes_a_result(spark):
+    (x,) = walks(12, p=2)
+    factors = [1, 1e151, 1e300, 1.7e308 / np.abs(x).max(), 1e-300]
+    panel, columns = panel_frame(spark, [x * [factor, 1] for factor in factors])
+    scored = composite_index(panel, columns, KEY).drop("n_rows", "varies")
+    assert_rows(scored, labelled([index_of(x)] * 5))
+    assert_rows(scale.zscore(panel, columns, KEY).drop("varies"), labelled([standardise(x)] * 5))
+    bands = refits.bootstrap_bands(panel, columns, KEY, resamples=5)
+    assert_rows(bands.select("k", "obs_date", "score"), labelled([index_of(x)[:, -1:]] * 5))
+    moments = rows(scale.feature_moments(panel, columns, KEY).filter("feature = 'x0'"))
+    unscaled = [(mean / factors[key], deviation / factors[key]) for key, _, _, mean, deviation, _, _ in moments]
+    assert_rows(unscaled, [(x[:, 0].mean(), x[:, 0].std())] * 5)
+
+
+def test_a_sentinel_value_affects_only_the_windows_that_hold_it(spark):
+    (x,) = walks(12, p=2)
+    x[5, 0] = np.finfo(float).max
+    panel, columns = panel_frame(spark, [x])
+    # Next to either value, all the others are indistinguishable from 0.
+    x[5, 0] = 1e30
+    windows = [x[end - 4 : end] for end in range(4, 13)]
+    assert_rows(scale.rolling_zscore(panel, columns, 4, KEY), labelled([[standardise(w)[-1] for w in windows]], 3))
+    scores = refits.rolling_index(panel, columns, 4, KEY).drop("pc1", "pc2")
+    assert_rows(scores, labelled([[index_of(w, None)[-1, -1:] for w in windows]], 3))
 
 
 def test_more_components_than_features_are_refused(spark):

@@ -27,6 +27,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def gain_for(magnitude: Column) -> Column:
+    """The power of two that brings a magnitude near 1. Multiplying by it rounds nothing."""
+    return F.pow(2, -F.greatest(F.floor(F.log2(magnitude)), F.lit(-1000)))
+
+
 def parse_number(text: Column, padded: bool = False) -> Column:
     """A finite ASCII decimal or exponent literal as a double, else null.
 

@@ -24,6 +24,7 @@ from tidegauge.functions.components import (
     empty_states,
     fit_models,
     leading_components,
+    outer,
     unpack_moments,
 )
 from tidegauge.functions.text import quoted
@@ -32,7 +33,7 @@ from tidegauge.operators.scale import from_origin
 from tidegauge.settings import BATCH_SIZE, COMPONENTS
 
 _FIT_FIELDS = "mean ARRAY<DOUBLE>, inverse_scale ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>, shares ARRAY<DOUBLE>"
-MODEL_FIELDS = f"origin ARRAY<DOUBLE>, {_FIT_FIELDS}"
+MODEL_FIELDS = f"gain ARRAY<DOUBLE>, origin ARRAY<DOUBLE>, {_FIT_FIELDS}"
 STATE_FIELDS = (
     "n_seen DOUBLE, running_mean ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>, "
     "retained ARRAY<DOUBLE>, total_scatter DOUBLE"
@@ -56,7 +57,11 @@ def assign_batches(
 
 
 def batch_moments(batched: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per panel and batch: its dates, its size, and ``moments`` about the ``origin``."""
+    """One row per panel and batch: its dates, its size, and ``moments`` by the ``gain`` and ``origin``."""
+
+    def shared(name: str) -> Column:
+        return F.array(*[F.min(F.get(name, place)) for place in range(len(columns))]).alias(name)
+
     return (
         from_origin(batched, columns, keys)
         .groupBy(*keys, "batch_no")
@@ -64,7 +69,8 @@ def batch_moments(batched: DataFrame, columns: Sequence[str], keys: Sequence[str
             F.min("obs_date").alias("first_date"),
             F.max("obs_date").alias("last_date"),
             F.count("*").alias("n_rows"),
-            F.array(*[F.min(F.get("origin", place)) for place in range(len(columns))]).alias("origin"),
+            shared("gain"),
+            shared("origin"),
             moments_of(columns).alias("moments"),
         )
     )
@@ -91,19 +97,19 @@ def fit_from_moments(batches: DataFrame, p: int, keys: Sequence[str] = (), k: in
         n_batches = list_lengths(moments)
         return to_struct(fit_models(flat_values(moments).reshape(n_batches.sum(), -1), n_batches, p, k))
 
-    # A panel's sums of squares are among its moments and are 0 only if nothing moves. If they
-    # overflow, the panel cannot be standardised and must not stop the others.
+    # A panel's sums of squares are among its moments and are 0 only if nothing moves.
     largest_moment = F.max(F.array_max(F.slice("moments", p + 2, p * p)))
     panels = batches.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_rows"),
         largest_moment.alias("largest"),
+        F.min("gain").alias("gain"),
         F.min("origin").alias("origin"),
         _in_batch_order("moments")["moments"].alias("moments"),
     )
     return (
-        panels.filter(f"n_rows >= {max(k, 2)} AND largest < 1e300")
-        .select(*keys, "n_rows", F.expr("largest > 0 AS varies"), "origin", fit("moments").alias("model"))
-        .select(*keys, "n_rows", "varies", "origin", "model.*")
+        panels.filter(f"n_rows >= {max(k, 2)}")
+        .select(*keys, "n_rows", F.expr("largest > 0 AS varies"), "gain", "origin", fit("moments").alias("model"))
+        .select(*keys, "n_rows", "varies", "gain", "origin", "model.*")
     )
 
 
@@ -116,9 +122,9 @@ def fit_incremental_pca(
 ) -> DataFrame:
     """Standardise each complete panel and fit its components. Panels under two rows get no model.
 
-    A model is one row: ``n_rows``; whether any feature ``varies``; the scaler as ``mean``, which
-    is measured from ``origin``, and ``inverse_scale``; the unit ``components``; and their ``shares``
-    of the total variance.
+    A model is one row: ``n_rows``; whether any feature ``varies``; the scaler as ``gain``,
+    ``origin``, ``mean`` and ``inverse_scale``, which ``standardised`` applies; the unit ``components``;
+    and their ``shares`` of the total variance.
     """
     batches = batch_moments(assign_batches(panel, keys, batch_size, k), columns, keys)
     return fit_from_moments(batches, len(columns), keys, k)
@@ -139,7 +145,8 @@ def fit_pooled_pca(standard: DataFrame, columns: Sequence[str], k: int = COMPONE
         return to_struct(IndexModels(mean, np.ones_like(mean), components, shares))
 
     pooled = standard.agg(moments_of(columns).alias("moments")).filter("moments[0] > 1")
-    return pooled.select(fit("moments").alias("model")).select(F.lit([0.0] * p).alias("origin"), "model.*")
+    unscaled = [F.lit([1.0] * p).alias("gain"), F.lit([0.0] * p).alias("origin")]
+    return pooled.select(fit("moments").alias("model")).select(*unscaled, "model.*")
 
 
 def advance_states(
@@ -152,7 +159,7 @@ def advance_states(
     """
 
     @F.arrow_udf(f"ARRAY<STRUCT<{STATE_FIELDS}>>")
-    def advance(saved: pa.Array, moments: pa.Array) -> pa.Array:
+    def advance(saved: pa.Array, moments: pa.Array, gains: pa.Array) -> pa.Array:
         current = empty_states(len(saved), p, k)
         resumed = saved.is_valid().to_numpy(zero_copy_only=False)
         for part, stored in zip(current, saved.drop_null().flatten()):
@@ -160,20 +167,23 @@ def advance_states(
 
         n_batches = list_lengths(moments)
         rows = flat_values(moments).reshape(n_batches.sum(), -1)
+        units = 1 / flat_values(gains).reshape(-1, p)
         history = empty_states(len(rows), p, k)
         for panels, places in lockstep(n_batches):
-            absorb_batch(current, panels, *unpack_moments(rows[places], p))
+            count, mean, scatter = unpack_moments(rows[places], p)
+            absorb_batch(current, panels, count, mean * units[places], scatter * outer(units[places]))
             for kept, part in zip(history, current):
                 kept[places] = part[panels]
         return regroup(to_struct(history), n_batches)
 
-    pending = batches.groupBy(*keys).agg(_in_batch_order("first_date", "last_date", "n_rows", "moments").alias("batch"))
+    in_order = _in_batch_order("first_date", "last_date", "n_rows", "moments", "gain")
+    pending = batches.groupBy(*keys).agg(in_order.alias("batch"))
     return (
         pending.join(states.select(*keys, "state"), list(keys), "left")
-        .withColumn("state", advance("state", "batch.moments"))
+        .withColumn("state", advance("state", "batch.moments", "batch.gain"))
         .select(*keys, F.inline(F.arrays_zip("batch", "state")))
         .select(*keys, "batch.*", "state")
-        .drop("moments")
+        .drop("moments", "gain")
     )
 
 
@@ -194,7 +204,7 @@ def explained_variance(models: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 def standardised(columns: Sequence[str]) -> list[str]:
     """SQL for each column's z-score, on rows that carry their model."""
     return [
-        f"({quoted(name)} - origin[{place}] - mean[{place}]) * inverse_scale[{place}]"
+        f"({quoted(name)} * gain[{place}] - origin[{place}] - mean[{place}]) * inverse_scale[{place}]"
         for place, name in enumerate(columns)
     ]
 

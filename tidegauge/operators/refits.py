@@ -23,6 +23,9 @@ from tidegauge.settings import BATCH_SIZE, COMPONENTS
 # A history is cut into stretches of this many windows, which bounds the memory of one refit.
 WINDOWS_PER_STRETCH = 512
 
+# Values up to this power of two, and down to its inverse, can be squared as they are.
+HARMLESS_EXPONENT = 300
+
 
 def _rows_by_date(columns: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct("obs_date", F.array(*columns).alias("features")))).alias("rows")
@@ -42,13 +45,19 @@ def _rescaled(raw: np.ndarray) -> np.ndarray:
     return (raw - raw.min(axis=1, keepdims=True)) / np.where(extent > 0, extent, np.nan) * 100
 
 
+def _near_one(values: np.ndarray, axis: int) -> np.ndarray:
+    """Scale each series by a power of two, which rounds nothing, so that no square overflows or vanishes."""
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=axis, keepdims=True))[1])
+
+
 def _score_windows(values: np.ndarray, rows: int, k: int) -> np.ndarray:
     """The projections and the score of the last row of every window of ``rows`` rows."""
     windows = sliding_window_view(values.T.copy(), rows, axis=1).transpose(1, 0, 2)
+    if np.abs(np.frexp(values)[1]).max() > HARMLESS_EXPONENT:
+        windows = _near_one(windows, axis=2)
     centred = np.subtract(windows, windows[:, :, -1:], order="C")
     centred -= centred.mean(axis=2, keepdims=True)
     covariance = centred @ centred.transpose(0, 2, 1) / rows
-    covariance[~np.isfinite(covariance).all(axis=(1, 2))] = 0
     inverse_scale = inverse_deviation(np.diagonal(covariance, axis1=1, axis2=2))
     variances, components = leading_components(covariance * outer(inverse_scale), k)
     projections = (components * inverse_scale[:, None, :]) @ centred
@@ -62,7 +71,7 @@ def rolling_index(
 ) -> DataFrame:
     """Score each row by a scaler, exact components and a range fitted on its trailing window only.
 
-    Rows without a full window drop, and so do those in whose window nothing varies or squares overflow.
+    Rows without a full window drop, and so do those in whose window nothing varies.
     """
     p = len(columns)
 
@@ -93,7 +102,8 @@ def rolling_index(
 def _scores_of_refits(values: np.ndarray, draws: np.ndarray, k: int, batch_size: int) -> np.ndarray:
     """Fit one model per row of ``draws`` (row numbers) and score the original rows with each."""
     n, p = values.shape
-    shifted = values - values[0]
+    shifted = _near_one(values, axis=0)
+    shifted -= shifted[0].copy()
     row, column = np.triu_indices(p)
     terms = np.column_stack([np.ones(n), shifted, shifted[:, row] * shifted[:, column]])
     n_batches = max(n - k, 0) // batch_size + 1
@@ -118,6 +128,9 @@ def bootstrap_bands(
 ) -> DataFrame:
     """Each row's ``score`` with the ``lower``, ``median`` and ``upper`` quantiles of its refits.
 
+    ``flipped_share`` is the share of the panel's refits that point the other way. Where it is high, wide
+    bands mean that the direction is unsettled, and not that the level is noisy.
+
     This is a circular block bootstrap (Politis and Romano, 1992): whole blocks of days are drawn,
     since neighbouring days are not independent. Every refit follows the index's own rules, the
     choice of signs included, so a panel whose direction could flip gets wide bands. The draws
@@ -133,7 +146,9 @@ def bootstrap_bands(
         draws = ((starts + np.arange(block)) % n).reshape(resamples, -1)[:, :n]
         scores = _scores_of_refits(values, np.vstack([np.arange(n), draws]), COMPONENTS, BATCH_SIZE)
         # The original rows count as one of the fits, and resamples in which nothing varies as none.
-        return np.column_stack([scores[0], *np.quantile(scores[~np.isnan(scores[:, 0])], levels, axis=0)])
+        scores = scores[~np.isnan(scores[:, 0])]
+        flipped = (scores @ (scores[0] - scores[0].mean()) < 0).mean()
+        return np.column_stack([scores[0], *np.quantile(scores, levels, axis=0), np.full(n, flipped)])
 
     @F.arrow_udf("ARRAY<ARRAY<DOUBLE>>")
     def bands(panels: pa.Array, seeds: pa.Array) -> pa.Array:
@@ -143,11 +158,11 @@ def bootstrap_bands(
     panels = (
         panel.groupBy(*keys)
         .agg(_rows_by_date(columns), widest.alias("widest"))
-        .filter("widest > 0 AND widest < 1e150")
+        .filter("widest > 0")
         .transform(spread_out, keys)
         .select(*keys, "rows.obs_date", bands("rows.features", F.xxhash64(F.lit(seed), *keys)).alias("result"))
     )
-    names = ["score", "lower", "median", "upper"]
+    names = ["score", "lower", "median", "upper", "flipped_share"]
     return panels.select(*keys, F.inline(F.arrays_zip("obs_date", "result"))).select(
         *keys, "obs_date", *[F.get("result", place).alias(name) for place, name in enumerate(names)]
     )

@@ -11,41 +11,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.numbers import is_finite, percent_of_range
+from tidegauge.functions.numbers import gain_for, is_finite, percent_of_range
 from tidegauge.functions.text import quoted
-from tidegauge.operators.align import by_date, up_to_date
+from tidegauge.operators.align import by_date
 
 
 def from_origin(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Measure each column from its panel's first row, which is added as the array ``origin``.
+    """Replace each column by ``column * gain - origin``, adding these two per-panel arrays.
 
-    Sums of these differences stay accurate for a series that is huge but barely moves, and are
-    exactly 0 for one that does not move at all.
+    The gain is the power of two that brings the panel's largest magnitude near 1. That rounds nothing,
+    and no square overflows or vanishes. The origin is the first row, so that sums stay accurate for a
+    series that is huge but barely moves, and are exactly 0 for one that does not move at all.
     """
-    so_far = up_to_date(keys)
-    origin = F.col("origin")
-    anchored = panel.withColumn("origin", F.array(*[F.first(name).over(so_far) for name in columns]))
-    return anchored.withColumns({name: panel[name] - F.get(origin, place) for place, name in enumerate(columns)})
+    whole = by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gains = F.array(*[gain_for(F.max(F.abs(name)).over(whole)) for name in columns])
+    return (
+        panel.withColumns({"gain": gains, "origin": F.array(*[F.first(name).over(whole) for name in columns])})
+        .withColumn("origin", F.expr(f"array({', '.join(f'origin[{at}] * gain[{at}]' for at in range(len(columns)))})"))
+        .withColumns({name: F.expr(f"{quoted(name)} * gain[{at}] - origin[{at}]") for at, name in enumerate(columns)})
+    )
 
 
 def feature_moments(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, deviation and range per panel and ``feature``, which names the column."""
-    whole = Window.partitionBy(*keys)
-    floors = panel.withColumns({f"_min_{name}": F.min(name).over(whole) for name in columns})
+    """Count, mean, deviation and range per complete panel and ``feature``, which names the column."""
     summaries = []
-    for name in columns:
-        above_floor = floors[name] - floors[f"_min_{name}"]
+    for place, name in enumerate(columns):
+        gain, origin = F.min(F.get("gain", place)), F.min(F.get("origin", place))
         summaries.append(
             F.struct(
                 F.lit(name).alias("feature"),
                 F.count(name).alias("n_rows"),
-                (F.min(name) + F.avg(above_floor)).alias("mean_value"),
-                F.stddev_pop(above_floor).alias("std_dev"),
-                F.min(name).alias("min_value"),
-                F.max(name).alias("max_value"),
+                ((origin + F.avg(name)) / gain).alias("mean_value"),
+                (F.stddev_pop(name) / gain).alias("std_dev"),
+                F.min(F.get("_values", place)).alias("min_value"),
+                F.max(F.get("_values", place)).alias("max_value"),
             )
         )
-    return floors.groupBy(*keys).agg(F.array(*summaries).alias("summaries")).select(*keys, F.inline("summaries"))
+    shifted = from_origin(panel.withColumn("_values", F.array(*columns)), columns, keys)
+    return shifted.groupBy(*keys).agg(F.array(*summaries).alias("summaries")).select(*keys, F.inline("summaries"))
 
 
 def _standard_score(distance: Column, deviation: Column) -> Column:
@@ -53,13 +56,12 @@ def _standard_score(distance: Column, deviation: Column) -> Column:
 
 
 def zscore(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Standardise the columns of complete panels; a constant column becomes 0.
+    """Standardise the columns of complete panels, whatever their magnitude; a constant column becomes 0.
 
-    Adds ``varies``, which tells whether any of the panel's columns is not constant. A panel whose
-    squares overflow drops, so that it cannot spoil a model that many panels share.
+    Adds ``varies``, which tells whether any of the panel's columns is not constant.
     """
     whole = Window.partitionBy(*keys)
-    shifted = from_origin(panel, columns, keys).drop("origin")
+    shifted = from_origin(panel, columns, keys).drop("gain", "origin")
     fitted = shifted.withColumns(
         {
             "_mean": F.array(*[F.avg(name).over(whole) for name in columns]),
@@ -70,8 +72,7 @@ def zscore(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
         name: _standard_score(fitted[name] - F.get("_mean", place), F.get("_deviation", place))
         for place, name in enumerate(columns)
     }
-    widest = F.array_max("_deviation")
-    return fitted.filter(is_finite(widest)).withColumns({**scores, "varies": widest > 0}).drop("_mean", "_deviation")
+    return fitted.withColumns({**scores, "varies": F.array_max("_deviation") > 0}).drop("_mean", "_deviation")
 
 
 def rolling_zscore(panel: DataFrame, columns: Sequence[str], rows: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -80,13 +81,15 @@ def rolling_zscore(panel: DataFrame, columns: Sequence[str], rows: int, keys: Se
     Spark adds a sliding frame up anew for every row. Here every ``rows``-th row is a pivot, so each
     window holds exactly one, and its sums are a running sum from the pivot forwards plus one from
     the pivot backwards. Nothing is ever subtracted, so a spike leaves no trace once it has passed.
+    The squares are also summed at a far smaller scale, for the windows in which they overflow.
     """
-    names = [quoted(name) for name in columns]
-    gaps = [f"({name} - _pivot[{place}])" for place, name in enumerate(names)]
+    names, room, shrink = [quoted(name) for name in columns], 4 << rows.bit_length(), f"{2.0**-600!r}D"
+    gaps = [f"({name} / {room} - _pivot[{place}] / {room})" for place, name in enumerate(names)]
 
     def with_sums(df: DataFrame, target: str, stretch: str, order: Column) -> DataFrame:
         outwards = Window.partitionBy(*keys, "_stretch").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        sums = [F.sum(F.expr(term)).over(outwards) for gap in gaps for term in (gap, f"{gap} * {gap}")]
+        terms = [term for gap in gaps for term in (gap, f"{gap} * {gap}", f"pow({gap} * {shrink}, 2)")]
+        sums = [F.sum(F.expr(term)).over(outwards) for term in terms]
         return (
             df.withColumn("_stretch", F.expr(stretch))
             .withColumn("_pivot", F.array(*[F.first(name).over(outwards) for name in names]))
@@ -96,18 +99,18 @@ def rolling_zscore(panel: DataFrame, columns: Sequence[str], rows: int, keys: Se
     def average(place: int) -> str:
         return f"(_before[{place}] + _after[{place}]) / {rows}"
 
+    def score(place: int) -> Column:
+        mean, square, small_square = map(average, range(3 * place, 3 * place + 3))
+        deviation = F.when(is_finite(F.expr(square)), F.expr(f"sqrt({square} - pow({mean}, 2))")).otherwise(
+            F.expr(f"sqrt({small_square} - pow({mean} * {shrink}, 2)) / {shrink}")
+        )
+        return _standard_score(F.expr(f"{gaps[place]} - {mean}"), deviation)
+
     numbered = panel.withColumn("_row", F.row_number().over(by_date(keys)) - 1)
     backwards = with_sums(numbered, "_before", f"(_row + {rows - 1}) DIV {rows}", F.desc("_row"))
     at_window_end = backwards.withColumn("_before", F.lag("_before", rows - 1).over(by_date(keys)))
     summed = with_sums(at_window_end, "_after", f"_row DIV {rows}", F.asc("_row")).filter(f"_row >= {rows - 1}")
-    scores = {
-        name: _standard_score(
-            F.expr(f"{gap} - {average(2 * place)}"),
-            F.expr(f"sqrt({average(2 * place + 1)} - pow({average(2 * place)}, 2))"),
-        )
-        for place, (name, gap) in enumerate(zip(columns, gaps))
-    }
-    return summed.withColumns(scores).select(panel.columns)
+    return summed.withColumns({name: score(place) for place, name in enumerate(columns)}).select(panel.columns)
 
 
 def value_extent(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
