@@ -1,24 +1,29 @@
 """K-means that needs only a few passes over a very large table.
 
 MLlib makes one start, takes dozens of passes from it, and fails if there are fewer distinct rows
-than clusters. Here many starts are tried on a small sample, and Lloyd's iteration over all rows
-continues from the best.
+than clusters. Here ten starts are seeded and improved over all rows in the same passes, and the best
+is iterated until its clusters settle. Only centres and their sums are ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.arrays import to_lists
+from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.text import quoted
 
-SAMPLE_ROWS = 5000
 STARTS = 10
 MAX_PASSES = 100
 
+# The starts are compared once a pass lowers the cost of none by more than this share.
+SMALL_GAIN = 0.01
+
 # The iteration ends when at most this share of the rows is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.02
 
@@ -38,23 +43,62 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
-    distinct, results = np.unique(sample, axis=0), []
-    for seed in range(STARTS):
-        centres, cost = np.random.default_rng(seed).permutation(distinct)[:k], np.inf
-        while True:
-            squares = sum((sample[:, axis, None] - centres[:, axis]) ** 2 for axis in range(sample.shape[1]))
-            labels, previous, cost = squares.argmin(axis=1), cost, squares.min(axis=1).sum()
-            centres = np.array([sample[labels == label].mean(axis=0) for label in np.unique(labels)])
-            if not cost < previous * (1 - 1e-4):
-                break
-        results.append((cost, centres))
-    return min(results, key=lambda result: result[0])[1]
+def _scan(rows: DataFrame, starts: np.ndarray, summarise: Callable, schema: str) -> DataFrame:
+    """One pass for all starts: ``summarise`` gets some points, and their squared distances by start and centre."""
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.column_stack(batch.columns[1:])
+            squares = sum((starts[:, :, axis, None] - points[:, axis]) ** 2 for axis in range(points.shape[1]))
+            yield pa.record_batch(summarise(batch["lot"].to_numpy(), points, squares))
+
+    return rows.mapInArrow(summaries, schema)
 
 
-def kmeans(
-    rows: DataFrame, columns: Sequence[str], k: int, sample_rows: int = SAMPLE_ROWS
-) -> tuple[Column, np.ndarray]:
+def _seeds(rows: DataFrame, p: int, k: int) -> np.ndarray:
+    """K-means++ (Arthur and Vassilvitskii, 2007) over all rows: centres by start, fewer than ``k`` if rows run out.
+
+    Every row waits for a random time that shrinks with its squared distance, and the first to finish is drawn.
+    """
+
+    def first_to_finish(lots: np.ndarray, points: np.ndarray, squares: np.ndarray) -> dict:
+        factors = np.random.default_rng(squares.shape[1]).integers(2**62, size=(STARTS, 1)) * 2 + 1
+        waits = -np.log(((lots * factors).view(np.uint64) + 0.5) / 2**64)
+        weights = squares.min(axis=1) if squares.shape[1] else np.ones_like(waits)
+        waits = np.where(weights > SAME_POINT, waits / np.maximum(weights, SAME_POINT), np.inf)
+        return {"start": np.arange(STARTS), "wait": waits.min(axis=1), "point": to_lists(points[waits.argmin(axis=1)])}
+
+    starts = np.empty((STARTS, 0, p))
+    for _ in range(k):
+        races = _scan(rows, starts, first_to_finish, "start BIGINT, wait DOUBLE, point ARRAY<DOUBLE>")
+        drawn = sorted(races.filter(is_finite("wait")).groupBy("start").agg(F.min_by("point", "wait")).collect())
+        if len(drawn) < STARTS:
+            break
+        starts = np.concatenate([starts, [[point] for _, point in drawn]], axis=1)
+    return starts
+
+
+def _best_start(rows: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Run Lloyd's iteration from all starts at once until none gains much any more, and return the best centres."""
+    n_starts, k, _ = starts.shape
+
+    def totals(_: np.ndarray, points: np.ndarray, squares: np.ndarray) -> dict:
+        is_member = (squares.argmin(axis=1)[:, None] == np.arange(k)[:, None]).reshape(n_starts * k, -1)
+        costs = (squares.reshape(is_member.shape) * is_member).sum(axis=1)
+        sums = np.column_stack([costs, is_member.sum(axis=1), is_member @ points]).ravel()
+        return {"cell": np.arange(len(sums)), "total": sums}
+
+    costs = np.full(n_starts, np.inf)
+    while True:
+        cells = _scan(rows, starts, totals, "cell BIGINT, total DOUBLE").groupBy("cell").sum("total").collect()
+        sums = np.array([total for _, total in sorted(cells)]).reshape(n_starts, k, -1)
+        previous, costs, counts = costs, sums[:, :, 0].sum(axis=1), sums[:, :, 1:2]
+        starts = np.where(counts > 0, sums[:, :, 2:] / np.maximum(counts, 1), starts)
+        if (costs + SAME_POINT >= previous * (1 - SMALL_GAIN)).all():
+            return starts[costs.argmin()]
+
+
+def kmeans(rows: DataFrame, columns: Sequence[str], k: int) -> tuple[Column, np.ndarray]:
     """Divide the rows into ``k`` clusters, or as many as there are distinct rows.
 
     Returns each row's cluster, numbered from 1 in the order of the clusters' means, and those
@@ -63,8 +107,8 @@ def kmeans(
     n_rows = rows.count()
     if not n_rows:
         return F.lit(1), np.empty((0, len(columns)))
-    sample = rows.sample(min(sample_rows / n_rows, 1.0), seed=0).select(*columns).toArrow()
-    centres = _best_start(np.column_stack(sample.columns), k) if len(sample) else np.zeros((1, len(columns)))
+    points = rows.select(F.xxhash64(*rows.columns).alias("lot"), *columns)
+    centres = _best_start(points, _seeds(points, len(columns), k))
 
     previous = None
     for _ in range(MAX_PASSES):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.arrays import chunks, dense_by_age, to_lists
 from tidegauge.functions.components import leading_components
-from tidegauge.functions.numbers import is_finite
+from tidegauge.functions.numbers import gain_for
 
 # The days of one calendar year with both ends, the width of every matrix here.
 YEAR_DAYS = 367
@@ -29,11 +30,14 @@ def standardised_histories(panel: DataFrame, columns: Sequence[str], keys: Seque
     are null in ``z``, and panels in which nothing varies drop.
     """
     whole = Window.partitionBy(*keys)
-    shifted = panel.withColumns({name: panel[name] - F.min(name).over(whole) for name in columns})
+    gains = {name: gain_for(F.max(F.abs(name)).over(whole)) for name in columns}
+    shifted = panel.withColumns(
+        {name: panel[name] * gain - F.min(name).over(whole) * gain for name, gain in gains.items()}
+    )
     scores = [F.try_divide(shifted[name] - F.avg(name).over(whole), F.stddev_pop(name).over(whole)) for name in columns]
     days = shifted.select(*keys, F.datediff(F.lit(as_of), "obs_date").alias("ages"), F.array(*scores).alias("z"))
     return (
-        days.filter(is_finite(F.array_max("z")))
+        days.filter(F.isnotnull(F.array_max("z")))
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("ages", "z")).alias("days"))
         .select(*keys, "days.ages", F.flatten("days.z").alias("z"))
@@ -67,64 +71,112 @@ def shared_factor(histories: DataFrame) -> dict[int, float]:
 
 
 def _smooth_factor(evidence: np.ndarray, precision: np.ndarray, persistence: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Kalman filter and smoother for a unit-variance AR(1) factor; arrays are days by panels.
+    """The posterior of a unit-variance AR(1) factor; arrays are days by panels.
+
+    Its precision matrix is tridiagonal and is eliminated from both ends at once. Returns the factor's mean and
+    variance per day, its covariance with the next day, and the log of the prior's volume over the posterior's.
+    """
+    stiffness = 1 / (1 - persistence**2)
+    coupling, diagonal = persistence * stiffness, precision + stiffness * (1 + persistence**2)
+    diagonal[[0, -1]] -= stiffness * persistence**2
+    pivots, sums = (np.stack([part, part[::-1]], axis=1) for part in (diagonal, evidence))
+    for pivot, next_pivot, total, next_total in zip(pivots, pivots[1:], sums, sums[1:]):
+        carried = coupling / pivot
+        next_pivot -= carried * coupling
+        next_total += carried * total
+    variance = 1 / (pivots[:, 0] + pivots[::-1, 1] - diagonal)
+    mean = variance * (sums[:, 0] + sums[::-1, 1] - evidence)
+    narrowing = np.log(pivots[:, 0]).sum(axis=0) - (len(evidence) - 1) * np.log(stiffness)
+    return mean, variance, variance[1:] * coupling / pivots[:-1, 0], narrowing
+
+
+def _best_dynamics(power: np.ndarray, carried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The persistence, by bisection, and the variance that best explain the factor's second moments."""
+    days, total, inner = len(power), power.sum(axis=0), power[1:-1].sum(axis=0)
+    persistence = np.full_like(total, MAX_PERSISTENCE / 2)
+    for halvings in range(2, 48):
+        surprise, memory = total - persistence * (2 * carried - persistence * inner), 1 - persistence**2
+        slope = days * (carried - persistence * inner) * memory - persistence * surprise
+        persistence += np.sign(slope) * (MAX_PERSISTENCE / 2**halvings)
+    return persistence, surprise / (days * memory)
+
+
+def _em_step(values: np.ndarray, observed: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One step from each panel's loadings, noises and persistence, which are the columns of ``model``.
+
+    The factor's variance is fitted too and then moved into the loadings, which converges much faster
+    (Liu, Rubin and Wu, 1998). Returns the next model, and this one's log likelihood, factor and variance.
+    """
+    loadings, noise = np.split(model[:, :-1], 2, axis=1)
+    counts = observed.sum(axis=1)
+    evidence = (values @ (loadings / noise)[:, :, None])[:, :, 0].T
+    precision = (observed @ (loadings**2 / noise)[:, :, None])[:, :, 0].T
+    mean, variance, lagged, narrowing = _smooth_factor(evidence, precision, model[:, -1])
+    likelihood = ((evidence * mean).sum(axis=0) - narrowing - (counts * (np.log(noise) + 1 / noise)).sum(axis=1)) / 2
+
+    power, agreement = mean**2 + variance, (mean.T[:, None, :] @ values)[:, 0]
+    loadings = agreement / np.maximum((power.T[:, None, :] @ observed)[:, 0], 1e-12)
+    noise = np.maximum(1 - loadings * agreement / np.maximum(counts, 1), MIN_NOISE)
+    persistence, spread = _best_dynamics(power, (mean[1:] * mean[:-1] + lagged).sum(axis=0))
+    return np.column_stack([loadings * np.sqrt(spread)[:, None], noise, persistence]), likelihood, mean.T, variance.T
+
+
+def _estimate_factors(z: np.ndarray, tolerance: float, max_cycles: int) -> tuple[np.ndarray, np.ndarray]:
+    """EM for panels by days by series, NaN where unobserved. Returns factor and standard error, and who converged.
 
-    Returns the factor's mean and variance per day, and its covariance with the next day.
+    Each cycle extrapolates two steps and keeps the leap if it does not lower the likelihood (Varadhan and
+    Roland, 2008). A panel leaves the iteration once a step moves none of its parameters by ``tolerance``.
     """
-    mean, variance = np.empty_like(evidence), np.empty_like(evidence)
-    expected, doubt = np.zeros_like(persistence), np.ones_like(persistence)
-    for day in range(len(evidence)):
-        variance[day] = 1 / (1 / doubt + precision[day])
-        mean[day] = variance[day] * (expected / doubt + evidence[day])
-        expected, doubt = persistence * mean[day], 1 + persistence**2 * (variance[day] - 1)
-    doubt = 1 + persistence**2 * (variance - 1)
-    gain = variance * persistence / doubt
-    for day in range(len(evidence) - 2, -1, -1):
-        mean[day] += gain[day] * (mean[day + 1] - persistence * mean[day])
-        variance[day] += gain[day] ** 2 * (variance[day + 1] - doubt[day])
-    return mean, variance, gain[:-1] * variance[1:]
-
-
-def _estimate_factors(z: np.ndarray, iterations: int) -> np.ndarray:
-    """EM for panels by days by series, NaN where unobserved. Returns factor and standard error."""
-    observed, values = (~np.isnan(z)).astype(float), np.nan_to_num(z)
-    counts = np.maximum(observed.sum(axis=1), 1)
+    observed, values, p = (~np.isnan(z)).astype(float), np.nan_to_num(z), z.shape[2]
     loadings = leading_components(values.transpose(0, 2, 1) @ values, 1)[1][:, 0]
-    noise, persistence = np.full_like(loadings, 0.5), np.full(len(z), 0.9)
-    for _ in range(iterations):
-        evidence = (values @ (loadings / noise)[:, :, None])[:, :, 0].T.copy()
-        precision = (observed @ (loadings**2 / noise)[:, :, None])[:, :, 0].T.copy()
-        mean, variance, lagged = _smooth_factor(evidence, precision, persistence)
-        power = mean**2 + variance
-        agreement = (mean.T[:, None, :] @ values)[:, 0]
-        loadings = agreement / np.maximum((power.T[:, None, :] @ observed)[:, 0], 1e-12)
-        noise = np.maximum(1 - loadings * agreement / counts, MIN_NOISE)
-        carried = (mean[1:] * mean[:-1] + lagged).sum(axis=0)
-        persistence = np.clip(2 * carried / (power[1:] + power[:-1]).sum(axis=0), 0, MAX_PERSISTENCE)
-    direction = np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1))
-    return np.stack([mean.T * direction, np.sqrt(variance.T)], axis=2)
+    model = np.column_stack([loadings, np.full_like(loadings, 0.5), np.full(len(z), 0.9)])
+    bounds = np.repeat([[-np.inf, MIN_NOISE, 0], [np.inf, 1, MAX_PERSISTENCE]], [p, p, 1], axis=1)
+    active, reach = np.arange(len(z)), np.ones((len(z), 1))
+    for _ in range(max_cycles):
+        step, start = partial(_em_step, values[active], observed[active]), model[active]
+        first = step(start)[0]
+        second, likelihood = step(first)[:2]
+        pace, bend = first - start, second - 2 * first + start
+        length = np.linalg.norm(pace, axis=1, keepdims=True) / (np.linalg.norm(bend, axis=1, keepdims=True) + 1e-100)
+        length = np.clip(length, 1, reach[active])
+        landed, likelihood_there = step(np.clip(start + 2 * length * pace + length**2 * bend, *bounds))[:2]
+        is_kept = (likelihood_there >= likelihood - 1e-9)[:, None]
+        model[active] = np.where(is_kept, landed, second)
+        reach[active] = np.where(is_kept, np.maximum(reach[active], 2 * length), np.maximum(length / 2, 1))
+        active = active[np.abs(pace).max(axis=1) > tolerance]
+        if not len(active):
+            break
+    _, _, mean, variance = _em_step(values, observed, model)
+    direction = np.sign(np.take_along_axis(model, np.abs(model[:, :p]).argmax(axis=1, keepdims=True), axis=1))
+    return np.stack([mean * direction, np.sqrt(variance)], axis=2), ~np.isin(np.arange(len(z)), active)
 
 
 def dynamic_factor(
-    wide: DataFrame, columns: Sequence[str], keys: Sequence[str], as_of: date, iterations: int = 30
+    wide: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    as_of: date,
+    tolerance: float = 1e-7,
+    max_cycles: int = 1000,
 ) -> DataFrame:
     """A daily ``factor`` and its ``std_error`` per panel, from its first date through ``as_of``.
 
     Each series is a multiple of one slowly moving factor plus noise, and a day on which it is
     missing simply adds no evidence, so nothing has to be filled (Shumway and Stoffer, 1982). The
     series that follows the factor most closely rises with it. ``wide`` covers at most one year.
+    Every panel is iterated to the ``tolerance``; ``converged`` is false if ``max_cycles`` came first.
     """
 
-    @F.arrow_udf("ARRAY<ARRAY<DOUBLE>>")
+    @F.arrow_udf("STRUCT<days: ARRAY<ARRAY<DOUBLE>>, converged: BOOLEAN>")
     def estimate(ages: pa.Array, z: pa.Array) -> pa.Array:
-        parts = [
-            _estimate_factors(dense_by_age(ages[part], z[part], YEAR_DAYS), iterations) for part in chunks(len(z), 1024)
-        ]
-        return to_lists(np.concatenate(parts))
+        panels = (dense_by_age(ages[part], z[part], YEAR_DAYS) for part in chunks(len(z), 1024))
+        days, converged = map(np.concatenate, zip(*(_estimate_factors(part, tolerance, max_cycles) for part in panels)))
+        return pa.StructArray.from_arrays([to_lists(days), converged], ["days", "converged"])
 
     days = (
         standardised_histories(wide, columns, keys, as_of)
-        .select(*keys, F.array_max("ages").alias("first_age"), F.posexplode(estimate("ages", "z")))
+        .select(*keys, F.array_max("ages").alias("first_age"), estimate("ages", "z").alias("fit"))
+        .select(*keys, "first_age", "fit.converged", F.posexplode("fit.days"))
         .withColumn("age", YEAR_DAYS - 1 - F.col("pos"))
     )
     return days.filter("age <= first_age").select(
@@ -132,4 +184,5 @@ def dynamic_factor(
         F.date_sub(F.lit(as_of), "age").alias("obs_date"),
         F.get("col", 0).alias("factor"),
         F.get("col", 1).alias("std_error"),
+        "converged",
     )
