@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from tests.awkward import IN_CLOCK_GAP, ODD_LINES
 from tests.support import day, frame, moment, rows, stored
@@ -75,3 +76,20 @@ def test_a_redelivery_replaces_what_the_earlier_file_contributed(spark, out, sto
     assert ingest() == ingest() == [(7, day(1), 2, 4, 6.0)]
     quarantined = stored(spark, f"{out}/quarantine", "file_id BIGINT, line_no INT, reason STRING, line STRING")
     assert quarantined == [(1, 4, "bad_shape", "oops")]
+
+
+def test_volumes_beyond_the_largest_integer_still_weigh(spark, out):
+    huge = f"2024-01-01,ECON_A,5,{2**63 - 1}\n"
+    deliveries = [(1, 7, day(0), moment(5), HEADER + huge * 2), (2, 7, day(1), moment(5), f"{HEADER}2024-01-01,ECON_A,-3,2")]
+    tone = ingest_deliveries(frame(spark, SCHEMAS["news_files"], deliveries), out)
+    assert rows(tone.read()) == [(7, day(0), 3, None, 5.0)]
+
+
+def test_a_new_load_reads_no_earlier_file(spark, out, stop_at_write):
+    deliveries = [(number, 7, day(number), moment(5), f"{HEADER}2024-01-01,ECON_A,{number},1") for number in (1, 3)]
+    with stop_at_write("landing_receipts"):
+        ingest_deliveries(frame(spark, SCHEMAS["news_files"], deliveries[:1]), out)
+    ingest_deliveries(frame(spark, SCHEMAS["news_files"], deliveries[:1]), out)
+    for file in Path(out, "landing").rglob("*.csv"):
+        file.write_text("made unreadable by the test, since its checksum no longer fits")
+    assert rows(ingest_deliveries(frame(spark, SCHEMAS["news_files"], deliveries), out).read()) == [(7, day(0), 2, 2, 2.0)]

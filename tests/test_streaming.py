@@ -9,8 +9,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_rows, day, duck, moment, rows, stored
+from tests.awkward import CATALOG, FEATURE_CODES, awkward_tables
+from tests.support import arrow_table, assert_rows, body, day, duck, moment, rows, stored, write_tables
 from tidegauge.plans.scores import composite_index
 from tidegauge.settings import AS_OF
 from tidegauge.sources.tables import SCHEMAS
@@ -107,15 +107,45 @@ def test_a_silence_is_raised_while_it_lasts_and_closed_when_it_ends(spark, tmp_p
     assert arrive(("REPO", 12)) == [(1, "REPO", moment(0), moment(12))]
 
 
-def test_an_ordered_feed_drops_copies_that_it_has_forgotten(spark, tmp_path, out):
+def test_a_series_that_a_batch_does_not_touch_still_falls_silent(spark, tmp_path, out):
+    for code, days in [("REPO", 0), ("TONE", 10), ("TONE", 11), ("TONE", 12)]:
+        inbox = deliver(tmp_path, "observations", [(1, code, day(0), 1.0, moment(days))])
+        alerts = observations.maintain_silences(spark, inbox, out)
+    assert rows(alerts.read()) == rows(alerts.read_tagged("batch2")) == [(1, "REPO", moment(0), None)]
+    assert rows(alerts.read_tagged("batch3")) == []
+
+
+def test_a_small_batch_reads_no_daily_rows_of_other_buckets(spark, tmp_path, out):
+    def arrive(markets, days):
+        obs = [(market, code, day(n), float(n), moment(n)) for market in markets for code in FEATURE_CODES for n in days]
+        return observations.maintain_scores(spark, deliver(tmp_path, "observations", obs), out)
+
+    arrive([1, 2], [0, 1])
+    files = Path(out, "daily").rglob("*.parquet")
+    (other,) = [file for file in files if set(pq.ParquetFile(file).read()["market_id"].to_pylist()) == {2}]
+    other.write_text("made unreadable by the test")
+    scores = rows(arrive([1], [2]).read().select("market_id", "obs_date", "score"))
+    assert [score for *_, score in scores] == pytest.approx([0, 50, 100, 0, 100])
+
+
+def test_the_gate_forgets_runs_that_readers_no_longer_need(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(snapshots, "COMPACT_AFTER", 0)
+    runs = [(run, 7, "snapshot", moment(run)) for run in (1, 2, 3)]
+    data_dir = write_tables(tmp_path / "static", series_catalog=CATALOG, fetch_runs=runs)
+    arrivals = [(1, "REPO"), (2, "REPO"), (2, "ASSETS"), (2, "TREASURY"), (3, "REPO")]
+    responses = [(*arrival, moment(4), 200, body((day(0), "1")), None) for arrival in arrivals]
+    listing = snapshots.maintain_snapshots(spark, deliver(tmp_path, "responses", responses), out, data_dir)
+    assert rows(listing.read().select("run_id")) == [(2,)]
+    assert rows(snapshots.waiting_responses(spark, out).read().select("run_id", "series")) == [(3, "REPO")]
+
+
+def test_a_record_counts_once_however_late_it_comes(spark, tmp_path, out):
     def record(number: int, arrival: int) -> tuple:
         return (number, 1, moment(0), moment(arrival), None, "ECON_A", 1.0, 1)
 
-    for delivery in [[record(1, 0)], [record(2, 30)], [record(3, 60)], [record(1, 0), record(3, 60), record(4, 59)]]:
-        table = news.maintain_daily_tone(spark, deliver(tmp_path, "news", delivery), out, disorder_hours=24)
-    assert rows(table.read()) == [(1, day(0), 4, 4, 1.0)]
-    state = spark.read.format("statestore").option("operatorId", 1).load(f"{out}/checkpoint")
-    assert rows(state.select("key.record_id")) == [(3,), (4,)]
+    for delivery in [[record(1, 0), record(2, 900)], [record(1, 0), record(3, 0)]]:
+        table = news.maintain_daily_tone(spark, deliver(tmp_path, "news", delivery), out)
+    assert rows(table.read()) == [(1, day(0), 3, 3, 1.0)]
 
 
 def test_news_is_too_late_only_after_48_hours(spark, tmp_path, out):

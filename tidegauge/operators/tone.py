@@ -13,9 +13,6 @@ from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.text import has_theme
 from tidegauge.settings import ECONOMIC_PREFIX
 
-# A stream with a watermark on a column of this name forgets the records behind it.
-WATERMARKED = "first_carried"
-
 
 def filter_themes(news: DataFrame, prefix: str = ECONOMIC_PREFIX) -> DataFrame:
     """The records with a theme that starts with ``prefix``."""
@@ -33,9 +30,8 @@ def distinct_records(news: DataFrame, *columns: Column | str) -> DataFrame:
         return news.select("record_id", *columns).distinct()
     # A stream remembers the ids alone. It has no partial aggregate, so a flood of copies is thinned
     # where it is read, or else it would all be sent to one task.
-    identity = ["record_id", WATERMARKED] if WATERMARKED in news.columns else ["record_id"]
-    records = news.select(*identity, *columns)
-    return records.mapInArrow(_without_nearby_copies, records.schema).dropDuplicates(identity)
+    records = news.select("record_id", *columns)
+    return records.mapInArrow(_without_nearby_copies, records.schema).dropDuplicates(["record_id"])
 
 
 def carries_weight(volume: str = "volume") -> Column:
@@ -65,17 +61,25 @@ def mean_tone(volume: str = "volume", where: Column | None = None) -> Column:
 
 
 def tone_totals() -> list[Column]:
-    """Aggregates over records: ``n_records``, ``total_volume`` and ``tone``."""
+    """Aggregates over records: ``n_records``, ``total_volume`` (null if it overflows) and ``tone``."""
     volume = F.when(carries_weight(), F.col("volume")).otherwise(0)
     return [F.count("*").alias("n_records"), F.try_sum(volume).alias("total_volume"), mean_tone().alias("tone")]
 
 
+def partial_tone_totals() -> list[Column]:
+    """``tone_totals`` with the ``weight`` by which they merge: the total volume as a double, which cannot overflow."""
+    weight = F.when(carries_weight(), F.col("volume").cast("double")).otherwise(0.0)
+    return [*tone_totals(), F.sum(weight).alias("weight")]
+
+
 def merged_tone_totals() -> list[Column]:
-    """Aggregates that combine rows of ``tone_totals`` into the totals of all their records."""
+    """Aggregates that combine rows of ``partial_tone_totals`` into those of all their records."""
+    has_overflowed = F.bool_or(F.isnull("total_volume") & F.isnotnull("weight"))
     return [
         F.sum("n_records").alias("n_records"),
-        F.try_sum("total_volume").alias("total_volume"),
-        mean_tone("total_volume").alias("tone"),
+        F.when(~has_overflowed, F.try_sum("total_volume")).alias("total_volume"),
+        mean_tone("weight").alias("tone"),
+        F.sum("weight").alias("weight"),
     ]
 
 

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.operators.tone import filter_themes, merged_tone_totals, weighted_tone
+from tidegauge.operators.tone import filter_themes, merged_tone_totals, partial_tone_totals
 from tidegauge.settings import MARKET
-from tidegauge.sinks.folders import output_folder
+from tidegauge.sinks.folders import materialize, materialized, output_folder
 from tidegauge.sinks.versioned import DELETED, VersionedTable
-from tidegauge.sources.news_files import DELIVERY_COLUMNS, land_deliveries, parse_news_lines
+from tidegauge.sources.news_files import (
+    DELIVERY_COLUMNS,
+    delivery_receipts,
+    land_deliveries,
+    last_load,
+    parse_news_lines,
+)
 from tidegauge.sources.tables import read_table
 
 TONE_SCHEMA = "market_id BIGINT, news_date DATE, n_records BIGINT, total_volume BIGINT, tone DOUBLE"
-CONTRIBUTIONS_SCHEMA = f"file_id BIGINT, file_date DATE, received_at TIMESTAMP_NTZ, {TONE_SCHEMA}"
+CONTRIBUTIONS_SCHEMA = f"file_id BIGINT, file_date DATE, received_at TIMESTAMP_NTZ, {TONE_SCHEMA}, weight DOUBLE"
 QUARANTINE_SCHEMA = "file_id BIGINT, market_id BIGINT, file_date DATE, line_no INT, reason STRING, line STRING"
 
 DAILY_FILE = [*MARKET, "file_date"]
@@ -28,17 +34,19 @@ def read_news_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def _restated_days(contributions: DataFrame, new: DataFrame) -> DataFrame:
-    """The tone of each day to which a ``new`` delivery, or one that it rivals, contributes.
+def _restated_days(contributions: VersionedTable, receipts: VersionedTable, load: str) -> DataFrame:
+    """The tone of each day to which a delivery of the ``load``, or one that it rivals, contributes.
 
-    A day that no current delivery mentions any more comes out as deleted.
+    Each step looks up only the markets and dates of the one before it. A day that no current delivery
+    mentions any more comes out as deleted.
     """
-    affected = contributions.join(new, DAILY_FILE, "left_semi").select(*MARKET_DAY)
-    newest = contributions.groupBy(*DAILY_FILE).agg(F.max(F.struct("received_at", "file_id")).alias("delivery"))
+    affected = contributions.lookup(receipts.read_tagged(load), MARKET, "file_date").select(*MARKET_DAY)
+    parts = materialize(contributions.lookup(materialize(affected), MARKET, "news_date"))
+    rivals = receipts.lookup(parts, MARKET, "file_date")
+    newest = rivals.groupBy(*DAILY_FILE).agg(F.max(F.struct("received_at", "file_id")).alias("delivery"))
     return (
-        contributions.join(affected, MARKET_DAY, "left_semi")
-        .join(newest.selectExpr("delivery.file_id", "true AS is_current"), "file_id", "left")
-        .withColumns({name: F.expr(f"if(is_current, {name}, NULL)") for name in ("n_records", "total_volume")})
+        parts.join(newest.selectExpr("delivery.file_id", "true AS is_current"), "file_id", "left")
+        .withColumns({name: F.expr(f"if(is_current, {name}, NULL)") for name in ("n_records", "total_volume", "weight")})
         .groupBy(*MARKET_DAY)
         .agg(*merged_tone_totals())
         .withColumn(DELETED, F.isnull("n_records"))
@@ -61,18 +69,16 @@ def ingest_deliveries(deliveries: DataFrame, out_dir: str) -> VersionedTable:
     landing = land_deliveries(deliveries, f"{out_dir}/landing")
     quarantine = VersionedTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
     contributions = VersionedTable(spark, f"{out_dir}/contributions", CONTRIBUTIONS_SCHEMA)
-    tone = tone_table(spark, out_dir)
-
-    finished = set(tone.tags())
-    for load in [load for load in landing.tags() if load not in finished]:
-        lines = landing.read_tagged(load)
-        judged = parse_news_lines(lines)
-        quarantine.append(judged.filter("status != 'ok'").withColumnRenamed("status", "reason"), load)
-        totals = weighted_tone(filter_themes(judged.filter("status = 'ok'")), DELIVERY_COLUMNS)
-        # One undated row per delivery lets a file without good lines replace its predecessor.
-        receipts = lines.filter("line_no = 1").select(*DELIVERY_COLUMNS)
-        contributions.append(totals.unionByName(receipts, allowMissingColumns=True), load)
-        tone.upsert(_restated_days(contributions.read(), contributions.read_tagged(load)), load)
+    receipts, tone = delivery_receipts(spark, landing.path), tone_table(spark, out_dir)
+
+    for number in range(last_load(tone) + 1, last_load(landing) + 1):
+        load = f"load{number}"
+        lines = parse_news_lines(landing.read_tagged(load))
+        with materialized(lines.withColumn("line", F.expr("if(status = 'ok', NULL, line)"))) as judged:
+            quarantine.append(judged.filter("status != 'ok'").withColumnRenamed("status", "reason"), load)
+            records = filter_themes(judged.filter("status = 'ok'"))
+            contributions.upsert(records.groupBy(*DELIVERY_COLUMNS, "news_date").agg(*partial_tone_totals()), load)
+        tone.upsert(_restated_days(contributions, receipts, load), load)
     return tone
 
 

@@ -17,6 +17,7 @@ from tidegauge.operators.tone import (
     filter_themes,
     mean_tone,
     merged_tone_totals,
+    partial_tone_totals,
     tone_totals,
     weighted_records,
 )
@@ -71,7 +72,7 @@ def tone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = F.when(F.grouping("bloc_id") == 1, "world").when(F.grouping("market_id") == 1, "bloc").otherwise("market")
     return (
         records.groupBy(*MARKET, "month_start")
-        .agg(*tone_totals())
+        .agg(*partial_tone_totals())
         .join(blocs, list(MARKET), "left")
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(scope.alias("scope"), *merged_tone_totals())

@@ -15,7 +15,8 @@ from tidegauge.operators.planning import with_computed
 from tidegauge.sinks.versioned import VersionedTable
 
 DELIVERY_COLUMNS = ("file_id", "market_id", "file_date", "received_at")
-LANDED_SCHEMA = "file_id BIGINT, market_id BIGINT, file_date DATE, received_at TIMESTAMP_NTZ, line_no INT, line STRING"
+RECEIPT_SCHEMA = "file_id BIGINT, market_id BIGINT, file_date DATE, received_at TIMESTAMP_NTZ"
+LANDED_SCHEMA = f"{RECEIPT_SCHEMA}, line_no INT, line STRING"
 
 # With these options a line comes back from the landing folder exactly as it was delivered.
 _VERBATIM_CSV = {
@@ -50,18 +51,37 @@ def delivery_lines(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(*DELIVERY_COLUMNS, lines).withColumn("line_no", F.col("line_no") + 1)
 
 
+def delivery_receipts(spark: SparkSession, path: str) -> VersionedTable:
+    """One narrow row per delivery that has landed at ``path``, tagged with its load."""
+    return VersionedTable(spark, f"{path}_receipts", RECEIPT_SCHEMA)
+
+
+def last_load(table: VersionedTable) -> int:
+    """The number of the last load that has reached a table; 0 if none has."""
+    return int((table.last_tag() or "load0").removeprefix("load"))
+
+
 def land_deliveries(deliveries: DataFrame, path: str) -> VersionedTable:
-    """Land the deliveries that are not yet in the CSV folder at ``path``, as one tagged load.
+    """Land the deliveries that have no receipt yet in the CSV folder at ``path``, as one tagged load.
 
     A file per market and day would be millions of tiny files. Their lines are packed into large
     ones, each line verbatim beside its delivery and its line number.
     """
     landing = VersionedTable(deliveries.sparkSession, path, LANDED_SCHEMA, file_format="csv", options=_VERBATIM_CSV)
-    loads = landing.tags()
-    if loads:
-        deliveries = deliveries.join(landing.read().filter("line_no = 1").select("file_id"), "file_id", "left_anti")
-    if not loads or not deliveries.isEmpty():
-        landing.append(delivery_lines(deliveries), f"load{len(loads) + 1}")
+    receipts, last = delivery_receipts(deliveries.sparkSession, path), last_load(landing)
+
+    def issue_receipts(load: str) -> None:
+        receipts.append(landing.read_tagged(load).filter("line_no = 1"), load)
+
+    if last:
+        # A stop may have come between the last load and its receipts.
+        issue_receipts(f"load{last}")
+        deliveries = deliveries.join(receipts.lookup(deliveries, ["file_id"], "file_date"), "file_id", "left_anti")
+    if not last or not deliveries.isEmpty():
+        load = f"load{last + 1}"
+        landing.append(delivery_lines(deliveries), load)
+        issue_receipts(load)
+        receipts.compact_if_due()
     return landing
 
 

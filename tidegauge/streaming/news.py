@@ -1,8 +1,7 @@
 """Tables kept current from the stream of news.
 
-A record counts once, however much later it comes again, so by default the streams remember the id
-of every economic record. If the files are known to come in the order of ``received_at``, give or
-take ``disorder_hours``, passing that bounds the state: anything older can only be a copy.
+A record counts once, however much later it comes again, and counts however late it first comes. The
+streams therefore remember the id of every economic record, on disk, and have no watermark.
 """
 
 from __future__ import annotations
@@ -10,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.dates import epoch_seconds, hours
+from tidegauge.functions.dates import hours
 from tidegauge.operators.align import feature_maxima
 from tidegauge.operators.series import only_series, usable
 from tidegauge.operators.tone import (
-    WATERMARKED,
     daily_economic_tone,
     mean_tone,
     merged_tone_totals,
-    tone_totals,
+    partial_tone_totals,
     weighted_records,
 )
 from tidegauge.plans.news_ingest import tone_table
@@ -28,40 +26,26 @@ from tidegauge.sinks.versioned import VersionedTable
 from tidegauge.streaming.runner import catch_up, read_inbox, replay
 
 
-def _news_stream(spark: SparkSession, inbox: str, disorder_hours: int | None) -> DataFrame:
-    news = read_inbox(spark, inbox, "news")
-    if disorder_hours is None:
-        return news
-    first_carried = F.timestamp_seconds(epoch_seconds(news["received_at"]))
-    return news.withColumn(WATERMARKED, first_carried).withWatermark(WATERMARKED, f"{disorder_hours} hours 1 second")
-
-
-def maintain_daily_tone(
-    spark: SparkSession, inbox: str, out_dir: str, disorder_hours: int | None = None
-) -> VersionedTable:
+def maintain_daily_tone(spark: SparkSession, inbox: str, out_dir: str) -> VersionedTable:
     """Keep the economic tone per market and day in ``daily_tone``.
 
     No day is ever closed to late records. Changed days are written with their new totals, which is
     safe to repeat.
     """
-    days = daily_economic_tone(_news_stream(spark, inbox, disorder_hours))
+    days = daily_economic_tone(read_inbox(spark, inbox, "news"))
     table = tone_table(spark, out_dir)
     catch_up(days, out_dir, lambda changed, _: table.upsert(changed), "update")
     return table
 
 
-def maintain_wide_rows(
-    spark: SparkSession, inbox: str, out_dir: str, disorder_hours: int | None = None
-) -> VersionedTable:
+def maintain_wide_rows(spark: SparkSession, inbox: str, out_dir: str) -> VersionedTable:
     """Keep one row per market and day in ``wide``, with the series' maxima and the news tone.
 
     The two streams are united and aggregated, not joined, so either may run ahead of the other.
     """
     quoted = {code: name for code, name in FEATURES.items() if name != "tone"}
     readings = only_series(usable(read_inbox(spark, inbox, "observations")), *quoted)
-    records = weighted_records(
-        _news_stream(spark, inbox, disorder_hours), *MARKET, F.to_date("published_at").alias("obs_date")
-    )
+    records = weighted_records(read_inbox(spark, inbox, "news"), *MARKET, F.to_date("published_at").alias("obs_date"))
     wide = (
         readings.unionByName(records, allowMissingColumns=True)
         .groupBy(*MARKET, "obs_date")
@@ -76,7 +60,6 @@ def maintain_sliding_tone(
     spark: SparkSession,
     inbox: str,
     out_dir: str,
-    disorder_hours: int | None = None,
     window_hours: int = 24,
     slide_hours: int = 6,
     late_hours: int = 48,
@@ -86,10 +69,10 @@ def maintain_sliding_tone(
     A record received more than ``late_hours`` after its publication goes to ``too_late`` instead.
     That depends on the record alone, not on a watermark, so batching cannot change the result.
     """
-    records = weighted_records(_news_stream(spark, inbox, disorder_hours), *MARKET, "published_at", "received_at")
+    records = weighted_records(read_inbox(spark, inbox, "news"), *MARKET, "published_at", "received_at")
     keys = [*MARKET, "window_start"]
     schema = "market_id BIGINT, window_start TIMESTAMP_NTZ, n_records BIGINT, total_volume BIGINT, tone DOUBLE"
-    table = VersionedTable(spark, f"{out_dir}/sliding_tone", schema, keys)
+    table = VersionedTable(spark, f"{out_dir}/sliding_tone", f"{schema}, weight DOUBLE", keys)
     too_late = VersionedTable(spark, f"{out_dir}/too_late", records.schema)
     is_late = F.col("received_at") > F.col("published_at") + hours(late_hours)
     window = F.window("published_at", f"{window_hours} hours", f"{slide_hours} hours")
@@ -97,7 +80,8 @@ def maintain_sliding_tone(
     def write_batch(batch: DataFrame, tag: str) -> None:
         with materialized(batch) as new:
             too_late.append(new.filter(is_late), tag)
-            added = new.filter(~is_late).groupBy(*MARKET, window["start"].alias("window_start")).agg(*tone_totals())
+            windows = new.filter(~is_late).groupBy(*MARKET, window["start"].alias("window_start"))
+            added = windows.agg(*partial_tone_totals())
             stored = table.lookup(added, MARKET, "window_start")
             table.upsert(stored.unionByName(added).groupBy(*keys).agg(*merged_tone_totals()), tag)
 
@@ -118,7 +102,7 @@ def stream_sliding_tone(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir)
     for inbox in replay(spark, data_dir, out, "news"):
         table = maintain_sliding_tone(spark, inbox, out)
-    return table.read()
+    return table.read().drop("weight")
 
 
 def stream_wide_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tidegauge.functions.dates import epoch_seconds, hours
 from tidegauge.functions.numbers import is_finite
 from tidegauge.operators.align import fill_panel, merge_maxima, pivot_max
 from tidegauge.operators.index import composite_index
+from tidegauge.operators.planning import salt_of
 from tidegauge.operators.series import lookback_years, only_series, usable, years_before
 from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
 from tidegauge.sinks.folders import materialized, output_folder
@@ -21,6 +22,9 @@ from tidegauge.streaming.runner import catch_up, read_inbox, replay
 MARKET_SERIES = [*MARKET, "series"]
 OBSERVATION_KEY = [*MARKET_SERIES, "obs_date"]
 
+# The stored daily rows are filed under this many hashes of the market, so that a batch reads only its own.
+MARKET_BUCKETS = 32
+
 
 def maintain_revisions(spark: SparkSession, inbox: str, out_dir: str) -> VersionedTable:
     """Keep each date's most recent revision in ``revisions``; rows that cannot be used go to ``quarantine``.
@@ -53,7 +57,7 @@ def maintain_scores(spark: SparkSession, inbox: str, out_dir: str, as_of: date =
     ``as_of`` may move forward from run to run, which restates every market.
     """
     daily_schema = "market_id BIGINT, obs_date DATE, " + ", ".join(f"{name} DOUBLE" for name in FEATURE_COLUMNS)
-    daily = VersionedTable(spark, f"{out_dir}/daily", daily_schema)
+    daily = VersionedTable(spark, f"{out_dir}/daily", f"{daily_schema}, bucket BIGINT", partition_by=["bucket"])
     scores_schema = "market_id BIGINT, obs_date DATE, pc1 DOUBLE, pc2 DOUBLE, score DOUBLE"
     scores = VersionedTable(spark, f"{out_dir}/scores", scores_schema, MARKET)
     still_needed = F.col("obs_date") >= years_before(as_of)
@@ -62,13 +66,17 @@ def maintain_scores(spark: SparkSession, inbox: str, out_dir: str, as_of: date =
         wide = merge_maxima(lookback_years(days, as_of), FEATURE_COLUMNS, MARKET)
         return composite_index(fill_panel(wide, FEATURE_COLUMNS, MARKET), FEATURE_COLUMNS, MARKET)
 
+    def in_buckets(days: DataFrame) -> DataFrame:
+        return days.withColumn("bucket", salt_of("market_id", MARKET_BUCKETS)).hint("rebalance", "bucket")
+
     def write_batch(batch: DataFrame, tag: str) -> None:
-        daily.append(pivot_max(batch, FEATURES, MARKET), tag)
-        daily.compact_if_due(lambda days: merge_maxima(days.filter(still_needed), FEATURE_COLUMNS, MARKET))
-        touched = lookback_years(daily.read_tagged(tag), as_of).select(*MARKET).distinct()
-        scores.upsert(scores_of(daily.read().join(touched, list(MARKET), "left_semi")), f"{as_of}_{tag}")
+        daily.append(in_buckets(pivot_max(batch, FEATURES, MARKET)), tag)
+        daily.compact_if_due(lambda days: in_buckets(merge_maxima(days.filter(still_needed), FEATURE_COLUMNS, MARKET)))
+        touched = lookback_years(daily.read_tagged(tag), as_of).select(*MARKET, "bucket").distinct()
+        nearby = daily.read().filter(F.col("bucket").isin(touched.agg(F.collect_set("bucket")).first()[0]))
+        scores.upsert(scores_of(nearby.join(touched, list(MARKET), "left_semi")), f"{as_of}_{tag}")
 
-    scored_as_of = max((date.fromisoformat(tag.partition("_")[0]) for tag in scores.tags()), default=as_of)
+    scored_as_of = date.fromisoformat((scores.last_tag() or str(as_of)).partition("_")[0])
     if as_of < scored_as_of:
         raise ValueError(f"the scores are already as of {scored_as_of}")
     if as_of > scored_as_of:
@@ -118,16 +126,28 @@ def _merge_spells(spans: DataFrame, patience: Column) -> DataFrame:
     )
 
 
-def _update_alerts(alerts: VersionedTable, spells: DataFrame, now: Column, patience: Column) -> None:
-    """Raise the silences that have lasted too long by ``now``, close ended ones, withdraw refuted ones."""
+def _changed_alerts(alerts: VersionedTable, spells: DataFrame, now: Column, patience: Column) -> DataFrame:
+    """For the series in ``spells``: silences that have lasted too long by ``now``, ended ones and refuted ones."""
     resumed_at = F.lead("first_at").over(Window.partitionBy(*MARKET_SERIES).orderBy("first_at"))
     gaps = spells.select(*MARKET_SERIES, F.col("last_at").alias("silent_since"), resumed_at.alias("resumed_at"))
     due = gaps.withColumn("is_due", F.coalesce("resumed_at", now) > F.col("silent_since") + patience).filter("is_due")
-    stored = alerts.read().select(*alerts.keys, F.col("resumed_at").alias("stored_end"), F.lit(True).alias("is_stored"))
+    raised = alerts.read().join(spells, MARKET_SERIES, "left_semi")
+    stored = raised.select(*alerts.keys, F.col("resumed_at").alias("stored_end"), F.lit(True).alias("is_stored"))
     changes = due.join(stored, list(alerts.keys), "full").filter(
         "is_due IS NULL OR is_stored IS NULL OR resumed_at IS DISTINCT FROM stored_end"
     )
-    alerts.upsert(changes.withColumn(DELETED, F.isnull("is_due")))
+    return changes.withColumn(DELETED, F.isnull("is_due"))
+
+
+def _fallen_silent(last_heard: DataFrame, before: Column, now: Column, patience: Column) -> DataFrame:
+    """The open silences that became too long while the clock went from ``before`` to ``now``."""
+    in_span = last_heard.filter((F.col("last_at") >= before - patience) & (F.col("last_at") < now - patience))
+    return in_span.selectExpr(*MARKET_SERIES, "last_at AS silent_since", "cast(NULL AS TIMESTAMP_NTZ) AS resumed_at")
+
+
+def _clock(heard: DataFrame) -> Column:
+    """The latest ``last_at``, as a literal."""
+    return F.lit(heard.agg(F.max("last_at").cast("string")).first()[0]).cast("timestamp_ntz")
 
 
 def _end_of(day: date) -> Column:
@@ -146,11 +166,14 @@ def maintain_silences(
 
     The monitor's clock is the latest arrival of any feature. With a ``last_day`` it ignores later
     arrivals, and once that day ``is_over`` the clock moves to its end. All that the monitor
-    remembers is ``spells``: the first and last arrival of each stretch without a silence.
+    remembers is ``spells``: the first and last arrival of each stretch without a silence, and for each series
+    the very last in ``last_heard``. A batch revisits only the spells of the series that it touches.
     """
     patience = hours(patience_hours)
     spells_schema = "market_id BIGINT, series STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
     spells = VersionedTable(spark, f"{out_dir}/spells", spells_schema, MARKET_SERIES)
+    last_heard_schema = "market_id BIGINT, series STRING, last_at TIMESTAMP_NTZ"
+    last_heard = VersionedTable(spark, f"{out_dir}/last_heard", last_heard_schema, MARKET_SERIES)
     alerts_schema = "market_id BIGINT, series STRING, silent_since TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ"
     alerts = VersionedTable(spark, f"{out_dir}/alerts", alerts_schema, [*MARKET_SERIES, "silent_since"])
 
@@ -162,15 +185,21 @@ def maintain_silences(
         )
         known = spells.read().join(spans, MARKET_SERIES, "left_semi")
         spells.upsert(_merge_spells(known.unionByName(spans.select(known.columns)), patience), tag)
-        heard = spells.read()
-        _update_alerts(alerts, heard, heard.select(F.max("last_at")).scalar(), patience)
+        touched, earlier = spells.read_tagged(tag), last_heard.read()
+        latest = touched.groupBy(*MARKET_SERIES).agg(F.max("last_at").alias("last_at"))
+        now = _clock(earlier.union(touched.drop("first_at")))
+        untouched = _fallen_silent(earlier, _clock(earlier), now, patience).join(latest, MARKET_SERIES, "left_anti")
+        changes = _changed_alerts(alerts, touched, now, patience)
+        alerts.upsert(changes.unionByName(untouched, allowMissingColumns=True), tag)
+        last_heard.upsert(latest, tag)
 
     arrivals = only_series(usable(read_inbox(spark, inbox, "observations")), *FEATURES)
     if last_day:
         arrivals = arrivals.filter(F.col("received_at") < _end_of(last_day))
     catch_up(arrivals.select(*MARKET_SERIES, "received_at"), out_dir, write_batch)
     if last_day and is_over:
-        _update_alerts(alerts, spells.read(), _end_of(last_day), patience)
+        heard = last_heard.read()
+        alerts.upsert(_fallen_silent(heard, _clock(heard), _end_of(last_day), patience))
     return alerts
 
 
