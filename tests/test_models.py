@@ -11,12 +11,19 @@ import pytest
 from tests.awkward import FEATURE_CODES, awkward_tables
 from tests.brute_force import standard_rows
 from tests.support import assert_rows, day, duck, frame, moment, rows, stored, write_tables
+from tidegauge.operators import planning
+from tidegauge.operators.align import pivot_max
 from tidegauge.operators.clustering import kmeans
+from tidegauge.operators.factors import dynamic_factor
+from tidegauge.operators.scale import minmax_score
+from tidegauge.operators.series import lookback_years
 from tidegauge.plans import learning
 from tidegauge.plans.coverage import bias_adjusted_tone, outlet_bias
 from tidegauge.plans.cross_market import common_factor
 from tidegauge.plans.panels_sql import DAILY, YEAR
 from tidegauge.plans.tone_sql import PLACED
+from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
+from tidegauge.sources.tables import read_table
 
 
 def test_common_factor_is_the_leading_singular_vector(spark, awkward_dir, out):
@@ -43,7 +50,9 @@ def test_outlet_bias_is_near_the_dense_solution(spark, request, tables):
     assert_rows(outlet_bias(spark, data_dir), zip(design.columns, design.sum().astype(int), bias), tolerance=0.005)
 
 
-def test_adjusted_tone_hardly_moves_with_the_outlet_mix(spark, tmp_path):
+@pytest.mark.usefixtures("without_broadcasts")
+def test_adjusted_tone_hardly_moves_with_the_outlet_mix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(planning, "ROWS_PER_SALT", 20)
     reports = [(number, "glad", 2.0, 1 + 8 * (number % 2)) for number in range(200)]
     reports += [(number, "glum", -2.0, 9 - 8 * (number % 2)) for number in range(200)]
     news = [
@@ -94,9 +103,9 @@ def test_there_are_fewer_regimes_only_with_fewer_distinct_rows(spark, tmp_path,
     assert [regime for _, _, regime, _ in rows(labels)] == regimes
 
 
-def test_rare_rows_that_the_sample_misses_still_get_their_clusters(spark):
+def test_rare_rows_get_their_clusters(spark):
     points = frame(spark, "x DOUBLE", [(0.1,)] * 2000 + [(5.0,), (-5.0,)])
-    cluster, centres = kmeans(points, ["x"], 4, sample_rows=10)
+    cluster, centres = kmeans(points, ["x"], 4)
     assert rows(points.groupBy(cluster).count()) == [(1, 1), (2, 2000), (3, 1)]
     assert centres[:, 0] == pytest.approx([-5, 0.1, 5])
 
@@ -174,3 +183,16 @@ def test_the_dynamic_factor_recovers_a_planted_one(spark, tmp_path):
     assert np.corrcoef(found["factor"], truth[-len(found) :])[0, 1] > 0.97
     assert found.loc[day(47), "std_error"] > 1.5 * found["std_error"].median()
     assert (found["score"].min(), found["score"].max()) == (0, 100)
+
+
+def test_more_passes_move_no_factor_score_and_too_few_are_reported(spark, sample_dir):
+    wide = pivot_max(lookback_years(read_table(spark, sample_dir, "observations"), AS_OF), FEATURES, MARKET)
+
+    def fitted(**limits) -> pd.DataFrame:
+        factors = dynamic_factor(wide, FEATURE_COLUMNS, MARKET, AS_OF, **limits)
+        return minmax_score(factors, "factor", MARKET).toPandas().set_index([*MARKET, "obs_date"])
+
+    usual = fitted()
+    assert usual["converged"].all()
+    assert (usual["score"] - fitted(tolerance=0.0, max_cycles=200)["score"]).abs().max() < 0.01
+    assert not fitted(max_cycles=1)["converged"].any()

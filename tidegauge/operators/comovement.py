@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.arrays import dense_by_age
+from tidegauge.functions.arrays import chunks, dense_by_age
 from tidegauge.operators.factors import YEAR_DAYS
 from tidegauge.operators.graph import connected_components
 from tidegauge.operators.planning import salt_of, with_group_aggregate
 from tidegauge.sinks.folders import materialize
 
 TILE_MEMBERS = 1000
+PAIRS_AT_ONCE = 1024
 
 
 def _correlated(left: np.ndarray, right: np.ndarray, threshold: float, min_shared: int) -> np.ndarray:
@@ -32,10 +33,14 @@ def _correlated(left: np.ndarray, right: np.ndarray, threshold: float, min_share
 
     # Where a series barely moves on the shared days, these sums cancel; look at the values instead.
     enough = shared >= min_shared
-    for i, j in np.argwhere(enough & ((scatter_x <= 1e-6 * raw_x) | (scatter_y <= 1e-6 * raw_y))):
-        both = ~np.isnan(left[i] + right[j])
-        a, b = left[i, both], right[j, both]
-        linked[i, j] = np.ptp(a) > 0 and np.ptp(b) > 0 and np.corrcoef(a - a[0], b - b[0])[0, 1] >= threshold
+    i, j = np.nonzero(enough & ((scatter_x <= 1e-6 * raw_x) | (scatter_y <= 1e-6 * raw_y)))
+    for part in chunks(len(i), PAIRS_AT_ONCE):
+        pairs = np.stack([left[i[part]], right[j[part]]])
+        both = ~np.isnan(pairs).any(axis=0)
+        moves = np.where(both, pairs - pairs[:, np.arange(len(both)), both.argmax(axis=1), None], 0)
+        a, b = (moves - moves.sum(axis=2, keepdims=True) / both.sum(axis=1, keepdims=True)) * both
+        spread = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+        linked[i[part], j[part]] = (spread > 0) & ((a * b).sum(axis=1) >= threshold * spread)
     return linked & enough
 
 

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.arrays import chunks, flat_values, regroup
+from tidegauge.sinks.folders import materialize
 
 CELL_ROWS = 4096
 SAMPLE_PER_CELL = 16
@@ -54,15 +57,15 @@ class _Cells:
             parts[2 * node], parts[2 * node + 1] = points[~above], points[above]
         return cls(axis, cut, np.array([len(points) for points in parts.values()]))
 
-    def near(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of point and cell, by point: its own cell and those closer than its radius."""
+    def near(self, points: np.ndarray, radius: np.ndarray, levels: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of point and cell, by point: those closer than its radius, and its own up to ``levels`` up."""
         owner, node, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros_like(points)
-        for _ in range(len(self.cut).bit_length() - 1):
+        for height in range(len(self.cut).bit_length() - 1, 0, -1):
             axis = self.axis[node]
             offset = points[owner, axis] - self.cut[node]
             across = gaps.copy()
             across[np.arange(len(node)), axis] = offset
-            reached = np.linalg.norm(across, axis=1) < radius[owner]
+            reached = (np.linalg.norm(across, axis=1) < radius[owner]) | (height <= levels)
             same_side = 2 * node + (offset > 0)
             owner = np.concatenate([owner, owner[reached]])
             node = np.concatenate([same_side, same_side[reached] ^ 1])
@@ -97,12 +100,20 @@ def _scan(queries: pa.Table, rows: pa.Table, p: int, count: int) -> pa.Table:
     return found.append_column("distance", [np.concatenate(distance)])
 
 
+def _without_spare_copies(rows: pa.Table, p: int, count: int) -> pa.Table:
+    """Of identical points, only the first ``count`` of a panel, and twice as many in all, can be anyone's nearest."""
+    rows = rows.sort_by([("panel", "ascending"), ("obs_date", "ascending")])
+    places = pd.DataFrame(_points(rows, p)).assign(panel=rows["panel"].to_numpy())
+    return rows.take(places.groupby([*range(p), "panel"]).head(count).groupby([*range(p)]).head(2 * count).index.values)
+
+
 def _search(queries: pa.Table, rows: pa.Table, p: int, count: int, block_rows: int) -> pa.Table:
     """Like ``_scan``, but a crowded cell is itself cut into blocks, and searched the way the table is."""
     if len(rows) <= 4 * block_rows or not len(queries):
         return _scan(queries, rows, p, count)
+    rows = _without_spare_copies(rows, p, count)
     asked, offered = _points(queries, p), _points(rows, p)
-    blocks = _Cells.around(offered, math.ceil(math.log2(len(rows) / block_rows)))
+    blocks = _Cells.around(offered, max(math.ceil(math.log2(len(rows) / block_rows)), 0))
     _, home = blocks.near(offered, np.zeros(len(offered)))
 
     def nearest_within(radius: np.ndarray) -> pa.Table:
@@ -146,25 +157,25 @@ def nearest_in_other_panels(
     n_parts = np.maximum(np.ceil(cells.sampled / fraction / task_rows), 1).astype("int64")
 
     @F.arrow_udf("ARRAY<STRUCT<cell: BIGINT, n_parts: BIGINT>>")
-    def cells_near(points: pa.Array, radius: pa.Array) -> pa.Array:
-        owner, cell = cells.near(flat_values(points).reshape(-1, p), flat_values(radius))
+    def cells_near(points: pa.Array, radius: pa.Array, levels: pa.Array) -> pa.Array:
+        owner, cell = cells.near(flat_values(points).reshape(-1, p), flat_values(radius), levels[0].as_py())
         found = pa.StructArray.from_arrays([cell, n_parts[cell]], ["cell", "n_parts"])
         return regroup(found, np.bincount(owner, minlength=len(points)))
 
-    placed = (
+    placed = materialize(
         rows.select(F.col(key).cast("bigint").alias("panel"), "obs_date", point)
-        .select("*", F.inline(cells_near("point", F.lit(0.0))))
+        .select("*", F.inline(cells_near("point", F.lit(0.0), F.lit(0))))
         .withColumn("part", F.pmod(F.xxhash64("panel", "obs_date"), "n_parts"))
         .drop("n_parts")
     )
 
-    def search(askers: DataFrame, radius: Column) -> DataFrame:
-        probes = askers.select("asker", "point", F.inline(cells_near("point", radius))).withColumn(
-            "part", F.expr("explode(sequence(0, n_parts - 1))")
-        )
+    def search(askers: DataFrame, radius: Column, levels: int = 0) -> DataFrame:
+        probes = askers.select("asker", "point", F.inline(cells_near("point", radius, F.lit(levels))))
+        probes = materialize(probes.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))")))
+        probed = placed.join(F.broadcast(probes.select("cell").distinct()), "cell", "left_semi")
         candidates = (
             probes.groupBy("cell", "part")
-            .cogroup(placed.toDF(*placed.columns).groupBy("cell", "part"))
+            .cogroup(probed.groupBy("cell", "part"))
             .applyInArrow(
                 lambda asked, offered: _search(asked, offered, p, count, cell_rows),
                 "panel BIGINT, obs_date DATE, asker BIGINT, distance DOUBLE",
@@ -173,7 +184,14 @@ def nearest_in_other_panels(
         nearest_first = Window.partitionBy("asker").orderBy(*_NEAREST_FIRST)
         return candidates.withColumn("rank", F.row_number().over(nearest_first)).filter(F.col("rank") <= count)
 
-    askers = queries.select(F.col(key).cast("bigint").alias("asker"), point)
-    reach = search(askers, F.lit(0.0)).filter(F.col("rank") == count).select("asker", "distance")
-    radius = F.coalesce(_just_beyond(F.col("distance")), F.lit(math.inf))
-    return search(askers.join(reach, "asker", "left"), radius).withColumnRenamed("asker", key)
+    # A query with too few foreign rows in its own cell looks in the parent cell, and so on upwards.
+    unbounded, bounded = queries.select(F.col(key).cast("bigint").alias("asker"), point), []
+    for levels in range(depth):
+        reach = search(unbounded, F.lit(0.0), levels).filter(F.col("rank") == count).select("asker", "distance")
+        measured = materialize(unbounded.join(reach, "asker", "left"))
+        bounded.append(measured.filter("distance IS NOT NULL"))
+        unbounded = measured.filter("distance IS NULL").drop("distance")
+        if unbounded.isEmpty():
+            break
+    askers = reduce(DataFrame.union, bounded, unbounded.withColumn("distance", F.lit(math.inf)))
+    return search(askers, _just_beyond(F.col("distance"))).withColumnRenamed("asker", key)

@@ -15,8 +15,8 @@ from tidegauge.functions.components import inverse_deviation, outer, unpack_mome
 from tidegauge.functions.text import quoted
 from tidegauge.operators.align import attach
 from tidegauge.operators.pca import assign_batches, batch_moments
-from tidegauge.operators.planning import parallelism
-from tidegauge.sinks.folders import materialize
+from tidegauge.operators.planning import copied_per_salt, hot_keys, parallelism, salted
+from tidegauge.sinks.folders import LoopState, materialize
 
 # A predictor that deviates less than this is treated as constant.
 MIN_DEVIATION = 1e-9
@@ -35,17 +35,18 @@ def fit_ridge(
     p = len(predictors)
 
     @F.arrow_udf("STRUCT<centre: ARRAY<DOUBLE>, slopes: ARRAY<DOUBLE>>")
-    def solve(origin: pa.Array, moments: pa.Array) -> pa.Array:
+    def solve(gains: pa.Array, origins: pa.Array, moments: pa.Array) -> pa.Array:
+        gain, origin = (flat_values(column).reshape(-1, p + 1) for column in (gains, origins))
         count, mean, scatter = unpack_moments(flat_values(moments).reshape(len(moments), -1), p + 1)
         variance = np.diagonal(scatter, axis1=1, axis2=2)[:, :p] / count[:, None]
-        scale = inverse_deviation(np.where(variance < MIN_DEVIATION**2, 0, variance))
+        scale = inverse_deviation(np.where(np.sqrt(np.abs(variance)) < MIN_DEVIATION * gain[:, :p], 0, variance))
         normal = scatter[:, :p, :p] * outer(scale) + penalty * np.eye(p)
         slopes = np.linalg.solve(normal, (scatter[:, :p, p] * scale)[:, :, None])[:, :, 0] * scale
-        centre = mean + flat_values(origin).reshape(-1, p + 1)
+        centre, slopes = (mean + origin) / gain, slopes * gain[:, :p] / gain[:, p:]
         return pa.StructArray.from_arrays([to_lists(centre), to_lists(slopes)], ["centre", "slopes"])
 
     summaries = batch_moments(assign_batches(examples, keys, batch_size=None), [*predictors, target], keys)
-    return summaries.withColumn("model", solve("origin", "moments")).select(*keys, "n_rows", "model.*")
+    return summaries.withColumn("model", solve("gain", "origin", "moments")).select(*keys, "n_rows", "model.*")
 
 
 def predict_ridge(
@@ -68,6 +69,7 @@ def _conjugate_gradients(
     effect, residual, direction, image = map(F.col, ["effect", "residual", "direction", "image"])
     scaled = residual / F.col("diagonal")
     state, energy = state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), math.inf
+    stored = LoopState()
     for _ in range(MAX_ITERATIONS):
         previous_energy = energy
         worst, energy, drift = state.agg(F.max(F.abs(residual)), F.sum(residual * scaled), F.avg(scaled)).first()
@@ -75,25 +77,26 @@ def _conjugate_gradients(
             return state
         heading = state.withColumn("direction", scaled - drift + energy / previous_energy * direction)
         curvature = Observation()
-        state = materialize(multiply(heading).observe(curvature, F.sum(direction * image).alias("value")))
+        state = stored.advance(multiply(heading).observe(curvature, F.sum(direction * image).alias("value")))
         step = energy / curvature.get["value"]
         state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
     raise RuntimeError(f"no convergence in {MAX_ITERATIONS} iterations")
 
 
-def shrunken_effects(
-    records: DataFrame, value: str, source: str, cell: Sequence[str], penalty: float, tolerance: float
-) -> DataFrame:
+def shrunken_effects(pairs: DataFrame, source: str, cell: Sequence[str], penalty: float, tolerance: float) -> DataFrame:
     """Split values into a free level per cell and a ridge-penalised ``effect`` per source.
 
+    ``pairs`` has, per source and cell, the number ``n`` of values and their ``total``; it is read twice.
     With the levels eliminated, the effects solve one sparse linear system: a graph Laplacian plus
     ``penalty`` on the diagonal. Its vectors are tables, so there may be any number of sources. Such
     a matrix turns a residual ``r`` into an error of at most ``max|r| / penalty``, which proves every
     effect to be within ``tolerance``. Also returns each source's ``n_records``.
     """
     cell = list(cell)
-    pairs = records.groupBy(source, *cell).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
+    hot = hot_keys(pairs.groupBy(source).count(), [source])
+    pairs = salted(pairs.select(source, *cell, "n", "total"), hot, F.struct(*cell))
     # Kept by cell, the links stay where they are for as long as the sources fit a broadcast.
+    # Beyond that they are shuffled by source and salt, so a dominant source is spread over many tasks.
     links = pairs.repartition(parallelism(pairs), *cell).sortWithinPartitions(cell).persist()
 
     def beside_cells(weighted: DataFrame, total: str) -> DataFrame:
@@ -101,7 +104,8 @@ def shrunken_effects(
         return links.join(cells.hint("merge"), cell)
 
     def multiply(state: DataFrame) -> DataFrame:
-        levelled = beside_cells(links.join(state.select(source, "direction"), source), "n * direction")
+        directions = copied_per_salt(state.select(source, "direction"), hot)
+        levelled = beside_cells(links.join(directions, [source, "_salt"]), "n * direction")
         absorbed = levelled.groupBy(source).agg(F.expr("sum(n * level) AS absorbed"))
         image = F.expr(f"(n_records + {penalty}D) * direction - absorbed")
         return state.join(absorbed, source).withColumn("image", image).drop("absorbed")

@@ -10,45 +10,63 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import format_time, month_start
 from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.text import matching_themes
+from tidegauge.operators.planning import hot_keys, salted_join
 from tidegauge.operators.regression import shrunken_effects
-from tidegauge.operators.tone import distinct_records, economic_news, filter_themes, mean_tone, weighted_records
+from tidegauge.operators.tone import distinct_records, economic_news, filter_themes, mean_tone, partial_tone_totals
 from tidegauge.settings import ECONOMIC_PREFIX, MARKET
-from tidegauge.sinks.folders import output_folder
+from tidegauge.sinks.folders import materialize, output_folder
 from tidegauge.sinks.versioned import publish_table
 from tidegauge.sources.tables import read_table
 
 # 2 ** 13 registers: 4 KB per sketch and a standard error of about 1.1%.
 SKETCH_BITS = 13
 
+MARKET_DAY = [*MARKET, "news_date"]
+
 
 def _scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return economic_news(read_table(spark, data_dir, "news")).filter(is_finite("tone"))
 
 
+def _outlet_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored news reduced to outlet, market and day: ``n`` tones, their plain ``total`` and their weighted mean."""
+    news_date = F.to_date("published_at").alias("news_date")
+    records = distinct_records(_scored_news(spark, data_dir), *MARKET, news_date, "outlet", "tone", "volume")
+    totals = records.groupBy("outlet", *MARKET_DAY).agg(F.sum("tone").alias("total"), *partial_tone_totals())
+    return materialize(totals.withColumnRenamed("n_records", "n"))
+
+
+def _biases(outlet_days: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    effects = shrunken_effects(outlet_days.filter("outlet IS NOT NULL"), "outlet", MARKET_DAY, penalty, tolerance)
+    return effects.withColumnRenamed("effect", "bias")
+
+
 def outlet_bias(spark: SparkSession, data_dir: str, penalty: float = 10.0, tolerance: float = 0.005) -> DataFrame:
     """Each outlet's habitual slant, apart from the mood of the markets and days that it covers.
 
     The ``penalty`` pulls outlets with few records towards no bias. Biases are within ``tolerance``
     of the exact least-squares solution.
     """
-    attributed = _scored_news(spark, data_dir).filter("outlet IS NOT NULL")
-    records = distinct_records(attributed, *MARKET, F.to_date("published_at").alias("news_date"), "outlet", "tone")
-    effects = shrunken_effects(records, "tone", "outlet", [*MARKET, "news_date"], penalty, tolerance)
-    return effects.withColumnRenamed("effect", "bias")
+    return _biases(_outlet_days(spark, data_dir), penalty, tolerance)
 
 
-def bias_adjusted_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+def bias_adjusted_tone(
+    spark: SparkSession, data_dir: str, penalty: float = 10.0, tolerance: float = 0.005
+) -> DataFrame:
     """The daily economic ``tone`` beside ``adjusted_tone``, which a changing mix of outlets does not move.
 
     Each record's tone is corrected by its outlet's bias; records without an outlet stay as they are.
     """
-    news_date = F.to_date("published_at").alias("news_date")
-    records = weighted_records(read_table(spark, data_dir, "news"), *MARKET, news_date, "outlet")
-    slant = F.sum(F.coalesce("bias", F.lit(0.0)) * F.col("volume")) / F.sum(F.col("volume").cast("double"))
+    days = _outlet_days(spark, data_dir)
+    biases = _biases(days, penalty, tolerance)
+    hot = hot_keys(biases, ["outlet"], "n_records")
+    attributed = salted_join(days.filter("outlet IS NOT NULL"), biases, ["outlet"], hot, F.struct(*MARKET_DAY))
+    slant = F.sum(F.coalesce("bias", F.lit(0.0)) * F.col("weight")) / F.sum("weight")
     return (
-        records.join(outlet_bias(spark, data_dir), "outlet", "left")
-        .groupBy(*MARKET, "news_date")
-        .agg(mean_tone().alias("tone"), (mean_tone() - slant).alias("adjusted_tone"))
+        attributed.unionByName(days.filter("outlet IS NULL"), allowMissingColumns=True)
+        .filter("weight > 0")
+        .groupBy(*MARKET_DAY)
+        .agg(mean_tone("weight").alias("tone"), (mean_tone("weight") - slant).alias("adjusted_tone"))
     )
 
 
