@@ -10,26 +10,30 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import seconds_between, weekdays_between, weekly_dates_between
 from tidegauge.operators.align import by_date, date_spine, forward_fill, pivot_max
 from tidegauge.operators.outliers import robust_zscore
-from tidegauge.operators.planning import with_computed
+from tidegauge.operators.planning import salt_of, with_computed
 from tidegauge.operators.series import apply_catalog, lookback_years, usable
 from tidegauge.plans.panels import market_holidays
 from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
-from tidegauge.sources.tables import catalog_codes, read_table
+from tidegauge.sources.tables import read_table
 
 MARKET_SERIES = [*MARKET, "series"]
+GRID_TILES = 16
 
 
 def latest_observation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The latest value and its age for every market and catalogued series; null if it never reported."""
-    codes = catalog_codes(read_table(spark, data_dir, "series_catalog"))
+    codes = read_table(spark, data_dir, "series_catalog")
     latest = (
         usable(read_table(spark, data_dir, "observations"))
-        .filter(F.col("series").isin(codes) & (F.col("obs_date") <= as_of))
+        .filter(F.col("obs_date") <= as_of)
         .groupBy(*MARKET_SERIES)
         .agg(F.max(F.struct("obs_date", "obs_value")).alias("latest"))
     )
-    every_series = F.explode(F.lit(codes).cast("array<string>")).alias("series")
-    expected = read_table(spark, data_dir, "markets").select(*MARKET, every_series)
+    # Every market is owed every series. Both are dealt into tiles, so that neither has to be small.
+    every_tile = F.expr(f"explode(sequence(0L, {GRID_TILES - 1}))")
+    markets = read_table(spark, data_dir, "markets").select(*MARKET, salt_of("market_id", GRID_TILES).alias("row"))
+    series = codes.select("series", salt_of("series", GRID_TILES).alias("column"), every_tile.alias("row"))
+    expected = markets.withColumn("column", every_tile).join(series, ["row", "column"])
     return expected.join(latest, MARKET_SERIES, "left").select(
         *MARKET_SERIES,
         F.col("latest.obs_date").alias("last_date"),

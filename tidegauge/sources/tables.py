@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.sinks.folders import subfolders
 from tidegauge.sinks.versioned import VersionedTable
 
-MAX_CATALOG_SERIES = 100_000
-
 SCHEMAS = {
     "series_catalog": (
         "series STRING, alias_name STRING, frequency STRING, week_end INT, snapshot_pos INT, index_pos INT"
@@ -41,11 +39,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if subfolders(spark, f"{data_dir}/landed/{name}"):
         return VersionedTable(spark, f"{data_dir}/landed/{name}", SCHEMAS[name]).read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def catalog_codes(catalog: DataFrame) -> list[str]:
-    """The series codes of a catalog, which is configuration and must be small."""
-    codes = [row.series for row in catalog.select("series").take(MAX_CATALOG_SERIES + 1)]
-    if len(codes) > MAX_CATALOG_SERIES:
-        raise ValueError(f"the catalog lists more than {MAX_CATALOG_SERIES} series")
-    return codes
