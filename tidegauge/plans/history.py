@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.align import attach, fill_panel, latest_row, merge_maxima, pivot_max
@@ -19,8 +19,10 @@ from tidegauge.operators.pca import (
     fit_incremental_pca,
     project_components,
 )
+from tidegauge.operators.planning import parallelism
 from tidegauge.operators.scale import score_in_extent, value_extent, zscore
 from tidegauge.operators.series import lookback_years, years_before
+from tidegauge.plans.learning import stress_verdicts
 from tidegauge.plans.panels import market_panel
 from tidegauge.plans.scores import market_scores
 from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, MARKET
@@ -59,7 +61,7 @@ def score_table_refresh(
     """
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/scores", SCORES_SCHEMA)
     previous = previous_month_end(as_of)
-    if str(previous) not in table.tags():
+    if not table.has(str(previous)):
         table.replace(market_scores(spark, data_dir, previous), str(previous))
     table.replace(market_scores(spark, data_dir, as_of), str(as_of))
 
@@ -109,6 +111,37 @@ def index_backfill(
     return table.read()
 
 
+def stress_backtest(spark: SparkSession, data_dir: str, tie: float = 1e-6) -> DataFrame:
+    """Whether each market's reading told stress from calm, using only what had arrived before each verdict.
+
+    ``auc`` is the share of the pairs of a stressed and a calm verdict in which the stressed one read higher,
+    a ``tie`` counting half. Below 0.5, the market's index falls under stress.
+    """
+    keys, label_date = [*MARKET, "label_date", "stressed"], F.col("label_date")
+    obs = read_table(spark, data_dir, "observations").withColumn("arrived", F.to_date("received_at"))
+    # Both sides are reduced to what the calendar bounds before they meet.
+    days = pivot_max(obs, FEATURES, [*MARKET, "arrived"]).join(stress_verdicts(spark, data_dir), list(MARKET))
+    known = lookback_years(days, label_date).filter("arrived < label_date")
+    wide = merge_maxima(known.repartition(parallelism(obs), *keys), FEATURE_COLUMNS, keys)
+    scored = composite_index(fill_panel(wide, FEATURE_COLUMNS, keys), FEATURE_COLUMNS, keys).filter("varies")
+    readings = (
+        latest_row(scored, keys)
+        .groupBy(*MARKET)
+        .agg(
+            F.expr("collect_list(score) FILTER (WHERE stressed = 1) AS stressed"),
+            F.expr("collect_list(score) FILTER (WHERE stressed = 0) AS calm"),
+        )
+    )
+
+    def add_half_points(so_far: Column, score: Column) -> Column:
+        beaten = F.filter("calm", lambda calm: score - calm > tie)
+        return so_far + F.size(beaten) + F.size(F.filter("calm", lambda calm: score - calm >= -tie))
+
+    n_stressed, n_calm = (F.size(name).cast("bigint") for name in ("stressed", "calm"))
+    auc = F.try_divide(F.aggregate("stressed", F.lit(0.0), add_half_points), 2 * n_stressed * n_calm)
+    return readings.select(*MARKET, n_stressed.alias("n_stressed"), n_calm.alias("n_calm"), auc.alias("auc"))
+
+
 def pca_batch_trace(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF, batches_per_pass: int = 4
 ) -> DataFrame:
@@ -165,7 +198,7 @@ def frozen_model_scoring(
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/models", FROZEN_SCHEMA)
     period = f"{train_from}_{train_through}"
     panel = market_panel(spark, data_dir, as_of=None)
-    if period not in table.tags():
+    if not table.has(period):
         panel = materialize(panel.filter(F.col("obs_date") >= train_from))
         table.replace(fit_frozen_models(panel, train_from, train_through), period)
     return score_with_frozen_models(panel, table.read_tagged(period))

@@ -44,3 +44,22 @@ JOIN (SELECT market_id, {_SCALERS} FROM {_TRAINING} GROUP BY 1) USING (market_id
 JOIN (SELECT market_id, min(raw_index) AS low, max(raw_index) AS high FROM scored GROUP BY 1) USING (market_id)
 JOIN models ON model_id = market_id
 WHERE varies AND year(obs_date) > 2023"""
+
+_KNOWN_BEFORE_VERDICTS = f"""(
+    SELECT struct_pack(id := market_id, label_date, stressed) AS market_id, series, obs_date, obs_value
+    FROM {USABLE} JOIN (
+        SELECT market_id, label_date, max(stressed) AS stressed FROM stress_labels WHERE stressed IN (0, 1) GROUP BY ALL
+    ) USING (market_id)
+    WHERE obs_date BETWEEN label_date - INTERVAL 1 YEAR AND label_date AND received_at < label_date)"""
+
+STRESS_BACKTEST = f"""
+WITH RECURSIVE {index_tables(complete(_KNOWN_BEFORE_VERDICTS))},
+read AS MATERIALIZED (
+    SELECT label.id AS market_id, label.stressed AS stressed, score
+    FROM (SELECT market_id AS label, arg_max(score, obs_date) AS score FROM scored WHERE varies GROUP BY 1)),
+pairs AS (
+    SELECT market_id, avg(if(abs(a.score - b.score) <= 1e-6, 0.5, (a.score > b.score)::INT)) AS auc
+    FROM read a JOIN read b USING (market_id) WHERE a.stressed = 1 AND b.stressed = 0 GROUP BY 1)
+SELECT market_id, count(*) FILTER (stressed = 1) AS n_stressed, count(*) FILTER (stressed = 0) AS n_calm,
+       max(auc) AS auc
+FROM read LEFT JOIN pairs USING (market_id) GROUP BY 1"""

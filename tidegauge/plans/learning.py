@@ -50,6 +50,12 @@ def regime_clusters(
     return rows.withColumn("regime", regime).select(*MARKET, "obs_date", "regime", distance.alias("distance"))
 
 
+def stress_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' verdict per market and ``label_date``: ``stressed`` if any of them said so."""
+    labels = read_table(spark, data_dir, "stress_labels").filter("stressed IN (0, 1)")
+    return labels.groupBy(*MARKET, "label_date").agg(F.max("stressed").alias("stressed"))
+
+
 def stress_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -64,12 +70,7 @@ def stress_classifier(
     If the earlier verdicts are all alike, there is no model and probabilities are null.
     """
     out = output_folder(spark, out_dir)
-    verdicts = (
-        read_table(spark, data_dir, "stress_labels")
-        .filter("stressed IN (0, 1)")
-        .groupBy(*MARKET, F.col("label_date").alias("obs_date"))
-        .agg(F.max("stressed").cast("double").alias("label"))
-    )
+    verdicts = stress_verdicts(spark, data_dir).selectExpr(*MARKET, "label_date AS obs_date", "double(stressed) label")
     standard = zscore(market_panel(spark, data_dir, as_of), FEATURE_COLUMNS, MARKET)
     rows = materialize(
         standard.join(verdicts, [*MARKET, "obs_date"], "left")
