@@ -81,7 +81,7 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
         point, (value, gradient) = point + direction, trial
 
 
-def train(chains: pa.ListArray, n_ties: int, penalty: float = 1.0, tolerance: float = 1e-4) -> Crf:
+def train(chains: pa.ListArray, n_ties: int, penalty: float = 0.5, tolerance: float = 1e-4) -> Crf:
     """Maximise the L2-penalised likelihood of chains of items with ``features``, ``tie`` and ``label``."""
     lengths, items = chains.value_lengths().to_numpy(), chains.flatten()
     if not len(items):

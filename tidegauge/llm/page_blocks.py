@@ -32,10 +32,10 @@ ENDED_BY = {
 PART_WORDS = {
     "story": "article articlebody blogpost entry post prose story",
     "content": "body content main primary text",
-    "menu": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager pagination tabs toc toolbar topnav",
+    "menu": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager pagination tabs toc topnav",
     "header": "brand head header logo masthead top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary more popular rail recommended related secondary side sidebar teaser trending widget",
+    "sidebar": "aside complementary popular rail recommended related secondary side sidebar teaser trending widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
     "advert": "ad ads adsbygoogle advert advertisement advertising banner promo promotion sponsor sponsored",
     "form": "button fieldset form label login newsletter search signup subscribe",
@@ -44,16 +44,19 @@ PART_WORDS = {
 }
 PARTS = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 STORY_PARTS = frozenset({"story", "content"})
+# Some sites wrap the whole page in a form.
+OPEN_PARTS = STORY_PARTS | {"form"}
 
 # Wording that is typical of a page's furniture.
 CUES = re.compile(
-    r"©|cookie|copyright|rights reserved|privacy|subscribe|newsletter|advertis|sponsored|log in|sign up|sign in|"
-    r"read more|share |comments?\b|reply|related"
+    r"(?P<legal>©|copyright|rights reserved)|(?P<notice>cookie|privacy)|(?P<advert>advertis|sponsored)|"
+    r"(?P<form>subscribe|newsletter|log in|sign up|sign in)|(?P<other>read more|share |comments?\b|reply|related)"
 )
 
 # How a block is tied to the one before it: not at all, as a cousin, or as a sibling.
 N_TIES = 3
 
+_TOPIC_OR_LAYOUT = re.compile(r"(?<!\S)(?:tag|category|has|with|no)-\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -79,12 +82,12 @@ def _named_parts(tag: str, attributes: list[tuple[str, str | None]]) -> frozense
     parts = {PARTS.get(tag)}
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop") and value:
-            parts.update(PARTS.get(word.lower()) for word in _NAME_WORD.findall(value))
+            parts.update(PARTS.get(word.lower()) for word in _NAME_WORD.findall(_TOPIC_OR_LAYOUT.sub("", value)))
         elif name == "hidden" or (name, value) == ("aria-hidden", "true"):
             parts.add("hidden")
         elif name == "style" and _INVISIBLE.search(value or ""):
             parts.add("hidden")
-    parts.discard(None)
+    parts -= {None, "meta"} if tag == "article" else {None}
     return frozenset(parts - STORY_PARTS or parts)
 
 
@@ -154,26 +157,49 @@ def _lineage(elements: list[_Element], number: int) -> list[int]:
     return found
 
 
-def _headline(page: _BlockReader) -> int | None:
-    """The heading that most looks like the article's own: not a link, inside a story, and echoed by the title."""
+def _zones(elements: list[_Element]) -> list[frozenset[str]]:
+    """For each element, the named parts of the page in which it lies."""
     zones = [frozenset()]
-    for element in page.elements[1:]:
+    for element in elements[1:]:
         zones.append(zones[element.parent] | element.parts if element.parts else zones[element.parent])
+    return zones
+
+
+def _headline(page: _BlockReader, zones: list[frozenset[str]]) -> int | None:
+    """The heading that most looks like the article's own: not a link, not furniture, and echoed by the title."""
 
     def merit(number: int) -> tuple:
         text, element, link_share = page.blocks[number]
-        in_story = bool(zones[element] & STORY_PARTS)
-        return link_share < 0.5, in_story or not zones[element], len(text) * (text in page.title_text), in_story
+        in_story, echo = bool(zones[element] & STORY_PARTS), len(text) * (text in page.title_text)
+        return link_share < 0.5 and (in_story or zones[element] <= OPEN_PARTS), echo, in_story
 
     headings = (
         number
         for number, block in enumerate(page.blocks)
         if (tag := page.elements[block.element].tag) == "h1" or tag == "h2" and block.text in page.title_text
     )
-    return max(headings, key=merit, default=None)
+    best = max(headings, key=merit, default=None)
+    return best if best is not None and merit(best)[0] else None
+
+
+def _box_of_headline(page: _BlockReader, headline: int) -> int | None:
+    """The closest element around the headline, other than a header, that goes on with prose."""
+    elements = page.elements
+    with_prose = {block.element for block in page.blocks[headline + 1 :] if block.link_share < 1}
+    for number in range(len(elements) - 1, 0, -1):
+        if number in with_prose and elements[number].parts <= STORY_PARTS:
+            with_prose.add(elements[number].parent)
+    around = _lineage(elements, page.blocks[headline].element)
+    return next((box for box in around if box in with_prose and "header" not in elements[box].parts), None)
+
 
+def _box_of_prose(elements: list[_Element], zones: list[frozenset[str]], prose: Counter) -> int:
+    """The box with the most prose, preferring one in a story and none in furniture, or the story around it."""
+    best = max(+prose, key=lambda box: (zones[box] <= OPEN_PARTS, "story" in zones[box], prose[box]), default=0)
+    return next((box for box in _lineage(elements, best) if "story" in elements[box].parts), best)
 
-def _ancestry(elements: list[_Element], around: set[int], root: int | None) -> list[tuple]:
+
+def _ancestry(elements: list[_Element], around: set[int], root: int) -> list[tuple]:
     """Per element: the features of its ancestors, the nearest named parts, and how deep it lies in the article's box.
 
     The names of an element ``around`` the article describe the page's layout and count apart.
@@ -189,6 +215,18 @@ def _ancestry(elements: list[_Element], around: set[int], root: int | None) -> l
     return found
 
 
+def _text_features(text: str, link_share: float) -> list[str]:
+    """A block's length, share of links, ending and, if it is short, tell-tale wording."""
+    length = min((text.count(" ") + 1).bit_length(), 7)
+    cue = CUES.search(text.lower()) if length <= 5 else None
+    return [
+        f"words:{length}",
+        f"links:{int(link_share * 3.9) + (link_share > 0)}",
+        f"sentence:{text[-1] in '.!?…。'}",
+        f"cue:{cue.lastgroup}:{cue.start() == 0}" if cue else "cue:none",
+    ]
+
+
 def read_blocks(html: str) -> tuple[list[str], list[list[str]], list[int]]:
     """The text, the features and the tie to its predecessor of every leaf block, in page order."""
     page = _BlockReader()
@@ -196,43 +234,44 @@ def read_blocks(html: str) -> tuple[list[str], list[list[str]], list[int]]:
     page.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     page.close()
     page.end_block()
-    elements, blocks, headline = page.elements, page.blocks, _headline(page)
+    elements, blocks, zones = page.elements, page.blocks, _zones(page.elements)
 
-    # A block's box is the element in which it stands beside its siblings. Prose is unlinked text.
+    # A block's box is the element in which it stands beside its siblings. Its prose is unlinked text,
+    # of which less counts where a site may just have put one box next to another.
     own_blocks, parents = Counter(block.element for block in blocks), {element.parent for element in elements}
     boxes = [own if own_blocks[own] > 1 or own in parents else elements[own].parent for _, own, _ in blocks]
-    prose, body_text = Counter(), [0.0] * len(elements)
-    for number, ((text, element, link_share), box) in enumerate(zip(blocks, boxes)):
-        prose[box] += len(text) * (1 - link_share)
-        body_text[element] += len(text) * (1 - link_share) * (headline is not None and number > headline)
-    for number in range(len(elements) - 1, 0, -1):
-        body_text[elements[number].parent] += body_text[number] * (elements[number].parts <= STORY_PARTS)
-    fullest = max(prose, key=prose.get, default=0)
-
-    # The article's box is the closest one around the headline, other than a header, that goes on with prose.
-    candidates = [] if headline is None else _lineage(elements, blocks[headline].element)
-    root = next((box for box in candidates if body_text[box] and "header" not in elements[box].parts), None)
-    ancestry = _ancestry(elements, set() if root is None else set(_lineage(elements, root)), root)
-    root_kind = "none" if root is None else min(elements[root].parts & STORY_PARTS, default=elements[root].tag)
+    prose = Counter()
+    for (text, element, link_share), box in zip(blocks, boxes):
+        if elements[element].parts <= STORY_PARTS:
+            is_lone_box = elements[element].tag in ("div", "td") and box != element
+            prose[box] += len(text) * (1 - link_share) / (3 if is_lone_box else 1)
+    most_prose = max((size for box, size in prose.items() if zones[box] <= OPEN_PARTS), default=0)
+
+    # The root is a guess at the article's own box. How far to trust it is for the model to learn.
+    headline = _headline(page, zones)
+    root = None if headline is None else _box_of_headline(page, headline)
+    if root is None:
+        headline, root = None, _box_of_prose(elements, zones, prose)
+    ancestry = _ancestry(elements, set(_lineage(elements, root)), root)
+    root_kind = min(elements[root].parts & STORY_PARTS, default="page" if elements[root].tag in ("", "body") else "box")
+    in_root = (number for number, block in enumerate(blocks) if ancestry[block.element][2] >= 0)
+    opening = next((number for number in in_root if prose[boxes[number]]), 0) if headline is None else headline
 
     features, ties, last_box = [], [], 0
     for number, ((text, element, link_share), box) in enumerate(zip(blocks, boxes)):
         (inherited, nearest, depth), tag = ancestry[element], elements[element].tag
-        length, links = min((text.count(" ") + 1).bit_length(), 7), int(link_share * 3.9) + (link_share > 0)
-        side = "none" if root is None else (number > headline) - (number < headline)
-        own = [
+        place = [
             f"tag:{tag}",
             f"tags:{elements[elements[element].parent].tag}>{tag}",
-            f"words:{length}",
-            f"links:{links}",
-            f"sentence:{text[-1] in '.!?…。'}",
-            f"headline:{side}",
+            f"opening:{headline is None}:{(number > opening) - (number < opening)}",
             f"depth:{root_kind}:{depth}",
             f"inside:{root_kind}:{depth >= 0}",
-            f"box:{root is None}:{4 if box == fullest else int(4 * prose[box] / (prose[fullest] + 1))}",
-            f"cue:{length <= 5 and bool(CUES.search(text.lower()))}",
+            f"inside:{root_kind}:{headline is None}:{depth >= 0}",
+            f"prose:{root_kind}:{headline is None}:{min(int(4 * prose[box] / (most_prose or 1)), 4)}",
+            *sorted(inherited),
+            *(f"nearest:{part}" for part in sorted(nearest)),
         ]
-        features.append([*own, *sorted(inherited), *(f"nearest:{part}" for part in sorted(nearest))])
+        features.append(place + _text_features(text, link_share))
         is_related = bool({box, elements[box].parent} & {last_box, elements[last_box].parent})
         ties.append(is_related + (box == last_box))
         last_box = box
