@@ -14,7 +14,8 @@ from tests.support import frame, rows
 from tidegauge.llm.chats import CHATML, ChatTemplate, format_chats, read_back
 
 EVENTS = "conv_id BIGINT, seq BIGINT, turn BIGINT, message_id STRING, kind STRING, role STRING, text STRING"
-HOSTILE = st.lists(st.sampled_from([*"\\#01n\n <", "###", "</turn>", "</turn", "<|im_end|>", "<|im_", "é"])).map("".join)
+FRAGMENTS = [*"\\#01n\n <", "###", "</turn>", "</turn", "<|im_end|>", "<|im_", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def log(spark, events: list[tuple]):
@@ -58,13 +59,13 @@ def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark
 
 def test_a_huge_conversation_and_odd_rows_are_read_back_exactly(spark):
     conversations = {
-        1: [(("user", "assistant")[turn % 2], LONG_TEXT if 4 < turn < 9 else f"é</turn>\n{turn}") for turn in range(700)],
+        1: [(("user", "assistant")[at % 2], LONG_TEXT if 4 < at < 9 else f"é</turn>\n{at}") for at in range(700)],
         None: [("", "")],
         2: [("user", "tied"), ("assistant", "tied"), ("assistant", "last")],
     }
     events = [(1, turn, turn, "m", "message", *message) for turn, message in enumerate(conversations[1])]
     events += [(None, None, None, None, "message", None, None), (3, 0, 0, "m", "delete", None, None), (None,) * 7]
-    events += [(2, 0, turn, name, "delta", *message) for turn, name, message in zip([5, 5, None], "abc", conversations[2])]
+    events += [(2, 0, turn, name, "delta", *said) for turn, name, said in zip([5, 5, None], "abc", conversations[2])]
 
     def digests(turns: list[tuple]) -> tuple:
         trained = "".join(text for role, text in turns if role == "assistant")

@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_ROWS, documents, edited, fewest_edits, prose, with_clashes, words_of
+from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_ROWS, documents, edited, fewest_edits, prose, with_clashes
 from tests.support import duck, frame, rows
 from tidegauge.llm import decontamination
 from tidegauge.llm.decontamination import benchmark_leaks, best_match, drop_contaminated, embed, find_leaks
@@ -42,12 +42,13 @@ def test_edited_items_reach_the_target_recall_and_nothing_else_is_found(spark):
         records.append((number, " ".join([prose(100 + number, dice.choice([0, 30])), planted, prose(99, number % 3)])))
         if (edits := fewest_edits(item, records[-1][1].split())) <= limit:
             expected[number] = edits
-    found = dict(rows(find_leaks(documents(spark, records), benchmark(spark, enumerate(items))).filter("size(leaks) > 0")))
+    scanned = find_leaks(documents(spark, records), benchmark(spark, enumerate(items)))
+    found = dict(rows(scanned.filter("size(leaks) > 0")))
     assert found.keys() <= expected.keys()
     assert len(found) >= 0.99 * len(expected)
     for number, leaks in found.items():
         (leak,) = leaks
-        span = words_of(records[number][1])[leak["first_word"] : leak["last_word"] + 1]
+        span = records[number][1].split()[leak["first_word"] : leak["last_word"] + 1]
         assert leak["edits"] == expected[number] == fewest_edits(items[leak["item_id"]].split(), span, anywhere=False)
 
 

@@ -23,7 +23,8 @@ def test_distances_are_the_out_of_place_measure(spark):
     labelled = [(n, prose(n, 80, letters).title(), lang) for lang, letters in ALPHABETS.items() for n in range(9)]
     labelled += [(1, None, "aa"), (2, prose(0, 500), None), (3, "123", "no letters")]
     ranked = {lang: profile([text for _, text, own in labelled if own == lang], 200) for lang in ALPHABETS}
-    records = [*enumerate(prose(size, size, letters) for letters in ALPHABETS.values() for size in (1, 5, 90)), *ODD_ROWS]
+    texts = [prose(size, size, letters) for letters in ALPHABETS.values() for size in (1, 5, 90)]
+    records = [*enumerate(texts), *ODD_ROWS, (99, "ждь")]
 
     def guess(text: str | None) -> tuple:
         if not (grams := profile([text], 50)):
@@ -34,7 +35,6 @@ def test_distances_are_the_out_of_place_measure(spark):
         )
         return lang, 1 - best / second, best
 
-    records.append((99, "ждь"))
     profiles = fit_profiles(documents(spark, labelled, ", lang STRING"), size=200)
     found = rows(identify_language(documents(spark, records), profiles, size=50))
     assert_rows(found, [(number, *guess(text)) for number, text in records])

@@ -17,7 +17,8 @@ def test_what_a_source_cannot_supply_is_reshared_until_none_is_above():
     sizes = {None: 30, "é": 10, "a": 100, "Z": 860, "empty": 0}
     assert cycling_weights(list(sizes)) == {"Z": 1, "a": 2, "empty": 3, "é": 1, None: 2}
     assert mixing.source_targets(sizes, Recipe(cycling_weights)) == {None: 90, "é": 30, "a": 300, "Z": 580, "empty": 0}
-    assert mixing.source_targets({"a": 60, "b": 40, "c": 20}, Recipe({"a": 1, "b": 2}, 0.5)) == {"a": 20, "b": 40, "c": 0}
+    half_without_c = Recipe({"a": 1, "b": 2}, scale=0.5)
+    assert mixing.source_targets({"a": 60, "b": 40, "c": 20}, half_without_c) == {"a": 20, "b": 40, "c": 0}
 
 
 def test_the_tree_deals_out_every_draw_once_with_hypergeometric_shares():
@@ -61,7 +62,8 @@ def test_the_mix_is_what_its_report_says_however_the_rows_lie(spark):
 
 
 def test_the_stored_sources_come_near_their_targets(spark, sample_dir):
-    per_source = mixing.source_mix(spark, sample_dir).toPandas().groupby("source").agg({"target": "max", "taken": "sum"})
+    report = mixing.source_mix(spark, sample_dir).toPandas()
+    per_source = report.groupby("source").agg({"target": "max", "taken": "sum"})
     assert per_source["taken"].to_numpy() == pytest.approx(per_source["target"].to_numpy(), rel=0.05)
 
 

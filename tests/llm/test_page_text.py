@@ -16,6 +16,7 @@ from tidegauge.llm.crf import Crf, pair_marginals, viterbi
 from tidegauge.llm.page_blocks import read_blocks
 from tidegauge.llm.page_text import extract_main_text, fit_extractor, main_text
 
+FRAGMENTS = [*"<>/!-[]&#;=\"' x9", "<p", "<h1>", "</div>", "<div class", "<svg>", "<a href>", "<!["]
 FURNITURE = [
     '<nav><a href="/">{}</a></nav>',
     '<div><a href="/">{}</a></div>',
@@ -55,7 +56,8 @@ def test_viterbi_and_the_marginals_agree_with_trying_every_labelling():
         paths = np.array(list(product((0, 1), repeat=length)))
         weights = np.exp([potentials[np.arange(length), [0, *path[:-1]], path].sum() for path in paths])
         model = Crf({str(place): gain for place, gain in enumerate(gains)}, transitions.tolist())
-        assert viterbi(model, [[str(place), "unseen"] for place in range(length)], ties) == paths[weights.argmax()].tolist()
+        features = [[str(place), "unseen"] for place in range(length)]
+        assert viterbi(model, features, ties) == paths[weights.argmax()].tolist()
         total, marginals = pair_marginals(np.vstack([potentials] * 2), np.array([length] * 2))
         assert total == pytest.approx(2 * np.log(weights.sum()))
         assert marginals[length:, :, 1].sum(axis=1) == pytest.approx(weights @ paths / weights.sum())
@@ -69,7 +71,7 @@ def test_blocks_are_decoded_trimmed_and_free_of_code():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x9", "<p", "<h1>", "</div>", "<div class", "<svg>", "<a href>", "<!["])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_stops_the_reader(pieces):
     texts, features, ties = read_blocks("".join(pieces))
     assert len(texts) == len(features) == len(ties)
@@ -83,7 +85,8 @@ def test_odd_pages(spark, model):
     deep = "<article><h1>Deep.</h1>" + "<div>" * 20_000 + f"<p>{LONG_TEXT}.&#" + "9" * 5000 + ";"
     cases = [(1, None, ""), (2, "", ""), (3, "<nav><a href=/>Home</a>", ""), *[(None, *page(2000))] * 2]
     cases += [(4, deep, f"Deep.\n{LONG_TEXT}.\ufffd")]
-    pages = with_clashes(frame(spark, "page_id BIGINT, html STRING, TEXT STRING", [(*case[:2], "old") for case in cases]))
+    records = [(number, html, "old") for number, html, _ in cases]
+    pages = with_clashes(frame(spark, "page_id BIGINT, html STRING, TEXT STRING", records))
     found = extract_main_text(pages, model).select("page_id", "text", "n_chars", "key")
     assert rows(found) == rows((number, text, len(text), "key") for number, _, text in cases)
     assert rows(extract_main_text(pages.limit(0), model)) == []

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -213,8 +214,8 @@ def _verified(forest: Forest, depth: int, searched: int, batches: Iterator) -> I
         for own in tx.runs(np.diff(leaves.tile, prepend=-1)):
             tile = _Leaves(*(column[own] for column in leaves))
             pairs = np.hstack([*_meetings(tile, forest, depth, searched)])
-            sets = [found for some in tx.chunks(texts[own]) for found in shingle_sets(tx.to_strings(some), forest.words)]
-            shared = _overlaps(sets)[pairs[0], pairs[1]]
+            sets = (shingle_sets(tx.to_strings(chunk), forest.words) for chunk in tx.chunks(texts[own]))
+            shared = _overlaps([*chain.from_iterable(sets)])[pairs[0], pairs[1]]
             similarity = shared / (tile.size[pairs].sum(axis=0) - shared)
             is_link = similarity >= forest.threshold
             links, found = pairs[:, is_link], np.bincount((similarity[is_link] * 100).astype(int))
