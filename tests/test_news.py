@@ -79,8 +79,8 @@ def test_a_redelivery_replaces_what_the_earlier_file_contributed(spark, out, sto
 
 
 def test_volumes_beyond_the_largest_integer_still_weigh(spark, out):
-    huge = f"2024-01-01,ECON_A,5,{2**63 - 1}\n"
-    deliveries = [(1, 7, day(0), moment(5), HEADER + huge * 2), (2, 7, day(1), moment(5), f"{HEADER}2024-01-01,ECON_A,-3,2")]
+    huge, small = f"2024-01-01,ECON_A,5,{2**63 - 1}\n", "2024-01-01,ECON_A,-3,2"
+    deliveries = [(1, 7, day(0), moment(5), HEADER + huge * 2), (2, 7, day(1), moment(5), HEADER + small)]
     tone = ingest_deliveries(frame(spark, SCHEMAS["news_files"], deliveries), out)
     assert rows(tone.read()) == [(7, day(0), 3, None, 5.0)]
 
@@ -92,4 +92,5 @@ def test_a_new_load_reads_no_earlier_file(spark, out, stop_at_write):
     ingest_deliveries(frame(spark, SCHEMAS["news_files"], deliveries[:1]), out)
     for file in Path(out, "landing").rglob("*.csv"):
         file.write_text("made unreadable by the test, since its checksum no longer fits")
-    assert rows(ingest_deliveries(frame(spark, SCHEMAS["news_files"], deliveries), out).read()) == [(7, day(0), 2, 2, 2.0)]
+    tone = ingest_deliveries(frame(spark, SCHEMAS["news_files"], deliveries), out)
+    assert rows(tone.read()) == [(7, day(0), 2, 2, 2.0)]

@@ -117,7 +117,7 @@ def test_a_series_that_a_batch_does_not_touch_still_falls_silent(spark, tmp_path
 
 def test_a_small_batch_reads_no_daily_rows_of_other_buckets(spark, tmp_path, out):
     def arrive(markets, days):
-        obs = [(market, code, day(n), float(n), moment(n)) for market in markets for code in FEATURE_CODES for n in days]
+        obs = [(key, code, day(n), float(n), moment(n)) for key in markets for code in FEATURE_CODES for n in days]
         return observations.maintain_scores(spark, deliver(tmp_path, "observations", obs), out)
 
     arrive([1, 2], [0, 1])

@@ -114,7 +114,7 @@ def test_series_gaps_count_only_due_dates(check):
         series_catalog=CATALOG,
         markets=[(1, "M", None, "c", None)],
         holidays=[("c", day(9), None)],
-        observations=[*(reading("REPO", at, 1) for at in (4, 7, 11)), *(reading("ASSETS", at, 1) for at in (2, 23, 30))],
+        observations=[reading("REPO", at, 1) for at in (4, 7, 11)] + [reading("ASSETS", at, 1) for at in (2, 23, 30)],
     )
 
 
@@ -195,7 +195,10 @@ def test_tone_rollup_never_gives_a_partial_volume(check):
 def test_theme_tone_drivers_break_ties_by_code_point(check):
     check(
         tone.theme_tone_drivers,
-        [(1, day(0), 1, "ECON_z", 2, 4, 4.0), *[(1, day(0), n, f"ECON_{c}", 1, 1, 1.0) for n, c in enumerate("ABCa", 2)]],
+        [
+            (1, day(0), 1, "ECON_z", 2, 4, 4.0),
+            *[(1, day(0), rank, f"ECON_{letter}", 1, 1, 1.0) for rank, letter in enumerate("ABCa", 2)],
+        ],
         news=[
             story(1, moment(0), 1, 1, "ECON_b;ECON_a;ECON_C;ECON_B;ECON_A;ECON_z; ECON_0"),
             story(2, moment(1), 5, 3, "ECON_z;ECON_z"),
@@ -217,7 +220,8 @@ def test_divergence_episodes_join_neighbouring_rows_of_either_sign(check):
     def parting(n: int, market: int) -> list[tuple]:
         return panel([1, -1] * (n // 2), [1, -1] * (n // 2 - 1) + [-1, 1], market=market)
 
-    check(diagnostics.divergence_episodes, [(1, day(8), day(9), 2, ROOT_2)], observations=parting(10, 1) + parting(6, 2))
+    obs = parting(10, 1) + parting(6, 2)
+    check(diagnostics.divergence_episodes, [(1, day(8), day(9), 2, ROOT_2)], observations=obs)
 
 
 def test_feature_sensitivity_is_null_without_the_only_feature_that_varies(check):

@@ -44,9 +44,10 @@ def _restated_days(contributions: VersionedTable, receipts: VersionedTable, load
     parts = materialize(contributions.lookup(materialize(affected), MARKET, "news_date"))
     rivals = receipts.lookup(parts, MARKET, "file_date")
     newest = rivals.groupBy(*DAILY_FILE).agg(F.max(F.struct("received_at", "file_id")).alias("delivery"))
+    amounts = ("n_records", "total_volume", "weight")
     return (
         parts.join(newest.selectExpr("delivery.file_id", "true AS is_current"), "file_id", "left")
-        .withColumns({name: F.expr(f"if(is_current, {name}, NULL)") for name in ("n_records", "total_volume", "weight")})
+        .withColumns({name: F.expr(f"if(is_current, {name}, NULL)") for name in amounts})
         .groupBy(*MARKET_DAY)
         .agg(*merged_tone_totals())
         .withColumn(DELETED, F.isnull("n_records"))
