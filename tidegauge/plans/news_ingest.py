@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.operators.tone import filter_themes, merged_tone_totals, partial_tone_totals
 from tidegauge.settings import MARKET
-from tidegauge.sinks.folders import materialize, materialized, output_folder
+from tidegauge.sinks.folders import materialized, output_folder
 from tidegauge.sinks.versioned import DELETED, VersionedTable
 from tidegauge.sources.news_files import (
     DELIVERY_COLUMNS,
@@ -37,12 +37,12 @@ def read_news_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def _restated_days(contributions: VersionedTable, receipts: VersionedTable, load: str) -> DataFrame:
     """The tone of each day to which a delivery of the ``load``, or one that it rivals, contributes.
 
-    Each step looks up only the markets and dates of the one before it. A day that no current delivery
-    mentions any more comes out as deleted.
+    Only the load's markets are regrouped, and older contributions are skipped in the scan. A day that
+    no current delivery mentions any more comes out as deleted.
     """
-    affected = contributions.lookup(receipts.read_tagged(load), MARKET, "file_date").select(*MARKET_DAY)
-    parts = materialize(contributions.lookup(materialize(affected), MARKET, "news_date"))
-    rivals = receipts.lookup(parts, MARKET, "file_date")
+    new = receipts.read_tagged(load)
+    parts = contributions.lookup(contributions.lookup(new, MARKET, "file_date"), MARKET, "news_date")
+    rivals = receipts.read().join(new, list(MARKET), "left_semi")
     newest = rivals.groupBy(*DAILY_FILE).agg(F.max(F.struct("received_at", "file_id")).alias("delivery"))
     amounts = ("n_records", "total_volume", "weight")
     return (
