@@ -15,20 +15,26 @@ ROWS_PER_SALT = 256
 FILTER_WORDS = 2**20
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether a table has at most ``max_rows`` rows. No more than that are read."""
+    return df.offset(max_rows).isEmpty()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow lookup table for broadcast if a count shows it is small; else join as usual."""
-    return F.broadcast(df) if df.offset(max_rows).isEmpty() else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def thinned_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def thinned_to(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
     """Drop, without a shuffle, most of the rows whose ``key`` is not in ``wanted``, and none of the others.
 
-    The keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` integers, however many there are.
+    With ``anti``, return just the rows that would be dropped. The keys are broadcast as a Bloom filter
+    of at most ``FILTER_WORDS`` integers, however many there are.
     """
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), salt_of(key, 64).cast("int"))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
 
 
 def with_computed(df: DataFrame, name: str, costly: Column) -> DataFrame:
