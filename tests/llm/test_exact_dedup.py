@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import pytest
+
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents
 from tests.support import assert_rows, duck, rows
 from tidegauge.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_copies, exact_duplicates, find_copies
@@ -33,6 +35,9 @@ def test_colliding_hashes_are_told_apart_even_inside_a_hot_group(spark):
     assert rows(find_copies(documents(spark, records), hash_bytes=1).drop("text_sha256")) == expected
 
 
-def test_dropping_leaves_one_unchanged_row_per_group(spark):
+@pytest.mark.parametrize(("broadcast_keys", "n_copies"), [(0, 0), (100, 50)])
+def test_dropping_leaves_one_unchanged_row_per_group(spark, monkeypatch, broadcast_keys, n_copies):
+    monkeypatch.setattr("tidegauge.llm.rows.BROADCAST_KEYS", broadcast_keys)
+    docs = documents(spark, ODD_ROWS + [(number, "one id") for number in range(n_copies)])
     staying = [row for row in set(ODD_ROWS) if row[1] and row[0] != -3] + [(-3, " \t\n")]
-    assert rows(drop_copies(documents(spark, ODD_ROWS))) == rows((*row, *CLASHING) for row in staying)
+    assert rows(drop_copies(docs)) == rows((*row, *CLASHING) for row in staying)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.planning import broadcast_if_small
+from tidegauge.operators.planning import is_small, thinned_to
 from tidegauge.sinks.folders import materialize
 
-BROADCAST_KEYS = 1_000_000
+BROADCAST_KEYS = 250_000
 
 
 def whole_text() -> Column:
@@ -32,11 +32,15 @@ def unused_name(df: DataFrame, name: str) -> str:
 def rows_by_key(docs: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     """The documents whose ``row_key`` is (``semi``) or is not (``anti``) in the ``key`` column of a stored table.
 
-    The texts stay where they are if a count shows that the keys can be broadcast.
+    No text moves if a count shows that the keys can be broadcast. Otherwise only those move that a
+    Bloom filter cannot rule out.
     """
     name = unused_name(docs, "key")
-    listed = broadcast_if_small(keys.select(F.col("key").alias(name)), BROADCAST_KEYS)
-    return docs.join(listed, row_key() == F.col(name), how)
+    keyed, listed = docs.withColumn(name, row_key()), keys.select(F.col("key").alias(name))
+    if is_small(listed, BROADCAST_KEYS):
+        return keyed.join(F.broadcast(listed), name, how).drop(name)
+    doubtful = thinned_to(keyed, listed, name).join(listed, name, how).drop(name)
+    return doubtful if how == "semi" else doubtful.union(thinned_to(keyed, listed, name, "anti").drop(name))
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
