@@ -8,14 +8,15 @@ by its edit distance, in words, from the template. Texts are scanned once, and o
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tidegauge.llm.rows import row_key, whole_text
 from tidegauge.llm.tables import read_table
@@ -89,16 +90,8 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base, min(sta
 FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id
 """
 
-_TEMPLATE = pa.struct(
-    {
-        "template": pa.int32(),
-        "label": pa.string(),
-        "least_votes": pa.int32(),
-        "symbols": pa.map_(pa.string(), pa.string()),
-        "spelling": pa.string(),
-    }
-)
-_PLACE = pa.struct(dict.fromkeys(["template", "size", "edits", "offset"], pa.int32()) | {"gram": pa.list_(pa.string())})
+_TEMPLATE = "template INT, label STRING, least_votes INT, symbols MAP<STRING, STRING>, spelling STRING"
+_PLACE = "template INT, size INT, edits INT, offset INT, gram ARRAY<STRING>"
 
 
 def _template_tables(
@@ -123,8 +116,10 @@ def _template_tables(
     if not grams:
         raise ValueError("there are no templates")
 
-    def table(rows: list[tuple], columns: pa.StructType) -> DataFrame:
-        built = spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, columns)))
+    def table(rows: list[tuple], columns: str) -> DataFrame:
+        schema = StructType.fromDDL(columns)
+        literal = F.lit(json.dumps([dict(zip(schema.names, row)) for row in rows]))
+        built = spark.range(1, numPartitions=1).select(F.inline(F.from_json(literal, ArrayType(schema))))
         return F.broadcast(built) if len(grams) <= BROADCAST_ROWS else built
 
     return (

@@ -288,7 +288,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Of each class of ``jaccard_join``, the document with the smallest id, once. Rows with a null id stay."""
+    """Of each class of ``jaccard_join``, the row with the smallest id, once per text. Rows with a null id stay."""
     return keep_rows(docs, _classes(docs, forest).selectExpr("key", "doc_id <=> class_id AS kept"))
 
 
