@@ -23,7 +23,9 @@ PLACEHOLDER = "."
 
 _SEAL = secrets.token_hex(16)
 _RECORD = "STRUCT<date: STRING, value: STRING>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -45,18 +47,11 @@ def _payload(observations_type: str) -> Column:
     else it holds breaks the syntax, lengthens the list or parts the seals.
     """
     seal = f'{{"seal":"{_SEAL}"}}'
-    envelope = F.from_json(
-        F.concat(F.lit(f'{{"payload":[{seal},'), "body", F.lit(f",{seal}]}}")),
-        f"payload ARRAY<STRUCT<observations: {observations_type}, seal: STRING>>, corrupt STRING",
-        _STRICT_JSON,
-    )
-
-    def content(read: Column) -> Column:
-        opening, body, closing = (F.get(read["payload"], place) for place in range(3))
-        is_sealed = (opening["seal"] == _SEAL) & (closing["seal"] == _SEAL) & (F.array_size(read["payload"]) == 3)
-        return F.when(is_sealed & F.isnull(read["corrupt"]), body)
-
-    return F.get(F.transform(F.array(envelope), content), 0)
+    schema = f"payload ARRAY<STRUCT<observations: {observations_type}, seal: STRING>>, corrupt STRING"
+    envelope = f"""from_json('{{"payload":[{seal},' || body || ',{seal}]}}', '{schema}', {_STRICT_JSON})"""
+    is_sealed = " AND ".join(f"get(read.payload, {place}).seal = '{_SEAL}'" for place in (0, 2))
+    is_intact = f"read.corrupt IS NULL AND array_size(read.payload) = 3 AND {is_sealed}"
+    return F.expr(f"transform(array({envelope}), read -> if({is_intact}, read.payload[1], NULL))[0]")
 
 
 def decode_records(responses: DataFrame) -> DataFrame:
@@ -88,8 +83,22 @@ def typed_records(responses: DataFrame) -> DataFrame:
     return records.select("*", F.inline(F.array(typed)))
 
 
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Add each response's ``records`` and its ``status``, named after the first check it fails, or ``ok``."""
+    is_broken = f"entry.value IS NULL OR entry.date IS NULL AND entry.value != '{PLACEHOLDER}'"
+    status = (
+        F.when(F.isnull("http_status"), "network_error")
+        .when(F.expr("http_status != 200"), "http_error")
+        .when(F.isnull("records"), F.when(F.isnull(_payload("STRING")), "malformed").otherwise("no_observations"))
+        .when(F.expr(f"exists(records, entry -> {is_broken})"), "bad_record")
+        .when(F.exists("records", lambda record: F.isnotnull(parse_number(record["value"], padded=True))), "ok")
+        .otherwise("empty")
+    )
+    return decode_records(responses).withColumn("status", status)
+
+
 def validate_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``status``, named after the first check it fails, or ``ok``.
+    """Add each response's ``status``, as ``judge_responses`` does, and its numbers.
 
     Where a status-200 response has a list, ``n_records`` counts its records and ``points`` holds
     those whose value is a number, as ``{d, v}`` with the date text unchecked.
@@ -98,21 +107,10 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     def as_point(record: Column) -> Column:
         return F.struct(record["date"].alias("d"), parse_number(record["value"], padded=True).alias("v"))
 
-    def is_broken(record: Column) -> Column:
-        return F.isnull(record["value"]) | (F.isnull(record["date"]) & (record["value"] != PLACEHOLDER))
-
     records = F.expr("if(http_status = 200, records, NULL)")
     points = F.filter(F.transform(records, as_point), lambda point: F.isnotnull(point["v"]))
-    status = (
-        F.when(F.isnull("http_status"), "network_error")
-        .when(F.expr("http_status != 200"), "http_error")
-        .when(F.isnull("records"), F.when(F.isnull(_payload("STRING")), "malformed").otherwise("no_observations"))
-        .when(F.exists("records", is_broken), "bad_record")
-        .when(F.array_size("points") == 0, "empty")
-        .otherwise("ok")
-    )
-    decoded = with_computed(decode_records(responses), "points", points)
-    return decoded.withColumns({"status": status, "n_records": F.array_size(records)}).drop("records")
+    judged = with_computed(judge_responses(responses), "points", points)
+    return judged.withColumn("n_records", F.array_size(records)).drop("records")
 
 
 def good_responses(responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.text import redact_api_key
 from tidegauge.operators import series
-from tidegauge.operators.payloads import RESPONSE_KEY, answers_to, good_responses, validate_responses
+from tidegauge.operators.payloads import RESPONSE_KEY, answers_to, good_responses, judge_responses, validate_responses
 from tidegauge.operators.planning import broadcast_if_small
 from tidegauge.operators.running import running_aggregate, time_slices
 from tidegauge.plans.responses import landed_responses
@@ -52,7 +52,7 @@ def _failed_series(requests: DataFrame, responses: DataFrame, out_dir: str) -> D
         "server_answer": F.when(F.col("status") == "http_error", redact_api_key("body")),
         "error_text": redact_api_key("error_text"),
     }
-    verdicts.upsert(validate_responses(answers_to(unjudged, responses)).withColumns(reported))
+    verdicts.upsert(judge_responses(answers_to(unjudged, responses)).withColumns(reported))
     judged = requests.join(verdicts.read(), RESPONSE_KEY, "left").fillna({"reason": "missing"})
     report = VersionedTable(spark, f"{out_dir}/failed_series", FAILURES_SCHEMA)
     report.replace(judged.filter("reason != 'ok'"))
