@@ -21,6 +21,8 @@ from tidegauge.plans.cross_market_sql import BLOC_SCORE_RANKING, COMOVEMENT_CLUS
 from tidegauge.settings import AS_OF
 from tidegauge.sources.tables import read_table
 
+pytestmark = pytest.mark.usefixtures("without_broadcasts")
+
 
 def test_as_of_join_carries_facts_across_slices_and_through_a_crowded_instant(spark):
     dice = random.Random(1)
@@ -129,6 +131,16 @@ def test_neighbours_are_exact_with_many_cells_and_crowded_ones(spark, limits):
     assert_rows(found.select("k", "rank", "panel", "obs_date", "distance"), expected)
 
 
+def test_neighbours_are_found_from_a_cell_of_ones_own_and_among_identical_points(spark):
+    records = [(0, day(d), 100.0 + d) for d in range(300)]
+    records += [(key, day(d), 0.0) for key in (1, 2, 3) for d in range(90)]
+    days = frame(spark, "k INT, obs_date DATE, x DOUBLE", records)
+    found = nearest_in_other_panels(days.filter(days.obs_date == day(89)), days, "k", ["x"], 2, cell_rows=60)
+    nearest = {0: (1, 189.0), 1: (2, 0.0), 2: (1, 0.0), 3: (1, 0.0)}
+    expected = [(key, d + 1, panel, day(d), gap) for key, (panel, gap) in nearest.items() for d in (0, 1)]
+    assert_rows(found.select("k", "rank", "panel", "obs_date", "distance"), expected)
+
+
 @pytest.mark.parametrize("count", [10, 5000])
 def test_analog_days_are_the_nearest_or_all_there_are(spark, awkward_dir, count):
     z = standard_rows(awkward_dir)

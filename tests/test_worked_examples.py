@@ -8,7 +8,8 @@ import pytest
 
 from tests.awkward import CATALOG, FEATURE_CODES
 from tests.support import assert_rows, body, day, moment, write_tables
-from tidegauge.plans import diagnostics, observation_store, panels, quality, responses, scores, snapshots, tone
+from tidegauge.plans import diagnostics, features, panels, quality, responses, scores, snapshots, tone
+from tidegauge.plans.observation_store import feed_reconciliation
 
 LAST_DAY = 181
 ROOT_2 = math.sqrt(2)
@@ -59,7 +60,7 @@ def test_snapshot_diff_skips_a_bad_download_and_compares_numbers(check):
 
 def test_feed_reconciliation_takes_the_newest_run_that_has_a_date(check):
     check(
-        observation_store.feed_reconciliation,
+        feed_reconciliation,
         [(1, "REPO", 2, 1, 1, 1), (1, "repo", 0, 0, 0, 1)],
         fetch_runs=[(1, 1, "snapshot", moment(0)), (2, 1, "index", moment(1))],
         responses=[
@@ -252,3 +253,11 @@ def test_index_method_gap_is_zero_while_batches_have_nothing_to_forget(check):
     one_batch = panel(*([number**power % 11 for number in range(31)] for power in (1, 2, 3)), market=2)
     obs = two_features + one_batch + panel([3, 3], market=3)
     check(diagnostics.index_method_gap, [(1, 0.0, 0.0, 1.0), (2, 0.0, 0.0, 1.0)], observations=obs)
+
+
+def test_huge_readings_drop_no_market(spark, tmp_path):
+    obs = [row for market, size in enumerate([1e151, 1e300]) for row in panel([0, size, 0], [2, 1, 2], market=market)]
+    data_dir = write_tables(tmp_path, observations=obs, markets=[(market, "M", None, None, None) for market in (0, 1)])
+    assert_rows(quality.panel_readiness(spark, data_dir).select("status", "n_rows"), [("ready", 3)] * 2)
+    assert_rows(scores.composite_index(spark, data_dir).select("score"), [(0.0,), (100.0,), (0.0,)] * 2)
+    assert_rows(features.feature_correlations(spark, data_dir).select("correlation").dropna(), [(-1.0,)] * 2)

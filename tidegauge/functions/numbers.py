@@ -53,7 +53,8 @@ def fixed_decimals(value: Column | str, places: int) -> Column:
 
 def percent_of_range(value: Column, low: Column, high: Column) -> Column:
     """Where ``value`` lies between ``low`` (0) and ``high`` (100); null for an empty range."""
-    return F.try_divide(value - low, high - low) * 100
+    # Halves are exact, and their differences cannot overflow.
+    return F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * 100
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
