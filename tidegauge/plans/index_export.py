@@ -13,7 +13,7 @@ from tidegauge.operators.index import composite_index
 from tidegauge.operators.payloads import answers_to, clean_coerce, coerce_responses
 from tidegauge.operators.series import lookback_days, lookback_years, only_series, tag_series, union_series
 from tidegauge.operators.tone import daily_economic_tone
-from tidegauge.settings import COMPONENTS, INDEX_DAYS, INDEX_SERIES, MARKET, RUN_ORDER
+from tidegauge.settings import COMPONENTS, INDEX_DAYS, INDEX_SERIES, MARKET, RUN_ORDER, TONE
 from tidegauge.sinks.documents import DocumentStore, record_rows, records_document
 from tidegauge.sinks.folders import materialize, materialized, output_folder
 from tidegauge.sinks.outcome import Outcome
@@ -73,7 +73,7 @@ def _inputs(runs: DataFrame, responses: DataFrame, basket: Sequence[str], daily_
     obs = lookback_years(clean_coerce(downloads), run_date).drop("record_no")
     if daily_tone is not None:
         tone = tag_series(daily_tone.join(runs, list(MARKET)), "tone", "news_date", "tone", RUN)
-        codes["tone"], obs = "TONE", union_series(obs, materialize(lookback_days(tone, run_date, INDEX_DAYS - 1)))
+        codes["tone"], obs = TONE, union_series(obs, materialize(lookback_days(tone, run_date, INDEX_DAYS - 1)))
     return _Inputs(codes, downloads, obs)
 
 

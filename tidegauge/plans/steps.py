@@ -12,7 +12,7 @@ from tidegauge.operators import align, index, pca, scale, series
 from tidegauge.operators.payloads import RESPONSE_KEY
 from tidegauge.plans import index_export, responses, snapshots, tone
 from tidegauge.plans.panels import market_panel
-from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, INDEX_DAYS, MARKET
+from tidegauge.settings import AS_OF, FEATURE_COLUMNS, FEATURES, INDEX_DAYS, MARKET, TONE
 from tidegauge.sinks.documents import record_rows
 from tidegauge.sinks.folders import output_folder
 from tidegauge.sources.tables import read_table
@@ -48,12 +48,12 @@ def format_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily news tone as an ordinary series named ``TONE``."""
-    return series.tag_series(tone.weighted_tone(spark, data_dir), index_export.TONE, "news_date", "tone", MARKET)
+    return series.tag_series(tone.weighted_tone(spark, data_dir), TONE, "news_date", "tone", MARKET)
 
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long table of the stored series, with the tone of the news in place of the vendor's."""
-    quoted = read_table(spark, data_dir, "observations").filter(F.col("series") != index_export.TONE)
+    quoted = read_table(spark, data_dir, "observations").filter(F.col("series") != TONE)
     return series.usable(series.union_series(quoted.select(LONG_COLUMNS), tag_series(spark, data_dir)))
 
 

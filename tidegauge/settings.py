@@ -23,6 +23,7 @@ FEATURE_COLUMNS = tuple(FEATURES.values())
 
 # The features that the index job requests from the provider. It computes the tone from news.
 INDEX_SERIES = ("SPREAD", "REPO", "ASSETS", "CLAIMS")
+TONE = "TONE"
 
 # The index keeps two principal components and updates them every thirty rows.
 COMPONENTS = 2
