@@ -12,7 +12,14 @@ from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.text import matching_themes
 from tidegauge.operators.planning import hot_keys, salted_join
 from tidegauge.operators.regression import shrunken_effects
-from tidegauge.operators.tone import distinct_records, economic_news, filter_themes, mean_tone, partial_tone_totals
+from tidegauge.operators.tone import (
+    distinct_records,
+    economic_news,
+    filter_themes,
+    mean_tone,
+    partial_tone_totals,
+    weighted_records,
+)
 from tidegauge.settings import ECONOMIC_PREFIX, MARKET
 from tidegauge.sinks.folders import materialize, output_folder
 from tidegauge.sinks.versioned import publish_table

@@ -79,7 +79,7 @@ def _inputs(runs: DataFrame, responses: DataFrame, basket: Sequence[str], daily_
 
 def _scores(inputs: _Inputs) -> DataFrame:
     """A basket with fewer series than components is filled up with constants, which change nothing."""
-    panel = align_panel(inputs.obs, {name: name for name in inputs.codes}, RUN)
+    panel = align_panel(inputs.obs, {name: name for name in inputs.codes}, RUN) if inputs.codes else inputs.obs
     constants = {f"constant{place}": F.lit(0.0) for place in range(len(inputs.codes), COMPONENTS)}
     return composite_index(panel.withColumns(constants), [*inputs.codes, *constants], RUN)
 
