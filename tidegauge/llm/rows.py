@@ -45,10 +45,13 @@ def rows_by_key(docs: DataFrame, keys: DataFrame, how: str = "semi") -> DataFram
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Apply one verdict (``key``, ``kept``) per row. Of rows that agree in id and text, at most one stays."""
-    per_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = materialize(per_key.filter("NOT kept OR rows > 1"))
-    untouched, repeated = rows_by_key(docs, affected, "anti"), affected.filter("kept")
-    if repeated.isEmpty():
+    per_key = materialize(verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")))
+    is_plain, is_repeated = F.expr("kept AND rows = 1"), F.expr("kept AND rows > 1")
+    n_plain, n_others, n_repeated = per_key.agg(*map(F.count_if, (is_plain, ~is_plain, is_repeated))).first()
+    # The shorter list is the one to send: of the rows that simply stay, or of all others.
+    listed, how = (is_plain, "semi") if n_plain < n_others else (~is_plain, "anti")
+    untouched = rows_by_key(docs, per_key.filter(listed), how)
+    if not n_repeated:
         return untouched
-    rows = rows_by_key(docs, repeated).select(row_key().alias("key"), F.struct("*").alias("row"))
+    rows = rows_by_key(docs, per_key.filter(is_repeated)).select(row_key().alias("key"), F.struct("*").alias("row"))
     return untouched.union(rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm import texts as tx
-from tidegauge.llm.rows import row_key, rows_by_key, whole_text
+from tidegauge.llm.rows import keep_rows, row_key, whole_text
 from tidegauge.llm.tables import read_table
 from tidegauge.operators.planning import hot_keys, salted_join
 from tidegauge.sinks.folders import materialize, output_folder
@@ -118,24 +118,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_dir: str | None
     cache = token_cache(spark, output_folder(spark, cache_dir), vocabulary)
     n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
     digested = materialize(docs.select(row_key().alias("key"), digest, n_bytes))
-    contents = (
-        digested.groupBy("digest", "key")
-        .agg(F.count("*").alias("repeats"))
-        .groupBy("digest")
-        .agg(F.min(F.struct("repeats", "key")).alias("chosen"))
-    )
-    misses = materialize(contents.join(cache.read(), "digest", "anti").select("chosen.*"))
-    if most_repeats := misses.agg(F.max("repeats")).first()[0]:
-
-        def texts_of(condition: str) -> DataFrame:
-            return rows_by_key(docs, misses.filter(condition)).select(digest, whole_text().alias("text"))
-
-        texts = texts_of("repeats = 1")
-        if most_repeats > 1:
-            texts = texts.union(texts_of("repeats > 1").distinct())
+    contents = digested.groupBy("digest").agg(F.min("key").alias("chosen"), F.count("*").alias("count"))
+    hot, misses = hot_keys(contents, ["digest"]), materialize(contents.join(cache.read(), "digest", "anti"))
+    if not misses.isEmpty():
+        marked = salted_join(digested, misses, ["digest"], hot, "key", "left")
+        chosen = keep_rows(docs.select("doc_id", "text"), marked.selectExpr("key", "key <=> chosen AS kept"))
+        texts = chosen.select(digest, whole_text().alias("text"))
         cache.append(texts.mapInArrow(partial(_encoded, tx.share(spark, vocabulary)), cache.schema))
         cache.compact_if_due()
-    hot = hot_keys(digested.groupBy("digest").count(), ["digest"])
     return salted_join(digested, cache.read(), ["digest"], hot, "key").select("key.doc_id", "n_bytes", "n_tokens")
 
 
