@@ -72,7 +72,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def to_strings(texts: pa.Array) -> list[str]:
     """Python strings, with nulls as empty and invalid UTF-8 replaced."""
-    return [raw.decode(errors="replace") if raw else "" for raw in texts.cast(pa.large_binary()).to_pylist()]
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [raw.decode(errors="replace") if raw else "" for raw in encoded]
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
