@@ -2,8 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return rows of their input unchanged. The last repeats or leaves out rows to reach the
-sources' weights, and adds their ``shard``, ``position`` and ``epoch``. What becomes of null, empty and
-repeated rows is told by the operator that a stage calls; an empty input gives an empty output.
+sources' weights, and adds their ``shard``, ``position`` and ``epoch``. In every stage a null text
+counts as empty, a text is read whole however long it is, further columns pass through whatever their names,
+and an empty input gives an empty output.
 """
 
 from __future__ import annotations
@@ -20,27 +21,42 @@ from tidegauge.sinks.folders import LoopState
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the stored documents and their labels."""
+    """Drop what the classifier rejects. It learns from the stored documents and their labels.
+
+    Rows are judged by their text alone, so repeated ones share their fate. An empty text scores the mean label.
+    """
     return drop_low_quality(docs, stored_labels_model(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the texts that are equal but for white space, keep the longest, and of those the smallest id."""
+    """Of the texts that are equal but for white space, keep the longest, and of those the smallest id.
+
+    A null id ranks last. Of repeated rows one stays, and so does one of all empty texts.
+    """
     return drop_copies(docs, prefer_longest=True)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class that is linked by a similarity of 0.8 on five-word shingles."""
+    """Keep one document of each class that is linked by a similarity of 0.8 on five-word shingles.
+
+    The smallest id stays, once. Empty texts form one class, and rows without an id are left alone.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or lightly edited."""
+    """Drop the documents that hold a benchmark item, verbatim or lightly edited.
+
+    Rows are judged by their text alone, so repeated ones share their fate, and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are, with the sources weighing 1, 2 and 3 in turn, into shuffled shards."""
+    """Draw as many words as there are, with the sources weighing 1, 2 and 3 in turn, into shuffled shards.
+
+    Null is the last source. Repeated rows are drawn together, and texts without words are never drawn.
+    """
     return mix_documents(docs, Recipe(cycling_weights))
 
 
