@@ -180,3 +180,13 @@ def test_confidence_bands_surround_the_published_scores(spark, awkward_dir):
         ) & (table["upper"] <= 100)
     ).all()
     assert table["score"].between(table["lower"], table["upper"]).mean() > 0.8
+
+
+def test_bands_tell_how_often_the_direction_flips(spark):
+    dice = np.random.default_rng(3)
+    common = dice.normal(size=(120, 1)) + 0.3 * dice.normal(size=(120, 4))
+    panel, columns = panel_frame(spark, [common, common * [1, 1, -1, -1]])
+    bands = refits.bootstrap_bands(panel, columns, KEY, resamples=100)
+    (_, settled), (_, unsettled) = rows(bands.select("k", "flipped_share").distinct())
+    assert settled == 0
+    assert unsettled > 0.1

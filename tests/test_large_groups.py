@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import standard_rows
 from tests.support import assert_rows, day, duck, frame, moment, rows, write_tables
-from tidegauge.operators.comovement import correlation_clusters
+from tidegauge.operators.comovement import _correlated, correlation_clusters
 from tidegauge.operators.factors import standardised_histories
 from tidegauge.operators.graph import connected_components
 from tidegauge.operators.neighbours import nearest_in_other_panels
@@ -150,3 +151,13 @@ def test_analog_days_are_the_nearest_or_all_there_are(spark, awkward_dir, count)
         expected += [(market, rank, distance) for rank, distance in enumerate(distances[:count], 1)]
     found = approx_analog_days(spark, awkward_dir, count=count)
     assert_rows(found.select("market_id", "analog_rank", "distance"), expected)
+
+
+def test_series_that_barely_move_on_their_shared_days_are_correlated_exactly():
+    dice = np.random.default_rng(2)
+    series = dice.normal(size=60) + dice.normal(size=(50, 60)) * dice.uniform(0, 1, (50, 1))
+    series[:40] = 5 + 1e-9 * series[:40]
+    series[:5] = 5
+    series[dice.random(series.shape) < 0.2] = np.nan
+    expected = pd.DataFrame(series.T - 5).corr(min_periods=38).to_numpy() >= 0.8
+    assert (_correlated(series, series, 0.8, 38) == expected).all()
