@@ -9,20 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.planning import salt_of, with_group_aggregate
+from tidegauge.operators.planning import parallelism, salt_of, with_group_aggregate
 from tidegauge.sinks.folders import LoopState
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node it knows."""
     both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-    known = with_group_aggregate(both_ways, ["node"], salt_of("neighbour"), F.min, low=F.least("node", "neighbour"))
+    salt = salt_of("neighbour", parallelism(edges))
+    known = with_group_aggregate(both_ways, ["node"], salt, F.min, low=F.least("node", "neighbour"))
     return known.filter("neighbour > node").selectExpr("neighbour AS high", "low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    known = with_group_aggregate(edges, ["high"], salt_of("low"), F.min, smallest=F.col("low"))
+    known = with_group_aggregate(edges, ["high"], salt_of("low", parallelism(edges)), F.min, smallest=F.col("low"))
     return known.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
