@@ -29,7 +29,7 @@ from tidegauge.llm.rows import keep_rows, row_key, rows_by_key, whole_text
 from tidegauge.llm.tables import read_table
 from tidegauge.operators.graph import connected_components
 from tidegauge.operators.planning import hot_keys, parallelism, salt_of, salted_join
-from tidegauge.sinks.folders import materialize
+from tidegauge.sinks.folders import materialize, materialized
 
 # A label is this many one-byte digits, so that it compares as one big-endian integer.
 DEPTH = 8
@@ -242,6 +242,17 @@ def _search(tries: DataFrame, contents: DataFrame, forest: Forest) -> DataFrame:
     return reduce(DataFrame.union, passes)
 
 
+def _linked(docs: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
+    """Store the tries and the texts of their leaves for as long as the search takes."""
+    with materialized(_tries(leaves, forest)) as tries:
+        in_tries = tries.select(F.explode("leaves.leaf").alias("leaf")).distinct()
+        with materialized(leaves.join(in_tries, "leaf")) as members:
+            texts = rows_by_key(docs, members).select(row_key().alias("key"), whole_text().alias("text")).distinct()
+            contents = members.join(texts, "key").select("leaf", "size", "labels", "key.doc_id", "copies", "text")
+            with materialized(contents) as stored:
+                return _search(tries, stored, forest)
+
+
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     sketch = tx.map_texts(partial(_sketch, forest), _SKETCH, whole_text())
     sketches = materialize(docs.select(row_key().alias("key"), sketch.alias("sketch")).select("key", "sketch.*"))
@@ -251,12 +262,7 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         .withColumn("leaf", F.monotonically_increasing_id())
     )
-    tries = materialize(_tries(leaves, forest))
-    in_tries = materialize(leaves.join(tries.select(F.explode("leaves.leaf").alias("leaf")).distinct(), "leaf"))
-    texts = rows_by_key(docs, in_tries).select(row_key().alias("key"), whole_text().alias("text")).distinct()
-    contents = materialize(in_tries.join(texts, "key").select("leaf", "size", "labels", "key.doc_id", "copies", "text"))
-
-    linked = _search(tries, contents, forest)
+    linked = _linked(docs, leaves, forest)
     classes = (
         leaves.join(linked.groupBy("leaf").agg(F.sum("links").alias("links")), "leaf", "left")
         .join(connected_components(linked, "doc_id", "root"), F.col("key.doc_id") == F.col("node"), "left")
