@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm import texts as tx
-from tidegauge.llm.rows import BROADCAST_KEYS, row_key, whole_text
+from tidegauge.llm.rows import row_key, whole_text
 from tidegauge.llm.tables import read_table
-from tidegauge.operators.planning import broadcast_if_small, parallelism
+from tidegauge.operators.planning import parallelism
 from tidegauge.operators.running import running_aggregate
 from tidegauge.sinks.folders import materialize
 
@@ -101,7 +101,7 @@ def _drawn_blocks(lines: Broadcast, n_shards: int, seed: int, batches: Iterator)
         epoch, place = np.divmod(tx.ranges(first, counts), blocks[source])
         in_pass = np.minimum(blocks[source], quotas[source] - epoch * blocks[source])
         block = permuted(place, in_pass, (seed % 2**20 * 2**20 + epoch) * 2**20 + source)
-        yield pa.record_batch([np.full(len(source), shard), source, epoch, block], ["shard", "number", "epoch", "block"])
+        yield pa.record_batch({"shard": np.full(len(source), shard), "number": source, "epoch": epoch, "block": block})
 
 
 def _origin() -> Column:
@@ -175,7 +175,8 @@ def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     n_shards = math.ceil(quotas.sum() / recipe.shard_blocks)
     draw = partial(_drawn_blocks, tx.share(spark, (blocks, quotas)), n_shards, recipe.seed)
     drawn = spark.range(n_shards).mapInArrow(draw, "shard BIGINT, number BIGINT, epoch BIGINT, block BIGINT")
-    uses = _blocks(sized, block_words, recipe.seed).join(drawn, ["number", "block"])
+    # Spark would take the draws for as small as the range of shards that they come from, and broadcast them.
+    uses = _blocks(sized, block_words, recipe.seed).join(drawn.hint("merge"), ["number", "block"])
     return sized, uses.filter("epoch BETWEEN first_epoch AND last_epoch").select("key", "origin", "shard", "epoch")
 
 
@@ -198,11 +199,13 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     The three count from 0 and replace input columns of their names.
     """
-    uses = broadcast_if_small(materialize(_plan(docs, recipe)[1]), BROADCAST_KEYS)
+    uses = _plan(docs, recipe)[1].withColumn("shard", F.col("shard").cast("int"))
     rows = docs.drop("shard", "position", "epoch").select(row_key().alias("key"), _origin(), F.struct("*").alias("row"))
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("epoch", "key", F.lit(recipe.seed)), "key", "origin")
     position = (F.row_number().over(shuffled) - 1).alias("position")
-    return rows.join(uses, ["key", "origin"]).select("row.*", "shard", position, "epoch")
+    # Shards are equally large, so they are dealt to the tasks in turn and not by a hash.
+    in_shards = rows.join(uses, ["key", "origin"]).repartitionById(parallelism(docs), "shard")
+    return in_shards.select("row.*", "shard", position, "epoch")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
