@@ -35,7 +35,7 @@ PLACES_PER_KEY = 3
 KEYS_PER_WALK = 8
 TRIALS = 1000
 WINDOWS_AT_ONCE = 256
-SCAN_BYTES = 1 << 21
+SCAN_BYTES = 1 << 19
 
 _LEAK = pa.struct(dict.fromkeys(["item_id", "item_word", "n_words", "first_word", "last_word", "edits"], pa.int64()))
 
