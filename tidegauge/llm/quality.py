@@ -7,6 +7,7 @@ examples gives the space. The examples are broadcast, so scoring is one scan wit
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -97,6 +98,11 @@ def latent_vectors(model: QualityModel, texts: list[str]) -> np.ndarray:
     return _unit(term_vectors(texts) @ model.projection)
 
 
+def _blocks(sample: pa.Table) -> Iterator[np.ndarray]:
+    for batch in sample.to_batches(max_chunksize=512):
+        yield np.frombuffer(b"".join(batch["terms"].to_pylist()), "<f4").reshape(-1, N_TERMS)
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 8192, dimensions: int = 64, neighbours: int = 15
 ) -> QualityModel:
@@ -118,12 +124,15 @@ def fit_quality_model(
         .toArrow()
         .sort_by("doc_id")
     )
-    terms = np.frombuffer(b"".join(sample["terms"].to_pylist()), "<f4").reshape(-1, N_TERMS)
-    rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
-    weighted = _unit(terms * rarity)
-    strengths, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    projection = rarity[:, None] * directions[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:]
-    return QualityModel(projection, _unit(terms @ projection), sample["label"].to_numpy(), neighbours)
+    idf = 1 + np.log((1 + len(sample)) / sum(((terms > 0).sum(axis=0) for terms in _blocks(sample)), np.ones(N_TERMS)))
+    scatter = np.zeros((N_TERMS, N_TERMS))
+    for terms in _blocks(sample):
+        weighted = _unit(terms * idf)
+        scatter += weighted.T @ weighted
+    strengths, directions = np.linalg.eigh(scatter)
+    projection = idf[:, None] * directions[:, strengths > 1e-9 * strengths[-1]][:, -dimensions:]
+    examples = np.vstack([projection[:0], *(_unit(terms @ projection) for terms in _blocks(sample))])
+    return QualityModel(projection, examples, sample["label"].to_numpy(), neighbours)
 
 
 def _vote(model: QualityModel, texts: list[str]) -> np.ndarray:
