@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, with_clashes
 from tests.support import frame, rows
-from tidegauge.llm.chats import CHATML, ChatTemplate, format_chats, read_back
+from tidegauge.llm.chats import CHATML, ChatTemplate, format_chats, read_back, round_trip
 
 EVENTS = "conv_id BIGINT, seq BIGINT, turn BIGINT, message_id STRING, kind STRING, role STRING, text STRING"
 FRAGMENTS = [*"\\#01n\n <", "###", "</turn>", "</turn", "<|im_end|>", "<|im_", "é"]
@@ -78,4 +78,5 @@ def test_a_huge_conversation_and_odd_rows_are_read_back_exactly(spark):
     assert rows(formatted.filter("conv_id = 1").select("section", "piece")) == pieces
     expected = rows((conv_id, *digests(turns)) for conv_id, turns in conversations.items())
     assert rows(read_back(formatted).drop("formatted_chars")) == expected
-    assert rows(read_back(format_chats(log(spark, [])))) == []
+    assert rows(round_trip(log(spark, events)).drop("formatted_chars")) == expected
+    assert rows(round_trip(log(spark, []))) == []

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tidegauge.operators.planning import hot_keys
+
 SECTION_TURNS = 128
 PIECE_CHARS = 1 << 20
 TRAINED_ROLE = "assistant"
@@ -146,12 +148,13 @@ def _replayed(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iter
     yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
 
 
-def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), spread: bool = True) -> DataFrame:
     """Replay the events and render the final messages: ``conv_id``, ``section``, ``piece``, ``n_turns``, ``text``
     and ``loss_spans``, the half-open ranges of code points that the assistant wrote.
 
     An ordinary conversation is one row. A long one is replayed in sections of 128 turn numbers, on many tasks,
     and cut between turns after a million characters; its rows in the order of section and piece are its text.
+    Without ``spread`` the rows are the same, but those of a conversation come from one task, in that order.
 
     Messages stand in the order of turn and message id, and their events apply in the order of ``seq``; nulls
     come last, and ties go by kind, role and text. An event that was delivered twice counts once. Other kinds
@@ -167,7 +170,8 @@ def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         "seq",
         *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("kind", "role", "text")],
     )
-    ordered = log.repartition("conv_id", "section").sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
+    dealt = log.repartition("conv_id", "section") if spread else log.repartition("conv_id")
+    ordered = dealt.sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
     return ordered.mapInArrow(partial(_replayed, template), from_arrow_type(_PIECE))
 
 
@@ -191,6 +195,11 @@ def _digests(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.RecordBatch.from_struct_array(pa.array(some, _DIGEST))
 
 
+def _read_in_order(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    pieces = formatted.select("conv_id", "text", "loss_spans")
+    return pieces.mapInArrow(partial(_digests, template), from_arrow_type(_DIGEST))
+
+
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Audit the result of ``format_chats`` from its text and spans alone, with one row per conversation.
 
@@ -199,5 +208,12 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     SHA-256 cannot be split, so a conversation's pieces stream through one task, one at a time.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "piece")
-    pieces = ordered.select("conv_id", "text", "loss_spans")
-    return pieces.mapInArrow(partial(_digests, template), from_arrow_type(_DIGEST))
+    return _read_in_order(ordered, template)
+
+
+def round_trip(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``read_back`` of ``format_chats``. Only the few huge conversations are spread and then shuffled again."""
+    hot = F.broadcast(hot_keys(events.select("conv_id").groupBy("conv_id").count(), ["conv_id"]))
+    ordinary, huge = (events.join(hot, events["conv_id"].eqNullSafe(hot["conv_id"]), how) for how in ("anti", "semi"))
+    in_place = _read_in_order(format_chats(ordinary, template, spread=False), template)
+    return in_place.union(read_back(format_chats(huge, template), template))
