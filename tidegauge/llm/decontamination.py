@@ -5,6 +5,7 @@ word it stands on, and moves on if a coin that depends on the word and the step
 edits apart fall back into step, so their embeddings are close in Hamming distance. A few sampled places
 of an embedding make an LSH key. Every item-sized window of a document is embedded and looked up as many
 times as the target recall takes, and each collision is verified by its exact edit distance in words.
+Only the windows that have too few of the benchmark's word pairs to match any item are passed over.
 
 The benchmark's index is broadcast, so the documents are scanned where they lie and never shuffled.
 """
