@@ -11,7 +11,7 @@ import pytest
 from tests.awkward import FEATURE_CODES, awkward_tables
 from tests.brute_force import standard_rows
 from tests.support import assert_rows, day, duck, frame, moment, rows, stored, write_tables
-from tidegauge.operators import planning
+from tidegauge.operators import planning, regression
 from tidegauge.operators.align import pivot_max
 from tidegauge.operators.clustering import kmeans
 from tidegauge.operators.factors import dynamic_factor
@@ -53,6 +53,7 @@ def test_outlet_bias_is_near_the_dense_solution(spark, request, tables):
 @pytest.mark.usefixtures("without_broadcasts")
 def test_adjusted_tone_hardly_moves_with_the_outlet_mix(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(planning, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(regression, "is_small", lambda _: False)
     reports = [(number, "glad", 2.0, 1 + 8 * (number % 2)) for number in range(200)]
     reports += [(number, "glum", -2.0, 9 - 8 * (number % 2)) for number in range(200)]
     news = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tidegauge.functions.components import inverse_deviation, outer, unpack_mome
 from tidegauge.functions.text import quoted
 from tidegauge.operators.align import attach
 from tidegauge.operators.pca import assign_batches, batch_moments
-from tidegauge.operators.planning import copied_per_salt, hot_keys, parallelism, salted
+from tidegauge.operators.planning import copied_per_salt, hot_keys, is_small, parallelism, salted
 from tidegauge.sinks.folders import LoopState, materialize
 
 # A predictor that deviates less than this is treated as constant.
@@ -103,15 +104,15 @@ def shrunken_effects(pairs: DataFrame, source: str, cell: Sequence[str], penalty
         cells = weighted.groupBy(*cell).agg(F.sum("n").alias("cell_n"), F.expr(f"sum({total}) / sum(n) AS level"))
         return links.join(cells.hint("merge"), cell)
 
-    def multiply(state: DataFrame) -> DataFrame:
-        directions = copied_per_salt(state.select(source, "direction"), hot)
+    def multiply(strategy: str, state: DataFrame) -> DataFrame:
+        directions = copied_per_salt(state.select(source, "direction"), hot).hint(strategy)
         levelled = beside_cells(links.join(directions, [source, "_salt"]), "n * direction")
         absorbed = levelled.groupBy(source).agg(F.expr("sum(n * level) AS absorbed"))
         image = F.expr(f"(n_records + {penalty}D) * direction - absorbed")
         return state.join(absorbed, source).withColumn("image", image).drop("absorbed")
 
     try:
-        system = (
+        system = materialize(
             beside_cells(links, "total")
             .groupBy(source)
             .agg(
@@ -120,7 +121,8 @@ def shrunken_effects(pairs: DataFrame, source: str, cell: Sequence[str], penalty
                 F.expr("sum(total - n * level) AS residual"),
             )
         )
-        solved = _conjugate_gradients(materialize(system), multiply, tolerance * penalty)
+        strategy = "broadcast" if is_small(copied_per_salt(system, hot)) else "merge"
+        solved = _conjugate_gradients(system, partial(multiply, strategy), tolerance * penalty)
         return solved.select(source, "n_records", "effect")
     finally:
         links.unpersist()
