@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, words_of
 from tests.support import duck, rows
 from tidegauge.llm import near_dedup
-from tidegauge.llm.near_dedup import Forest, jaccard_join, near_duplicates
+from tidegauge.llm.near_dedup import Forest, drop_near_copies, jaccard_join, near_duplicates
 
 
 def all_pairs(records: list[tuple]) -> list[tuple]:
@@ -52,6 +52,31 @@ def test_crowds_chains_the_threshold_and_odd_rows(spark, monkeypatch):
     assert {(132, 132, 1), (133, 132, 1), (134, 134, 0), (131, 120, 1)} <= set(found)
 
 
+def test_circles_that_overlap_lose_no_link_and_count_none_twice(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_LEAVES", 8)
+    dice, words = random.Random(2), prose(6, 400).split()
+    # Crowds around three texts, of which the first two are just similar enough and the third is not.
+    centres = [" ".join(words[start : start + 200]) for start in (0, 18, 50)]
+    records = [*enumerate(edited(centre, dice.randrange(6), dice) for centre in centres * 70)]
+    docs, expected = documents(spark, records), all_pairs(records)
+    assert rows(jaccard_join(docs)) == expected
+    assert rows(drop_near_copies(docs).select("doc_id")) == sorted({row[1:2] for row in expected})
+
+
+def test_a_crowd_of_close_copies_is_linked_without_a_tile(spark, monkeypatch):
+    search, tiles = near_dedup._search, []
+
+    def counting(tries, *arguments):
+        tiles.append(tries.count())
+        return search(tries, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_search", counting)
+    text = prose(7, 80)
+    docs = documents(spark, [(number, f"{text} {number}") for number in range(3000)])
+    assert rows(jaccard_join(docs)) == [(number, 0, 2999) for number in range(3000)]
+    assert tiles == [0]
+
+
 def test_prefixes_are_shortened_as_far_as_the_links_found_call_for():
     def depth(percent: int, links: int) -> int:
         return Forest().depth_for(np.bincount([percent], [links], 101))

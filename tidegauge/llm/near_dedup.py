@@ -7,11 +7,15 @@
    meet for the first time by their exact Jaccard similarity. The links found so far tell how many are
    still missing at each length, and so how far to shorten, or whether the target recall is reached.
 4. A tile reports link counts and a spanning forest, so pairs never become rows.
+
+Before the search, each leaf of a crowded branch is compared with the crowd's most central leaf, its hub. Those
+that are close to one hub form a circle, whose links follow without a search. Its members never meet in a tile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -20,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,6 +46,8 @@ MAX_BLOCK_LEAVES = 1024
 BLOCK_SHINGLES = 500_000
 PAIRS_AT_ONCE = 16_384
 COLUMNS_AT_ONCE = 4096
+# A leaf that meets a hub in fewer trees is too unlike it to be worth fetching its text. The search still covers it.
+HUB_MEETINGS = 3
 
 _TILE = ["tree", "branch", "low_block", "high_block"]
 _SKETCH = pa.struct([("fingerprint", pa.binary()), ("size", pa.int64()), ("labels", pa.binary())])
@@ -90,6 +96,10 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     return [tx.tally(own)[0] for own in np.split(hashes, bounds[1:-1])]
 
 
+def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    return chain.from_iterable(shingle_sets(tx.to_strings(chunk), width) for chunk in tx.chunks(texts))
+
+
 def _sketch(forest: Forest, texts: list[str]) -> list[tuple]:
     sets = shingle_sets(texts, forest.words)
     starts = np.cumsum([0, *map(len, sets)])[:-1]
@@ -101,21 +111,117 @@ def _sketch(forest: Forest, texts: list[str]) -> list[tuple]:
     return [(xxhash.xxh3_128_digest(own.tobytes()), len(own), row.tobytes()) for own, row in zip(sets, digits)]
 
 
-def _tries(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """The branches that hold two leaves or more, as tiles of one or two blocks of leaves in label order."""
+class _Branches(NamedTuple):
+    """The branches that hold two leaves or more: their sizes, the hot ones, and one row per leaf in each."""
+
+    sizes: DataFrame
+    hot: DataFrame
+    placed: DataFrame
+
+
+@contextmanager
+def _shared_branches(leaves: DataFrame, forest: Forest) -> Iterator[_Branches]:
     prefixes = [F.substring("labels", tree * DEPTH + 1, forest.least_depth) for tree in range(forest.trees)]
     branches = F.array(*[F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)])
     placed = leaves.select("leaf", "size", F.posexplode(branches).alias("tree", "branch"))
-    count = F.count("*")
+    sizes = placed.groupBy("branch").agg(F.count("*").alias("count"), F.sum("size").alias("shingles"))
+    with materialized(sizes.filter("count > 1")) as shared:
+        hot = hot_keys(shared, ["branch"])
+        with materialized(salted_join(placed, shared.drop("shingles"), ["branch"], hot, "leaf")) as in_shared:
+            yield _Branches(shared, hot, in_shared)
+
+
+@contextmanager
+def _with_texts(docs: DataFrame, leaves: DataFrame) -> Iterator[DataFrame]:
+    with materialized(leaves.drop("fingerprint")) as members:
+        texts = rows_by_key(docs, members).select(row_key().alias("key"), whole_text().alias("text")).distinct()
+        with materialized(members.join(texts, "key").select("*", "key.doc_id").drop("key")) as contents:
+            yield contents
+
+
+def _hubs(crowded: DataFrame, hot: DataFrame, closeness: float) -> DataFrame:
+    """Each ``leaf`` with the ``hub`` to compare it with. The larger a leaf's branches, the more central it is."""
+    standings = crowded.groupBy("leaf").agg(F.sum("count").alias("standing"))
+    central = F.max(F.struct("standing", "leaf", "size")).alias("hub")
+    hubs = crowded.join(standings, "leaf").groupBy("branch").agg(central)
+    return (
+        salted_join(crowded, hubs, ["branch"], hot, "leaf")
+        .filter(F.least("size", "hub.size") / F.greatest("size", "hub.size") >= closeness)
+        .groupBy("leaf", "hub")
+        .count()
+        .filter(F.col("count") >= HUB_MEETINGS)
+        .groupBy("leaf")
+        .agg(F.max("hub")["leaf"].alias("hub"))
+    )
+
+
+def _similarity_to_hub(width: int) -> Column:
+    def per_batch(texts, hub_texts):
+        hubs, similarities = hub_texts.dictionary_encode(), []
+        hub_sets = [*_sets(hubs.dictionary, width)]
+        for own, hub in zip(_sets(texts, width), hubs.indices.to_pylist()):
+            shared = len(np.intersect1d(own, hub_sets[hub], assume_unique=True))
+            similarities.append(shared / (len(own) + len(hub_sets[hub]) - shared))
+        return pa.array(similarities, pa.float64())
+
+    return F.arrow_udf(per_batch, "double")("text", "hub_text")
+
+
+def _circles(docs: DataFrame, leaves: DataFrame, branches: _Branches, forest: Forest, closeness: float) -> DataFrame:
+    """The leaves of crowds whose exact similarity to their ``hub``, with the id ``root``, reaches ``closeness``."""
+    crowded = branches.placed.filter(F.col("count") > BLOCK_LEAVES)
+    chosen = materialize(_hubs(crowded, branches.hot, closeness))
+    if chosen.isEmpty():
+        return leaves.selectExpr("leaf", "key.doc_id", "copies", "leaf AS hub", "key.doc_id AS root").filter("false")
+    followers = materialize(chosen.groupBy("hub").count())
+    with _with_texts(docs, leaves.drop("labels").join(chosen, "leaf")) as contents:
+        hubs = contents.selectExpr("leaf AS hub", "doc_id AS root", "text AS hub_text").join(followers, "hub", "semi")
+        paired = salted_join(contents, hubs, ["hub"], hot_keys(followers, ["hub"]), "leaf")
+        close = paired.filter(_similarity_to_hub(forest.words) >= closeness)
+        return materialize(close.select("leaf", "doc_id", "copies", "hub", "root"))
+
+
+def _links_within(circles: DataFrame) -> DataFrame:
+    """Link every member of a circle to all the others."""
+    totals = circles.groupBy("hub").agg(F.count("*").alias("count"), F.sum("copies").alias("total"))
+    members = salted_join(circles, totals, ["hub"], hot_keys(totals, ["hub"]), "leaf")
+    return members.selectExpr("leaf", "doc_id", "root", "total - copies AS links")
+
+
+def _blocks(count: Column, shingles: Column) -> Column:
     by_count = F.greatest(F.least(count / BLOCK_LEAVES, F.lit(FEW_BLOCKS)), count / MAX_BLOCK_LEAVES)
-    blocks = F.ceil(F.greatest(by_count, F.least(F.sum("size") / BLOCK_SHINGLES, count)))
-    sizes = placed.groupBy("branch").agg(count.alias("count"), blocks.alias("blocks"))
-    shared = materialize(sizes.filter("count > 1"))
+    return F.ceil(F.greatest(by_count, F.least(shingles / BLOCK_SHINGLES, count)))
+
+
+def _layouts(branches: _Branches, circles: DataFrame) -> DataFrame:
+    """Per branch that is more than one circle: its ``main`` circle, the blocks for that, and those for the rest."""
+    largest = (
+        branches.placed.join(circles.select("leaf", "hub"), "leaf")
+        .groupBy("branch", "hub")
+        .agg(F.count("*").alias("count"), F.sum("size").alias("shingles"))
+        .groupBy("branch")
+        .agg(F.max(F.struct("count", "hub", "shingles")).alias("main"))
+    )
+    count, shingles = F.zeroifnull("main.count"), F.zeroifnull("main.shingles")
+    layouts = branches.sizes.join(largest, "branch", "left").select(
+        "branch",
+        F.col("main.hub").alias("main"),
+        _blocks(count, shingles).alias("main_blocks"),
+        _blocks(F.col("count") - count, F.col("shingles") - shingles).alias("rest_blocks"),
+    )
+    return layouts.filter("rest_blocks > 0")
+
+
+def _tries(leaves: DataFrame, branches: _Branches, layouts: DataFrame) -> DataFrame:
+    """The branches as tiles of one or two blocks of leaves in label order. No tile has only the main circle's."""
+    in_main, main_blocks, rest_blocks = F.expr("circle <=> main"), F.col("main_blocks"), F.col("rest_blocks")
+    block = F.when(in_main, rest_blocks + salt_of("leaf", main_blocks)).otherwise(salt_of("leaf", rest_blocks))
+    partners = rest_blocks + F.when(in_main, 0).otherwise(main_blocks)
     tiled = (
-        salted_join(placed.drop("size"), shared.drop("count"), ["branch"], hot_keys(shared, ["branch"]), "leaf")
-        .join(leaves.select("leaf", "size", "labels"), "leaf")
-        .withColumn("block", salt_of("leaf", F.col("blocks")))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        salted_join(branches.placed.select("leaf", "tree", "branch"), layouts, ["branch"], branches.hot, "leaf")
+        .join(leaves.select("leaf", "circle", "size", "labels"), "leaf")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
     )
     return _as_tiles(tiled).filter(F.size("leaves") > 1)
@@ -123,7 +229,7 @@ def _tries(leaves: DataFrame, forest: Forest) -> DataFrame:
 
 def _as_tiles(rows: DataFrame, *more: str) -> DataFrame:
     label = F.substring("labels", F.col("tree") * DEPTH + 1, DEPTH).alias("label")
-    leaves = F.sort_array(F.collect_list(F.struct(label, "leaf", "block", "size", "labels", *more)))
+    leaves = F.sort_array(F.collect_list(F.struct(label, "leaf", "block", "circle", "size", "labels", *more)))
     return rows.repartition(parallelism(rows), *_TILE).groupBy(*_TILE).agg(leaves.alias("leaves"))
 
 
@@ -134,6 +240,7 @@ class _Leaves(NamedTuple):
     tree: np.ndarray
     is_lone_block: np.ndarray
     block: np.ndarray
+    circle: np.ndarray
     size: np.ndarray
     labels: np.ndarray
 
@@ -143,16 +250,16 @@ def _unpack(tiles: pa.RecordBatch, forest: Forest) -> tuple[_Leaves, pa.StructAr
     tile = np.repeat(np.arange(len(tiles)), tiles["leaves"].value_lengths().to_numpy())
     labels = np.frombuffer(b"".join(flat.field("labels").to_pylist()), ">u8").astype(np.uint64)
     is_lone_block = tiles["low_block"].to_numpy() == tiles["high_block"].to_numpy()
-    block, size = flat.field("block").to_numpy(), flat.field("size").to_numpy()
+    block, circle, size = (flat.field(name).to_numpy() for name in ("block", "circle", "size"))
     tree = tiles["tree"].to_numpy()
-    return _Leaves(tile, tree[tile], is_lone_block[tile], block, size, labels.reshape(-1, forest.trees)), flat
+    return _Leaves(tile, tree[tile], is_lone_block[tile], block, circle, size, labels.reshape(-1, forest.trees)), flat
 
 
 def _meetings(leaves: _Leaves, forest: Forest, depth: int, searched: int) -> Iterator[np.ndarray]:
     """The pairs that share ``depth`` digits here first, and had no prefix of the ``searched`` length in common.
 
-    Pairs are passed over if their sizes rule a link out, or if so few of all their digits agree that a
-    link would show this less than once in a billion times (by Hoeffding's inequality).
+    Pairs are passed over if they lie in one circle, if their sizes rule a link out, or if so few of all their
+    digits agree that a link would show this less than once in a billion times (by Hoeffding's inequality).
     """
     n_digits, places = forest.trees * DEPTH, np.arange(len(leaves.tile))
     least_agreement = n_digits * forest.threshold - np.sqrt(n_digits * np.log(1e9) / 2)
@@ -161,6 +268,7 @@ def _meetings(leaves: _Leaves, forest: Forest, depth: int, searched: int) -> Ite
     later = np.searchsorted(node, node, side="right") - places - 1
     for part in tx.slabs(later, PAIRS_AT_ONCE):
         pairs = np.array([np.repeat(places[part], later[part]), tx.ranges(places[part] + 1, later[part])])
+        pairs = pairs[:, leaves.circle[pairs[0]] != leaves.circle[pairs[1]]]
         sizes, blocks = leaves.size[pairs], leaves.block[pairs]
         in_tile = leaves.is_lone_block[pairs[0]] | (blocks[0] != blocks[1])
         pairs = pairs[:, in_tile & (sizes.min(axis=0) / sizes.max(axis=0) >= forest.threshold)]
@@ -214,8 +322,7 @@ def _verified(forest: Forest, depth: int, searched: int, batches: Iterator) -> I
         for own in tx.runs(np.diff(leaves.tile, prepend=-1)):
             tile = _Leaves(*(column[own] for column in leaves))
             pairs = np.hstack([*_meetings(tile, forest, depth, searched)])
-            sets = (shingle_sets(tx.to_strings(chunk), forest.words) for chunk in tx.chunks(texts[own]))
-            shared = _overlaps([*chain.from_iterable(sets)])[pairs[0], pairs[1]]
+            shared = _overlaps([*_sets(texts[own], forest.words)])[pairs[0], pairs[1]]
             similarity = shared / (tile.size[pairs].sum(axis=0) - shared)
             is_link = similarity >= forest.threshold
             links, found = pairs[:, is_link], np.bincount((similarity[is_link] * 100).astype(int))
@@ -242,18 +349,21 @@ def _search(tries: DataFrame, contents: DataFrame, forest: Forest) -> DataFrame:
     return reduce(DataFrame.union, passes)
 
 
-def _linked(docs: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
-    """Store the tries and the texts of their leaves for as long as the search takes."""
-    with materialized(_tries(leaves, forest)) as tries:
-        in_tries = tries.select(F.explode("leaves.leaf").alias("leaf")).distinct()
-        with materialized(leaves.join(in_tries, "leaf")) as members:
-            texts = rows_by_key(docs, members).select(row_key().alias("key"), whole_text().alias("text")).distinct()
-            contents = members.join(texts, "key").select("leaf", "size", "labels", "key.doc_id", "copies", "text")
-            with materialized(contents) as stored:
-                return _search(tries, stored, forest)
+def _linked(docs: DataFrame, leaves: DataFrame, forest: Forest, closeness: float) -> DataFrame:
+    """The links within circles and those that the search finds. Tries and texts are stored only meanwhile."""
+    with _shared_branches(leaves, forest) as branches:
+        circles = _circles(docs, leaves, branches, forest, closeness)
+        # Leaves are numbered from 0, so a negative number gives each of the others a circle of its own.
+        circle = F.coalesce("hub", -1 - F.col("leaf"))
+        leaves = leaves.join(circles.select("leaf", "hub"), "leaf", "left").withColumn("circle", circle).drop("hub")
+        with materialized(_tries(leaves, branches, _layouts(branches, circles))) as tries:
+            in_tries = tries.select(F.explode("leaves.leaf").alias("leaf")).distinct()
+            with _with_texts(docs, leaves.join(in_tries, "leaf")) as contents:
+                return _search(tries, contents, forest).drop("found").union(_links_within(circles))
 
 
-def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
+def _classes(docs: DataFrame, forest: Forest, closeness: float) -> DataFrame:
+    """Every row's class, and a number of links in which all members of a circle count as linked to each other."""
     sketch = tx.map_texts(partial(_sketch, forest), _SKETCH, whole_text())
     sketches = materialize(docs.select(row_key().alias("key"), sketch.alias("sketch")).select("key", "sketch.*"))
     leaves = materialize(
@@ -262,7 +372,7 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         .withColumn("leaf", F.monotonically_increasing_id())
     )
-    linked = _linked(docs, leaves, forest)
+    linked = materialize(_linked(docs, leaves, forest, closeness))
     classes = (
         leaves.join(linked.groupBy("leaf").agg(F.sum("links").alias("links")), "leaf", "left")
         .join(connected_components(linked, "doc_id", "root"), F.col("key.doc_id") == F.col("node"), "left")
@@ -287,15 +397,20 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     other. Different texts under one id count apart, but join their classes. A row with a null id takes
     no part: it has a null class and no links.
 
-    Copies cost nothing extra. Exact link counts for m different but mutually similar texts take arithmetic
-    of the order of m squared, spread over tiles of bounded size.
+    Copies cost nothing extra. The Jaccard distance is a metric, so the texts within half the allowed distance
+    of a hub are all linked, and cost one comparison each. Only texts farther out are compared with every
+    candidate of their crowd, in tiles of bounded size.
     """
-    return _classes(docs, forest).drop("key")
+    return _classes(docs, forest, closeness=(1 + forest.threshold) / 2).drop("key")
 
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Of each class of ``jaccard_join``, the row with the smallest id, once per text. Rows with a null id stay."""
-    return keep_rows(docs, _classes(docs, forest).selectExpr("key", "doc_id <=> class_id AS kept"))
+    """Of each class of ``jaccard_join``, the row with the smallest id, once per text. Rows with a null id stay.
+
+    No links are counted, so one link to a hub settles a text, and near copies of one text cost linear work.
+    """
+    classes = _classes(docs, forest, closeness=forest.threshold)
+    return keep_rows(docs, classes.selectExpr("key", "doc_id <=> class_id AS kept"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
