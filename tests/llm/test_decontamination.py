@@ -13,6 +13,7 @@ from tests.support import duck, frame, rows
 from tidegauge.llm import decontamination
 from tidegauge.llm.decontamination import benchmark_leaks, best_match, drop_contaminated, embed, find_leaks
 from tidegauge.llm.tables import SCHEMAS
+from tidegauge.sinks.folders import LoopState
 
 
 def benchmark(spark, items):
@@ -80,6 +81,25 @@ def test_odd_documents_and_odd_items_in_several_shards(spark, monkeypatch):
     assert rows(drop_contaminated(docs, benchmark(spark, items))) == clean
 
 
+def test_shards_find_what_one_index_finds_and_store_no_text(spark, monkeypatch):
+    items = [(number, prose(200 + number, 12)) for number in range(8)]
+    holding_all = " ".join(text for _, text in items)
+    records = [*items, (8, holding_all), (8, holding_all), (None, holding_all), (8, prose(9, 40)), (None, None)]
+    docs = documents(spark, records)
+    expected = rows(find_leaks(docs, benchmark(spark, items)))
+    advance, stored = LoopState.advance, []
+
+    def recording(state, table):
+        stored.append(table.columns)
+        return advance(state, table)
+
+    monkeypatch.setattr(LoopState, "advance", recording)
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 250)
+    assert rows(find_leaks(docs, benchmark(spark, items))) == expected
+    assert stored == [["key", "leak"]] * 2
+    assert rows(drop_contaminated(docs, benchmark(spark, items)).select("doc_id", "text")) == rows(records[-2:])
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     assert rows(find_leaks(documents(spark, [(1, "some text")]), benchmark(spark, []))) == [(1, [])]
 

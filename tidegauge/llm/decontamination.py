@@ -7,7 +7,8 @@ of an embedding make an LSH key. Every item-sized window of a document is embedd
 times as the target recall takes, and each collision is verified by its exact edit distance in words.
 Only the windows that have too few of the benchmark's word pairs to match any item are passed over.
 
-The benchmark's index is broadcast, so the documents are scanned where they lie and never shuffled.
+The benchmark's index is broadcast, so the documents are scanned where they lie. A large benchmark is cut into
+shards, and only the leaks that were found are stored between their scans.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm import texts as tx
-from tidegauge.llm.rows import unused_name, whole_text
+from tidegauge.llm.rows import row_key, rows_by_key, whole_text
 from tidegauge.llm.tables import read_table
 from tidegauge.operators.planning import salt_of
-from tidegauge.sinks.folders import materialize
+from tidegauge.sinks.folders import LoopState
 
 # One bit of an integer stands for each passage length.
 PASSAGE_WORDS = 64
@@ -237,12 +238,17 @@ def _leaks_of(spark: SparkSession, items: pa.Table, tolerance: Tolerance) -> Col
     return tx.map_texts(lambda texts: _find(index.value, tolerance, texts), pa.list_(_LEAK), whole_text(), SCAN_BYTES)
 
 
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, name: str) -> DataFrame:
-    shards = _shards(benchmark)
-    marked = docs.withColumn(name, _leaks_of(docs.sparkSession, next(shards), tolerance))
+def _stored_leaks(docs: DataFrame, shards: Iterator[pa.Table], tolerance: Tolerance) -> DataFrame | None:
+    """The ``key`` and the ``leaks`` of just the documents that hold an item of the shards; none without a shard.
+
+    Each shard takes a scan of its own, so that a task holds one index at a time. No text is stored.
+    """
+    found, state = None, LoopState()
     for items in shards:
-        marked = materialize(marked).withColumn(name, F.concat(name, _leaks_of(docs.sparkSession, items, tolerance)))
-    return marked
+        leaks = _leaks_of(docs.sparkSession, items, tolerance)
+        more = docs.select(row_key().alias("key"), F.explode(leaks).alias("leak")).distinct()
+        found = state.advance(more if found is None else found.union(more))
+    return None if found is None else found.groupBy("key").agg(F.collect_list("leak").alias("leaks"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -257,14 +263,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     or have fewer than ``min_words`` words would match by chance and are ignored. A repeated item counts
     once, and a null ``item_id`` is reported as null. A large benchmark takes one scan per shard of it.
     """
-    marked = _with_leaks(docs.select("doc_id", "text"), benchmark, tolerance, "leaks")
-    return marked.select("doc_id", F.sort_array("leaks").alias("leaks"))
+    shards = _shards(benchmark)
+    first = _leaks_of(docs.sparkSession, next(shards), tolerance)
+    further = _stored_leaks(docs, shards, tolerance)
+    if further is None:
+        return docs.select("doc_id", F.sort_array(first).alias("leaks"))
+    marked = docs.select("doc_id", row_key().alias("key"), first.alias("first")).join(further, "key", "left")
+    return marked.selectExpr("doc_id", "sort_array(array_union(first, nvl(leaks, array()))) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing."""
-    name = unused_name(docs, "leaks")
-    return _with_leaks(docs, benchmark, tolerance, name).filter(F.size(name) == 0).drop(name)
+    shards = _shards(benchmark)
+    first = _leaks_of(docs.sparkSession, next(shards), tolerance)
+    further = _stored_leaks(docs, shards, tolerance)
+    remaining = docs if further is None else rows_by_key(docs, further, "anti")
+    return remaining.filter(F.size(first) == 0)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
