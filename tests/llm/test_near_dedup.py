@@ -63,20 +63,55 @@ def test_circles_that_overlap_lose_no_link_and_count_none_twice(spark, monkeypat
     assert rows(drop_near_copies(docs).select("doc_id")) == sorted({row[1:2] for row in expected})
 
 
-def test_a_crowd_of_close_copies_is_linked_without_a_tile(spark, monkeypatch):
-    search, tiles = near_dedup._search, []
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """The number of tiles of each search."""
+    search, counts = near_dedup._search, []
 
     def counting(tries, *arguments):
-        tiles.append(tries.count())
+        counts.append(tries.count())
         return search(tries, *arguments)
 
     monkeypatch.setattr(near_dedup, "_search", counting)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_linked_without_a_tile(spark, tiles):
     text = prose(7, 80)
     docs = documents(spark, [(number, f"{text} {number}") for number in range(3000)])
     assert rows(jaccard_join(docs)) == [(number, 0, 2999) for number in range(3000)]
     assert tiles == [0]
 
 
+def filled_in(template: str, number: int, n_words: int) -> str:
+    """The template, followed by words that only this number has."""
+    return " ".join([template, *(f"n{number}w{place}" for place in range(n_words))])
+
+
+def test_crowds_that_share_a_template_are_settled_without_a_tile(spark, monkeypatch, tiles):
+    monkeypatch.setattr(near_dedup, "BLOCK_LEAVES", 8)
+    # The texts of the three crowds have a similarity of 0.83, 0.71 and 0.62.
+    crowds = [(prose(20, 104), 10), (prose(21, 104), 20), (prose(22, 104), 30)]
+    records = [(n, filled_in(crowds[n % 3][0], n, crowds[n % 3][1])) for n in range(4500)]
+    expected = [(n, n, 0) if n % 3 else (n, 0, 1499) for n in range(4500)]
+    assert rows(jaccard_join(documents(spark, records))) == expected
+    assert tiles == [0]
+
+
+def test_loners_keep_their_links_to_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_LEAVES", 8)
+    # With 80 shared shingles, two texts are linked up to 20 words of their own between them.
+    template = prose(23, 84)
+    texts = [filled_in(template, number, number % 40) for number in range(160)]
+    texts += [filled_in(template, number, 44) for number in (39, 79)]
+    texts += [" ".join(texts[number].split()[22:]) for number in (37, 38, 77, 78)]
+    records = [*enumerate(texts)]
+    docs, expected = documents(spark, records), all_pairs(records)
+    assert rows(jaccard_join(docs)) == expected
+    assert {(20, 0, 4), (21, 21, 0), (38, 38, 1), (39, 39, 1)} <= set(expected)
+    assert rows(drop_near_copies(docs).select("doc_id")) == sorted({row[1:2] for row in expected})
+
+
 def test_prefixes_are_shortened_as_far_as_the_links_found_call_for():
     def depth(percent: int, links: int) -> int:
         return Forest().depth_for(np.bincount([percent], [links], 101))

@@ -8,8 +8,15 @@
    still missing at each length, and so how far to shorten, or whether the target recall is reached.
 4. A tile reports link counts and a spanning forest, so pairs never become rows.
 
-Before the search, each leaf of a crowded branch is compared with the crowd's most central leaf, its hub. Those
-that are close to one hub form a circle, whose links follow without a search. Its members never meet in a tile.
+Crowded branches come from groups of near copies and from texts that share a template. Before the search, two
+linear passes over their leaves settle most of their pairs exactly:
+
+- Each leaf's private shingles, which no other leaf of a crowd holds, are counted. Loners have too many to be
+  linked to each other. With still more, a loner is isolated from all leaves of crowds and leaves their branches.
+- Each leaf is compared with its crowd's most central leaf, its hub. Those that are close to one hub form a
+  circle, whose links follow without a search.
+
+The members of a circle never meet in a tile, and neither do two loners.
 """
 
 from __future__ import annotations
@@ -46,8 +53,10 @@ MAX_BLOCK_LEAVES = 1024
 BLOCK_SHINGLES = 500_000
 PAIRS_AT_ONCE = 16_384
 COLUMNS_AT_ONCE = 4096
-# A leaf that meets a hub in fewer trees is too unlike it to be worth fetching its text. The search still covers it.
+# A leaf that meets a hub in fewer trees is too unlike it to be worth a comparison. The search still covers it.
 HUB_MEETINGS = 3
+# A circle has its hub's number, from 0. The loners share this one, and every other leaf has its own below it.
+LONERS = -1
 
 _TILE = ["tree", "branch", "low_block", "high_block"]
 _SKETCH = pa.struct([("fingerprint", pa.binary()), ("size", pa.int64()), ("labels", pa.binary())])
@@ -119,13 +128,28 @@ class _Branches(NamedTuple):
     placed: DataFrame
 
 
+class _Crowds(NamedTuple):
+    """The leaves in ``circles``, each with its ``hub``, and the ``loners``, each with whether it ``is_isolated``."""
+
+    circles: DataFrame
+    loners: DataFrame
+
+
+def _is_crowded() -> Column:
+    return F.col("count") > BLOCK_LEAVES
+
+
+def _branch_sizes(placed: DataFrame) -> DataFrame:
+    sizes = placed.groupBy("branch").agg(F.count("*").alias("count"), F.sum("size").alias("shingles"))
+    return sizes.filter("count > 1")
+
+
 @contextmanager
 def _shared_branches(leaves: DataFrame, forest: Forest) -> Iterator[_Branches]:
     prefixes = [F.substring("labels", tree * DEPTH + 1, forest.least_depth) for tree in range(forest.trees)]
     branches = F.array(*[F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)])
     placed = leaves.select("leaf", "size", F.posexplode(branches).alias("tree", "branch"))
-    sizes = placed.groupBy("branch").agg(F.count("*").alias("count"), F.sum("size").alias("shingles"))
-    with materialized(sizes.filter("count > 1")) as shared:
+    with materialized(_branch_sizes(placed)) as shared:
         hot = hot_keys(shared, ["branch"])
         with materialized(salted_join(placed, shared.drop("shingles"), ["branch"], hot, "leaf")) as in_shared:
             yield _Branches(shared, hot, in_shared)
@@ -155,39 +179,103 @@ def _hubs(crowded: DataFrame, hot: DataFrame, closeness: float) -> DataFrame:
     )
 
 
-def _similarity_to_hub(width: int) -> Column:
-    def per_batch(texts, hub_texts):
+def _sole_holders(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of some leaves at a time, each with the leaf that holds it, or null if several do."""
+    for batch in batches:
+        leaves, sizes = batch["leaf"].to_numpy(), batch["size"].to_numpy()
+        for part in tx.slabs(sizes, BLOCK_SHINGLES):
+            shingles = np.concatenate([*_sets(batch["text"][part], width)]).view(np.int64)
+            distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+            holder = pa.array(np.repeat(leaves[part], sizes[part])[first], mask=holders > 1)
+            yield pa.record_batch({"shingle": distinct, "leaf": holder})
+
+
+def _private_counts(contents: DataFrame, width: int) -> DataFrame:
+    """For each ``leaf`` that has any, the number of ``private`` shingles, which none of the others holds."""
+    return (
+        contents.select("leaf", "size", "text")
+        .mapInArrow(partial(_sole_holders, width), "shingle BIGINT, leaf BIGINT")
+        .groupBy("shingle")
+        .agg(F.when(F.count("*") == 1, F.min("leaf")).alias("leaf"))
+        .dropna()
+        .groupBy("leaf")
+        .agg(F.count("*").alias("private"))
+    )
+
+
+def _similarity_to_hub(width: int, left_out: Column) -> Column:
+    """The exact similarity of a leaf to its hub, from which a number of private shingles is ``left_out``."""
+
+    def per_batch(texts, hub_texts, kept_sizes):
         hubs, similarities = hub_texts.dictionary_encode(), []
         hub_sets = [*_sets(hubs.dictionary, width)]
-        for own, hub in zip(_sets(texts, width), hubs.indices.to_pylist()):
-            shared = len(np.intersect1d(own, hub_sets[hub], assume_unique=True))
-            similarities.append(shared / (len(own) + len(hub_sets[hub]) - shared))
+        for own, hub, kept in zip(_sets(texts, width), hubs.indices.to_pylist(), kept_sizes.to_pylist()):
+            # Only the hub itself holds the shingles that are left out.
+            shared = min(len(np.intersect1d(own, hub_sets[hub], assume_unique=True)), kept)
+            similarities.append(shared / (len(own) + kept - shared))
         return pa.array(similarities, pa.float64())
 
-    return F.arrow_udf(per_batch, "double")("text", "hub_text")
+    return F.arrow_udf(per_batch, "double")("text", "hub_text", F.col("hub_size") - left_out)
+
+
+def _beside_hubs(contents: DataFrame, private: DataFrame) -> DataFrame:
+    """The leaves that have a hub, each with its ``hub_text``, ``hub_size`` and ``hub_private``."""
+    following = contents.filter("hub IS NOT NULL")
+    followers = materialize(following.groupBy("hub").count())
+    hubs = (
+        contents.join(followers.selectExpr("hub AS leaf"), "leaf", "semi")
+        .join(private, "leaf", "left")
+        .selectExpr("leaf AS hub", "text AS hub_text", "size AS hub_size", "nvl(private, 0) AS hub_private")
+    )
+    return salted_join(following, hubs, ["hub"], hot_keys(followers, ["hub"]), "leaf")
+
 
+def _crowds(docs: DataFrame, leaves: DataFrame, branches: _Branches, forest: Forest, count_links: bool) -> _Crowds:
+    """Find the circles and the loners among the leaves of crowded branches.
 
-def _circles(docs: DataFrame, leaves: DataFrame, branches: _Branches, forest: Forest, closeness: float) -> DataFrame:
-    """The leaves of crowds whose exact similarity to their ``hub``, with the id ``root``, reaches ``closeness``."""
-    crowded = branches.placed.filter(F.col("count") > BLOCK_LEAVES)
-    chosen = materialize(_hubs(crowded, branches.hot, closeness))
-    if chosen.isEmpty():
-        return leaves.selectExpr("leaf", "key.doc_id", "copies", "leaf AS hub", "key.doc_id AS root").filter("false")
-    followers = materialize(chosen.groupBy("hub").count())
-    with _with_texts(docs, leaves.drop("labels").join(chosen, "leaf")) as contents:
-        hubs = contents.selectExpr("leaf AS hub", "doc_id AS root", "text AS hub_text").join(followers, "hub", "semi")
-        paired = salted_join(contents, hubs, ["hub"], hot_keys(followers, ["hub"]), "leaf")
-        close = paired.filter(_similarity_to_hub(forest.words) >= closeness)
-        return materialize(close.select("leaf", "doc_id", "copies", "hub", "root"))
+    One link to the hub puts a leaf into its class. To ``count_links``, all members of a circle must be linked,
+    so they must lie within half the allowed distance of one set: the hub without its private shingles.
+    """
+    crowded = branches.placed.filter(_is_crowded())
+    if crowded.isEmpty():
+        none = leaves.selectExpr("leaf", "key.doc_id", "copies", "leaf AS hub", "false AS is_isolated").filter("false")
+        return _Crowds(none, none)
+    closeness = (1 + forest.threshold) / 2 if count_links else forest.threshold
+    similarity = _similarity_to_hub(forest.words, F.col("hub_private") if count_links else F.lit(0))
+    members = leaves.drop("labels").join(crowded.select("leaf").distinct(), "leaf")
+    with _with_texts(docs, members.join(_hubs(crowded, branches.hot, closeness), "leaf", "left")) as contents:
+        private = materialize(_private_counts(contents, forest.words))
+        close = _beside_hubs(contents, private).filter(similarity >= closeness)
+        circles = materialize(close.select("leaf", "doc_id", "copies", "hub"))
+    # Private shingles add to a union and never to an overlap. Of two loners, the one with fewer sets the bound.
+    shareable = F.col("size") - F.col("private")
+    loners = (
+        private.join(leaves.select("leaf", "size"), "leaf")
+        .filter(shareable / (F.col("size") + F.col("private")) < forest.threshold)
+        .join(circles, "leaf", "anti")
+        .select("leaf", (shareable / F.col("size") < forest.threshold).alias("is_isolated"))
+    )
+    return _Crowds(circles, materialize(loners))
 
 
 def _links_within(circles: DataFrame) -> DataFrame:
     """Link every member of a circle to all the others."""
-    totals = circles.groupBy("hub").agg(F.count("*").alias("count"), F.sum("copies").alias("total"))
+    totals = circles.groupBy("hub").agg(
+        F.count("*").alias("count"), F.sum("copies").alias("total"), F.min("doc_id").alias("root")
+    )
     members = salted_join(circles, totals, ["hub"], hot_keys(totals, ["hub"]), "leaf")
     return members.selectExpr("leaf", "doc_id", "root", "total - copies AS links")
 
 
+def _without(branches: _Branches, isolated: DataFrame) -> _Branches:
+    """Take the ``isolated`` leaves out of the crowded branches. In the others they may still find a link."""
+    remaining = branches.placed.filter(_is_crowded()).join(isolated, "leaf", "anti")
+    return branches._replace(
+        sizes=branches.sizes.filter(~_is_crowded()).unionByName(_branch_sizes(remaining)),
+        placed=branches.placed.filter(~_is_crowded()).unionByName(remaining),
+    )
+
+
 def _blocks(count: Column, shingles: Column) -> Column:
     by_count = F.greatest(F.least(count / BLOCK_LEAVES, F.lit(FEW_BLOCKS)), count / MAX_BLOCK_LEAVES)
     return F.ceil(F.greatest(by_count, F.least(shingles / BLOCK_SHINGLES, count)))
@@ -349,21 +437,22 @@ def _search(tries: DataFrame, contents: DataFrame, forest: Forest) -> DataFrame:
     return reduce(DataFrame.union, passes)
 
 
-def _linked(docs: DataFrame, leaves: DataFrame, forest: Forest, closeness: float) -> DataFrame:
+def _linked(docs: DataFrame, leaves: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     """The links within circles and those that the search finds. Tries and texts are stored only meanwhile."""
-    with _shared_branches(leaves, forest) as branches:
-        circles = _circles(docs, leaves, branches, forest, closeness)
-        # Leaves are numbered from 0, so a negative number gives each of the others a circle of its own.
-        circle = F.coalesce("hub", -1 - F.col("leaf"))
-        leaves = leaves.join(circles.select("leaf", "hub"), "leaf", "left").withColumn("circle", circle).drop("hub")
-        with materialized(_tries(leaves, branches, _layouts(branches, circles))) as tries:
+    with _shared_branches(leaves, forest) as shared:
+        circles, loners = _crowds(docs, leaves, shared, forest, count_links)
+        branches = _without(shared, loners.filter("is_isolated"))
+        settled = circles.select("leaf", "hub").union(loners.select("leaf", F.lit(LONERS)))
+        circle = F.coalesce("hub", LONERS - 1 - F.col("leaf"))
+        leaves = leaves.join(settled, "leaf", "left").withColumn("circle", circle).drop("hub")
+        with materialized(_tries(leaves, branches, _layouts(branches, settled))) as tries:
             in_tries = tries.select(F.explode("leaves.leaf").alias("leaf")).distinct()
             with _with_texts(docs, leaves.join(in_tries, "leaf")) as contents:
                 return _search(tries, contents, forest).drop("found").union(_links_within(circles))
 
 
-def _classes(docs: DataFrame, forest: Forest, closeness: float) -> DataFrame:
-    """Every row's class, and a number of links in which all members of a circle count as linked to each other."""
+def _classes(docs: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    """Every row's class, and a number of links that is exact only if it is asked to ``count_links``."""
     sketch = tx.map_texts(partial(_sketch, forest), _SKETCH, whole_text())
     sketches = materialize(docs.select(row_key().alias("key"), sketch.alias("sketch")).select("key", "sketch.*"))
     leaves = materialize(
@@ -372,7 +461,7 @@ def _classes(docs: DataFrame, forest: Forest, closeness: float) -> DataFrame:
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         .withColumn("leaf", F.monotonically_increasing_id())
     )
-    linked = materialize(_linked(docs, leaves, forest, closeness))
+    linked = materialize(_linked(docs, leaves, forest, count_links))
     classes = (
         leaves.join(linked.groupBy("leaf").agg(F.sum("links").alias("links")), "leaf", "left")
         .join(connected_components(linked, "doc_id", "root"), F.col("key.doc_id") == F.col("node"), "left")
@@ -398,10 +487,10 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     no part: it has a null class and no links.
 
     Copies cost nothing extra. The Jaccard distance is a metric, so the texts within half the allowed distance
-    of a hub are all linked, and cost one comparison each. Only texts farther out are compared with every
-    candidate of their crowd, in tiles of bounded size.
+    of a hub are all linked, and cost one comparison each. Texts that share a template but have enough of their
+    own cost none. Only those in between are compared with every candidate of their crowd, in tiles of bounded size.
     """
-    return _classes(docs, forest, closeness=(1 + forest.threshold) / 2).drop("key")
+    return _classes(docs, forest, count_links=True).drop("key")
 
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -409,7 +498,7 @@ def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     No links are counted, so one link to a hub settles a text, and near copies of one text cost linear work.
     """
-    classes = _classes(docs, forest, closeness=forest.threshold)
+    classes = _classes(docs, forest, count_links=False)
     return keep_rows(docs, classes.selectExpr("key", "doc_id <=> class_id AS kept"))
 
 
