@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import words_of
 from tidegauge.llm import texts as tx
+from tidegauge.llm.language import _gram_counts
+from tidegauge.llm.quality import term_vectors
 
 
 @settings(deadline=None)
@@ -21,6 +25,17 @@ def test_words_hash_alike_exactly_if_they_are_spelled_alike(texts):
     assert len(set(words.hashes)) == len(set(flat))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aAb İ.\n9語😀"), min_size=1), st.integers(1, 9))
+def test_results_do_not_depend_on_where_the_stretches_of_a_text_end(texts, stretch):
+    def results() -> list[list]:
+        return [array.tolist() for array in (*tx.split_words(texts), *_gram_counts(texts), term_vectors(texts))]
+
+    whole = results()
+    with patch.object(tx, "STRETCH_CHARS", stretch):
+        assert results() == whole
+
+
 def test_chunks_are_bounded_and_hold_every_text_whole():
     texts = [None, *["x" * 1000] * 900, "y" * 10**6, *[""] * 5000]
     parts = list(tx.chunks(pa.array(texts)))

@@ -32,10 +32,23 @@ class Profiles(NamedTuple):
     size: int
 
 
+def _gram_keys(symbols: np.ndarray, bounds: np.ndarray, bits: int, part: slice) -> np.ndarray:
+    """The text number and the symbols, as one integer, of each n-gram that starts within ``part``."""
+    own = symbols[part.start : part.stop + 2]
+    is_letter = own > 1
+    ones = (tx.owners(bounds, part).astype(own.dtype) << 3 * bits) | (own[:-2] << 2 * bits)
+    twos = ones | (own[1:-1] << bits)
+    threes = twos | own[2:]
+    return np.concatenate([ones[is_letter[:-2]], twos[is_letter[:-2] | is_letter[1:-1]], threes[is_letter[1:-1]]])
+
+
 def _gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text number, the n-gram and the count of every n-gram of every text, in that order."""
-    points, bounds = tx.code_points([text.lower() for text in texts])
-    letters = [point for point in np.flatnonzero(np.bincount(points)).tolist() if chr(point).isalpha()]
+    # The two blanks of a last, empty text let the final n-grams look ahead like all others.
+    points, bounds = tx.code_points([*(text.lower() for text in texts), ""])
+    parts = [*tx.stretches(len(points) - 2)]
+    present = {point for part in parts for point in np.flatnonzero(np.bincount(points[part])).tolist()}
+    letters = sorted(point for point in present if chr(point).isalpha())
     # Numbering just the characters that occur lets a text's number and an n-gram share one sortable integer.
     alphabet = np.array([0, ord(" "), *letters])
     bits = (len(alphabet) - 1).bit_length()
@@ -48,12 +61,7 @@ def _gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     dtype = np.int32 if key_bits < 32 else np.int64
     numbers = {chr(point): number for number, point in enumerate(letters, 2)}
     symbols = tx.translate(points, lambda character: numbers.get(character, 1), dtype)
-    is_letter = symbols > 1
-    ones = (tx.owners(bounds).astype(dtype) << 3 * bits) | (symbols << 2 * bits)
-    twos = ones[:-1] | (symbols[1:] << bits)
-    threes = twos[:-1] | symbols[2:]
-    in_words = [ones[is_letter], twos[is_letter[:-1] | is_letter[1:]], threes[is_letter[1:-1]]]
-    keys, counts = tx.tally(np.concatenate(in_words))
+    keys, counts = tx.merge_tallies([tx.tally(_gram_keys(symbols, bounds, bits, part)) for part in parts])
     keys = keys.astype(np.int64)
     grams = sum(alphabet[(keys >> place * bits) & ((1 << bits) - 1)] << place * 21 for place in range(3))
     return keys >> 3 * bits, grams, counts
@@ -64,10 +72,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for lang in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             counted = [_gram_counts([" ".join(tx.to_strings(chunk))])[1:] for chunk in tx.chunks(texts)]
-            grams, counts = map(np.concatenate, zip(*counted))
-            distinct, place = np.unique(grams, return_inverse=True)
-            totals = np.bincount(place, counts).astype(np.int64)
-            yield pa.record_batch([pa.repeat(lang, len(distinct)), distinct, totals], ["lang", "gram", "count"])
+            grams, counts = tx.merge_tallies(counted)
+            yield pa.record_batch([pa.repeat(lang, len(grams)), grams, counts], ["lang", "gram", "count"])
 
 
 def fit_profiles(labelled: DataFrame, size: int = 1000) -> Profiles:

@@ -52,9 +52,26 @@ def _shape(character: str) -> int:
     return tests.index(True)
 
 
-def _root_shares(owner: np.ndarray, term: np.ndarray, n_texts: int, n_terms: int) -> np.ndarray:
+def _term_counts(owner: np.ndarray, term: np.ndarray, n_texts: int, n_terms: int) -> np.ndarray:
+    return np.bincount(owner * n_terms + term, minlength=n_texts * n_terms).reshape(n_texts, n_terms)
+
+
+def _shape_counts(texts: list[str]) -> np.ndarray:
+    """How often each text has each triple of shapes around one of its characters."""
+    points, bounds = tx.code_points(texts)
+    shapes = tx.translate(points, _shape, np.uint8)
+    is_text = np.ones(len(points), bool)
+    is_text[bounds[:-1]] = is_text[bounds[1:] - 1] = False
+    counts = np.zeros((len(texts), SHAPE_TERMS), np.int64)
+    for part in tx.stretches(len(points) - 2):
+        own, middles = shapes[part.start : part.stop + 2].astype(np.uint16), slice(part.start + 1, part.stop + 1)
+        triples, counted = own[:-2] * 64 + own[1:-1] * 8 + own[2:], is_text[middles]
+        counts += _term_counts(tx.owners(bounds, middles)[counted], triples[counted], len(texts), SHAPE_TERMS)
+    return counts
+
+
+def _root_shares(counts: np.ndarray) -> np.ndarray:
     """The square root of each term's share of a text, which makes a family of terms a unit vector."""
-    counts = np.bincount(owner * n_terms + term, minlength=n_texts * n_terms).reshape(n_texts, n_terms)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
@@ -71,22 +88,16 @@ def _repeat_distances(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def term_vectors(texts: list[str]) -> np.ndarray:
     """One row of ``N_TERMS`` damped term frequencies per text; zeros for an empty one."""
-    points, bounds = tx.code_points(texts)
-    shapes = tx.translate(points, _shape, np.uint16)
-    is_text = np.ones(len(points), bool)
-    is_text[bounds[:-1]] = is_text[bounds[1:] - 1] = False
-    triples = (shapes[:-2] * 64 + shapes[1:-1] * 8 + shapes[2:])[is_text[1:-1]]
-    words = tx.split_words(texts)
+    shapes, words = _shape_counts(texts), tx.split_words(texts)
     phrases, phrase_bounds = tx.shingles(words, 3)
     word_owner, phrase_owner = tx.owners(words.bounds), tx.owners(phrase_bounds)
     families = [
-        (tx.owners(bounds)[is_text], triples, SHAPE_TERMS),
-        (word_owner, (words.hashes % np.uint64(WORD_TERMS)).astype(np.intp), WORD_TERMS),
-        (word_owner, _repeat_distances(words.hashes, word_owner), DISTANCE_TERMS),
-        (phrase_owner, _repeat_distances(phrases, phrase_owner), DISTANCE_TERMS),
+        shapes,
+        _term_counts(word_owner, (words.hashes % np.uint64(WORD_TERMS)).astype(np.intp), len(texts), WORD_TERMS),
+        _term_counts(word_owner, _repeat_distances(words.hashes, word_owner), len(texts), DISTANCE_TERMS),
+        _term_counts(phrase_owner, _repeat_distances(phrases, phrase_owner), len(texts), DISTANCE_TERMS),
     ]
-    vectors = np.hstack([_root_shares(owner, term, len(texts), n_terms) for owner, term, n_terms in families])
-    return vectors * (np.diff(bounds) > 2)[:, None]
+    return np.hstack([*map(_root_shares, families)]) * shapes.any(axis=1, keepdims=True)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1024
+STRETCH_CHARS = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -49,9 +50,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def owners(bounds: np.ndarray) -> np.ndarray:
-    """For each item of some consecutive ranges, the number of its range."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+def stretches(length: int) -> Iterator[slice]:
+    """Consecutive ranges of characters, so that no wide working array is as long as a very long text."""
+    return (slice(start, min(start + STRETCH_CHARS, length)) for start in range(0, length, STRETCH_CHARS))
+
+
+def owners(bounds: np.ndarray, part: slice = slice(0, None)) -> np.ndarray:
+    """For each item of some consecutive ranges, or each within ``part``, the number of its range."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(np.clip(bounds, part.start, part.stop)))
 
 
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +69,15 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts[:-1]], firsts[1:] - firsts[:-1]
 
 
+def merge_tallies(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``tally`` of all values, from those of their parts."""
+    if len(tallies) == 1:
+        return tallies[0]
+    values, counts = map(np.concatenate, zip(*tallies))
+    distinct, place = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(place, counts).astype(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers in which every bit affects every other (the SplitMix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -98,15 +113,19 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts, each text between two spaces of its own, and the bounds of the texts."""
     joined = " " + "  ".join(texts) + " "
     bounds = np.cumsum([0, *(len(text) + 2 for text in texts)])
-    return np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp), bounds
+    return np.frombuffer(joined.encode("utf-32-le"), np.uint32), bounds
 
 
 def translate(points: np.ndarray, rule: Callable[[str], int], dtype: type) -> np.ndarray:
-    """Apply ``rule`` to every character, calling it once per distinct one."""
-    present = np.flatnonzero(np.bincount(points))
-    table = np.zeros(present[-1] + 1, dtype)
-    table[present] = [rule(chr(point)) for point in present.tolist()]
-    return table.take(points)
+    """Apply ``rule`` to every character, calling it once per distinct one of a stretch."""
+    translated = np.empty(len(points), dtype)
+    for part in stretches(len(points)):
+        own = points[part].astype(np.intp)
+        present = np.flatnonzero(np.bincount(own))
+        table = np.zeros(present[-1] + 1, dtype)
+        table[present] = [rule(chr(point)) for point in present.tolist()]
+        translated[part] = table.take(own)
+    return translated
 
 
 class Words(NamedTuple):
@@ -127,15 +146,21 @@ def _word_character(character: str) -> int:
     return ord(character) if unicodedata.category(character)[0] in "LMN" else 0
 
 
+def _word_hashes(characters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    powers = np.cumprod(np.full(len(characters), _BASE, np.uint64))
+    to_origin = powers[::-1][starts] * np.uint64(pow(_BASE, -len(characters), 2**64))
+    return scramble(np.add.reduceat(characters * powers, starts) * to_origin)
+
+
 def split_words(texts: list[str]) -> Words:
     """Case-folded runs of letters, marks and digits, each with a 64-bit polynomial hash."""
-    points, bounds = code_points([text.casefold() for text in texts])
-    characters = translate(points, _word_character, np.uint64)
+    characters, bounds = code_points([text.casefold() for text in texts])
+    characters = translate(characters, _word_character, np.uint32)
     edges = np.flatnonzero(np.diff(characters != 0, prepend=False))
-    starts = edges[::2]
-    powers = np.cumprod(np.full(len(points), _BASE, np.uint64))
-    to_origin = powers[::-1][starts] * np.uint64(pow(_BASE, -len(points), 2**64))
-    hashes = scramble(np.add.reduceat(characters * powers, starts) * to_origin)
+    starts, hashes = edges[::2], np.empty(len(edges) // 2, np.uint64)
+    for part in runs(np.diff(starts // STRETCH_CHARS, prepend=-1)):
+        first, end = starts[part.start], edges[2 * part.stop - 1]
+        hashes[part] = _word_hashes(characters[first:end], starts[part] - first)
     return Words(hashes, np.searchsorted(starts, bounds), characters, edges)
 
 
