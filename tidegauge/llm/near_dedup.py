@@ -276,9 +276,8 @@ def _without(branches: _Branches, isolated: DataFrame) -> _Branches:
     )
 
 
-def _blocks(count: Column, shingles: Column) -> Column:
-    by_count = F.greatest(F.least(count / BLOCK_LEAVES, F.lit(FEW_BLOCKS)), count / MAX_BLOCK_LEAVES)
-    return F.ceil(F.greatest(by_count, F.least(shingles / BLOCK_SHINGLES, count)))
+def _blocks(count: Column, shingles: Column, block_leaves: Column) -> Column:
+    return F.ceil(F.greatest(count / block_leaves, F.least(shingles / BLOCK_SHINGLES, count)))
 
 
 def _layouts(branches: _Branches, circles: DataFrame) -> DataFrame:
@@ -291,11 +290,14 @@ def _layouts(branches: _Branches, circles: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "hub", "shingles")).alias("main"))
     )
     count, shingles = F.zeroifnull("main.count"), F.zeroifnull("main.shingles")
+    # The main circle's leaves are copied only per block of the rest, so the rest sets the size of all blocks.
+    rest = F.col("count") - count
+    block_leaves = F.least(F.greatest(rest / FEW_BLOCKS, F.lit(BLOCK_LEAVES)), F.lit(MAX_BLOCK_LEAVES))
     layouts = branches.sizes.join(largest, "branch", "left").select(
         "branch",
         F.col("main.hub").alias("main"),
-        _blocks(count, shingles).alias("main_blocks"),
-        _blocks(F.col("count") - count, F.col("shingles") - shingles).alias("rest_blocks"),
+        _blocks(count, shingles, block_leaves).alias("main_blocks"),
+        _blocks(rest, F.col("shingles") - shingles, block_leaves).alias("rest_blocks"),
     )
     return layouts.filter("rest_blocks > 0")
 
