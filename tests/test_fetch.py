@@ -14,12 +14,13 @@ import pytest
 from tests.awkward import CATALOG
 from tests.support import assert_rows, day, duck, frame, moment, rows, write_tables
 from tidegauge.cli import main
-from tidegauge.plans.fetch import live_provider_fetch, series_fetch
+from tidegauge.plans.fetch import land_answers, live_provider_fetch, series_fetch
 from tidegauge.plans.fetch_sql import SERIES_FETCH
 from tidegauge.plans.news_ingest import news_tone_ingest
 from tidegauge.plans.snapshots import snapshot_run_log
 from tidegauge.sinks.outcome import PARTIAL, SUCCESS
-from tidegauge.sources.providers import http_provider, with_api_key
+from tidegauge.sources.providers import http_provider, recorded_provider, with_api_key
+from tidegauge.sources.tables import SCHEMAS
 
 KEY = "made-up-secret"
 
@@ -60,6 +61,18 @@ def test_a_restart_lands_each_answer_once(spark, awkward_dir, out, stop_at_write
     assert_rows(series_fetch(spark, awkward_dir, out), duck(awkward_dir, SERIES_FETCH))
 
 
+def test_each_wave_asks_for_its_own_range_of_markets(spark, out):
+    requests = spark.range(90).selectExpr("xxhash64(id) AS run_id", "id AS market_id", "'A' AS series")
+    waves = []
+
+    def provider(wave):
+        waves.append([market for (market,) in rows(wave.select("market_id"))])
+        return recorded_provider(frame(spark, SCHEMAS["responses"], []))(wave)
+
+    assert land_answers(requests, ["run_id", "series"], provider, out, 30).count() == 90
+    assert waves == [list(range(start, start + 30)) for start in (0, 30, 60)]
+
+
 def test_a_download_under_the_providers_own_codes_feeds_the_other_jobs(spark, tmp_path, out):
     catalog = [(f"X{code}", *rest) for code, *rest in CATALOG]
     data_dir = write_tables(

@@ -35,7 +35,8 @@ def land_answers(
     """Ask ``provider`` for what the table at ``path`` does not hold yet, and return that table.
 
     Answers are stored before anything reads them, since a lazy plan would ask again for every
-    reader. They are committed in waves, and a stop loses at most the wave under way.
+    reader. They are committed in waves, and a stop loses at most the wave under way. Each wave is a
+    range of the requests by market and key, so a provider that looks answers up reads only that range.
     """
     landed = VersionedTable(requests.sparkSession, path, f"{requests.schema.toDDL()}, {ANSWER_SCHEMA}")
     with materialized(requests.join(landed.read(), key, "left_anti")) as pending:
@@ -43,7 +44,8 @@ def land_answers(
         if n_waves == 1:
             landed.append(provider(pending))
         elif n_waves:
-            dealt = pending.withColumn("wave", F.pmod(F.xxhash64(*key), F.lit(n_waves))).hint("rebalance", "wave")
+            order = [name for name in (*MARKET, *key) if name in pending.columns]
+            dealt = pending.repartitionByRange(n_waves, *order).withColumn("wave", F.spark_partition_id())
             with materialized(dealt, partition_by=["wave"]) as waves:
                 for number in range(n_waves):
                     landed.append(provider(waves.filter(F.col("wave") == number).drop("wave")))
