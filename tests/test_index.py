@@ -33,6 +33,18 @@ def walks(*lengths: int, p: int = 5) -> list[np.ndarray]:
     return [dice.normal(size=(length, p)).cumsum(axis=0) for length in lengths]
 
 
+@pytest.mark.parametrize("batch_size", [30, None])
+def test_short_panels_get_the_same_index_in_one_pass(spark, batch_size):
+    extreme = walks(70)[0] * [1e-300, 1e300, 1, 0, 1]
+    panel, columns = panel_frame(spark, [*walks(9, 1, 2, 31, 32, 61), np.ones((5, 5)), extreme, *walks(*[365] * 180)])
+    # One partition holds more rows than are fitted at a time, and one panel has no key.
+    panel = panel.replace(0, None, "k").repartition(1)
+    in_one_pass = composite_index(panel, columns, KEY, batch_size=batch_size, short_panels=True)
+    general = composite_index(panel, columns, KEY, batch_size=batch_size)
+    assert in_one_pass.dtypes == general.dtypes
+    assert_rows(in_one_pass, general)
+
+
 def test_a_lone_last_row_joins_the_batch_before_it(spark):
     panel, _ = panel_frame(spark, walks(1, 29, 31, 32, 61, 62))
     sizes = [count for _, _, count in rows(pca.assign_batches(panel, KEY).groupBy("k", "batch_no").count())]

@@ -9,7 +9,7 @@ import pytest
 from tests.support import frame, rows
 from tidegauge.operators.payloads import answers_to
 from tidegauge.operators.planning import broadcast_if_small, hot_keys, salted, salted_join, thinned_to
-from tidegauge.plans import panels, responses, scores, tone
+from tidegauge.plans import history, panels, responses, scores, tone
 from tidegauge.sinks.versioned import VersionedTable
 from tidegauge.sources.tables import read_table
 
@@ -39,6 +39,12 @@ def test_the_index_scans_once_and_reduces_rows_before_it_groups_by_market(spark,
     assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
 
 
+def test_the_backtest_builds_its_panels_once_and_never_shuffles_them(spark, awkward_dir, final_plan):
+    plan = final_plan(history.stress_backtest(spark, awkward_dir))
+    assert plan.count("last(spread") == 1
+    assert "label_date" not in "".join(re.findall(r"Exchange .*", plan[plan.index("last(spread") :].split("Join")[0]))
+
+
 def test_a_single_panel_needs_no_cross_join(spark, awkward_dir, final_plan):
     assert not re.search("Cartesian|NestedLoop", final_plan(scores.business_activity_index(spark, awkward_dir)))
 

@@ -5,36 +5,121 @@ The model fixes no economic direction, so a high score is not in itself good or
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain, combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.components import fit_models
 from tidegauge.functions.dates import format_time
 from tidegauge.functions.numbers import fixed_decimals
+from tidegauge.functions.text import quoted
+from tidegauge.operators.align import order_by_date
 from tidegauge.operators.pca import fit_incremental_pca, project_components
 from tidegauge.operators.scale import minmax_score
 from tidegauge.settings import BATCH_SIZE, COMPONENTS
 
+# This many panels of a year can be sorted by one task in memory.
+PANELS_PER_TASK = 2_000
+
+# Short panels are fitted together until they have about this many rows.
+ROWS_PER_FIT = 50_000
+
 
 def weighted_composite(projected: DataFrame, k: int = COMPONENTS) -> DataFrame:
     """Add ``raw_index``: the projections summed, each weighted by its share of total variance."""
     return projected.withColumn("raw_index", F.expr(" + ".join(f"pc{i + 1} * shares[{i}]" for i in range(k))))
 
 
+def _whole_panels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows that come panel by panel, numbered by ``row_no``, so that no panel is cut."""
+    held = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["row_no"].to_numpy() == 1)
+        if len(starts) and sum(map(len, held)) >= ROWS_PER_FIT:
+            yield pa.Table.from_batches([*held, batch[: starts[-1]]])
+            held, batch = [], batch[starts[-1] :]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _fit_and_score(values: np.ndarray, lengths: np.ndarray, k: int, batch_size: int) -> list[np.ndarray]:
+    """The columns that ``composite_index`` adds, from features by rows in which the panels lie end to end."""
+    p, starts = len(values), np.cumsum(lengths) - lengths
+    per_row = partial(np.repeat, repeats=lengths, axis=-1)
+    exponent = np.frexp(np.maximum.reduceat(np.abs(values), starts, axis=1))[1] - 1
+    shifted = values * per_row(np.ldexp(1.0, -np.maximum(exponent, -1000)))
+    shifted -= per_row(shifted[:, starts])
+
+    n_batches = (lengths - k) // batch_size + 1
+    place = np.minimum(np.arange(lengths.sum()) - per_row(starts), per_row(lengths - k))
+    batch = per_row(np.cumsum(n_batches) - n_batches) + place // batch_size
+    terms = chain(shifted, (a * b for a, b in combinations_with_replacement(shifted, 2)))
+    # ``bincount`` adds in row order and so rounds as Spark's ``sum`` does.
+    moments = np.column_stack([np.bincount(batch), *(np.bincount(batch, term) for term in terms)])
+    models = fit_models(moments, n_batches, p, k)
+
+    standard = (shifted - per_row(models.mean.T)) * per_row(models.inverse_scale.T)
+    projections = [sum(standard * per_row(loadings)) for loadings in models.components.transpose(1, 2, 0)]
+    raw = sum(projection * per_row(share) for projection, share in zip(projections, models.shares.T))
+    low, high = (extreme.reduceat(raw, starts) for extreme in (np.minimum, np.maximum))
+    score = (raw - per_row(low)) / per_row(np.where(high > low, high - low, np.nan)) * 100
+    varies = np.logical_or.reduceat(shifted.any(axis=0), starts)
+    return [per_row(lengths), per_row(varies), *projections, raw, score]
+
+
+def _index_in_one_pass(
+    panel: DataFrame, columns: Sequence[str], keys: Sequence[str], k: int, batch_size: int | None
+) -> DataFrame:
+    if not 1 <= k <= len(columns):
+        raise ValueError(f"cannot keep {k} components of {len(columns)} features")
+    labels = [*keys, "obs_date"]
+    features = {f"_x{place}": f"double({quoted(name)})" for place, name in enumerate(columns)}
+    numbers = [*(f"pc{i + 1}" for i in range(k)), "raw_index", "score"]
+    added = {"n_rows": "BIGINT", "varies": "BOOLEAN", **dict.fromkeys(numbers, "DOUBLE")}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_panels(batches):
+            lengths = np.diff(np.flatnonzero(rows["row_no"].to_numpy() == 1), append=len(rows))
+            has_model = lengths >= max(k, 2)
+            if has_model.any():
+                kept = rows.filter(np.repeat(has_model, lengths))
+                values = np.stack([kept[name].to_numpy() for name in features])
+                results = _fit_and_score(values, lengths[has_model], k, batch_size or len(kept))
+                arrays = [pa.array(result, mask=np.isnan(result)) for result in results]
+                yield from pa.table([*kept.select(labels).columns, *arrays], [*labels, *added]).to_batches()
+
+    rows = panel.selectExpr(*map(quoted, labels), *[f"{value} AS {name}" for name, value in features.items()])
+    for key in keys:
+        rows = rows.filter(F.isnotnull(key))
+    schema = ", ".join([rows.select(labels).schema.toDDL(), *(f"{name} {kind}" for name, kind in added.items())])
+    return order_by_date(rows, keys).sortWithinPartitions(*labels).mapInArrow(score, schema)
+
+
 def composite_index(
     panel: DataFrame,
     columns: Sequence[str],
     keys: Sequence[str] = (),
     k: int = COMPONENTS,
     batch_size: int | None = BATCH_SIZE,
+    short_panels: bool = False,
 ) -> DataFrame:
     """Score every row of each complete panel.
 
     The result has the panel's ``n_rows`` and ``varies``, the projections, ``raw_index`` and
     ``score``. Everything is fitted on the whole panel, so one new row restates all scores. Panels
     under two rows drop; where nothing varies, projections are 0 and the index and score null.
+
+    ``short_panels`` promises that each panel fits in memory, as a year of dates does. The result is the same,
+    but it takes one pass over the rows where they lie, instead of one to fit and a join to project.
     """
+    if short_panels:
+        return _index_in_one_pass(panel, columns, keys, k, batch_size)
     models = fit_incremental_pca(panel, columns, keys, k, batch_size)
     blended = weighted_composite(project_components(panel, models, columns, keys, k), k)
     kept = blended.select(*keys, "obs_date", "n_rows", "varies", *[f"pc{i + 1}" for i in range(k)], "raw_index")

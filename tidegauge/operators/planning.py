@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,6 +82,15 @@ def parallelism(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(df: DataFrame, per_task: int, size: Column | int = 1) -> int:
+    """How many tasks get at most about ``per_task`` of the rows' total ``size`` each, in whole rounds of the cores.
+
+    Adaptive execution merges small partitions, but never splits the large ones of an aggregate or a window.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil((df.agg(F.sum(F.lit(size))).first()[0] or 1) / (per_task * cores))
+
+
 def spread_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Use every core for rows that are small but costly, which adaptive execution would pack into few tasks."""
     # Spark would drop a repartition by the keys themselves if the rows are already grouped by them.

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.operators.align import attach, fill_panel, latest_row, merge_maxima, pivot_max
-from tidegauge.operators.index import composite_index, weighted_composite
+from tidegauge.operators.index import PANELS_PER_TASK, composite_index, weighted_composite
 from tidegauge.operators.pca import (
     MODEL_FIELDS,
     STATE_FIELDS,
@@ -19,7 +19,7 @@ from tidegauge.operators.pca import (
     fit_incremental_pca,
     project_components,
 )
-from tidegauge.operators.planning import parallelism
+from tidegauge.operators.planning import tasks_for
 from tidegauge.operators.scale import score_in_extent, value_extent, zscore
 from tidegauge.operators.series import lookback_years, years_before
 from tidegauge.plans.learning import stress_verdicts
@@ -111,19 +111,41 @@ def index_backfill(
     return table.read()
 
 
+def _days_known_before(obs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """For each verdict, one wide row per date of its year, from the observations that arrived before its day.
+
+    A date has one version for each verdict by which more of it had arrived, and a verdict picks the version
+    of its time. Rows are placed by market first, so their copies for the many verdicts are never shuffled.
+    """
+    tasks = tasks_for(verdicts, PANELS_PER_TASK)
+    verdicts = verdicts.repartition(tasks, *MARKET)
+    calendars = verdicts.groupBy(*MARKET).agg(F.collect_list("label_date").alias("label_dates"))
+    arrivals = (
+        pivot_max(obs.withColumn("arrived", F.to_date("received_at")), FEATURES, [*MARKET, "arrived"])
+        .repartition(tasks, *MARKET)
+        .join(calendars.hint("shuffle_hash"), list(MARKET))
+        .withColumn("first_known", F.expr("array_min(filter(label_dates, label_date -> arrived < label_date))"))
+    )
+    in_turn = Window.partitionBy(*MARKET, "obs_date").orderBy(F.asc_nulls_last("first_known"))
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = merge_maxima(arrivals, FEATURE_COLUMNS, [*MARKET, "first_known"]).withColumns(
+        {"replaced": F.lead("first_known").over(in_turn)} | {name: F.max(name).over(so_far) for name in FEATURE_COLUMNS}
+    )
+    is_current = "first_known <= label_date AND (replaced IS NULL OR label_date < replaced)"
+    current = verdicts.join(versions.hint("merge"), list(MARKET)).filter(is_current)
+    return lookback_years(current, F.col("label_date")).drop("first_known", "replaced")
+
+
 def stress_backtest(spark: SparkSession, data_dir: str, tie: float = 1e-6) -> DataFrame:
     """Whether each market's reading told stress from calm, using only what had arrived before each verdict.
 
     ``auc`` is the share of the pairs of a stressed and a calm verdict in which the stressed one read higher,
     a ``tie`` counting half. Below 0.5, the market's index falls under stress.
     """
-    keys, label_date = [*MARKET, "label_date", "stressed"], F.col("label_date")
-    obs = read_table(spark, data_dir, "observations").withColumn("arrived", F.to_date("received_at"))
-    # Both sides are reduced to what the calendar bounds before they meet.
-    days = pivot_max(obs, FEATURES, [*MARKET, "arrived"]).join(stress_verdicts(spark, data_dir), list(MARKET))
-    known = lookback_years(days, label_date).filter("arrived < label_date")
-    wide = merge_maxima(known.repartition(parallelism(obs), *keys), FEATURE_COLUMNS, keys)
-    scored = composite_index(fill_panel(wide, FEATURE_COLUMNS, keys), FEATURE_COLUMNS, keys).filter("varies")
+    keys = [*MARKET, "label_date", "stressed"]
+    wide = _days_known_before(read_table(spark, data_dir, "observations"), stress_verdicts(spark, data_dir))
+    panels = fill_panel(wide, FEATURE_COLUMNS, keys)
+    scored = composite_index(panels, FEATURE_COLUMNS, keys, short_panels=True).filter("varies")
     readings = (
         latest_row(scored, keys)
         .groupBy(*MARKET)
