@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.text import redact_api_key
 from tidegauge.operators import series
-from tidegauge.operators.payloads import RESPONSE_KEY, answers_to, good_responses, judge_responses, validate_responses
-from tidegauge.operators.planning import broadcast_if_small
+from tidegauge.operators.payloads import (
+    RESPONSE_KEY,
+    answers_to,
+    distinct_responses,
+    good_responses,
+    judge_responses,
+    validate_responses,
+)
+from tidegauge.operators.planning import broadcast_if_small, spread_out, tasks_for, thinned_to
 from tidegauge.operators.running import running_aggregate, time_slices
-from tidegauge.plans.responses import landed_responses
 from tidegauge.settings import AS_OF, MARKET, RUN_ORDER, SNAPSHOT_DAYS
 from tidegauge.sinks.documents import DocumentStore, snapshot_document, snapshot_points
 from tidegauge.sinks.folders import materialize, materialized, output_folder
@@ -148,12 +154,21 @@ def snapshot_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish_table(log, f"{out}/run_log")
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points added, removed or revised from each good snapshot download of a series to the next."""
-    answered = landed_responses(spark, data_dir).join(snapshot_runs(spark, data_dir), "run_id")
-    downloads = materialize(good_responses(answered).select(*MARKET, "series", *RUN_ORDER, "points"))
+def snapshot_diff(spark: SparkSession, data_dir: str, points_per_task: int = 500_000) -> DataFrame:
+    """The points added, removed or revised from each good snapshot download of a series to the next.
+
+    There is a task for about every ``points_per_task`` downloaded points, so more downloads need no more memory.
+    """
+    runs = snapshot_runs(spark, data_dir)
+    # Bodies only stream through the parser. Copies are dropped, and downloads paired, by a number for each row.
+    stored = thinned_to(read_table(spark, data_dir, "responses").filter("series IS NOT NULL"), runs, "run_id")
+    numbered = spread_out(stored.withColumn("row_id", F.monotonically_increasing_id()), ["row_id"])
+    parsed = materialize(
+        good_responses(numbered).select(*RESPONSE_KEY, "row_id", F.size("points").alias("n_points"), "points")
+    )
+    downloads = materialize(distinct_responses(parsed.select(*RESPONSE_KEY, "row_id")).join(runs, "run_id"))
     successions = running_aggregate(
-        downloads.drop("points").withColumn("old", F.struct(*RUN_ORDER)),
+        downloads.withColumn("old", F.struct(*RUN_ORDER, "row_id")),
         "old",
         F.max,
         [*MARKET, "series"],
@@ -162,18 +177,17 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         include_current=False,
     )
     sides = successions.filter("old IS NOT NULL").selectExpr(
-        *RESPONSE_KEY, "old.run_id AS old_run_id", "explode(array(old.run_id, run_id)) AS side"
+        *MARKET, *RESPONSE_KEY, "old.run_id AS old_run_id", "posexplode(array(old.row_id, row_id)) AS (side, row_id)"
     )
     # Both downloads of a pair travel as whole lists, and their points are compared where they meet.
+    tasks = tasks_for(parsed, points_per_task, F.col("n_points"))
+    lists = parsed.select("row_id", "points").repartition(tasks, "row_id")
     compared = (
-        sides.join(downloads.withColumnRenamed("run_id", "side").hint("merge"), ["side", "series"])
-        .repartition(*RESPONSE_KEY)
+        lists.join(sides.repartition(tasks, "row_id").hint("shuffle_hash"), "row_id")
+        .repartition(tasks, *RESPONSE_KEY)
         .select("*", F.inline("points"))
         .groupBy(*MARKET, "run_id", "old_run_id", "series", "d")
-        .agg(
-            F.expr("max(v) FILTER (WHERE side = old_run_id) AS old_v"),
-            F.expr("max(v) FILTER (WHERE side = run_id) AS new_v"),
-        )
+        .agg(F.expr("max(v) FILTER (WHERE side = 0) AS old_v"), F.expr("max(v) FILTER (WHERE side = 1) AS new_v"))
     )
     change = F.when(F.isnull("old_v"), "added").when(F.isnull("new_v"), "removed").otherwise("revised")
     return compared.filter("old_v IS DISTINCT FROM new_v").withColumn("change", change)
