@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import body, day, moment, rows, write_tables
+from tidegauge.plans.panels import pivot_max
 from tidegauge.plans.snapshots import snapshot_diff
 
 
@@ -20,3 +21,11 @@ def test_downloads_are_compared_a_few_at_a_time(spark, tmp_path):
     revised = [(run // 2, run, run - 1, "A", "2024-01-01", run - 1, run, "revised") for run in range(1, 400, 2)]
     assert rows(changes) == revised
     assert most_rows_in_a_task(changes) < 20
+
+
+def test_a_long_feed_is_pivoted_a_few_days_at_a_time(spark, tmp_path):
+    readings = [("REPO", 1.0), ("REPO", 2.0), ("OTHER", 3.0), ("OTHER", 3.0)]
+    obs = [(1, series, day(number), value, moment(number)) for number in range(200) for series, value in readings]
+    wide = pivot_max(spark, write_tables(tmp_path, observations=obs), rows_per_task=20)
+    assert rows(wide) == [(1, day(number), 2, None, 2.0, None, None, None) for number in range(200)]
+    assert most_rows_in_a_task(wide) < 20

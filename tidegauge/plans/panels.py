@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.operators import align
-from tidegauge.operators.planning import broadcast_if_small
+from tidegauge.operators.planning import broadcast_if_small, tasks_for
 from tidegauge.operators.series import (
     apply_catalog,
     daily_max,
@@ -48,13 +48,20 @@ def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(apply_catalog(readings, week_ends), MARKET)
 
 
-def pivot_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per market and observed date: each feature's maximum, and how many series were seen."""
+def pivot_max(spark: SparkSession, data_dir: str, rows_per_task: int = 500_000) -> DataFrame:
+    """One wide row per market and observed date: each feature's maximum, and how many series were seen.
+
+    A task groups about ``rows_per_task`` observations at most, however long the feed is. Each part of the
+    scan is pivoted on its own first, so the rows of a crowded day never meet in one task.
+    """
     other_series = F.when(~F.col("series").isin(*FEATURES), F.col("series"))
     obs = read_table(spark, data_dir, "observations").withColumn("other_series", other_series)
     n_series = sum(map(F.count, FEATURE_COLUMNS), F.count("other_series")).cast("int").alias("n_series")
+    tasks = tasks_for(obs, rows_per_task)
+    dealt = usable(obs).withColumn("part", F.spark_partition_id()).repartition(tasks, *MARKET, "obs_date", "part")
+    parts = align.pivot_max(dealt, FEATURES, [*MARKET, "other_series", "part"])
     return (
-        align.pivot_max(obs, FEATURES, [*MARKET, "other_series"])
+        align.merge_maxima(parts.repartition(tasks, *MARKET, "obs_date"), FEATURE_COLUMNS, [*MARKET, "other_series"])
         .groupBy(*MARKET, "obs_date")
         .agg(n_series, *[F.max(name).alias(name) for name in FEATURE_COLUMNS])
     )
