@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,8 +13,9 @@ import pytest
 from tests.awkward import CATALOG
 from tests.brute_force import index_of
 from tests.support import assert_rows, body, day, frame, moment, rows, stored, write_tables
+from tidegauge.operators.tone import daily_economic_tone
 from tidegauge.plans.index_export import catalog_basket_index, export_store, publish_index
-from tidegauge.plans.serving import publish_runs
+from tidegauge.plans.serving import publish_runs, serving_folder_publish
 from tidegauge.plans.snapshots import FAILURES_SCHEMA, publish_snapshots, snapshot_store
 from tidegauge.sinks.outcome import FAILURE, PARTIAL, SUCCESS
 
@@ -168,6 +170,17 @@ def test_every_market_has_plain_files_at_fixed_paths(spark, tmp_path, out, n_mar
         assert json.load(export)[-1]["score"] == 100
 
 
+def test_the_news_is_condensed_once_for_all_increments(spark, tmp_path, out):
+    runs = [(run, run, "index", moment(8 + run)) for run in (1, 2, 3)]
+    responses = [response for run in (1, 2, 3) for response in answers(run, INDEX_SERIES, days=2 + run)]
+    tables = {"series_catalog": CATALOG, "fetch_runs": runs, "responses": responses, "news": news_of([1, 2, 3])}
+    with patch("tidegauge.plans.index_export.daily_economic_tone", wraps=daily_economic_tone) as condense:
+        files = serving_folder_publish(spark, write_tables(tmp_path, **tables), out, increments=2)
+    assert rows(files) == [(run, "index", f"index/{run}.json", run, 2 + run) for run in (1, 2, 3)]
+    assert len(list(Path(out, "index_verdicts").iterdir())) == 2
+    assert condense.call_count == 1
+
+
 def test_a_basket_is_whatever_the_catalog_lists(spark, tmp_path, out):
     codes = ["DGS 10", "TONE", "it's.`odd`"]
     catalog = [(code, code, "d", 5, 1 if place == 1 else None, place) for place, code in enumerate(codes)]

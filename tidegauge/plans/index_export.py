@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.align import align_panel
-from tidegauge.operators.index import composite_index
+from tidegauge.operators.index import PANELS_PER_TASK, composite_index
 from tidegauge.operators.payloads import answers_to, clean_coerce, coerce_responses
+from tidegauge.operators.planning import tasks_for
 from tidegauge.operators.series import lookback_days, lookback_years, only_series, tag_series, union_series
 from tidegauge.operators.tone import daily_economic_tone
 from tidegauge.settings import COMPONENTS, INDEX_DAYS, INDEX_SERIES, MARKET, RUN_ORDER, TONE
@@ -30,7 +31,7 @@ class _Inputs(NamedTuple):
 
     codes: dict[str, str]
     downloads: DataFrame
-    obs: DataFrame
+    tone: DataFrame | None
 
 
 def export_store(spark: SparkSession, out_dir: str) -> DocumentStore:
@@ -70,24 +71,33 @@ def _inputs(runs: DataFrame, responses: DataFrame, basket: Sequence[str], daily_
             *RUN, "'feature' || place AS series", "readings", "if(fetched_at IS NULL, 'missing', failure) AS failure"
         )
     )
-    obs = lookback_years(clean_coerce(downloads), run_date).drop("record_no")
-    if daily_tone is not None:
-        tone = tag_series(daily_tone.join(runs, list(MARKET)), "tone", "news_date", "tone", RUN)
-        codes["tone"], obs = TONE, union_series(obs, materialize(lookback_days(tone, run_date, INDEX_DAYS - 1)))
-    return _Inputs(codes, downloads, obs)
+    if daily_tone is None:
+        return _Inputs(codes, downloads, None)
+    tone = tag_series(daily_tone.join(runs, list(MARKET)), "tone", "news_date", "tone", RUN)
+    return _Inputs(codes | {"tone": TONE}, downloads, materialize(lookback_days(tone, run_date, INDEX_DAYS - 1)))
+
+
+def _observations(inputs: _Inputs, first: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The runs' year of readings and tone in long form. ``first`` gets the downloads while they are whole lists."""
+    obs = lookback_years(clean_coerce(first(inputs.downloads)), F.to_date("started_at")).drop("record_no")
+    return obs if inputs.tone is None else union_series(obs, first(inputs.tone))
 
 
 def _scores(inputs: _Inputs) -> DataFrame:
     """A basket with fewer series than components is filled up with constants, which change nothing."""
-    panel = align_panel(inputs.obs, {name: name for name in inputs.codes}, RUN) if inputs.codes else inputs.obs
+    # A run's readings are aligned and scored in the task that unpacks them.
+    tasks = tasks_for(inputs.downloads.select("run_id").distinct(), PANELS_PER_TASK)
+    obs = _observations(inputs, lambda rows: rows.repartition(tasks, "run_id"))
+    panel = align_panel(obs, {name: name for name in inputs.codes}, RUN) if inputs.codes else obs
     constants = {f"constant{place}": F.lit(0.0) for place in range(len(inputs.codes), COMPONENTS)}
-    return composite_index(panel.withColumns(constants), [*inputs.codes, *constants], RUN)
+    return composite_index(panel.withColumns(constants), [*inputs.codes, *constants], RUN, short_panels=True)
 
 
 def _omitted(runs: DataFrame, inputs: _Inputs, scored: DataFrame) -> DataFrame:
     """The runs that are not among the ``scored`` ones, each with its ``reason``."""
     left_out, by_series = runs.join(scored, "run_id", "left_anti"), ["run_id", "series"]
-    has_values = inputs.obs.join(left_out, "run_id", "left_semi").dropna().groupBy(by_series).count()
+    obs = _observations(inputs, lambda rows: rows.join(left_out, "run_id", "left_semi"))
+    has_values = obs.dropna().groupBy(by_series).count()
     codes = F.create_map(*[F.lit(text) for pair in inputs.codes.items() for text in pair]).cast("map<string, string>")
     problem = F.expr("concat(code, ': ', coalesce(failure, if(count IS NULL, 'no_values', NULL)))")
     problems = F.array_join(F.sort_array(F.collect_list(problem)), "; ")
@@ -100,6 +110,15 @@ def _omitted(runs: DataFrame, inputs: _Inputs, scored: DataFrame) -> DataFrame:
     )
 
 
+def tone_for_runs(runs: DataFrame, data_dir: str) -> DataFrame | None:
+    """The news feed's daily tone as far back as any of the index ``runs`` looks; ``None`` without runs."""
+    since = runs.agg(F.date_sub(F.to_date(F.min("started_at")), INDEX_DAYS)).first()[0]
+    if since is None:
+        return None
+    is_recent = F.col("published_at") >= F.lit(since).cast("timestamp_ntz")
+    return daily_economic_tone(read_table(runs.sparkSession, data_dir, "news").filter(is_recent))
+
+
 def export_runs(
     runs: DataFrame,
     data_dir: str,
@@ -116,12 +135,10 @@ def export_runs(
     spark = runs.sparkSession
     verdicts = index_verdicts(spark, out_dir)
     with materialized(runs if restate else runs.join(verdicts.read(), "run_id", "left_anti")) as pending:
-        since = pending.agg(F.date_sub(F.to_date(F.min("started_at")), INDEX_DAYS)).first()[0]
-        if since is None:
+        if pending.filter("started_at IS NOT NULL").isEmpty():
             return
         if daily_tone is None:
-            is_recent = F.col("published_at") >= F.lit(since).cast("timestamp_ntz")
-            daily_tone = daily_economic_tone(read_table(spark, data_dir, "news").filter(is_recent))
+            daily_tone = tone_for_runs(pending, data_dir)
         inputs = _inputs(pending, read_table(spark, data_dir, "responses"), basket, daily_tone)
         with materialized(_documents(_scores(inputs))) as documents:
             export_store(spark, out_dir).publish(documents)

@@ -7,26 +7,32 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_micros
 from tidegauge.operators.planning import even_slices
-from tidegauge.plans.index_export import export_runs, export_store
+from tidegauge.plans.index_export import export_runs, export_store, tone_for_runs
 from tidegauge.plans.snapshots import DEFAULT_SOURCE, publish_snapshots, snapshot_store
 from tidegauge.settings import MARKET, RUN_ORDER
 from tidegauge.sinks.documents import SNAPSHOT_SCHEMA, DocumentStore
-from tidegauge.sinks.folders import output_folder
+from tidegauge.sinks.folders import materialize, output_folder
 from tidegauge.sinks.outcome import Outcome
 from tidegauge.sources.tables import read_table
 
 
 def publish_runs(
-    spark: SparkSession, data_dir: str, out_dir: str, source: str = DEFAULT_SOURCE, runs: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    source: str = DEFAULT_SOURCE,
+    runs: DataFrame | None = None,
+    daily_tone: DataFrame | None = None,
 ) -> Outcome:
     """Bring ``<job>/<market_id>.json`` up to each market's newest successful run, judging only new runs.
 
     ``runs`` are by default all stored ones. The reasons of failed runs are in ``failed_series`` and
     ``index_verdicts``. A market and job counts as failed if its newest run is not the one in its file.
+    A ``daily_tone`` table saves condensing the news feed again.
     """
     runs = read_table(spark, data_dir, "fetch_runs") if runs is None else runs
     publish_snapshots(spark, data_dir, out_dir, source, runs)
-    export_runs(runs.filter("job = 'index'"), data_dir, out_dir)
+    export_runs(runs.filter("job = 'index'"), data_dir, out_dir, daily_tone)
 
     snapshots, exports = (store(spark, out_dir).listing.read() for store in (snapshot_store, export_store))
     visible = snapshots.select("run_id").union(exports.select("run_id"))
@@ -45,8 +51,11 @@ def serving_folder_publish(
     """Publish the stored runs in ``increments`` by their start, and list the files with their points or records."""
     out, runs = output_folder(spark, out_dir), read_table(spark, data_dir, "fetch_runs")
     increment, count = even_slices(runs, epoch_micros("started_at"), increments)
+    # The increments look back over much the same year of news, so it is condensed once for all of them.
+    tone = tone_for_runs(runs.filter("job = 'index'"), data_dir)
+    daily_tone = None if tone is None else materialize(tone.select(*MARKET, "news_date", "tone"))
     for done in range(count):
-        publish_runs(spark, data_dir, out, runs=runs.filter(increment <= done))
+        publish_runs(spark, data_dir, out, runs=runs.filter(increment <= done), daily_tone=daily_tone)
 
     points = F.flatten(F.map_values(F.from_json("document", SNAPSHOT_SCHEMA)["data"]))
     snapshots = _inventory(snapshot_store(spark, out), "snapshot", F.size(points).cast("bigint"))
