@@ -81,3 +81,12 @@ def test_panels_follow_their_definition_and_filling_again_changes_nothing(spark,
     panel = align.align_panel(frame(spark, f"k INT, {LONG}", readings).repartition(3), A_AND_B, ["k"])
     assert_rows(panel, expected)
     assert_rows(align.forward_fill(panel, ["a", "b"], ["k"]), expected)
+
+
+def test_the_latest_row_keeps_its_nulls_and_an_empty_panel_has_none(spark):
+    last = [(1, day(2), None, "b"), (2, None, 4.0, None), (None, day(1), 6.0, "e")]
+    earlier = [(1, day(1), 1.0, "a"), (1, None, 3.0, "c"), (None, day(0), 5.0, "d")]
+    panel = frame(spark, "k INT, obs_date DATE, x DOUBLE, note STRING", last + earlier + last)
+    assert rows(align.latest_row(panel, ["k"])) == last
+    assert rows(align.latest_row(panel)) == last[:1]
+    assert rows(align.latest_row(panel.filter("x > 9"))) == []

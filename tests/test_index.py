@@ -202,3 +202,18 @@ def test_bands_tell_how_often_the_direction_flips(spark):
     (_, settled), (_, unsettled) = rows(bands.select("k", "flipped_share").distinct())
     assert settled == 0
     assert unsettled > 0.1
+
+
+def test_one_pass_scores_survive_later_filters_odd_panels_and_small_arrow_batches(spark):
+    sizes = {None: 5, 1: 1, 2: 40, 3: 1, 4: 2}
+    records = [(key, day(n), float(n * n % 7), float(n)) for key, size in sizes.items() for n in range(size)]
+    records += 2 * [(5, day(0), 1.0, 1.0)]
+    panel = frame(spark, "k INT, obs_date DATE, a DOUBLE, b DOUBLE", records)
+    cases = [("true", "true"), ("true", "obs_date > '2024-01-20'"), ("k = 1", "true"), ("k = 9", "true")]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        for given, wanted in cases:
+            one, two = (composite_index(panel.filter(given), ["a", "b"], ["k"], short_panels=s) for s in (True, False))
+            assert_rows(one.filter(wanted), two.filter(wanted))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -45,6 +45,13 @@ def test_the_backtest_builds_its_panels_once_and_never_shuffles_them(spark, awkw
     assert "label_date" not in "".join(re.findall(r"Exchange .*", plan[plan.index("last(spread") :].split("Join")[0]))
 
 
+def test_the_backtest_sorts_its_panels_once_and_keeps_their_keys_out_of_python(spark, awkward_dir, final_plan):
+    plan = final_plan(history.stress_backtest(spark, awkward_dir))
+    assert len(re.findall(r"Sort \[market_id.*label_date", plan)) == 1
+    (sent,) = re.findall(r"ArrowEvalPython \[score\((.*?)\)", plan)
+    assert not re.search("market_id|label_date|stressed", sent)
+
+
 def test_a_single_panel_needs_no_cross_join(spark, awkward_dir, final_plan):
     assert not re.search("Cartesian|NestedLoop", final_plan(scores.business_activity_index(spark, awkward_dir)))
 

stress_backtest: make the trip of panel rows through Python cheaper

Symptom: stress_backtest took 1478 CPU seconds a GB, nearly all in the stage that builds and scores a year of rows for every label.
Evidence: that stage used 58 s of JVM CPU on 0.06 GB. Its profile points at mapInArrow, which re-measures a ten-column struct after every row; all scored rows were then sorted again just to find each panel's last.
Fix: composite_index streams only dates, row numbers and features of short panels through an Arrow iterator UDF, and latest_row takes the last row with max_by instead of a sort. The arithmetic is untouched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1177 -> 922 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5170 -> 3790 s, shuffle 6.52 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 898 -> 762 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidegauge.functions.text import quoted
 from tidegauge.operators.series import lookback_years, usable
 
 
@@ -112,6 +113,8 @@ def order_by_date(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def latest_row(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each panel's last row: the current reading."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("obs_date"))
-    return panel.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1").drop("_age")
+    """Each panel's last row: the current reading. A row without a date counts as the oldest."""
+    when = F.coalesce("obs_date", F.expr("DATE '0001-01-01'"))
+    last = [F.max_by(quoted(name), when).alias(name) for name in panel.columns if name not in keys]
+    # Without any grouping, an empty panel would give a row of nulls.
+    return panel.groupBy(*keys or [F.lit(True)]).agg(*last).select(*map(quoted, panel.columns))

@@ -78,27 +78,34 @@ def _index_in_one_pass(
 ) -> DataFrame:
     if not 1 <= k <= len(columns):
         raise ValueError(f"cannot keep {k} components of {len(columns)} features")
-    labels = [*keys, "obs_date"]
     features = {f"_x{place}": f"double({quoted(name)})" for place, name in enumerate(columns)}
-    numbers = [*(f"pc{i + 1}" for i in range(k)), "raw_index", "score"]
-    added = {"n_rows": "BIGINT", "varies": "BOOLEAN", **dict.fromkeys(numbers, "DOUBLE")}
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_panels(batches):
-            lengths = np.diff(np.flatnonzero(rows["row_no"].to_numpy() == 1), append=len(rows))
-            has_model = lengths >= max(k, 2)
-            if has_model.any():
-                kept = rows.filter(np.repeat(has_model, lengths))
-                values = np.stack([kept[name].to_numpy() for name in features])
-                results = _fit_and_score(values, lengths[has_model], k, batch_size or len(kept))
-                arrays = [pa.array(result, mask=np.isnan(result)) for result in results]
-                yield from pa.table([*kept.select(labels).columns, *arrays], [*labels, *added]).to_batches()
-
-    rows = panel.selectExpr(*map(quoted, labels), *[f"{value} AS {name}" for name, value in features.items()])
+    rows = panel.selectExpr(*map(quoted, keys), "obs_date", *[f"{value} AS {name}" for name, value in features.items()])
     for key in keys:
         rows = rows.filter(F.isnotnull(key))
-    schema = ", ".join([rows.select(labels).schema.toDDL(), *(f"{name} {kind}" for name, kind in added.items())])
-    return order_by_date(rows, keys).sortWithinPartitions(*labels).mapInArrow(score, schema)
+    # The keys stay in the JVM. The date goes along, so that a later filter on it cannot cut a panel before its fit.
+    sent = ["row_no", "obs_date", *features]
+    numbers = dict.fromkeys([*(f"pc{i + 1}" for i in range(k)), "raw_index", "score"], "DOUBLE")
+    returned = {"obs_date": dict(rows.dtypes)["obs_date"], "n_rows": "BIGINT", "varies": "BOOLEAN", **numbers}
+    fields = ", ".join(f"{name} {kind}" for name, kind in returned.items())
+
+    # ``mapInArrow`` would wrap the columns in a struct, whose size Spark works out anew, and slowly, after every row.
+    @F.arrow_udf(f"STRUCT<{fields}>")
+    def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for panels in _whole_panels(pa.record_batch(list(batch), sent) for batch in batches):
+            lengths = np.diff(np.flatnonzero(panels["row_no"].to_numpy() == 1), append=len(panels))
+            has_model = lengths >= max(k, 2)
+            is_scored = np.repeat(has_model, lengths)
+            kept = panels.filter(is_scored)
+            values = np.stack([kept[name].to_numpy() for name in features])
+            results = _fit_and_score(values, lengths[has_model], k, batch_size or len(panels))
+            arrays = [kept["obs_date"].combine_chunks(), *(pa.array(result, from_pandas=True) for result in results)]
+            places = pa.array(np.cumsum(is_scored) - 1, mask=~is_scored)
+            yield pa.StructArray.from_arrays(arrays, list(returned)).take(places)
+
+    # A row's result depends on the rest of its panel, which is not what Spark means by deterministic.
+    ordered = order_by_date(rows, keys).sortWithinPartitions(*keys, "obs_date")
+    scored = ordered.select(*keys, score.asNondeterministic()(*sent).alias("_scored"))
+    return scored.filter("_scored IS NOT NULL").select(*keys, "_scored.*")
 
 
 def composite_index(
