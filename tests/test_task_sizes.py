@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import body, day, moment, rows, write_tables
+from tidegauge.plans.observation_store import observation_store, observation_store_merge
 from tidegauge.plans.panels import pivot_max
 from tidegauge.plans.snapshots import snapshot_diff
 
@@ -29,3 +34,43 @@ def test_a_long_feed_is_pivoted_a_few_days_at_a_time(spark, tmp_path):
     wide = pivot_max(spark, write_tables(tmp_path, observations=obs), rows_per_task=20)
     assert rows(wide) == [(1, day(number), 2, None, 2.0, None, None, None) for number in range(200)]
     assert most_rows_in_a_task(wide) < 20
+
+
+def test_one_busy_series_is_merged_a_few_months_at_a_time(spark, tmp_path, out):
+    runs = [(run, 7, "index", moment(run)) for run in range(4)]
+    texts = [body(*[(day(number), str(run)) for number in range(2000)]) for run in range(4)]
+    responses = [(run, "A", moment(run), 200, text, None) for run, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, fetch_runs=runs, responses=responses)
+    merged = observation_store_merge(spark, data_dir, out, increments=1, bytes_per_task=20_000)
+    assert rows(merged) == [(7, "A", day(number), 3.0, 3) for number in range(2000)]
+    assert max(pq.read_metadata(file).num_rows for file in Path(out).glob("observations/*/*.parquet")) < 400
+
+
+def test_a_store_is_read_a_few_series_at_a_time_and_sorted_only_after_the_shuffle(spark, tmp_path, out, capsys):
+    runs = [(run, run % 200, "index", moment(run // 200)) for run in range(400)]
+    responses = [(run, "A", moment(run), 200, body((day(0), str(run))), None) for run in range(400)]
+    observation_store_merge(spark, write_tables(tmp_path, fetch_runs=runs, responses=responses), out).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Sort") < plan.index("Exchange")
+    current = replace(observation_store(spark, out), bytes_per_task=500).read()
+    assert rows(current.select("market_id", "run_id")) == [(market, market + 200) for market in range(200)]
+    assert most_rows_in_a_task(current) < 20
+
+
+def test_odd_downloads_merge_the_same_however_many_tasks_share_them(spark, tmp_path):
+    runs = [(1, None, "index", moment(1)), (2, None, "index", moment(2)), (3, 7, "index", None)]
+    # The broken dates and bodies are made up for the test.
+    texts = [
+        (1, "A", body((day(0), "1"), (day(40), "1"), (None, "1"), ("soon", "1"))),
+        (2, "A", body((day(0), "."), (day(80), "2"), (day(80), "3"))),
+        (2, None, body((day(0), "4"))),
+        (3, "A", body((day(0), "5"))),
+        (3, "B", None),
+        (3, "C", ""),
+        (4, "A", body((day(0), "6"))),
+    ]
+    responses = 2 * [(run, series, moment(run), 200, text, None) for run, series, text in texts]
+    data_dir = write_tables(tmp_path / "odd", fetch_runs=runs, responses=responses)
+    expected = [(7, "A", day(0), 5.0, 3), (None, "A", day(40), 1.0, 1), (None, "A", day(80), 3.0, 2)]
+    assert rows(observation_store_merge(spark, data_dir, bytes_per_task=100)) == expected
+    assert rows(observation_store_merge(spark, write_tables(tmp_path / "none", fetch_runs=runs, responses=[]))) == []

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.dates import epoch_seconds
+from tidegauge.functions.dates import epoch_seconds, month_start
 from tidegauge.operators.payloads import RESPONSE_KEY, distinct_responses, typed_records
-from tidegauge.operators.planning import even_slices
+from tidegauge.operators.planning import even_slices, tasks_for
 from tidegauge.operators.series import daily_max
 from tidegauge.plans.responses import landed_responses
 from tidegauge.plans.snapshots import RUN_ORDER
@@ -21,34 +21,54 @@ STORE_SCHEMA = (
     "market_id BIGINT, series STRING, obs_date DATE, obs_value DOUBLE, run_id BIGINT, started_at TIMESTAMP_NTZ"
 )
 
+# How much one task sorts. A record takes about twice as many bytes as a row as it does in its body.
+BYTES_PER_TASK = 32 * 2**20
+UNPACKED_GROWTH = 2
 
-def _newest_values(records: DataFrame) -> DataFrame:
-    """Per date, the largest value of the newest run that lists it; null if that run has none."""
+
+def _newest_values(records: DataFrame, *placed_by: str) -> DataFrame:
+    """Per date, the largest value of the newest run that lists it; null if that run has none.
+
+    Records that are ``placed_by`` columns derived from their key are merged where they lie.
+    """
     newest = F.max(F.struct(*RUN_ORDER, "obs_value")).alias("newest")
     dated = records.filter("obs_date IS NOT NULL")
-    return dated.groupBy(*OBSERVATION_KEY).agg(newest).select(*OBSERVATION_KEY, "newest.*")
+    return dated.groupBy(*OBSERVATION_KEY, *placed_by).agg(newest).select(*OBSERVATION_KEY, "newest.*")
 
 
 def observation_store(spark: SparkSession, out_dir: str) -> VersionedTable:
     """The merged observations under ``out_dir``."""
-    return VersionedTable(spark, f"{out_dir}/observations", STORE_SCHEMA, OBSERVATION_KEY, newest=RUN_ORDER)
+    # A commit has one row per date of a series, so the calendar bounds a series however often it is downloaded.
+    return VersionedTable(
+        spark, f"{out_dir}/observations", STORE_SCHEMA, OBSERVATION_KEY, newest=RUN_ORDER, spread_by=[*MARKET, "series"]
+    )
 
 
-def merge_downloads(store: VersionedTable, downloads: DataFrame) -> None:
+def merge_downloads(store: VersionedTable, downloads: DataFrame, tasks: int | None = None) -> None:
     """Apply responses that carry their run's ``market_id`` and ``started_at``, all at once.
 
     A listed date is inserted or updated, or deleted if it has no number any more. The newest run
     wins whenever it is applied, so applying downloads twice or out of order does no harm.
+    The records are merged by ``tasks`` tasks, by default as many as the size of the bodies calls for.
     """
-    store.upsert(_newest_values(typed_records(downloads)).withColumn(DELETED, F.isnull("obs_value")))
+    tasks = tasks or tasks_for(downloads, BYTES_PER_TASK // UNPACKED_GROWTH, F.octet_length("body"))
+    # Records stream from the parser into the shuffle. By months they compress well, yet a busy series is split.
+    records = typed_records(downloads).withColumn("month", month_start("obs_date"))
+    newest = _newest_values(records.repartition(tasks, *MARKET, "series", "month"), "month")
+    store.upsert(newest.withColumn(DELETED, F.isnull("obs_value")))
 
 
 def observation_store_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    increments: int = 3,
+    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
     """Merge the downloads that are not yet in the table ``observations`` into it, oldest first.
 
-    The table ``applied`` remembers the responses of every finished increment.
+    The table ``applied`` remembers the responses of every finished increment. There is a task for about
+    every ``bytes_per_task`` of bodies or records to sort, so more downloads make more tasks, not larger ones.
     """
     out = output_folder(spark, out_dir)
     store = observation_store(spark, out)
@@ -61,11 +81,14 @@ def observation_store_merge(
         .join(read_table(spark, data_dir, "fetch_runs"), "run_id")
     )
     # The keys are worked out first, so that the bodies are shuffled once for all increments.
-    pending = materialize(new_requests.join(distinct_responses(responses).hint("merge"), RESPONSE_KEY))
+    # They are dealt out before copies are dropped, or a scan would sort all the bodies that it decompresses.
+    n_bytes = F.octet_length("body")
+    bodies = distinct_responses(responses.repartition(tasks_for(responses, bytes_per_task, n_bytes), *RESPONSE_KEY))
+    pending = materialize(new_requests.join(bodies.hint("merge"), RESPONSE_KEY).withColumn("n_bytes", n_bytes))
     increment_no, n_increments = even_slices(pending, epoch_seconds(F.col("started_at")), increments)
     for number in range(n_increments):
         increment = pending.filter(increment_no == number)
-        merge_downloads(store, increment)
+        merge_downloads(store, increment, tasks_for(increment, bytes_per_task // UNPACKED_GROWTH, F.col("n_bytes")))
         applied.append(increment)
     return store.read().drop("started_at")
 

@@ -39,6 +39,12 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return files.exists(marker)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    files, folder = _file_system(spark, path)
+    return files.getContentSummary(folder).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
     files, folder = _file_system(spark, path)

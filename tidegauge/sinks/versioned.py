@@ -7,6 +7,7 @@ while writing leaves the table as it was. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from tidegauge.sinks.folders import is_written, subfolders
+from tidegauge.sinks.folders import folder_bytes, is_written, subfolders
 
 # A row passed to ``upsert`` with this column set to true removes its key.
 DELETED = "_deleted"
@@ -39,6 +40,9 @@ class VersionedTable:
     With ``keys``, a key's rows come from one commit only: the one that ranks highest by the
     ``newest`` columns, and then the latest. An upsert thus costs what its batch costs, whatever
     the size of the table.
+
+    A large table names some of its keys as ``spread_by``. A reader deals the rows out by these, to one task
+    for about every ``bytes_per_task`` of the files, and only then sorts them to find each key's version.
     """
 
     spark: SparkSession
@@ -50,6 +54,9 @@ class VersionedTable:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     compact_after: int = 64
+    spread_by: Sequence[str] = ()
+    # Narrow rows take some tens of times as much room in a sort as in a compressed file.
+    bytes_per_task: int = 3 * 2**20
     _completed: set[_Commit] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
@@ -147,6 +154,12 @@ class VersionedTable:
             .save(f"{self.path}/commit={number:09d}-{kind}-{tag}")
         )
 
+    def _tasks_for(self, commits: list[_Commit]) -> int:
+        """How many tasks share the rows of ``commits``, in whole rounds of the cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        size = sum(folder_bytes(self.spark, f"{self.path}/{commit.folder}") for commit in commits)
+        return cores * math.ceil(max(size, 1) / (self.bytes_per_task * cores))
+
     def _resolved(self, commits: list[_Commit]) -> DataFrame:
         fields = self._fields() + ([StructField(DELETED, BooleanType())] if self.keys else [])
         if not commits:
@@ -158,6 +171,8 @@ class VersionedTable:
             .load([f"{self.path}/{commit.folder}" for commit in commits])
         )
         if self.keys and len(commits) > 1:
+            if self.spread_by:
+                rows = rows.repartition(self._tasks_for(commits), *self.spread_by)
             by_age = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.newest, "commit"]))
             rows = rows.withColumn("_age", F.rank().over(by_age)).filter("_age = 1")
         return rows.select([column.name for column in fields])
