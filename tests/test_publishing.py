@@ -13,10 +13,12 @@ import pytest
 from tests.awkward import CATALOG
 from tests.brute_force import index_of
 from tests.support import assert_rows, body, day, frame, moment, rows, stored, write_tables
+from tidegauge.operators.payloads import decode_records
 from tidegauge.operators.tone import daily_economic_tone
 from tidegauge.plans.index_export import catalog_basket_index, export_store, publish_index
 from tidegauge.plans.serving import publish_runs, serving_folder_publish
 from tidegauge.plans.snapshots import FAILURES_SCHEMA, publish_snapshots, snapshot_store
+from tidegauge.sinks import folders
 from tidegauge.sinks.outcome import FAILURE, PARTIAL, SUCCESS
 
 SNAPSHOT_SERIES = ["TREASURY", "REPO", "ASSETS"]
@@ -181,6 +183,41 @@ def test_the_news_is_condensed_once_for_all_increments(spark, tmp_path, out):
     assert condense.call_count == 1
 
 
+def test_bodies_are_decoded_once_and_tone_is_stored_once_per_market(spark, tmp_path, out):
+    runs = [(run, 7, "index" if run < 3 else "snapshot", moment(50 + run % 2)) for run in (1, 2, 3, 4)]
+    responses = [row for run, *_ in runs for row in answers(run, INDEX_SERIES if run < 3 else SNAPSHOT_SERIES, days=3)]
+    news = [(number, 7, moment(number), moment(number), None, "ECON_A", 1.5, 2) for number in range(40)]
+    data_dir = write_tables(tmp_path, series_catalog=CATALOG, fetch_runs=runs, responses=responses, news=news)
+    store, sizes = folders._stored_in, []
+
+    def counted(*arguments):
+        copy = store(*arguments)
+        sizes.append(copy.count())
+        return copy
+
+    with (
+        patch("tidegauge.operators.payloads.decode_records", wraps=decode_records) as decode,
+        patch.object(folders, "_stored_in", counted),
+    ):
+        files = serving_folder_publish(spark, data_dir, out)
+    assert rows(files) == [(7, "index", "index/7.json", 1, 40), (7, "snapshot", "snapshot/7.json", 3, 9)]
+    # Each of the two increments holds one run of either job.
+    assert decode.call_count == len(runs)
+    assert max(sizes) == len(INDEX_SERIES)
+
+
+def test_a_late_series_completes_a_snapshot_among_repeated_and_empty_responses(spark, tmp_path, out):
+    runs = [(1, 7, "snapshot", moment(1)), (2, 8, "snapshot", moment(1)), (3, 9, "snapshot", moment(1))]
+    odd = [(1, None, moment(1), 200, body(), None), (3, "REPO", moment(1), 200, None, None)]
+    early = odd + 2 * answers(1, SNAPSHOT_SERIES, days=2)[:2]
+    late = early + answers(1, SNAPSHOT_SERIES, days=2) + 2 * answers(2, SNAPSHOT_SERIES)
+    for name, responses, status in [("early", early, FAILURE), ("late", late, PARTIAL)]:
+        data_dir = write_tables(tmp_path / name, series_catalog=CATALOG, fetch_runs=runs, responses=responses)
+        assert publish_snapshots(spark, data_dir, out).exit_code() == status
+    listing = snapshot_store(spark, out).listing.read()
+    assert rows(listing.select("market_id", "run_id", "n_points")) == [(7, 1, 6), (8, 2, 3)]
+
+
 def test_a_basket_is_whatever_the_catalog_lists(spark, tmp_path, out):
     codes = ["DGS 10", "TONE", "it's.`odd`"]
     catalog = [(code, code, "d", 5, 1 if place == 1 else None, place) for place, code in enumerate(codes)]

@@ -61,6 +61,17 @@ def catalog_basket(catalog: DataFrame, job: str = "index") -> list[str]:
     return [row.series for row in sorted(listed.collect())]
 
 
+def tone_by_market(daily_tone: DataFrame, runs: DataFrame) -> DataFrame:
+    """Store the tone of the markets of ``runs`` as one list of ``days`` each, unless it has that form already.
+
+    A run then finds its tone in one row, as it does each download, and needs no stored copy of its own.
+    """
+    if daily_tone.columns == [*MARKET, "days"]:
+        return daily_tone
+    days = F.collect_list(F.struct("news_date", "tone")).alias("days")
+    return materialize(daily_tone.join(runs, list(MARKET), "left_semi").groupBy(*MARKET).agg(days))
+
+
 def _inputs(runs: DataFrame, responses: DataFrame, basket: Sequence[str], daily_tone: DataFrame | None) -> _Inputs:
     """Each run's cleaned downloads of the ``basket``, and the tone, in the year through the run's date."""
     codes = {f"feature{place}": code for place, code in enumerate(basket)}
@@ -73,8 +84,9 @@ def _inputs(runs: DataFrame, responses: DataFrame, basket: Sequence[str], daily_
     )
     if daily_tone is None:
         return _Inputs(codes, downloads, None)
-    tone = tag_series(daily_tone.join(runs, list(MARKET)), "tone", "news_date", "tone", RUN)
-    return _Inputs(codes | {"tone": TONE}, downloads, materialize(lookback_days(tone, run_date, INDEX_DAYS - 1)))
+    days = tone_by_market(daily_tone, runs).join(runs, list(MARKET)).select(*RUN, F.inline("days"))
+    tone = tag_series(days, "tone", "news_date", "tone", RUN)
+    return _Inputs(codes | {"tone": TONE}, downloads, lookback_days(tone, run_date, INDEX_DAYS - 1))
 
 
 def _observations(inputs: _Inputs, first: Callable[[DataFrame], DataFrame]) -> DataFrame:

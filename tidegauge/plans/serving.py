@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import epoch_micros
 from tidegauge.operators.planning import even_slices
-from tidegauge.plans.index_export import export_runs, export_store, tone_for_runs
+from tidegauge.plans.index_export import export_runs, export_store, tone_by_market, tone_for_runs
 from tidegauge.plans.snapshots import DEFAULT_SOURCE, publish_snapshots, snapshot_store
 from tidegauge.settings import MARKET, RUN_ORDER
 from tidegauge.sinks.documents import SNAPSHOT_SCHEMA, DocumentStore
-from tidegauge.sinks.folders import materialize, output_folder
+from tidegauge.sinks.folders import output_folder
 from tidegauge.sinks.outcome import Outcome
 from tidegauge.sources.tables import read_table
 
@@ -52,8 +52,9 @@ def serving_folder_publish(
     out, runs = output_folder(spark, out_dir), read_table(spark, data_dir, "fetch_runs")
     increment, count = even_slices(runs, epoch_micros("started_at"), increments)
     # The increments look back over much the same year of news, so it is condensed once for all of them.
-    tone = tone_for_runs(runs.filter("job = 'index'"), data_dir)
-    daily_tone = None if tone is None else materialize(tone.select(*MARKET, "news_date", "tone"))
+    index_runs = runs.filter("job = 'index'")
+    tone = tone_for_runs(index_runs, data_dir)
+    daily_tone = None if tone is None else tone_by_market(tone, index_runs)
     for done in range(count):
         publish_runs(spark, data_dir, out, runs=runs.filter(increment <= done), daily_tone=daily_tone)
 
